@@ -1,0 +1,25 @@
+"""Tracking distinct values over all loads while reading each load only once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.operators.profiles import distinct_sketches, distinct_to_date
+from tripmart.sources.warehouse import Table, Warehouse
+
+SKETCHES = Table("distinct_sketches")
+
+PROFILED_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "pulocationid", "total_amount")
+
+
+def update_distinct_profile(
+    warehouse: Warehouse, raw: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS
+) -> DataFrame:
+    """Store sketches for the loads that have none yet, and return the profile of all loads from the sketches."""
+    draft = warehouse.draft()
+    if draft.has(SKETCHES):
+        sketched = [day for (day,) in draft.read(SKETCHES).select("load_date").distinct().collect()]
+        raw = raw.where(~F.col("load_date").isin(sketched))
+    draft.append(SKETCHES, distinct_sketches(raw, "load_date", columns))
+    return distinct_to_date(draft.publish().read(SKETCHES), "load_date")
