@@ -1,0 +1,128 @@
+"""The command line. It exits with 1 if the data failed a blocking check, so that a scheduler can react."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from tripmart import __version__, commands
+from tripmart.plans.marts.build import FACT, MODEL_NAMES
+from tripmart.registry import QUERIES
+from tripmart.session import build_session
+from tripmart.sources.warehouse import Warehouse
+
+RAW_FILES = "a Parquet file or folder of raw trips"
+RUN_AT = "the UTC time to log test results under (default: now)"
+OUTPUT = "write the whole result to this new Parquet folder instead of showing its first rows"
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tripmart").setLevel(logging.INFO)
+    return run(build_session(settings=dict(arguments.conf)), arguments)
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run a parsed command in the given session and return its exit status."""
+    options = {name: value for name, value in vars(arguments).items() if name not in ("command", "conf")}
+    subject = Warehouse(spark, options.pop("warehouse"), options.pop("database")) if "warehouse" in options else spark
+    return 1 if arguments.command(subject, **options) is False else 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="tripmart", description="A warehouse of taxi trips on Spark.")
+    parser.add_argument("--version", action="version", version=__version__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(function: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
+        name = function.__name__.replace("_", "-")
+        added = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        added.set_defaults(command=function)
+        added.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+        if on_warehouse:
+            added.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the tables are stored")
+            added.add_argument("--database", default="tripmart", help="the catalog database to register tables in")
+        return added
+
+    _add_loading(command)
+    _add_checking(command)
+    _add_serving(command)
+    return parser
+
+
+def _add_loading(command: Callable[..., argparse.ArgumentParser]) -> None:
+    refresh = command(commands.refresh)
+    refresh.add_argument("source", help=RAW_FILES)
+    refresh.add_argument("--zones", help="seed the lookup from here first (default: use the stored one)")
+    refresh.add_argument("--run-id", help="the id of a stopped run to resume")
+    refresh.add_argument("--run-at", type=datetime.fromisoformat, help=RUN_AT)
+
+    ingest = command(commands.ingest)
+    ingest.add_argument("source", help=RAW_FILES)
+    ingest.add_argument("--recreate", action="store_true", help="redefine the table if it has other columns")
+
+    command(commands.seed).add_argument("source", help="a .csv file with a header, or a Parquet table")
+    command(commands.build).add_argument("--select", nargs="+", choices=MODEL_NAMES, metavar="MODEL")
+
+    republish = command(commands.republish)
+    republish.add_argument("source", help=RAW_FILES)
+    republish.add_argument("--reissued", help="Parquet files that replace those of the same source_file")
+
+    command(commands.load).add_argument("source", help=RAW_FILES)
+    command(commands.delete).add_argument("predicate", help='such as "fare_amount < 0"')
+    command(commands.merge_zones).add_argument("source", help="a CSV file with a header")
+
+    stream = command(commands.stream)
+    stream.add_argument("job", choices=commands.STREAMS)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="where the files land")
+    source.add_argument("--broker", type=_pair, nargs="+", metavar="KEY=VALUE", help="options of Spark's Kafka source")
+    stream.add_argument("--every", help='keep polling at an interval such as "1 minute" (default: end once caught up)')
+
+
+def _add_checking(command: Callable[..., argparse.ArgumentParser]) -> None:
+    command(commands.check).add_argument("--run-at", type=datetime.fromisoformat, help=RUN_AT)
+
+    validate = command(commands.validate)
+    validate.add_argument("--table", default=FACT.name)
+    validate.add_argument("--rules", help="a Parquet table of rules (default: the distance and duration ranges)")
+    validate.add_argument("--run-id", help="the id to keep the results under (default: a new one)")
+
+    command(commands.history)
+    command(commands.upstream).add_argument("dataset")
+    command(commands.unused).add_argument("--keep", type=int, default=1, help="how many releases must stay readable")
+
+
+def _add_serving(command: Callable[..., argparse.ArgumentParser]) -> None:
+    command(commands.dashboards)
+    command(commands.report).add_argument("reports_dir")
+
+    alert = command(commands.alert)
+    alert.add_argument("reports_dir")
+    alert.add_argument("--first-day", type=date.fromisoformat, help="default: the last day")
+    alert.add_argument("--last-day", type=date.fromisoformat, help="default: today in UTC")
+    alert.add_argument("--threshold", type=int, default=100)
+
+    command(commands.sync).add_argument("table")
+
+    sql = command(commands.sql)
+    sql.add_argument("statement")
+    sql.add_argument("--release", type=int, help="the number of an earlier release")
+    sql.add_argument("--output", help=OUTPUT)
+
+    query = command(commands.query, on_warehouse=False)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query.add_argument("data_dir", help="a folder with one <table>.parquet per input table")
+    query.add_argument("--output", help=OUTPUT)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value

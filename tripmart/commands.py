@@ -1,0 +1,215 @@
+"""What each command of the command line does. A command returns False if the data failed its checks."""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmart.functions.times import utc_now
+from tripmart.operators import lineage, runs
+from tripmart.operators.models import stage_zones
+from tripmart.operators.suites import quality_gate
+from tripmart.operators.zones import parse_zone_lines
+from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP, reload_lake, seed_lookup
+from tripmart.plans.lake.reissues import Reissue
+from tripmart.plans.marts import gate, maintenance
+from tripmart.plans.marts.build import (
+    DAILY,
+    DIM_ZONES,
+    FACT,
+    MODEL_NAMES,
+    VIEW_NAMES,
+    build_models,
+    control_totals,
+    define_models,
+)
+from tripmart.plans.marts.refresh import Refresh, outcome_report
+from tripmart.plans.quality import checkpoints, model_tests
+from tripmart.plans.serving import datasets, exports
+from tripmart.registry import QUERIES
+from tripmart.schemas import RAW_TRIPS, SUITE_RULES
+from tripmart.sources.catalog import publish_release, publish_view
+from tripmart.sources.inputs import read_lookup_lines, scan
+from tripmart.sources.retention import unused_folders
+from tripmart.sources.run_log import RunLog
+from tripmart.sources.sql_warehouse import SETTINGS_PREFIX, SqlTable
+from tripmart.sources.warehouse import Table, Warehouse
+from tripmart.streaming import jobs
+from tripmart.streaming.feeds import broker_feed, file_feed
+
+SHOWN_ROWS = 100
+
+STREAMS = {
+    "revenue": lambda warehouse: jobs.revenue_rollup_job(),
+    "trips": lambda warehouse: jobs.live_fact_job(_zones(warehouse)),
+    "dead-letters": lambda warehouse: jobs.dead_letter_job(),
+    "current-trips": lambda warehouse: jobs.current_trips_job(),
+    "zone-demand": lambda warehouse: jobs.zone_demand_job(_zones(warehouse)),
+    "feed-health": lambda warehouse: jobs.feed_health_job(),
+    "run-states": lambda warehouse: jobs.run_progress_job(),
+}
+
+
+def refresh(warehouse: Warehouse, source: str, zones: str | None, run_id: str | None, run_at: datetime | None) -> bool:
+    """Reload the lake, then build and test every model, recording lineage. Fails if an error test does."""
+    if zones:
+        seed_lookup(warehouse, zones)
+    job = Refresh(warehouse, run_id, run_at)
+    print(f"run id: {job.run_id}")
+    outcomes = job.run(source, warehouse.read(ZONE_LOOKUP))
+    _show(outcome_report(warehouse.spark, outcomes))
+    return all(outcome.status == "ok" for outcome in outcomes.values())
+
+
+def ingest(warehouse: Warehouse, source: str, recreate: bool) -> None:
+    """Replace the lake table with the raw trip files."""
+    with RunLog(warehouse).run("ingest", [source], LAKE.name) as run:
+        run.row_count = reload_lake(warehouse, source, recreate).count()
+    print(f"{LAKE.name}: {run.row_count} rows")
+
+
+def seed(warehouse: Warehouse, source: str) -> None:
+    """Replace the zone lookup from a CSV file or a Parquet table."""
+    print(f"{ZONE_LOOKUP.name}: {seed_lookup(warehouse, source).count()} zones")
+
+
+def build(warehouse: Warehouse, select: Sequence[str] | None) -> None:
+    """Rebuild all models, or the selected ones, without testing them."""
+    built = build_models(warehouse, warehouse.read(LAKE), warehouse.read(ZONE_LOOKUP), select or MODEL_NAMES)
+    _show(control_totals(built))
+
+
+def check(warehouse: Warehouse, run_at: datetime | None) -> bool:
+    """Run the model tests on the stored tables and log the results. Warnings do not fail it."""
+    release = warehouse.current()
+    tested = define_models(release.read(LAKE), release.read(ZONE_LOOKUP), release)
+    results = model_tests.run_and_log(warehouse, tested, run_at)
+    _show(results.orderBy("model_name", "test_name"))
+    return quality_gate(results)
+
+
+def validate(warehouse: Warehouse, table: str, rules: str | None, run_id: str | None) -> None:
+    """Validate a table against the range suite or configured rules. A failing suite is reported, not an error."""
+    if rules:
+        configured = scan(warehouse.spark, rules, SUITE_RULES)
+        results = checkpoints.rule_checkpoint(warehouse, warehouse.read(Table(table)), configured, run_id)
+    else:
+        results = checkpoints.range_checkpoint(warehouse, Table(table), run_id)
+    _show(results)
+    print(f"success: {results.where('NOT suite_success').isEmpty()}")
+
+
+def republish(warehouse: Warehouse, source: str, reissued: str | None) -> bool:
+    """Rebuild the fact and the daily mart with any corrected files, and publish them unless a test blocks."""
+    delivered = scan(warehouse.spark, source, RAW_TRIPS)
+    if reissued:
+        delivered = Reissue(warehouse.spark.read.parquet(reissued)).applied_to(delivered)
+    published = gate.offer_build(warehouse, delivered, _zones(warehouse))
+    _show(warehouse.current().read(gate.ATTEMPTS, last_writes=1))
+    return published
+
+
+def load(warehouse: Warehouse, source: str) -> None:
+    """Add to the fact the loads that it has not taken yet."""
+    taken = maintenance.load_new_trips(warehouse, scan(warehouse.spark, source, RAW_TRIPS), _zones(warehouse))
+    print(f"new loads: {', '.join(map(str, taken)) or 'none'}")
+
+
+def delete(warehouse: Warehouse, predicate: str) -> None:
+    """Delete the trips that meet a SQL condition from the fact, and restate their days."""
+    before = warehouse.read(FACT).count()
+    after = maintenance.delete_trips(warehouse, F.expr(predicate)).read(FACT).count()
+    print(f"deleted {before - after} trips")
+
+
+def merge_zones(warehouse: Warehouse, source: str) -> None:
+    """Report what is wrong with a CSV edition of the lookup, merge it into the dimension, and relabel the fact."""
+    edition = stage_zones(parse_zone_lines(read_lookup_lines(warehouse.spark, source)), keep=["line_no"])
+    _show(checkpoints.edition_checkpoint(warehouse, edition, warehouse.read(FACT)))
+    _show(maintenance.merge_zone_edition(warehouse, edition).groupBy("outcome").count())
+
+
+def stream(warehouse: Warehouse, job: str, folder: str | None, broker: Sequence | None, every: str | None) -> None:
+    """Keep a table current from Parquet files landing in a folder, or from a message broker."""
+    chosen = STREAMS[job](warehouse)
+    source = broker_feed(warehouse.spark, dict(broker)) if broker else file_feed(warehouse.spark, folder, chosen.reads)
+    chosen.start(warehouse, source, every).awaitTermination()
+
+
+def dashboards(warehouse: Warehouse) -> None:
+    """Refresh the datasets behind the dashboards from the current fact."""
+    _show(datasets.refresh_datasets(warehouse))
+
+
+def report(warehouse: Warehouse, reports_dir: str) -> None:
+    """Export the daily revenue report as CSV."""
+    print(f"exported {exports.export_revenue(warehouse.read(DAILY), reports_dir).count()} days")
+
+
+def alert(
+    warehouse: Warehouse, reports_dir: str, first_day: date | None, last_day: date | None, threshold: int
+) -> None:
+    """Write a CSV line for each day with fewer trips than the threshold."""
+    last_day = last_day or utc_now().date()
+    daily = warehouse.read(DAILY)
+    days = exports.raise_low_trip_alerts(daily, reports_dir, first_day or last_day, last_day, threshold)
+    _show(days.where("fired").orderBy("as_of"))
+
+
+def sync(warehouse: Warehouse, table: str) -> None:
+    """Copy a table to the SQL warehouse that the session's settings name."""
+    target = SqlTable.configured(warehouse.spark)
+    if not target:
+        raise LookupError(f"set {SETTINGS_PREFIX}table, and the options of its connection under the same prefix")
+    target.replace(warehouse.read(Table(table)))
+
+
+def history(warehouse: Warehouse) -> None:
+    """List the jobs that have run in this warehouse, with their latest state."""
+    _show(runs.job_runs(RunLog(warehouse).events()).orderBy("latest_time"))
+
+
+def upstream(warehouse: Warehouse, dataset: str) -> None:
+    """Show the recorded path from each raw source to a dataset."""
+    start = warehouse.spark.range(1, numPartitions=1).select(F.lit(dataset).alias("model_name"))
+    _show(lineage.trace_to_sources(start, lineage.dataset_edges(RunLog(warehouse).events())))
+
+
+def sql(warehouse: Warehouse, statement: str, release: int | None, output: str | None) -> None:
+    """Run a query over the tables and views of the current release, or of an earlier one."""
+    chosen = warehouse.current() if release is None else warehouse.release(release)
+    publish_release(chosen, jobs.LIVE_TABLES)
+    if chosen.has(LAKE) and chosen.has(ZONE_LOOKUP):
+        defined = define_models(chosen.read(LAKE), chosen.read(ZONE_LOOKUP))
+        for name in VIEW_NAMES:
+            publish_view(defined[name], name)
+    _deliver(warehouse.spark.sql(statement), output)
+
+
+def unused(warehouse: Warehouse, keep: int) -> None:
+    """List the data folders that the latest releases no longer use. Nothing is deleted."""
+    for folder in unused_folders(warehouse, keep):
+        print(folder)
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    _deliver(QUERIES[name](spark, data_dir), output)
+
+
+def _zones(warehouse: Warehouse) -> DataFrame:
+    """The zones to label trips with: the dimension, which has any merged editions, or else the lookup."""
+    release = warehouse.current()
+    return release.read(DIM_ZONES) if release.has(DIM_ZONES) else stage_zones(release.read(ZONE_LOOKUP))
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)

@@ -4,6 +4,7 @@
 daylight-saving changes, so these functions use intervals instead.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -32,6 +33,12 @@ def within_days(day: str, first: date, last: date) -> Column:
     return F.col(day).between(date_literal(first), date_literal(last))
 
 
+def on_days(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column is one of some days."""
+    listed = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
+    return F.expr(f"`{day}` IN ({listed})") if listed else F.lit(False)
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A ``timestamp_ntz`` constant. A moment without a zone is taken to be UTC."""
     if moment.tzinfo:
@@ -70,6 +77,11 @@ def month_key(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def month_of(day: date) -> int:
+    """The :func:`month_key` of a Python date."""
+    return day.year * 100 + day.month
+
+
 def day_of_week(day: Column | str) -> Column:
     """Monday is 1 and Sunday is 7."""
     return F.weekday(day) + 1

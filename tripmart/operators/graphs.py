@@ -22,9 +22,7 @@ def nodes(edges: DataFrame) -> DataFrame:
 
 def roots(edges: DataFrame) -> DataFrame:
     """Every ``node`` that edges leave but none enters."""
-    ends = [{"node": F.col("src"), "entered": False}, {"node": F.col("dst"), "entered": True}]
-    entered = edges.select(rows_of(ends)).groupBy("node").agg(F.max("entered").alias("entered"))
-    return entered.where(~F.col("entered")).select("node")
+    return _roles(edges).where(~F.col("entered")).select("node")
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -60,9 +58,9 @@ def spread(seeds: DataFrame, step: Callable[[DataFrame], DataFrame], value: str)
             return best
 
 
-def hops_from_roots(edges: DataFrame) -> DataFrame:
-    """For each ``node`` and each ``root`` that leads to it, the ``hops`` of the shortest chain."""
-    seeds = roots(edges).select("node", F.col("node").alias("root"), F.lit(0).alias("hops"))
+def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each given node, as ``start``, and each other ``node`` it leads to, the ``hops`` of the shortest chain."""
+    seeds = starts.select("node", F.col("node").alias("start"), F.lit(0).alias("hops"))
     reached = spread(seeds, lambda rows: follow(rows, edges).withColumn("hops", F.col("hops") + 1), "hops")
     return reached.where(F.col("hops") > 0)
 
@@ -117,11 +115,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Every node learns the lowest-ranked node upstream and downstream of it. If the two are the same,
     it lies on a cycle with that node. An edge whose ends learned different pairs lies on no cycle;
-    the edges that remain are split again. Ranks are hashes, which makes few splits enough.
+    the edges that remain are trimmed and split again. Ranks are hashes, which makes few splits enough.
     """
     found = [nodes(edges).withColumn("component", F.col("node"))]
-    unsettled = True
-    while unsettled:
+    while True:
+        edges, unsettled = materialize_and_probe(_trim(_trim(edges)), F.lit(True))
+        if not unsettled:
+            return union_all(*found).groupBy("node").agg(F.min("component").alias("component"))
+
         labels = _lowest_both_ways(edges)
         settled = labels.where(F.col("upstream") == F.col("downstream"))
         names = settled.groupBy("upstream").agg(F.min("node").alias("component"))
@@ -131,8 +132,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         inside = edges.join(rest.withColumnRenamed("node", "src"), "src").join(
             rest.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"]
         )
-        edges, unsettled = materialize_and_probe(inside.select("src", "dst"), F.lit(True))
-    return union_all(*found).groupBy("node").agg(F.min("component").alias("component"))
+        edges = materialize(inside.select("src", "dst"))
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
@@ -142,6 +142,19 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     return depths.select("node", (-F.col("negated")).alias("hops"))
 
 
+def _roles(edges: DataFrame) -> DataFrame:
+    """Whether each ``node`` is ``entered`` by an edge, and whether it is ``left`` by one."""
+    ends = [{"node": F.col("src"), "entered": False}, {"node": F.col("dst"), "entered": True}]
+    roles = F.bool_or("entered").alias("entered"), F.bool_or(~F.col("entered")).alias("left")
+    return edges.select(rows_of(ends)).groupBy("node").agg(*roles)
+
+
+def _trim(edges: DataFrame) -> DataFrame:
+    """Drop the edges at roots and dead ends, which lie on no cycle."""
+    passable = _roles(edges).where(F.col("entered") & F.col("left")).select("node")
+    return edges.join(passable.toDF("src"), "src", "left_semi").join(passable.toDF("dst"), "dst", "left_semi")
+
+
 def _lowest_both_ways(edges: DataFrame) -> DataFrame:
     forward = F.col("forward")
     both_ways = union_all(edges.withColumn("forward", F.lit(True)), reverse(edges).withColumn("forward", F.lit(False)))

@@ -54,8 +54,9 @@ def fit_tariffs(metered: DataFrame, min_trips: int = 100) -> DataFrame:
     spreads = month.miles_miles * month.minutes_minutes
     determinant = spreads - month.miles_minutes**2
     unique = determinant > spreads * _COLLINEAR
+    per_mile_determinant = month.miles_fare * month.minutes_minutes - month.minutes_fare * month.miles_minutes
     per_mile = (
-        F.when(unique, (month.miles_fare * month.minutes_minutes - month.minutes_fare * month.miles_minutes) / determinant)
+        F.when(unique, per_mile_determinant / determinant)
         .when(month.miles_miles > 0, month.miles_fare / month.miles_miles)
         .otherwise(0.0)
     )

@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import timestamp_literal
+from tripmart.functions.times import seconds_between, timestamp_literal
 from tripmart.operators import graphs
 from tripmart.operators.runs import JOB_KEY, RUN_KEY, completed
 from tripmart.sources.scratch import materialize
@@ -64,6 +64,35 @@ def link_table(sightings: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_links(events: DataFrame, declared: DataFrame) -> DataFrame:
+    """A job's links that only its runs report ('undeclared') or only its column lineage claims ('unobserved')."""
+    observed = _reported_links(events, *JOB_KEY).dropna().toDF(*LINK_KEY).withColumn("observed", F.lit(True))
+    claimed = declared.select(*LINK_KEY, F.lit(False).alias("observed"))
+    return (
+        observed.unionByName(claimed)
+        .groupBy(*LINK_KEY)
+        .agg(F.when(F.bool_and("observed"), "undeclared").when(~F.bool_or("observed"), "unobserved").alias("finding"))
+        .where(F.col("finding").isNotNull())
+    )
+
+
+def stale_datasets(events: DataFrame) -> DataFrame:
+    """Datasets whose latest build read an input that has been written again since, and how far behind they are."""
+    links = _reported_links(events, "event_time").groupBy("src", "dst").agg(F.max("event_time").alias("built_at"))
+    latest = links.groupBy("dst").agg(F.max("built_at").alias("built_at"))
+    return (
+        links.join(latest, ["dst", "built_at"], "left_semi")
+        .join(latest.toDF("src", "written_at"), "src")
+        .where(F.col("dst").isNotNull() & (F.col("written_at") > F.col("built_at")))
+        .groupBy(F.col("dst").alias("dataset"), "built_at")
+        .agg(
+            F.count("*").alias("newer_inputs"),
+            F.max(F.struct("written_at", "src"))["src"].alias("newest_input"),
+            F.max(seconds_between("built_at", "written_at")).alias("behind_seconds"),
+        )
+    )
+
+
 def upstream_lineage(edges: DataFrame) -> DataFrame:
     """Everything that each dataset is built from, how many ``hops`` away, and whether it is a raw source."""
     sources = graphs.roots(edges).select(F.col("node").alias("src"), F.lit(True).alias("is_source"))
@@ -71,27 +100,46 @@ def upstream_lineage(edges: DataFrame) -> DataFrame:
     return chains.select(F.col("dst").alias("dataset"), F.col("src").alias("upstream"), "hops", "is_source")
 
 
-def column_origins(column_edges: DataFrame) -> DataFrame:
+def _column_node(dataset: str, column: str) -> Column:
+    return F.struct(F.col(dataset).alias("dataset"), F.col(column).alias("column_name"))
+
+
+def _as_origin(node: str) -> tuple[Column, Column]:
+    return F.col(f"{node}.dataset").alias("origin_dataset"), F.col(f"{node}.column_name").alias("origin_column")
+
+
+def column_graph(declared: DataFrame) -> DataFrame:
+    """The distinct links between different columns, materialized for the graph algorithms."""
+    ends = (_column_node(f"{end}_dataset", f"{end}_column").alias(end) for end in ("src", "dst"))
+    links = declared.dropna(subset=["src_column", "dst_column"]).select(*ends)
+    return materialize(links.where(F.col("src") != F.col("dst")).distinct())
+
+
+def column_origins(edges: DataFrame) -> DataFrame:
     """For each derived column, the columns it comes from that come from no other, with the fewest ``hops``."""
-    ends = (
-        F.struct(F.col(f"{end}_dataset").alias("dataset"), F.col(f"{end}_column").alias("column_name")).alias(end)
-        for end in ("src", "dst")
-    )
-    links = column_edges.dropna(subset=["src_column", "dst_column"]).select(*ends)
-    edges = materialize(links.where(F.col("src") != F.col("dst")).distinct())
-    return graphs.hops_from_roots(edges).select(
-        "node.*",
-        F.col("root.dataset").alias("origin_dataset"),
-        F.col("root.column_name").alias("origin_column"),
-        "hops",
+    return graphs.hops_from(graphs.roots(edges), edges).select("node.*", *_as_origin("start"), "hops")
+
+
+def trace_columns(tests: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to each ``model_name`` and ``column_name`` every origin of that column; nulls if it has none.
+
+    Only the chains behind these columns are walked, however large the rest of the graph is.
+    """
+    starts = tests.select(_column_node("model_name", "column_name").alias("node")).distinct()
+    origins = (
+        graphs.hops_from(starts, graphs.reverse(edges))
+        .join(graphs.roots(edges), "node", "left_semi")
+        .select(F.col("start.dataset").alias("model_name"), "start.column_name", *_as_origin("node"), "hops")
     )
+    traced = tests.join(origins, ["model_name", "column_name"], "left")
+    return traced.select(*tests.columns, "origin_dataset", "origin_column", "hops")
 
 
 def trace_to_sources(models: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``model_name`` every raw source behind it, with one shortest path; nulls if it has none."""
     upstream = graphs.reverse(edges)
 
-    def trace(hops, path):
+    def trace(hops: Column, path: Column) -> Column:
         return F.struct(hops.alias("hops"), path.alias("trace_path")).alias("trace")
 
     def step_back(rows: DataFrame) -> DataFrame:

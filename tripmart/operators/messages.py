@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from tripmart.functions import trips as trip
 from tripmart.functions.conditions import any_of
 from tripmart.functions.parsing import json_envelope, sole_object, strict_timestamp, variant_text
+from tripmart.operators.ordered import running
 from tripmart.schemas import LAKE_TRIPS
 
 # Together these identify a message; rows that share them are deliveries of the same one.
 POSITION = ("msg_partition", "msg_offset")
 
+# A broker partition is put in order in slices of 2**18 offsets, so that a busy one is shared among tasks.
+_SLICE_BITS = 18
+
 _TIMES = ("pickup_datetime", "dropoff_datetime")
 
 # Read as a string, a field would accept any JSON value as its text, so the id is read as a variant.
@@ -45,3 +49,20 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
     judged = parse_messages(messages).select(*POSITION, "msg_time", "payload", reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Each range of offsets that a partition skipped, and when the feed ``resumed_at``. These may be lost trips."""
+    offset, previous = F.col("msg_offset"), F.col("previous")
+    distinct = messages.select(*POSITION, "msg_time").distinct()
+    slice_number = F.shiftright(offset, _SLICE_BITS)
+    ordered = running(
+        distinct, ["msg_partition"], [offset], slice_number, F.max, {"previous": offset}, include_current=False
+    )
+    return ordered.where(offset - 1 > previous).select(
+        "msg_partition",
+        (previous + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - previous - 1).alias("missing"),
+        F.col("msg_time").alias("resumed_at"),
+    )

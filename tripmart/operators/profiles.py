@@ -1,6 +1,6 @@
 """Column profiles: exact ones, and estimates from small summaries that can be merged."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,9 +44,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         )
 
     summaries = rows.agg(F.array(*(summary(*item) for item in values.items())).alias("all")).select(F.inline("all"))
-    cells = [{"column_name": name, "value": value.cast("double")} for name, value in values.items()]
-    distinct = rows.select(rows_of(cells)).groupBy("column_name").agg(F.count_distinct("value").alias("found"))
-    return summaries.join(distinct, "column_name", "left").select(
+    return summaries.join(_distinct_counts(rows, values), "column_name", "left").select(
         "column_name",
         "row_count",
         "null_count",
@@ -59,6 +57,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    # A double alone would merge neighbouring integers beyond 2**53.
+    cells = [
+        {"column_name": name, "real": value.cast("double"), "whole": 0 if _is_float(rows, name) else value}
+        for name, value in values.items()
+    ]
+    return rows.select(rows_of(cells)).groupBy("column_name").agg(F.count_distinct("real", "whole").alias("found"))
+
+
 def distinct_sketches(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
     """Per day and column, the exact ``value_count`` and a HyperLogLog ``sketch`` of the values."""
 

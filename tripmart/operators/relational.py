@@ -38,6 +38,11 @@ def filter_equals(rows: DataFrame, column: str, value: object) -> DataFrame:
     return rows.where(F.col(column) == F.lit(value))
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values of a column that has few of them at any scale, such as days or partitions."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 def rows_of(records: Sequence[Mapping[str, object]]) -> Column:
     """A generator of one row per record, whose values are columns or constants.
 

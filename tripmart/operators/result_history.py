@@ -8,6 +8,9 @@ from tripmart.operators.ordered import running, time_slice
 
 TEST_KEY = ("model_name", "test_name")
 
+# A test of one column is named by one of these kinds and the column, as in not_null_zone_id.
+COLUMN_TEST_KINDS = ("not_null", "unique", "accepted_values", "in_range")
+
 
 def summarize_results(log: DataFrame) -> DataFrame:
     """Pass, warn and fail counts per run and model. A row entered twice counts once."""
@@ -45,11 +48,22 @@ def failed_runs(log: DataFrame) -> DataFrame:
     return failed.groupBy("run_at", *TEST_KEY).agg(F.max("failures").alias("failures"))
 
 
-def failing_models(log: DataFrame) -> DataFrame:
-    """The models with tests that failed in their latest run, and the number of those ``failing_tests``."""
+def failing_tests(log: DataFrame) -> DataFrame:
+    """The tests that failed in their latest run."""
     last_failure = F.max(F.when(F.col("status") == "fail", F.col("run_at")))
     tests = log.groupBy(*TEST_KEY).agg((last_failure == F.max("run_at")).alias("failing"))
-    return tests.where("failing").groupBy("model_name").agg(F.count("*").alias("failing_tests"))
+    return tests.where("failing").drop("failing")
+
+
+def failing_models(log: DataFrame) -> DataFrame:
+    """The models with tests that failed in their latest run, and the number of those ``failing_tests``."""
+    return failing_tests(log).groupBy("model_name").agg(F.count("*").alias("failing_tests"))
+
+
+def with_tested_column(tests: DataFrame) -> DataFrame:
+    """Add the ``column_name`` that a test's name ends in, or null if it is no test of a single column."""
+    name = F.regexp_extract("test_name", rf"(?s)\A(?:{'|'.join(COLUMN_TEST_KINDS)})_(.+)", 1)
+    return tests.withColumn("column_name", F.nullif(name, F.lit("")))
 
 
 def failure_streaks(log: DataFrame) -> DataFrame:

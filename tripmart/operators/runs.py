@@ -1,10 +1,13 @@
 """Jobs and their runs, from lineage events that may be repeated, late or out of order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import differs_by_over, percent
 from tripmart.functions.times import seconds_between
+from tripmart.operators.distributions import quantiles
 from tripmart.operators.ordered import as_of_join, running, time_slice
 from tripmart.operators.relational import top_per_group
 
@@ -25,23 +28,22 @@ def _type_rank() -> Column:
     return F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type"))
 
 
-def run_progress(events: DataFrame) -> DataFrame:
+def run_progress(events: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
     """What a set of events tells about each run, in a form that :func:`merge_progress` can combine."""
     event_type, event_time = F.col("event_type"), F.col("event_time")
-    return merge_progress(
-        events.where(event_type.isin(*EVENT_TYPES)).select(
-            *RUN_KEY,
-            F.struct(event_time, _type_rank().alias("rank"), event_type).alias("latest"),
-            F.when(event_type == "START", event_time).alias("started_at"),
-            F.when(event_type.isin(*END_TYPES), event_time).alias("ended_at"),
-            (event_type == "FAIL").alias("has_failed"),
-        )
+    told = events.where(event_type.isin(*EVENT_TYPES)).select(
+        *keys,
+        F.struct(event_time, _type_rank().alias("rank"), event_type).alias("latest"),
+        F.when(event_type == "START", event_time).alias("started_at"),
+        F.when(event_type.isin(*END_TYPES), event_time).alias("ended_at"),
+        (event_type == "FAIL").alias("has_failed"),
     )
+    return merge_progress(told, keys)
 
 
-def merge_progress(progress: DataFrame) -> DataFrame:
+def merge_progress(progress: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
     """One row per run. Only extremes are taken, so repeats and the order of arrival change nothing."""
-    return progress.groupBy(*RUN_KEY).agg(
+    return progress.groupBy(*keys).agg(
         F.max("latest").alias("latest"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -81,6 +83,38 @@ def job_runs(events: DataFrame) -> DataFrame:
     )
 
 
+def job_durations(events: DataFrame) -> DataFrame:
+    """How long each job's completed runs take. Runs whose start was lost or follows their end are not timed."""
+    timed = run_states(run_progress(events)).where(
+        (F.col("run_state") == "COMPLETE") & (F.col("duration_seconds") >= 0)
+    )
+    pcts = {"median_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
+    return quantiles(timed, JOB_KEY, "duration_seconds", pcts).withColumnRenamed("size", "timed_runs")
+
+
+def scheduled_runs(events: DataFrame) -> DataFrame:
+    """Each run without a parent, with the tasks that it started counted by their latest state.
+
+    Tasks whose parent's own events were lost are listed under its id, with null for its job and state.
+    """
+    progress = run_progress(events, ["parent_run_id", *RUN_KEY])
+    is_task, state = F.col("parent_run_id").isNotNull(), F.col("latest.event_type")
+    broken = state.isin("ABORT", "FAIL")
+    counters = {
+        "tasks": F.count("*"),
+        "completed": F.count_if(state == "COMPLETE"),
+        "failed": F.count_if(broken),
+        "unfinished": F.count_if(~state.isin(*END_TYPES)),
+    }
+    first_failure = F.min(F.when(broken, F.struct("ended_at", "job_name")))["job_name"]
+    tasks = (
+        progress.where(is_task)
+        .groupBy(F.col("parent_run_id").alias("run_id"))
+        .agg(*(count.alias(name) for name, count in counters.items()), first_failure.alias("first_failed_job"))
+    )
+    return run_states(progress.where(~is_task)).join(tasks, "run_id", "full").fillna(0, list(counters))
+
+
 def recent_events(events: DataFrame, count: int = 5) -> DataFrame:
     """The latest few distinct events of each namespace."""
     details = ["job_name", "run_id", "event_type", "event_time"]

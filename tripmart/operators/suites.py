@@ -72,7 +72,7 @@ def quality_gate(results: DataFrame) -> bool:
 def _count_failures(rows: DataFrame, counters: Sequence[tuple[RowTest | QueryTest, Column]]) -> DataFrame:
     counts = rows.agg(F.array(*(count for _, count in counters)).alias("counts"))
     records = [
-        {"model_name": test.model, "test_name": test.name, "severity": test.severity, "failures": F.get("counts", index)}
+        {"model_name": test.model, "test_name": test.name, "severity": test.severity, "failures": counts.counts[index]}
         for index, (test, _) in enumerate(counters)
     ]
     return counts.select(rows_of(records))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.conditions import holds
+from tripmart.operators.relational import distinct_values
 from tripmart.sources.warehouse import Draft, Table
 
 
@@ -16,12 +17,6 @@ def append_rows(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.append(table, rows.select(*(value.cast(schema[name]).alias(name) for name, value in values.items())))
 
 
-def partitions_of(rows: DataFrame, table: Table) -> list:
-    """The partitions of the table that these rows of it lie in."""
-    values = rows.select(table.partition_by).distinct().collect()
-    return [value for (value,) in values]
-
-
 def delete_where(draft: Draft, table: Table, predicate: Column) -> DataFrame:
     """Delete the rows for which the predicate is true, and return them. Where it is null, they stay.
 
@@ -32,7 +27,7 @@ def delete_where(draft: Draft, table: Table, predicate: Column) -> DataFrame:
         draft.replace(table, stored.where(~holds(predicate)))
         return stored.where(predicate)
 
-    affected = partitions_of(draft.read(table).where(predicate), table)
+    affected = distinct_values(draft.read(table).where(predicate), table.partition_by)
     stored = draft.read_partitions(table, affected)
     if affected:
         draft.replace_partitions(table, stored.where(~holds(predicate)), affected)

@@ -9,8 +9,8 @@ from tripmart.operators.layouts import conform
 from tripmart.operators.models import stage_zones
 from tripmart.operators.zones import parse_zone_lines
 from tripmart.schemas import LAKE_TRIPS, RAW_TRIPS, TAXI_ZONES
-from tripmart.sources.catalog import catalog_name, publish_view, refresh_table
-from tripmart.sources.inputs import scan
+from tripmart.sources.catalog import publish_view, register
+from tripmart.sources.inputs import read_lookup_lines, scan
 from tripmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,8 +29,14 @@ def reload_lake(warehouse: Warehouse, source: str, recreate: bool = False) -> Da
     if draft.has(LAKE) and draft.schema(LAKE) != LAKE_TRIPS and not recreate:
         raise ValueError(f"{LAKE.name} exists with other columns; reload it with the recreate option")
     draft.replace(LAKE, conform(scan(warehouse.spark, source, RAW_TRIPS)))
-    (folder,) = draft.publish().folders(LAKE)
-    return refresh_table(warehouse.spark, catalog_name(warehouse, LAKE.name), folder, LAKE_TRIPS)
+    return register(draft.publish(), LAKE)
+
+
+def seed_lookup(warehouse: Warehouse, path: str) -> DataFrame:
+    """Replace the stored lookup from a ``.csv`` file or else a Parquet table, and return its staged zones."""
+    if path.lower().endswith(".csv"):
+        return load_zone_lookup(warehouse, read_lookup_lines(warehouse.spark, path))
+    return stage_zones(warehouse.replace(ZONE_LOOKUP, scan(warehouse.spark, path, TAXI_ZONES)))
 
 
 def load_zone_lookup(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -45,5 +51,5 @@ def load_zone_lookup(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     draft.replace(REJECTED_ZONE_LINES, parsed.where(~is_zone).select("line_no", "csv_line", "problem"))
     release = draft.publish()
     if rejected := release.read(REJECTED_ZONE_LINES).count():
-        logger.info("%d lines of the lookup are no zones; see table %s", rejected, REJECTED_ZONE_LINES.name)
+        logger.warning("%d lines of the lookup are no zones; see table %s", rejected, REJECTED_ZONE_LINES.name)
     return publish_view(stage_zones(release.read(ZONE_LOOKUP), keep=["line_no"]), "stg_taxi_zones")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.conditions import holds
 from tripmart.functions.numbers import exact_sum
 from tripmart.operators.layouts import conform
-from tripmart.operators.relational import broadcast_if_small
+from tripmart.operators.relational import broadcast_if_small, distinct_values
 from tripmart.schemas import DELIVERY, LAKE_TRIPS
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Table, Warehouse
@@ -67,7 +67,7 @@ def apply_reissues(warehouse: Warehouse, reissued: DataFrame) -> DataFrame:
     newer = latest_copies(reissued).join(applied, "source_file", "left").where(~holds(outdated))
     reissue = Reissue(reissued, newer.select(*DELIVERY))
 
-    buckets = [bucket for (bucket,) in with_file_bucket(reissue.copies).select("file_bucket").distinct().collect()]
+    buckets = distinct_values(with_file_bucket(reissue.copies), "file_bucket")
     if not buckets:
         return draft.read(DELIVERED)
     kept = reissue.untouched(draft.read_partitions(DELIVERED, buckets))

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import date_literal
+from tripmart.functions.times import date_literal, on_days
 from tripmart.operators.layouts import conform
+from tripmart.operators.relational import distinct_values
 from tripmart.schemas import DELIVERY, LAKE_TRIPS
 from tripmart.sources.warehouse import Release, Table, Warehouse
 
@@ -24,7 +25,7 @@ def commit_loads(warehouse: Warehouse, raw: DataFrame) -> Release:
     """
     draft = warehouse.draft()
     committed = sorted(draft.partitions(LOADED)) if draft.has(LOADED) else []
-    fresh = raw.where(~F.col("load_date").isin([date.fromisoformat(day) for day in committed]))
+    fresh = raw.where(~on_days("load_date", map(date.fromisoformat, committed)))
     draft.append(LOADED, conform(fresh, {**LAKE_TRIPS, **DELIVERY}))
 
     loads = (
@@ -46,7 +47,7 @@ def commit_loads(warehouse: Warehouse, raw: DataFrame) -> Release:
 def read_snapshot(release: Release, as_of: date = date.max) -> DataFrame:
     """The rows of the latest snapshot not after a date; none if there is no such snapshot."""
     earlier = release.read(SNAPSHOTS).where(F.col("load_date") <= date_literal(as_of))
-    return release.read_partitions(LOADED, [day for (day,) in earlier.select("load_date").collect()])
+    return release.read_partitions(LOADED, distinct_values(earlier, "load_date"))
 
 
 def _numbered(loads: DataFrame) -> DataFrame:

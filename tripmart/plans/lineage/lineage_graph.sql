@@ -9,6 +9,9 @@ SELECT
     bool_or(event_time = last_run) AS is_current
 FROM {{reported_links}} AS links
 JOIN (
-    SELECT job_namespace, job_name, max(event_time) AS last_run FROM run_events WHERE event_type = 'COMPLETE' GROUP BY ALL
+    SELECT job_namespace, job_name, max(event_time) AS last_run
+    FROM run_events
+    WHERE event_type = 'COMPLETE'
+    GROUP BY ALL
 ) AS jobs USING (job_namespace, job_name)
 GROUP BY ALL

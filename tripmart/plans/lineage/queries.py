@@ -48,6 +48,16 @@ def job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.job_runs(read_input(spark, data_dir, "run_events"))
 
 
+def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median, 95th percentile and longest time that each job's completed runs took."""
+    return runs.job_durations(read_input(spark, data_dir, "run_events"))
+
+
+def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of a scheduler, with how its tasks ended and which of them failed first."""
+    return runs.scheduled_runs(read_input(spark, data_dir, "run_events"))
+
+
 def recent_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The latest lineage events of each namespace."""
     return runs.recent_events(read_input(spark, data_dir, "run_events"), count)
@@ -69,6 +79,17 @@ def lineage_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.read_links(warehouse.current())
 
 
+def reconcile_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links on which a job's runs and its declared column lineage disagree, so that a trace could mislead."""
+    events, declared = read_input(spark, data_dir, "run_events"), read_input(spark, data_dir, "column_edges")
+    return lineage.reconcile_links(events, declared)
+
+
+def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datasets that are due for a rebuild because an input has been written since their last one."""
+    return lineage.stale_datasets(read_input(spark, data_dir, "run_events"))
+
+
 def trace_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected or failing row with its file and reason, and report which files they came from."""
     raw = read_input(spark, data_dir, "raw_trips")
@@ -89,7 +110,7 @@ def upstream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every derived column, the source columns it comes from."""
-    return lineage.column_origins(read_input(spark, data_dir, "column_edges"))
+    return lineage.column_origins(lineage.column_graph(read_input(spark, data_dir, "column_edges")))
 
 
 def trace_failed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +120,13 @@ def trace_failed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.select("model_name", "source_dataset", "failing_tests", "hops", "trace_path")
 
 
+def trace_failed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw columns behind the column of each test that is failing now."""
+    failing = result_history.failing_tests(read_input(spark, data_dir, "test_log"))
+    edges = lineage.column_graph(read_input(spark, data_dir, "column_edges"))
+    return lineage.trace_columns(materialize(result_history.with_tested_column(failing)), edges)
+
+
 def downstream_impact(
     spark: SparkSession, data_dir: str, dataset: str = "core.lake_trips", since: datetime = datetime(2023, 1, 15, 10)
 ) -> DataFrame:

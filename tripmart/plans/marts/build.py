@@ -59,6 +59,7 @@ MODELS = (
     Model(DIM_DATES.name, (FACT.name,), models.date_dimension, DIM_DATES),
 )
 MODEL_NAMES = tuple(model.name for model in MODELS)
+VIEW_NAMES = tuple(model.name for model in MODELS if not model.table)
 
 
 def define_models(lake: DataFrame, lookup: DataFrame, release: Release | None = None) -> dict[str, DataFrame]:

@@ -1,15 +1,21 @@
-"""Changing the stored fact between rebuilds. Each job touches only the months it must, and publishes once."""
+"""Changing the stored fact between rebuilds.
+
+Each job touches only the months it must. The marts that derive from the fact, if they have been built,
+are brought in line and published together with it.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.times import month_of, on_days
 from tripmart.operators import models
 from tripmart.operators.checks import check_unique
+from tripmart.operators.relational import distinct_values
 from tripmart.operators.zones import merge_zones
-from tripmart.plans.lake.edits import delete_where, partitions_of
-from tripmart.plans.marts.build import DAILY, DIM_ZONES, FACT
+from tripmart.plans.lake.edits import delete_where
+from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Draft, Release, Warehouse
 
@@ -28,14 +34,20 @@ def load_new_trips(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> li
     """
     draft = warehouse.draft()
     taken = loads_taken(draft)
-    fresh = raw.where(~F.col("load_date").isin(taken))
-    new_loads = sorted(day for (day,) in fresh.select("load_date").distinct().collect())
+    fresh = raw.where(~on_days("load_date", taken))
+    new_loads = sorted(distinct_values(fresh, "load_date"))
     if not new_loads and draft.has(FACT):
         return []
 
     enriched = models.enrich_trips(models.stage_trips(fresh, ["load_date"]), zones)
-    write = draft.append if taken else draft.replace
-    write(FACT, models.with_pickup_month(models.trip_fact(enriched, ["load_date"])))
+    rows = models.with_pickup_month(models.trip_fact(enriched, ["load_date"]))
+    if taken:
+        draft.append(FACT, rows)
+        _restate_days(draft, draft.read(FACT, last_writes=1))
+    else:
+        draft.replace(FACT, rows)
+        if draft.has(DAILY):
+            _replace_daily(draft, models.daily_revenue(draft.read(FACT)))
     draft.marks["loads_taken"] = sorted(day.isoformat() for day in taken + new_loads)
     draft.publish()
     return new_loads
@@ -45,12 +57,9 @@ def delete_trips(warehouse: Warehouse, predicate: Column) -> Release:
     """Delete trips from the fact and recompute the daily mart for the days they were on."""
     draft = warehouse.draft()
     deleted = delete_where(draft, FACT, predicate)
-    affected = deleted.select("pickup_month", "pickup_date").distinct().collect()
-    if not affected:
+    if draft.folders(FACT) == draft.base.folders(FACT):
         return draft.base
-    on_affected_day = F.col("pickup_date").isin([row.pickup_date for row in affected])
-    remaining = draft.read_partitions(FACT, [row.pickup_month for row in affected]).where(on_affected_day)
-    draft.replace(DAILY, draft.read(DAILY).where(~on_affected_day).unionByName(models.daily_revenue(remaining)))
+    _restate_days(draft, deleted)
     return draft.publish()
 
 
@@ -68,10 +77,25 @@ def merge_zone_edition(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     return merged
 
 
+def _restate_days(draft: Draft, touched: DataFrame) -> None:
+    if not draft.has(DAILY):
+        return
+    days = distinct_values(touched, "pickup_date")
+    restated = on_days("pickup_date", days)
+    trips = draft.read_partitions(FACT, map(month_of, days)).where(restated)
+    _replace_daily(draft, draft.read(DAILY).where(~restated).unionByName(models.daily_revenue(trips)))
+
+
+def _replace_daily(draft: Draft, daily: DataFrame) -> None:
+    draft.replace(DAILY, daily)
+    if draft.has(DIM_DATES):
+        draft.replace(DIM_DATES, models.date_dimension(draft.read(DAILY)))
+
+
 def _relabel_fact(draft: Draft, changed: DataFrame) -> None:
     ends = F.explode(F.array("pickup_zone_id", "dropoff_zone_id")).alias("zone_id")
     used = draft.read(FACT).select("pickup_month", ends).distinct()
-    months = partitions_of(used.join(changed, "zone_id"), FACT)
+    months = distinct_values(used.join(changed, "zone_id"), "pickup_month")
     if not months:
         return
     stored = draft.read_partitions(FACT, months)

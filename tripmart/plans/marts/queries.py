@@ -13,9 +13,9 @@ from tripmart.plans.base import fact_trips, measured_trips, staged_zones, valid_
 from tripmart.plans.lake.reissues import Reissue
 from tripmart.plans.marts import gate, maintenance
 from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, build_models, control_totals, write_fact
-from tripmart.plans.marts.refresh import Refresh
+from tripmart.plans.marts.refresh import Refresh, outcome_report
 from tripmart.sources.catalog import publish_view
-from tripmart.sources.inputs import input_path, literal_rows, read_input
+from tripmart.sources.inputs import input_path, read_input
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -62,8 +62,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, build, tests and lineage end to end, and report the status and size of each table."""
     refresh = Refresh(Warehouse.scratch(spark))
     outcomes = refresh.run(input_path(data_dir, "raw_trips"), read_input(spark, data_dir, "taxi_zones"))
-    rows = [(name, outcome.status, outcome.row_count) for name, outcome in outcomes.items()]
-    return literal_rows(spark, rows, {"table_name": "string", "status": "string", "row_count": "bigint"})
+    return outcome_report(spark, outcomes)
 
 
 def gated_republish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.operators.suites import run_suite
+from tripmart.operators.suites import Models, RowTest, run_suite
 from tripmart.plans.lake.ingest import LAKE, reload_lake
 from tripmart.plans.marts.build import MODELS, Model
 from tripmart.plans.quality.model_tests import MODEL_TESTS, RESULT_LOG, as_log_rows
@@ -62,13 +63,11 @@ class Refresh:
             run.row_count = reload_lake(self.warehouse, source, recreate=True).count()
             return self._finish(self.warehouse.draft(), LAKE.name, Outcome("ok", run.row_count))
 
-    def _build_and_test(self, model: Model, available: Mapping[str, DataFrame]) -> Outcome:
+    def _build_and_test(self, model: Model, available: Models) -> Outcome:
         with self.log.run(f"build_{model.name}", model.inputs, model.name) as run:
             draft = self.warehouse.draft()
             rows = model.build(draft, available)
-            run.row_count = rows.count()
-            tests = [test for test in MODEL_TESTS if test.model == model.name]
-            results = run_suite({**available, model.name: rows}, tests).collect() if tests else []
+            run.row_count, results = _count_and_test(model.name, {**available, model.name: rows})
             if failed := [result.test_name for result in results if result.status == "fail"]:
                 run.error = f"failed tests: {', '.join(failed)}"
                 return self._finish(self.warehouse.draft(), model.name, Outcome("failed", run.row_count, results))
@@ -87,3 +86,17 @@ class Refresh:
     def _recorded(self, step: str) -> Outcome | None:
         mark = self.warehouse.current().marks.get(f"refresh:{step}")
         return Outcome(**mark["outcome"]) if mark and mark["run_id"] == self.run_id else None
+
+
+def outcome_report(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFrame:
+    """The status and size of each table after a run."""
+    rows = [(name, outcome.status, outcome.row_count) for name, outcome in outcomes.items()]
+    return literal_rows(spark, rows, {"table_name": "string", "status": "string", "row_count": "bigint"})
+
+
+def _count_and_test(name: str, models: Models) -> tuple[int, list[Row]]:
+    """A model's size and test results. Counted like one more row test, the size needs no scan of its own."""
+    every_row = RowTest(name, "every_row", lambda: F.lit(True))
+    tests = [every_row, *(test for test in MODEL_TESTS if test.model == name)]
+    results = {result.test_name: result for result in run_suite(models, tests).collect()}
+    return results.pop(every_row.name).failures, list(results.values())

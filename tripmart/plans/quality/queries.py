@@ -9,15 +9,15 @@ from tripmart.functions import trips as trip
 from tripmart.functions.times import seconds_between
 from tripmart.operators import checks, distributions, health, models, profiles, result_history, rules
 from tripmart.operators.layouts import conform
-from tripmart.operators.messages import POSITION, parse_messages
+from tripmart.operators.messages import POSITION, offset_gaps, parse_messages
 from tripmart.operators.reconciliation import reconcile_trips
 from tripmart.operators.relational import union_all
 from tripmart.operators.sampling import sample_failures
 from tripmart.operators.zones import parse_zone_lines
 from tripmart.plans.base import measured_trips, staged_zones, valid_trips
 from tripmart.plans.marts.build import DAILY, FACT, define_models, write_fact
-from tripmart.plans.quality import checkpoints, distinct_values, model_tests, quarantine
-from tripmart.schemas import DELIVERY, LAKE_TRIPS
+from tripmart.plans.quality import checkpoints, model_tests, quarantine, sketches
+from tripmart.schemas import DELIVERY, LAKE_TRIPS, subset
 from tripmart.sources.inputs import read_input
 from tripmart.sources.warehouse import Warehouse
 
@@ -165,7 +165,7 @@ def check_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into a staged and a quarantine table, and list the rejected ones with their reason."""
     release = quarantine.quarantine_rows(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips"))
-    shown = {name: LAKE_TRIPS[name] for name in ("pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount")}
+    shown = subset(LAKE_TRIPS, "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount")
     return conform(release.read(quarantine.REJECTED_ROWS), {"source_file": "string", **shown, "reason": "string"})
 
 
@@ -190,7 +190,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of five raw columns, per load and to date, from stored sketches."""
     raw = read_input(spark, data_dir, "raw_trips")
-    return distinct_values.update_distinct_profile(Warehouse.scratch(spark), raw)
+    return sketches.update_distinct_profile(Warehouse.scratch(spark), raw)
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +218,11 @@ def reconcile_feed_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_trips(feed, valid_trips(spark, data_dir))
 
 
+def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that never arrived from the live feed."""
+    return offset_gaps(read_input(spark, data_dir, "trip_messages"))
+
+
 def summarize_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass, warn and fail counts per test run and model."""
     return result_history.summarize_results(read_input(spark, data_dir, "test_log"))

@@ -13,7 +13,8 @@ WITH trips AS {{valid_trips}}, counted AS (
             'not_null_trip_duration_min'
         ]),
         ('agg_daily_revenue', [
-            'not_null_pickup_date', 'not_null_trip_count', 'not_null_total_revenue', 'unique_pickup_date', 'daily_counts'
+            'not_null_pickup_date', 'not_null_trip_count', 'not_null_total_revenue', 'unique_pickup_date',
+            'daily_counts'
         ])
     ) AS passing(model_name, tests)
     UNION ALL SELECT 'stg_taxi_zones', 'not_null_zone_name', count(*) FROM taxi_zones WHERE zonename IS NULL

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tripmart.functions.times import on_days
 from tripmart.operators.profiles import distinct_sketches, distinct_to_date
+from tripmart.operators.relational import distinct_values
 from tripmart.sources.warehouse import Table, Warehouse
 
 SKETCHES = Table("distinct_sketches")
@@ -19,7 +20,6 @@ def update_distinct_profile(
     """Store sketches for the loads that have none yet, and return the profile of all loads from the sketches."""
     draft = warehouse.draft()
     if draft.has(SKETCHES):
-        sketched = [day for (day,) in draft.read(SKETCHES).select("load_date").distinct().collect()]
-        raw = raw.where(~F.col("load_date").isin(sketched))
+        raw = raw.where(~on_days("load_date", distinct_values(draft.read(SKETCHES), "load_date")))
     draft.append(SKETCHES, distinct_sketches(raw, "load_date", columns))
     return distinct_to_date(draft.publish().read(SKETCHES), "load_date")

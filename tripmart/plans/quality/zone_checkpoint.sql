@@ -7,6 +7,7 @@ WITH edition AS {{seed_zones}}, trips AS {{valid_trips}}, repeated AS (
     UNION ALL SELECT 'trips_multiplied', count(*) FROM trips
         WHERE pickup_zone_id IN (FROM repeated) OR dropoff_zone_id IN (FROM repeated)
     UNION ALL SELECT 'trips_unmatched', count(*) FROM trips
-        WHERE pickup_zone_id NOT IN (SELECT zone_id FROM edition) OR dropoff_zone_id NOT IN (SELECT zone_id FROM edition)
+        WHERE pickup_zone_id NOT IN (SELECT zone_id FROM edition)
+            OR dropoff_zone_id NOT IN (SELECT zone_id FROM edition)
 )
 SELECT *, failures = 0 AS success FROM counted

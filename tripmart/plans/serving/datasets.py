@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import bin_number, exact_sum
-from tripmart.functions.times import within_days
+from tripmart.functions.times import month_of, within_days
 from tripmart.operators import rollups
 from tripmart.operators.dashboards import BIN_WIDTHS, HISTOGRAM_BINS
 from tripmart.operators.relational import union_all
 from tripmart.plans.marts.build import FACT
-from tripmart.sources.catalog import catalog_name, refresh_table
+from tripmart.sources.catalog import register
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Release, Table, Warehouse
@@ -35,7 +35,7 @@ def dataset_table(dataset: str) -> Table:
 
 def read_fact_range(release: Release, first_day: date, last_day: date) -> DataFrame:
     """The trips of an inclusive range of days. Only the months that overlap it are opened."""
-    first_month, last_month = (day.year * 100 + day.month for day in (first_day, last_day))
+    first_month, last_month = month_of(first_day), month_of(last_day)
     months = [month for month in release.partitions(FACT) if first_month <= int(month) <= last_month]
     in_months = F.col("pickup_month").between(first_month, last_month)
     return release.read_partitions(FACT, months).where(in_months & within_days("pickup_date", first_day, last_day))
@@ -70,9 +70,8 @@ def refresh_datasets(warehouse: Warehouse) -> DataFrame:
     totals = union_all(*(_totals(dataset, draft.read(dataset_table(dataset))) for dataset in DATASET_KEYS))
     _check_totals(totals, fact)
     release = draft.publish()
-    for table in map(dataset_table, DATASET_KEYS):
-        (folder,) = release.folders(table)
-        refresh_table(warehouse.spark, catalog_name(warehouse, table.name), folder, release.schema(table))
+    for dataset in DATASET_KEYS:
+        register(release, dataset_table(dataset))
     return totals
 
 

@@ -54,6 +54,14 @@ def daily_revenue_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.daily_revenue_live(valid_trips(spark, data_dir))
 
 
+def daily_revenue_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a partial row per load and day, and serve trips and revenue per day from those rows alone."""
+    draft = Warehouse.scratch(spark).draft()
+    partials = rollups.revenue_partials(valid_trips(spark, data_dir, ["load_date"]), "load_date")
+    datasets.REVENUE_ROLLUP.add(draft, partials.drop("load_date"))
+    return rollups.daily_revenue_from_rollup(draft.publish().read(datasets.REVENUE_ROLLUP.table))
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by day, week and month."""
     return dashboards.revenue_trend(daily_revenue_live(spark, data_dir))
@@ -135,7 +143,7 @@ def rollup_vs_live(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     fact = write_fact(warehouse, valid_trips(spark, data_dir, ["load_date"]))
     draft = warehouse.draft()
-    datasets.REVENUE_ROLLUP.add(draft, rollups.revenue_partials(fact, "load_date"))
+    datasets.REVENUE_ROLLUP.add(draft, rollups.revenue_partials(fact, "load_date").drop("load_date"))
     comparison, seconds = datasets.race_rollup_and_fact(draft.publish())
     logger.info("daily revenue took %(live).3f s from the fact and %(rollup).3f s from the rollup", seconds)
     return comparison

@@ -142,6 +142,11 @@ INPUT_TABLES: Mapping[str, Schema] = {
 }
 
 
+def subset(schema: Schema, *columns: str) -> Schema:
+    """Some of a schema's columns, in the given order."""
+    return {name: schema[name] for name in columns}
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the column list that Spark's readers and ``CREATE TABLE`` take."""
     return ", ".join(f"`{name.replace('`', '``')}` {data_type}" for name, data_type in schema.items())

@@ -1,11 +1,14 @@
 """Names that SQL can query: session views and external tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.schemas import Schema, ddl
 from tripmart.sources import files
-from tripmart.sources.warehouse import Release, Warehouse
+from tripmart.sources.merging import MergingTable
+from tripmart.sources.warehouse import Release, Table, Warehouse
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -14,10 +17,12 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def publish_release(release: Release) -> None:
-    """Publish every table of a release as a view of the same name."""
+def publish_release(release: Release, merging: Iterable[MergingTable] = ()) -> None:
+    """Publish every table of a release as a view of the same name; the ``merging`` ones with one row per key."""
+    merged = {entry.table.name: entry for entry in merging}
     for table in release.tables():
-        release.read(table).createOrReplaceTempView(table.name)
+        rows = merged[table.name].read(release) if table.name in merged else release.read(table)
+        rows.createOrReplaceTempView(table.name)
 
 
 def catalog_name(warehouse: Warehouse, table_name: str) -> str:
@@ -41,3 +46,10 @@ def refresh_table(
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     location = files.absolute(spark, folder)
     return spark.catalog.createTable(name, location, file_format, StructType.fromDDL(ddl(schema)))
+
+
+def register(release: Release, table: Table) -> DataFrame:
+    """Point the catalog at a table that has just been replaced in full, and return it read by name."""
+    (folder,) = release.folders(table)
+    name = catalog_name(release.warehouse, table.name)
+    return refresh_table(release.warehouse.spark, name, folder, release.schema(table))

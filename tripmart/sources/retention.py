@@ -1,0 +1,26 @@
+"""Finding the data that no reader needs any more. Deleting it is left to whoever owns the storage."""
+
+import posixpath
+
+from tripmart.sources import files
+from tripmart.sources.warehouse import Warehouse
+
+
+def unused_folders(warehouse: Warehouse, keep_releases: int = 1) -> list[str]:
+    """The data folders that none of the latest releases lists: replaced data, and builds never published.
+
+    The output of a job that is still running is among them, so act on the list only while none is.
+    """
+    if keep_releases < 1:
+        raise ValueError("the current release must be kept")
+    latest = warehouse.current().number
+    releases = map(warehouse.release, range(latest, max(latest - keep_releases, 0), -1))
+    used = {folder for release in releases for table in release.tables() for folder in release.folders(table)}
+    partly_used = set(map(posixpath.dirname, used))
+
+    def inside(folder: str, pattern: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.matching_names(warehouse.spark, f"{folder}/{pattern}")]
+
+    writes = [write for table in inside(warehouse.root, "[!_]*") for write in inside(table, "write=*")]
+    candidates = [part for write in writes for part in (inside(write, "*=*") if write in partly_used else [write])]
+    return [folder for folder in candidates if folder not in used]

@@ -1,4 +1,4 @@
-"""The streaming jobs. None sets a watermark: a trip counts however late it arrives."""
+"""The streaming jobs and their tables. None sets a watermark: a trip counts however late it arrives."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,50 @@ from tripmart.operators.messages import POSITION, dead_letters, parse_messages
 from tripmart.operators.rollups import merge_rollup, revenue_partials, trip_totals
 from tripmart.plans.marts.build import FACT
 from tripmart.plans.serving.datasets import REVENUE_ROLLUP
+from tripmart.schemas import RAW_TRIPS, RUN_EVENTS, TRIP_MESSAGES, subset
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.warehouse import Table
 from tripmart.streaming.sink import StreamJob
 
-LIVE_FACT = Table("live_trips", partition_by=FACT.partition_by, sort_by=FACT.sort_by)
+# Spark does not prune the columns of a stream's batches, so each job declares just those it needs.
+_MESSAGES = subset(TRIP_MESSAGES, *POSITION, "msg_time", "payload")
+_EVENTS = subset(RUN_EVENTS, *runs.RUN_KEY, "event_type", "event_time")
+_TAKINGS = subset(
+    RAW_TRIPS,
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+)
+
+_DEMAND_KEY = ("window_start", "pickup_zone_id", "pickup_borough")
+
+
+def _latest_per_event(updates: DataFrame) -> DataFrame:
+    recency = ["updated_at", *POSITION]
+    winner = F.max_by(F.struct("pickup_datetime", "tip_amount", "total_amount", *recency), F.struct(*recency))
+    return updates.groupBy("event_id").agg(winner.alias("winner")).select("event_id", "winner.*")
+
+
+LIVE_FACT = MergingTable(Table("live_trips", partition_by=FACT.partition_by, sort_by=FACT.sort_by))
+DEAD_LETTERS = MergingTable(Table("dead_letters"))
+CURRENT_TRIPS = MergingTable(Table("current_trips"), _latest_per_event)
+ZONE_DEMAND = MergingTable(Table("zone_demand"), lambda rows: merge_rollup(rows, _DEMAND_KEY))
+FEED_HEALTH = MergingTable(Table("feed_health"), lambda rows: merge_rollup(rows, ["msg_date"]))
+RUN_PROGRESS = MergingTable(Table("run_progress"), runs.merge_progress)
+
+LIVE_TABLES = (REVENUE_ROLLUP, LIVE_FACT, DEAD_LETTERS, CURRENT_TRIPS, ZONE_DEMAND, FEED_HEALTH, RUN_PROGRESS)
 
 
 def revenue_rollup_job() -> StreamJob:
     """Add each batch of raw trips to the daily revenue rollup."""
-    return StreamJob(REVENUE_ROLLUP, lambda raw: revenue_partials(models.with_pickup_date(models.stage_trips(raw))))
+
+    def partials(raw: DataFrame) -> DataFrame:
+        return revenue_partials(models.with_pickup_date(models.stage_trips(raw)))
+
+    return StreamJob(_TAKINGS, partials, REVENUE_ROLLUP)
 
 
 def live_fact_job(zones: DataFrame) -> StreamJob:
@@ -31,41 +65,33 @@ def live_fact_job(zones: DataFrame) -> StreamJob:
         fact = models.trip_fact(models.enrich_trips(staged, zones), POSITION)
         return models.with_pickup_month(fact.select(*POSITION, *models.FACT_COLUMNS))
 
-    return StreamJob(MergingTable(LIVE_FACT), fact_rows, drop_redeliveries=True)
+    return StreamJob(_MESSAGES, fact_rows, LIVE_FACT, drop_redeliveries=True)
 
 
 def dead_letter_job() -> StreamJob:
     """Append each message that :func:`live_fact_job` cannot use to a table, with the reason."""
-    return StreamJob(MergingTable(Table("dead_letters")), dead_letters, drop_redeliveries=True)
+    return StreamJob(_MESSAGES, dead_letters, DEAD_LETTERS, drop_redeliveries=True)
 
 
 def current_trips_job() -> StreamJob:
     """Keep the latest valid message of each trip event, so that settled tips replace earlier ones."""
-    values = ["pickup_datetime", "tip_amount", "total_amount"]
-    recency = ["updated_at", *POSITION]
-
-    def latest(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*values, *recency), F.struct(*recency))
-        return rows.groupBy("event_id").agg(winner.alias("winner")).select("event_id", "winner.*")
 
     def updates(messages: DataFrame) -> DataFrame:
         trips = parse_messages(messages).where(trip.is_valid() & F.col("event_id").isNotNull())
-        return latest(trips.withColumnRenamed("msg_time", "updated_at"))
+        return _latest_per_event(trips.withColumnRenamed("msg_time", "updated_at"))
 
-    return StreamJob(MergingTable(Table("current_trips"), latest), updates)
+    return StreamJob(_MESSAGES, updates, CURRENT_TRIPS)
 
 
 def zone_demand_job(zones: DataFrame) -> StreamJob:
     """Keep pickups and revenue per hour and pickup zone."""
-    keys = ["window_start", "pickup_zone_id", "pickup_borough"]
 
     def hourly(messages: DataFrame) -> DataFrame:
         trips = models.stage_trips(parse_messages(messages)).withColumn("window_start", hour_start("pickup_datetime"))
         totals = trip_totals(trips, "window_start", "pickup_zone_id")
-        return models.with_zone_labels(totals, zones, ["pickup"], ["borough"]).select(*keys, "trips", "revenue")
+        return models.with_zone_labels(totals, zones, ["pickup"], ["borough"]).select(*_DEMAND_KEY, "trips", "revenue")
 
-    target = MergingTable(Table("zone_demand"), lambda rows: merge_rollup(rows, keys))
-    return StreamJob(target, hourly, drop_redeliveries=True)
+    return StreamJob(_MESSAGES, hourly, ZONE_DEMAND, drop_redeliveries=True)
 
 
 def feed_health_job() -> StreamJob:
@@ -86,8 +112,7 @@ def feed_health_job() -> StreamJob:
             )
         )
 
-    target = MergingTable(Table("feed_health"), lambda rows: merge_rollup(rows, ["msg_date"]))
-    return StreamJob(target, daily, drop_redeliveries=True)
+    return StreamJob(_MESSAGES, daily, FEED_HEALTH, drop_redeliveries=True)
 
 
 def with_feed_alert(health: DataFrame, limit_pct: float = 5) -> DataFrame:
@@ -98,4 +123,4 @@ def with_feed_alert(health: DataFrame, limit_pct: float = 5) -> DataFrame:
 
 def run_progress_job() -> StreamJob:
     """Keep what is known of each job run as its lineage events arrive in any order."""
-    return StreamJob(MergingTable(Table("run_progress"), runs.merge_progress), runs.run_progress)
+    return StreamJob(_EVENTS, runs.run_progress, RUN_PROGRESS)

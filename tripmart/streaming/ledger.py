@@ -7,7 +7,8 @@ positions already taken are stored beside the output as bit masks, 64 consecutiv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import broadcast_if_small
+from tripmart.functions.times import on_days
+from tripmart.operators.relational import broadcast_if_small, distinct_values
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.warehouse import Draft, Table
 
@@ -39,8 +40,7 @@ class OffsetLedger:
         """Record a batch in the draft, and return one copy of each message that is new to the ledger."""
         batch = fresh = _with_block(messages)
         if draft.has(self.positions.table):
-            days = [day for (day,) in batch.select("msg_date").distinct().collect()]
-            taken = self.positions.read(draft).where(F.col("msg_date").isin(days))
+            taken = self.positions.read(draft).where(on_days("msg_date", distinct_values(batch, "msg_date")))
             known = batch.join(broadcast_if_small(taken.withColumnRenamed("mask", "taken")), _BLOCK_KEY, "left")
             fresh = known.where(F.zeroifnull("taken").bitwiseAND(F.col("mask")) == 0)
         self.positions.add(draft, _merge_masks(batch))

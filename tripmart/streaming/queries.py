@@ -3,33 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.messages import POSITION
-from tripmart.operators.runs import RUN_KEY, run_states
+from tripmart.operators.runs import run_states
 from tripmart.plans.base import staged_zones
-from tripmart.schemas import INPUT_TABLES
 from tripmart.sources.inputs import input_path
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import playback
 from tripmart.streaming.sink import StreamJob
 
-# Spark does not prune the columns of a stream's batches, so each stream declares just those it needs.
-STREAMED_COLUMNS = {
-    "raw_trips": (
-        "tpep_pickup_datetime",
-        "tpep_dropoff_datetime",
-        "trip_distance",
-        "fare_amount",
-        "tip_amount",
-        "total_amount",
-    ),
-    "trip_messages": (*POSITION, "msg_time", "payload"),
-    "run_events": (*RUN_KEY, "event_type", "event_time"),
-}
-
 
 def _play(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> DataFrame:
-    schema = {column: INPUT_TABLES[name][column] for column in STREAMED_COLUMNS[name]}
-    return job.catch_up(Warehouse.scratch(spark), playback(spark, input_path(data_dir, name), schema))
+    return job.catch_up(Warehouse.scratch(spark), playback(spark, input_path(data_dir, name), job.reads))
 
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

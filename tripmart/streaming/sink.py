@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.schemas import Schema
+from tripmart.sources.inputs import literal_rows
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.ledger import OffsetLedger
@@ -13,14 +15,15 @@ from tripmart.streaming.ledger import OffsetLedger
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A table, and what each batch of a stream adds to it.
+    """The columns that a job reads from a stream, what it makes of each batch, and the table that takes it.
 
     With ``drop_redeliveries``, ``transform`` sees each broker message once in the life of the table.
     A job that only takes extremes does not need that, since repeats cannot change its result.
     """
 
-    target: MergingTable
+    reads: Schema
     transform: Callable[[DataFrame], DataFrame]
+    target: MergingTable
     drop_redeliveries: bool = False
 
     def start(self, warehouse: Warehouse, source: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -31,14 +34,14 @@ class StreamJob:
             self.apply_batch(warehouse, batch, stream_id, batch_id)
 
         checkpoint = warehouse.path(f"_checkpoints/{self.target.table.name}")
-        writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+        writer = source.select(*self.reads).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, warehouse: Warehouse, source: DataFrame) -> DataFrame:
         """Take everything that the source holds now, and return the table's current rows."""
         self.start(warehouse, source).awaitTermination()
         if not warehouse.current().has(self.target.table):
-            return self.transform(warehouse.spark.createDataFrame([], source.schema))
+            return self.transform(literal_rows(warehouse.spark, [], self.reads))
         return self.target.read(warehouse.current())
 
     def apply_batch(self, warehouse: Warehouse, batch: DataFrame, stream_id: str, batch_id: int) -> None:
