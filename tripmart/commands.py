@@ -29,12 +29,12 @@ from tripmart.plans.quality import checkpoints, model_tests
 from tripmart.plans.serving import datasets, exports
 from tripmart.registry import QUERIES
 from tripmart.schemas import RAW_TRIPS, SUITE_RULES
-from tripmart.sources.catalog import publish_release, publish_view
+from tripmart.sources.catalog import publish_view
 from tripmart.sources.inputs import read_lookup_lines, scan
 from tripmart.sources.retention import unused_folders
 from tripmart.sources.run_log import RunLog
 from tripmart.sources.sql_warehouse import SETTINGS_PREFIX, SqlTable
-from tripmart.sources.warehouse import Table, Warehouse
+from tripmart.sources.warehouse import Release, Table, Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import broker_feed, file_feed
 
@@ -93,7 +93,7 @@ def validate(warehouse: Warehouse, table: str, rules: str | None, run_id: str |
     """Validate a table against the range suite or configured rules. A failing suite is reported, not an error."""
     if rules:
         configured = scan(warehouse.spark, rules, SUITE_RULES)
-        results = checkpoints.rule_checkpoint(warehouse, warehouse.read(Table(table)), configured, run_id)
+        results = checkpoints.rule_checkpoint(warehouse, _read(warehouse.current(), table), configured, run_id)
     else:
         results = checkpoints.range_checkpoint(warehouse, Table(table), run_id)
     _show(results)
@@ -162,7 +162,7 @@ def sync(warehouse: Warehouse, table: str) -> None:
     target = SqlTable.configured(warehouse.spark)
     if not target:
         raise LookupError(f"set {SETTINGS_PREFIX}table, and the options of its connection under the same prefix")
-    target.replace(warehouse.read(Table(table)))
+    target.replace(_read(warehouse.current(), table))
 
 
 def history(warehouse: Warehouse) -> None:
@@ -179,7 +179,8 @@ def upstream(warehouse: Warehouse, dataset: str) -> None:
 def sql(warehouse: Warehouse, statement: str, release: int | None, output: str | None) -> None:
     """Run a query over the tables and views of the current release, or of an earlier one."""
     chosen = warehouse.current() if release is None else warehouse.release(release)
-    publish_release(chosen, jobs.LIVE_TABLES)
+    for table in chosen.tables():
+        publish_view(_read(chosen, table.name), table.name)
     if chosen.has(LAKE) and chosen.has(ZONE_LOOKUP):
         defined = define_models(chosen.read(LAKE), chosen.read(ZONE_LOOKUP))
         for name in VIEW_NAMES:
@@ -198,6 +199,12 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
     _deliver(QUERIES[name](spark, data_dir), output)
 
 
+def _read(release: Release, name: str) -> DataFrame:
+    """A table by name, with its partial rows merged if a stream keeps it."""
+    live = {entry.table.name: entry for entry in jobs.LIVE_TABLES}
+    return live[name].read(release) if name in live else release.read(Table(name))
+
+
 def _zones(warehouse: Warehouse) -> DataFrame:
     """The zones to label trips with: the dimension, which has any merged editions, or else the lookup."""
     release = warehouse.current()

@@ -1,13 +1,10 @@
 """Names that SQL can query: session views and external tables."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.schemas import Schema, ddl
 from tripmart.sources import files
-from tripmart.sources.merging import MergingTable
 from tripmart.sources.warehouse import Release, Table, Warehouse
 
 
@@ -17,14 +14,6 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def publish_release(release: Release, merging: Iterable[MergingTable] = ()) -> None:
-    """Publish every table of a release as a view of the same name; the ``merging`` ones with one row per key."""
-    merged = {entry.table.name: entry for entry in merging}
-    for table in release.tables():
-        rows = merged[table.name].read(release) if table.name in merged else release.read(table)
-        rows.createOrReplaceTempView(table.name)
-
-
 def catalog_name(warehouse: Warehouse, table_name: str) -> str:
     """The table's full name in the warehouse's database, which is created on first use."""
     if not warehouse.spark.catalog.databaseExists(warehouse.database):
