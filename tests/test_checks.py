@@ -66,7 +66,7 @@ def test_daily_counts_are_summed_over_partials_and_missing_days_need_the_full_co
 
 def test_ranges_are_inclusive_and_do_not_judge_nulls(spark):
     judged = rules.check_between(column(spark, 0, 5, 10, 11, None), [("id", 0, 11), ("id", 0, 10)])
-    assert rows(judged) == [("id", 0.0, 10.0, 5, 1, 25.0, False, False), ("id", 0.0, 11.0, 5, 0, 0.0, True, False)]
+    assert judged.collect() == [("id", 0.0, 11.0, 5, 0, 0.0, True, False), ("id", 0.0, 10.0, 5, 1, 25.0, False, False)]
 
 
 def test_rules_are_graded_and_invalid_ones_do_not_stop_the_rest(spark, monkeypatch):

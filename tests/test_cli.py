@@ -1,3 +1,4 @@
+import posixpath
 from datetime import date
 
 import pytest
@@ -97,7 +98,8 @@ def test_maintenance_leaves_earlier_releases_readable(tripmart, deliver, zones_c
     tripmart("unused")
     printed = capsys.readouterr().out
     assert "deleted 1 trips" in printed and "2 at Quay" in printed
-    assert warehouse.release(loaded).folders(FACT)[0] in printed
+    (replaced_month,) = warehouse.release(loaded).folders(FACT)
+    assert posixpath.dirname(replaced_month) in printed.splitlines()
 
 
 def test_sql_and_sync_see_one_row_per_key_of_a_streamed_table(spark, tripmart, warehouse, tmp_path, setting):
