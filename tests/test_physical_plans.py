@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tripmart.operators import models, rules
-from tripmart.operators.relational import BROADCAST_LIMIT_SETTING
+from tripmart.operators.joins import BROADCAST_LIMIT_SETTING
 from tripmart.plans.base import fact_trips, measured_trips
 from tripmart.registry import QUERIES
 from tripmart.sources.inputs import read_input

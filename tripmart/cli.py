@@ -8,12 +8,13 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tripmart import __version__, commands
+from tripmart.plans.lake.deliveries import Deliveries
 from tripmart.plans.marts.build import FACT, MODEL_NAMES
 from tripmart.registry import QUERIES
 from tripmart.session import build_session
 from tripmart.sources.warehouse import Warehouse
+from tripmart.streaming.jobs import LIVE_TABLES
 
-RAW_FILES = "a Parquet file or folder of raw trips"
 RUN_AT = "the UTC time to log test results under (default: now)"
 OUTPUT = "write the whole result to this new Parquet folder instead of showing its first rows"
 
@@ -30,6 +31,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command in the given session and return its exit status."""
     options = {name: value for name, value in vars(arguments).items() if name not in ("command", "conf")}
     subject = Warehouse(spark, options.pop("warehouse"), options.pop("database")) if "warehouse" in options else spark
+    if "raw_paths" in options:
+        paths = tuple(options.pop("raw_paths"))
+        options["source"] = Deliveries(paths, options.pop("own_layouts"), options.pop("format"))
     return 1 if arguments.command(subject, **options) is False else 0
 
 
@@ -56,24 +60,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_loading(command: Callable[..., argparse.ArgumentParser]) -> None:
-    refresh = command(commands.refresh)
-    refresh.add_argument("source", help=RAW_FILES)
+    refresh = _with_deliveries(command(commands.refresh))
     refresh.add_argument("--zones", help="seed the lookup from here first (default: use the stored one)")
     refresh.add_argument("--run-id", help="the id of a stopped run to resume")
     refresh.add_argument("--run-at", type=datetime.fromisoformat, help=RUN_AT)
 
-    ingest = command(commands.ingest)
-    ingest.add_argument("source", help=RAW_FILES)
+    ingest = _with_deliveries(command(commands.ingest))
     ingest.add_argument("--recreate", action="store_true", help="redefine the table if it has other columns")
 
     command(commands.seed).add_argument("source", help="a .csv file with a header, or a Parquet table")
     command(commands.build).add_argument("--select", nargs="+", choices=MODEL_NAMES, metavar="MODEL")
 
-    republish = command(commands.republish)
-    republish.add_argument("source", help=RAW_FILES)
+    republish = _with_deliveries(command(commands.republish))
     republish.add_argument("--reissued", help="Parquet files that replace those of the same source_file")
 
-    command(commands.load).add_argument("source", help=RAW_FILES)
+    _with_deliveries(command(commands.load))
     command(commands.delete).add_argument("predicate", help='such as "fare_amount < 0"')
     command(commands.merge_zones).add_argument("source", help="a CSV file with a header")
 
@@ -84,6 +85,15 @@ def _add_loading(command: Callable[..., argparse.ArgumentParser]) -> None:
     source.add_argument("--broker", type=_pair, nargs="+", metavar="KEY=VALUE", help="options of Spark's Kafka source")
     stream.add_argument("--every", help='keep polling at an interval such as "1 minute" (default: end once caught up)')
 
+    command(commands.compact).add_argument("table", choices=LIVE_TABLES)
+
+
+def _with_deliveries(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("raw_paths", nargs="+", metavar="source", help="a file, folder or glob of raw trips")
+    parser.add_argument("--own-layouts", action="store_true", help="read each source with the schema of its files")
+    parser.add_argument("--format", default="parquet", help="the Spark data source to read them with")
+    return parser
+
 
 def _add_checking(command: Callable[..., argparse.ArgumentParser]) -> None:
     command(commands.check).add_argument("--run-at", type=datetime.fromisoformat, help=RUN_AT)

@@ -11,6 +11,7 @@ from tripmart.operators import lineage, runs
 from tripmart.operators.models import stage_zones
 from tripmart.operators.suites import quality_gate
 from tripmart.operators.zones import parse_zone_lines
+from tripmart.plans.lake.deliveries import Deliveries
 from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP, reload_lake, seed_lookup
 from tripmart.plans.lake.reissues import Reissue
 from tripmart.plans.marts import gate, maintenance
@@ -28,7 +29,7 @@ from tripmart.plans.marts.refresh import Refresh, outcome_report
 from tripmart.plans.quality import checkpoints, model_tests
 from tripmart.plans.serving import datasets, exports
 from tripmart.registry import QUERIES
-from tripmart.schemas import RAW_TRIPS, SUITE_RULES
+from tripmart.schemas import SUITE_RULES
 from tripmart.sources.catalog import publish_view
 from tripmart.sources.inputs import read_lookup_lines, scan
 from tripmart.sources.retention import unused_folders
@@ -51,7 +52,9 @@ STREAMS = {
 }
 
 
-def refresh(warehouse: Warehouse, source: str, zones: str | None, run_id: str | None, run_at: datetime | None) -> bool:
+def refresh(
+    warehouse: Warehouse, source: Deliveries, zones: str | None, run_id: str | None, run_at: datetime | None
+) -> bool:
     """Reload the lake, then build and test every model, recording lineage. Fails if an error test does."""
     if zones:
         seed_lookup(warehouse, zones)
@@ -62,9 +65,9 @@ def refresh(warehouse: Warehouse, source: str, zones: str | None, run_id: str |
     return all(outcome.status == "ok" for outcome in outcomes.values())
 
 
-def ingest(warehouse: Warehouse, source: str, recreate: bool) -> None:
+def ingest(warehouse: Warehouse, source: Deliveries, recreate: bool) -> None:
     """Replace the lake table with the raw trip files."""
-    with RunLog(warehouse).run("ingest", [source], LAKE.name) as run:
+    with RunLog(warehouse).run("ingest", source.paths, LAKE.name) as run:
         run.row_count = reload_lake(warehouse, source, recreate).count()
     print(f"{LAKE.name}: {run.row_count} rows")
 
@@ -100,9 +103,9 @@ def validate(warehouse: Warehouse, table: str, rules: str | None, run_id: str |
     print(f"success: {results.where('NOT suite_success').isEmpty()}")
 
 
-def republish(warehouse: Warehouse, source: str, reissued: str | None) -> bool:
+def republish(warehouse: Warehouse, source: Deliveries, reissued: str | None) -> bool:
     """Rebuild the fact and the daily mart with any corrected files, and publish them unless a test blocks."""
-    delivered = scan(warehouse.spark, source, RAW_TRIPS)
+    delivered = source.read(warehouse.spark)
     if reissued:
         delivered = Reissue(warehouse.spark.read.parquet(reissued)).applied_to(delivered)
     published = gate.offer_build(warehouse, delivered, _zones(warehouse))
@@ -110,9 +113,9 @@ def republish(warehouse: Warehouse, source: str, reissued: str | None) -> bool:
     return published
 
 
-def load(warehouse: Warehouse, source: str) -> None:
+def load(warehouse: Warehouse, source: Deliveries) -> None:
     """Add to the fact the loads that it has not taken yet."""
-    taken = maintenance.load_new_trips(warehouse, scan(warehouse.spark, source, RAW_TRIPS), _zones(warehouse))
+    taken = maintenance.load_new_trips(warehouse, source.read(warehouse.spark), _zones(warehouse))
     print(f"new loads: {', '.join(map(str, taken)) or 'none'}")
 
 
@@ -137,6 +140,13 @@ def stream(warehouse: Warehouse, job: str, folder: str | None, broker: Sequence
     chosen.start(warehouse, source, every).awaitTermination()
 
 
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that a stream keeps into few files with one row per key. Run it while the stream rests."""
+    draft = warehouse.draft()
+    jobs.LIVE_TABLES[table].compact(draft)
+    draft.publish()
+
+
 def dashboards(warehouse: Warehouse) -> None:
     """Refresh the datasets behind the dashboards from the current fact."""
     _show(datasets.refresh_datasets(warehouse))
@@ -201,8 +211,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 
 def _read(release: Release, name: str) -> DataFrame:
     """A table by name, with its partial rows merged if a stream keeps it."""
-    live = {entry.table.name: entry for entry in jobs.LIVE_TABLES}
-    return live[name].read(release) if name in live else release.read(Table(name))
+    return jobs.LIVE_TABLES[name].read(release) if name in jobs.LIVE_TABLES else release.read(Table(name))
 
 
 def _zones(warehouse: Warehouse) -> DataFrame:

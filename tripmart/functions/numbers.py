@@ -34,6 +34,18 @@ def exact_mean(amount: Column | str) -> Column:
     return F.try_divide(exact_sum(amount), F.count(amount))
 
 
+def weighted_mean(value: Column, copies: Column) -> Column:
+    """Mean of the non-null values, each counted ``copies`` times. That of equal values is exactly their value."""
+    mean = F.sum(value * copies) / F.sum(F.when(value.isNotNull(), copies))
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(mean)
+
+
+def weighted_deviation(value: Column, copies: Column, mean: Column) -> Column:
+    """Sample standard deviation around their :func:`weighted_mean`; null for fewer than two values."""
+    squares = F.sum(copies * (value - mean) ** 2)
+    return F.sqrt(F.try_divide(squares, F.sum(F.when(value.isNotNull(), copies)) - 1))
+
+
 def round_half_even(value: Column, places: int) -> Column:
     """Scale, round to the nearest even integer, and scale back: 0.125 gives 0.12 and 1.015 gives 1.01."""
     scale = 10.0**places

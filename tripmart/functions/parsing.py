@@ -34,24 +34,24 @@ def variant_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_envelope(payload: Column, schema: Schema) -> Column:
-    """Parse a payload for :func:`sole_object`; fields of the wrong type become null.
+def json_object(payload: Column, schema: Schema) -> Column:
+    """The fields of a payload that is exactly one complete JSON object, else null. Mistyped fields are null.
 
-    ``from_json`` stops after the first value and ignores what follows. Enclosing the payload in an array
-    that ends in a marker makes it read to the end of the text.
+    Spark flags a mistyped field and broken syntax alike. Only flagged payloads are parsed a second time,
+    with no fields declared, to tell the two apart.
     """
-    enclosed = F.concat(F.lit('{"values":['), payload, F.lit(",null]}"))
-    return F.from_json(enclosed, f"values array<struct<{ddl(schema)}>>, flaw string", _STRICT_JSON)
 
+    def sole_object(envelope: Column) -> Column:
+        sound = F.when(envelope["flaw"].isNull(), True).otherwise(_envelope(payload, {})["flaw"].isNull())
+        return F.when((F.array_size(envelope["values"]) == 2) & sound, F.get(envelope["values"], 0))
 
-def sole_object(envelope: Column, payload: Column) -> Column:
-    """The fields of a payload that is exactly one complete JSON object, else null.
+    return F.transform(F.array(_envelope(payload, schema)), sole_object)[0]
 
-    Spark flags a mistyped field and broken syntax alike. Only flagged payloads are parsed a second time,
-    with no fields declared, to tell the two apart.
-    """
-    sound = F.when(envelope["flaw"].isNull(), True).otherwise(json_envelope(payload, {})["flaw"].isNull())
-    return F.when((F.array_size(envelope["values"]) == 2) & sound, F.get(envelope["values"], 0))
+
+def _envelope(payload: Column, schema: Schema) -> Column:
+    """``from_json`` ignores what follows the first value. In an array that ends in a marker, it reads to the end."""
+    enclosed = F.concat(F.lit('{"values":['), payload, F.lit(",null]}"))
+    return F.from_json(enclosed, f"values array<struct<{ddl(schema)}>>, flaw string", _STRICT_JSON)
 
 
 def csv_record(line: Column, schema: Schema) -> Column:

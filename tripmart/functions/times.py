@@ -5,11 +5,14 @@ daylight-saving changes, so these functions use intervals instead.
 """
 
 from collections.abc import Iterable
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+_MINUTES_BEFORE_EPOCH = (_EPOCH - datetime.min) // timedelta(minutes=1)
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone."""
@@ -49,7 +52,7 @@ def timestamp_literal(moment: datetime) -> Column:
 def as_utc(instant: str) -> Column:
     """A zoned ``timestamp`` as the ``timestamp_ntz`` that a UTC clock showed."""
     elapsed = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-    return timestamp_literal(datetime(1970, 1, 1)) + elapsed
+    return timestamp_literal(_EPOCH) + elapsed
 
 
 def since_year_one(moment: Column | str) -> Column:
@@ -58,8 +61,14 @@ def since_year_one(moment: Column | str) -> Column:
 
 
 def minute_number(moment: Column | str) -> Column:
-    """A serial number for the clock minute that holds the moment."""
-    return since_year_one(moment).cast("interval minute").cast("bigint")
+    """A serial number for the clock minute that holds the moment.
+
+    ``unix_timestamp`` is a bare division and far cheaper than an interval, but it rounds up before 1970.
+    """
+    moment = F.col(moment) if isinstance(moment, str) else moment
+    by_division = F.floor(F.unix_timestamp(moment) / 60) + _MINUTES_BEFORE_EPOCH
+    by_interval = since_year_one(moment).cast("interval minute").cast("bigint")
+    return F.when(moment >= timestamp_literal(_EPOCH), by_division).otherwise(by_interval)
 
 
 def hour_start(moment: Column | str) -> Column:

@@ -1,4 +1,9 @@
-"""What makes a trip valid, how it is measured, and when it looks wrong."""
+"""What makes a trip valid, how it is measured, and when it looks wrong.
+
+The expressions that nearly every job uses are built only once, as each step of one is a call into the JVM.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +31,7 @@ def _requirements() -> dict[str, Column]:
     }
 
 
+@cache
 def is_valid() -> Column:
     """Filter for trips with both times, a positive total and a distance of zero or more."""
     pickup, dropoff, total, distance = _requirements().values()
@@ -37,17 +43,20 @@ def rejection_reason() -> Column:
     return F.coalesce(*(F.when(met, None).otherwise(reason) for reason, met in _requirements().items()))
 
 
+@cache
 def duration_minutes() -> Column:
     """Minute boundaries crossed from pickup to dropoff: 10:00:59 to 10:01:01 gives 1. May be negative."""
     return minute_number("dropoff_datetime") - minute_number("pickup_datetime")
 
 
+@cache
 def speed_mph() -> Column:
     """Mean speed, or null unless the duration is positive."""
     minutes = F.col("trip_duration_min")
     return F.when(minutes > 0, F.col("trip_distance") / (minutes / 60.0))
 
 
+@cache
 def tip_pct() -> Column:
     """The tip as a percentage of a positive fare, else 0."""
     fare = F.col("fare_amount")

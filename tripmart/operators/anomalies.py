@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trips as trip
 from tripmart.functions.conditions import any_of, holds
-from tripmart.operators.relational import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.relational import once_per_row
 from tripmart.sources.inputs import literal_rows
 
 FEATURES = ("trip_distance", "trip_duration_min", "fare_amount", "tip_amount")
+_INDEXES = range(len(FEATURES))
 
 # Rate codes whose fare does not follow the meter.
 FIXED_TARIFFS = {2: "flat", 5: "negotiated"}
@@ -26,7 +28,7 @@ MODEL_SCHEMA = {
 }
 
 # A normal trip in four dimensions lies beyond this distance once in a thousand.
-TRIM_DISTANCE = 4.3
+UNUSUAL_DISTANCE = 4.3
 
 # Added to every variance, so that a feature which never varies still has a tolerance of about 5%.
 VARIANCE_FLOOR = 0.05**2
@@ -49,9 +51,10 @@ def candidates(trips: DataFrame) -> DataFrame:
 
 def fit(trips: DataFrame, refits: int = 2) -> DataFrame:
     """The centre and inverse covariance of each of the at most six segments of :func:`candidates`."""
-    model = _fit_once(trips)
+    logs = _with_logs(trips)
+    model = _fit_once(logs)
     for _ in range(refits):
-        model = _fit_once(_with_distance(trips, model).where(F.col("score") <= TRIM_DISTANCE))
+        model = _fit_once(_with_distance(logs, model).where(~is_unusual()))
     return model
 
 
@@ -59,46 +62,60 @@ def score(trips: DataFrame, model: DataFrame) -> DataFrame:
     """Add each trip's ``score``, the ``odd_feature`` that fits the others least, and its ``expected_value``."""
     suspects = []
     for index, name in enumerate(FEATURES):
-        pull, weight = F.col(f"pull_{index}"), F.col("precision")[index][index]
+        pull, weight = F.col(f"pull_{index}"), F.col(f"precision_{index}_{index}")
         suspects.append(
             F.struct(
                 (F.abs(pull) / F.sqrt(weight)).alias("surprise"),
                 F.lit(name).alias("odd_feature"),
-                F.expm1(F.greatest(F.log1p(name) - pull / weight, F.lit(0.0))).alias("expected_value"),
+                F.expm1(F.greatest(F.col(f"log_{index}") - pull / weight, F.lit(0.0))).alias("expected_value"),
             )
         )
-    scored = _with_distance(trips, model).withColumn("suspect", F.greatest(*suspects))
+    scored = _with_distance(_with_logs(trips), model).withColumn("suspect", F.greatest(*suspects))
     return scored.select(*trips.columns, "score", "suspect.odd_feature", "suspect.expected_value")
 
 
-def _fit_once(trips: DataFrame) -> DataFrame:
-    logs = trips.select("segment", *(F.log1p(name).alias(name) for name in FEATURES))
-    covariance = F.array(*(F.array(*(F.covar_pop(*sorted([a, b])) for b in FEATURES)) for a in FEATURES))
-    moments = logs.groupBy("segment").agg(F.count("*"), F.array(*map(F.avg, FEATURES)), covariance).collect()
+def is_unusual() -> Column:
+    """Whether a trip's score puts it outside its segment."""
+    return F.col("score") > UNUSUAL_DISTANCE
 
-    total = sum(count for _, count, _, _ in moments)
-    pooled = sum(np.array(spread) * count / total for _, count, _, spread in moments)
+
+def _with_logs(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({f"log_{index}": F.log1p(name) for index, name in enumerate(FEATURES)})
+
+
+def _fit_once(logs: DataFrame) -> DataFrame:
+    """Fit from sums and sums of products. Logarithms are small, so little is lost in subtracting them."""
+    sums = F.array(*(F.sum(f"log_{i}") for i in _INDEXES))
+    products = F.array(*(F.array(*(F.expr(f"sum(log_{i} * log_{j})") for j in _INDEXES)) for i in _INDEXES))
+    moments = []
+    for segment, count, total, cross in logs.groupBy("segment").agg(F.count("*"), sums, products).collect():
+        centre = np.array(total) / count
+        moments.append((segment, count, centre, np.array(cross) - count * np.outer(centre, centre)))
+
+    trained = sum(count for _, count, _, _ in moments)
+    pooled = sum(scatter / trained for _, _, _, scatter in moments)
     rows = []
-    for segment, count, centre, spread in moments:
-        blended = (np.array(spread) * count + pooled * PRIOR_TRIPS) / (count + PRIOR_TRIPS)
-        precision = np.linalg.inv(blended + VARIANCE_FLOOR * np.eye(len(FEATURES)))
-        rows.append((segment, count, centre, precision.tolist()))
-    return literal_rows(trips.sparkSession, rows, MODEL_SCHEMA)
+    for segment, count, centre, scatter in moments:
+        covariance = (scatter + pooled * PRIOR_TRIPS) / (count + PRIOR_TRIPS)
+        precision = np.linalg.inv(covariance + VARIANCE_FLOOR * np.eye(len(FEATURES)))
+        rows.append((segment, count, centre.tolist(), precision.tolist()))
+    return literal_rows(logs.sparkSession, rows, MODEL_SCHEMA)
 
 
-def _with_distance(trips: DataFrame, model: DataFrame) -> DataFrame:
+def _with_distance(logs: DataFrame, model: DataFrame) -> DataFrame:
     """Add the offsets from the centre, the ``pull`` of the precision matrix on them, and the ``score``."""
-    indexes = range(len(FEATURES))
+    flat = model.selectExpr(
+        "segment",
+        *(f"centre[{i}] AS centre_{i}" for i in _INDEXES),
+        *(f"precision[{i}][{j}] AS precision_{i}_{j}" for i in _INDEXES for j in _INDEXES),
+    )
 
-    def dot_offsets(weights: list[Column]) -> Column:
-        return sum(weight * F.col(f"offset_{index}") for index, weight in enumerate(weights))
+    def dot_offsets(vector: str) -> Column:
+        return F.expr(" + ".join(f"{vector}_{j} * offset_{j}" for j in _INDEXES))
 
-    offsets = {f"offset_{i}": F.log1p(FEATURES[i]) - F.col("centre")[i] for i in indexes}
-    pulls = {f"pull_{i}": dot_offsets([F.col("precision")[i][j] for j in indexes]) for i in indexes}
-    squared = dot_offsets([F.col(name) for name in pulls])
     return (
-        trips.join(broadcast_if_small(model), "segment")
-        .withColumns(offsets)
-        .withColumns(pulls)
-        .withColumn("score", F.sqrt(F.greatest(squared, F.lit(0.0))))
+        logs.join(broadcast_if_small(flat), "segment")
+        .withColumns({f"offset_{i}": F.expr(f"log_{i} - centre_{i}") for i in _INDEXES})
+        .withColumns({f"pull_{i}": dot_offsets(f"precision_{i}") for i in _INDEXES})
+        .withColumn("score", once_per_row(F.sqrt(F.greatest(dot_offsets("pull"), F.lit(0.0)))))
     )

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import times
 from tripmart.functions.numbers import bin_number, exact_mean, exact_sum, round_half_even
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.models import with_zone_labels
-from tripmart.operators.relational import broadcast_if_small, filter_equals, rows_of, top_per_group, union_all
+from tripmart.operators.relational import filter_equals, rows_of, top_per_group, union_all
 from tripmart.operators.rollups import merge_rollup, trip_totals
 
 HISTOGRAM_BINS = 20
@@ -111,11 +112,16 @@ def top_routes(trips: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame
     """The busiest zone-to-zone routes out of each borough, with their share of its trips."""
     route = ["pickup_zone_id", "dropoff_zone_id"]
     routes = with_zone_labels(trip_totals(trips, *route), zones, ["pickup"], ["borough"])
-    boroughs = routes.groupBy("pickup_borough").agg(F.sum("trips").alias("borough_trips"))
-    busiest = top_per_group(routes, ["pickup_borough"], [F.desc("trips"), *route], count, "route_rank")
-    share = (F.col("trips") / F.col("borough_trips")).alias("trip_share")
-    return busiest.join(boroughs, "pickup_borough").select(
-        "pickup_borough", "route_rank", *route, "trips", "revenue", share
+    # A borough's subtotal ranks ahead of its routes, which spares a second pass to find their share.
+    keys = ["pickup_borough", *route]
+    with_subtotals = routes.groupingSets([keys, ["pickup_borough"]], *keys).agg(
+        F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue")
+    )
+    leading = top_per_group(with_subtotals, ["pickup_borough"], [F.desc("trips"), *route], count + 1, "place")
+    share = F.col("trips") / F.max("trips").over(Window.partitionBy("pickup_borough"))
+    rank = (F.col("place") - 1).alias("route_rank")
+    return leading.select("pickup_borough", rank, *route, "trips", "revenue", share.alias("trip_share")).where(
+        F.col("route_rank") > 0
     )
 
 

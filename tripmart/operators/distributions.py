@@ -9,25 +9,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.numbers import weighted_deviation, weighted_mean
+from tripmart.operators.joins import join_skewed
 from tripmart.operators.ordered import running, value_slice
-from tripmart.operators.relational import join_groups, metric_values, rows_of
+from tripmart.operators.relational import metric_values, rows_of
+from tripmart.sources.scratch import materialize
 
 # Critical value of the two-sample Kolmogorov-Smirnov test at the 1% level.
 KS_COEFFICIENT = 1.63
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each non-null ``value`` of a group with its number of ``copies``."""
+    """Each non-null ``value`` of a group with its number of ``copies``.
+
+    The counts are materialized, so that a statistic which passes over them twice still reads the rows once.
+    """
     present = rows.where(F.col(column).isNotNull())
-    return present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+    return materialize(present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies")))
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Value counts with ``at_or_below``, the running count, and ``size``, the count of the whole group."""
-    counts = value_counts(rows, keys, column)
-    sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("size"))
-    ranked = running(counts, keys, ["value"], value_slice("value"), F.sum, {"at_or_below": F.col("copies")})
-    return join_groups(ranked, sizes, keys)
+    counts, sums = value_counts(rows, keys, column), {"at_or_below": F.col("copies")}
+    return running(counts, keys, ["value"], value_slice("value"), F.sum, sums, totals={"size": "at_or_below"})
 
 
 def _value_at(position: Column) -> Column:
@@ -84,38 +88,32 @@ def distribution_drift(rows: DataFrame, day: str, column: str, min_distance: flo
     A day has ``drifted`` if the distance is both significant and above ``min_distance``, since among
     billions of rows even a trivial difference is significant.
     """
-    counts = value_counts(rows, [day], column)
+    counts = value_counts(rows.where(F.col(day).isNotNull()), [day], column)
     calendar = Window.orderBy(day)
-    days = counts.groupBy(day).agg(F.sum("copies").alias("size"))
-    days = days.withColumns(
-        {
-            "previous_day": F.lag(day).over(calendar),
-            "previous_size": F.lag("size").over(calendar),
-            "next_day": F.lead(day).over(calendar),
-        }
-    )
+    neighbours = {"previous_day": F.lag(day).over(calendar), "next_day": F.lead(day).over(calendar)}
+    days = counts.select(day).distinct().withColumns(neighbours)
 
     # Each count takes part in two comparisons: that of its own day and that of the next.
+    pair = [day, "previous_day"]
     roles = [
-        {day: F.col(day), "now": F.col("copies"), "before": 0},
-        {day: F.col("next_day"), "now": 0, "before": F.col("copies")},
+        {day: F.col(day), "previous_day": F.col("previous_day"), "now": F.col("copies"), "before": 0},
+        {day: F.col("next_day"), "previous_day": F.col(day), "now": 0, "before": F.col("copies")},
     ]
     steps = (
-        join_groups(counts, days, [day])
+        join_skewed(counts, days, day)
         .select("value", rows_of(roles))
-        .groupBy(day, "value")
+        .dropna(subset=pair)
+        .groupBy(*pair, "value")
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
-    sums = {"now": F.col("now"), "before": F.col("before")}
-    cumulative = running(steps, [day], ["value"], value_slice("value"), F.sum, sums)
+    sums, sizes = {"now": F.col("now"), "before": F.col("before")}, {"size": "now", "previous_size": "before"}
+    cumulative = running(steps, pair, ["value"], value_slice("value"), F.sum, sums, totals=sizes)
 
     size, previous_size = F.col("size"), F.col("previous_size")
     gap = F.abs(F.col("now") / size - F.col("before") / previous_size)
     critical = KS_COEFFICIENT * F.sqrt(1 / size + 1 / previous_size)
     return (
-        join_groups(cumulative, days, [day])
-        .where(F.col("previous_day").isNotNull())
-        .groupBy(day, "previous_day", "size", "previous_size")
+        cumulative.groupBy(*pair, "size", "previous_size")
         .agg(F.max(gap).alias("distance"))
         .withColumn("drifted", F.col("distance") > F.greatest(F.lit(min_distance), critical))
     )
@@ -128,25 +126,22 @@ def check_rolling_bounds(
 
     With fewer than two earlier values a day has no bounds and no violations.
     """
-    counts = value_counts(rows, [day], column)
+    counts = value_counts(rows.where(F.col(day).isNotNull()), [day], column)
     value, copies = F.col("value"), F.col("copies")
 
     history = counts.withColumn("_lag", F.explode(F.sequence(F.lit(1), F.lit(days))))
     history = history.withColumn(day, F.date_add(day, "_lag"))
-    # Held within the extremes, the mean of equal values is that value, and their deviation exactly 0.
-    mean = F.greatest(F.min(value), F.least(F.max(value), F.sum(value * copies) / F.sum(copies)))
-    means = history.groupBy(day).agg(mean.alias("mean"), F.sum(copies).alias("history_rows"))
-    squares = F.sum(copies * (value - F.col("mean")) ** 2)
-    reach = deviations * F.sqrt(F.try_divide(squares, F.col("history_rows") - 1))
+    means = history.groupBy(day).agg(weighted_mean(value, copies).alias("mean"), F.sum(copies).alias("history_rows"))
+    reach = deviations * weighted_deviation(value, copies, F.col("mean"))
     bounds = (
-        join_groups(history, means, [day])
+        join_skewed(history, means, day)
         .groupBy(day, "history_rows", "mean")
         .agg((F.col("mean") - reach).alias("lower_bound"), (F.col("mean") + reach).alias("upper_bound"))
     )
 
     outside = (value < F.col("lower_bound")) | (value > F.col("upper_bound"))
     return (
-        counts.join(bounds, day, "left")
+        join_skewed(counts, bounds, day, "left")
         .groupBy(day)
         .agg(
             F.sum(copies).alias("checked"),

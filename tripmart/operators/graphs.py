@@ -1,7 +1,7 @@
-"""Graph algorithms as iterated joins over an edge table with the columns ``src`` and ``dst``.
+"""Graph algorithms as iterated joins over a table of distinct edges with the columns ``src`` and ``dst``.
 
 They run until nothing changes, so there is no depth limit and cycles are fine. Each pass is written to the
-shared scratch folder, which keeps plans short and lets a lost executor's work be redone from there.
+shared scratch folder, from where a lost executor's work is redone. The edges of a hub are salted in every join.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,8 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.conditions import holds
+from tripmart.operators.joins import Skewed, broadcast_if_small, join_skewed
 from tripmart.operators.relational import rows_of, union_all
-from tripmart.sources.scratch import materialize, materialize_and_probe
+from tripmart.sources.scratch import iterate, materialize, materialize_if_any
+
+Step = Callable[[DataFrame], DataFrame]
 
 HOPS_PER_PASS = 4
 
@@ -30,13 +34,15 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
-def follow(rows: DataFrame, edges: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Move each row from its ``node`` along every edge that leaves it and agrees in the ``on`` columns."""
-    moved = rows.join(edges.withColumnRenamed("src", "node"), ["node", *on])
-    return moved.drop("node").withColumnRenamed("dst", "node")
+def along(edges: DataFrame, on: Sequence[str] = ()) -> Step:
+    """The step that moves each row from its ``node`` along every edge that leaves it and agrees in ``on``."""
+    # With the null filters stated once, all hops have the same plan and Spark computes each only once.
+    complete = edges.where(" AND ".join(f"{name} IS NOT NULL" for name in edges.columns))
+    leaving = Skewed(broadcast_if_small(complete.withColumnRenamed("src", "node")), ["node", *on])
+    return lambda rows: leaving.join(rows).drop("node").withColumnRenamed("dst", "node")
 
 
-def spread(seeds: DataFrame, step: Callable[[DataFrame], DataFrame], value: str) -> DataFrame:
+def spread(seeds: DataFrame, step: Step, value: str) -> DataFrame:
     """The least ``value`` that repeated steps from the seeds can give each key. All other columns are the key.
 
     ``step`` offers rows to the neighbours of the given ones, and must never offer more for less.
@@ -44,24 +50,25 @@ def spread(seeds: DataFrame, step: Callable[[DataFrame], DataFrame], value: str)
     so the work follows the size of the result rather than the number of paths.
     """
     keys = [name for name in seeds.columns if name != value]
-    best = frontier = materialize(seeds)
-    while True:
-        offers = [best.withColumn("hop", F.lit(0))]
-        for hop in range(1, HOPS_PER_PASS + 1):
-            frontier = step(frontier).groupBy(*keys).agg(F.min(value).alias(value))
-            offers.append(frontier.withColumn("hop", F.lit(hop)))
-        winners = union_all(*offers).groupBy(*keys).agg(F.min(F.struct(value, "hop")).alias("winner"))
-        unexplored = F.col("hop") == HOPS_PER_PASS
-        state, unfinished = materialize_and_probe(winners.select(*keys, "winner.*"), unexplored)
-        best, frontier = state.drop("hop"), state.where(unexplored).drop("hop")
-        if not unfinished:
-            return best
+    least = F.min(value).alias(value)
+    only_offered_last = (~holds(F.min(F.when(~F.col("last"), F.col(value))) == F.min(value))).alias("unexplored")
+
+    def advance(state: DataFrame, _: int) -> DataFrame:
+        explored = [state.drop("unexplored")]
+        offers = step(state.where("unexplored").drop("unexplored"))
+        for _ in range(HOPS_PER_PASS - 1):
+            explored.append(offers.groupBy(*keys).agg(least))
+            offers = step(explored[-1])
+        marked = union_all(*explored).withColumn("last", F.lit(False)), offers.withColumn("last", F.lit(True))
+        return union_all(*marked).groupBy(*keys).agg(least, only_offered_last)
+
+    return iterate(materialize(seeds.withColumn("unexplored", F.lit(True))), advance, while_any="unexplored")
 
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """For each given node, as ``start``, and each other ``node`` it leads to, the ``hops`` of the shortest chain."""
-    seeds = starts.select("node", F.col("node").alias("start"), F.lit(0).alias("hops"))
-    reached = spread(seeds, lambda rows: follow(rows, edges).withColumn("hops", F.col("hops") + 1), "hops")
+    seeds, move = starts.select("node", F.col("node").alias("start"), F.lit(0).alias("hops")), along(edges)
+    reached = spread(seeds, lambda rows: move(rows).withColumn("hops", F.col("hops") + 1), "hops")
     return reached.where(F.col("hops") > 0)
 
 
@@ -71,15 +78,17 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     A shortest chain of up to 2k hops is one of exactly k followed by one of at most k,
     so every pass doubles the depth that is covered.
     """
-    chains, depth, unfinished = edges.select("src", "dst", F.lit(1).alias("hops")), 1, True
-    while unfinished:
-        heads = chains.where(F.col("hops") == depth).select("src", F.col("dst").alias("via"))
-        tails = chains.select(F.col("src").alias("via"), "dst", (F.col("hops") + depth).alias("hops"))
-        longer = heads.join(tails, "via").drop("via").where(F.col("src") != F.col("dst"))
-        shortest = chains.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        depth *= 2
-        chains, unfinished = materialize_and_probe(shortest, F.col("hops") == depth)
-    return chains
+    hops = F.col("hops")
+
+    def double(chains: DataFrame, passes: int) -> DataFrame:
+        depth = 2**passes
+        heads = chains.where(hops == depth).select("src", F.col("dst").alias("via"))
+        tails = chains.select(F.col("src").alias("via"), "dst", (hops + depth).alias("hops"))
+        longer = join_skewed(tails, heads, "via").drop("via").where(F.col("src") != F.col("dst"))
+        shortest = union_all(chains.drop("extensible"), longer).groupBy("src", "dst").agg(F.min(hops).alias("hops"))
+        return shortest.withColumn("extensible", hops == 2 * depth)
+
+    return iterate(edges.select("src", "dst", F.lit(1).alias("hops")), double, while_any="extensible")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -89,25 +98,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). They never add to the edges, and flatten a chain in logarithmically many passes.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
-    pairs = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    while True:
+
+    def flatten(pairs: DataFrame, _: int) -> DataFrame:
         # Large star: a node hands its higher neighbours to its least neighbour.
-        parents = pairs.groupBy(high.alias("node")).agg(F.min(low).alias("least")).withColumnRenamed("node", "low")
-        pairs = pairs.join(parents, "low", "left").select(
-            high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
+        parents = pairs.groupBy(high).agg(F.min(low)).toDF("low", "least")
+        pairs = join_skewed(pairs, parents, "low", "left").select(
+            high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved"), low.alias("former")
         )
         # Small star: a node hands its other lower neighbours to the least of them.
         parents = pairs.groupBy(high).agg(F.min(low).alias("least"))
-        pairs = pairs.join(parents, "high").select(
+        pairs = join_skewed(pairs, parents, "high").select(
             F.when(low == least, high).otherwise(low).alias("high"),
             least.alias("low"),
             (F.col("moved") | (low != least)).alias("moved"),
         )
-        pairs = pairs.groupBy(high, low).agg(F.max("moved").alias("moved"))
-        pairs, unfinished = materialize_and_probe(pairs, F.col("moved"))
-        if not unfinished:
-            members = pairs.select(F.explode(F.array(high, low)).alias("node"), low.alias("component"))
-            return members.distinct()
+        return pairs.groupBy(high, low).agg(F.max("moved").alias("moved"))
+
+    ordered = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    stars = iterate(ordered, flatten, while_any="moved")
+    return stars.select(F.explode(F.array(high, low)).alias("node"), low.alias("component")).distinct()
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -118,30 +127,32 @@ def strong_components(edges: DataFrame) -> DataFrame:
     the edges that remain are trimmed and split again. Ranks are hashes, which makes few splits enough.
     """
     found = [nodes(edges).withColumn("component", F.col("node"))]
-    while True:
-        edges, unsettled = materialize_and_probe(_trim(_trim(edges)), F.lit(True))
-        if not unsettled:
-            return union_all(*found).groupBy("node").agg(F.min("component").alias("component"))
-
+    while (edges := _trim(edges)) is not None:
         labels = _lowest_both_ways(edges)
         settled = labels.where(F.col("upstream") == F.col("downstream"))
         names = settled.groupBy("upstream").agg(F.min("node").alias("component"))
-        found.append(settled.join(names, "upstream").select("node", "component"))
+        found.append(join_skewed(settled, names, "upstream").select("node", "component"))
 
-        rest = labels.where(F.col("upstream") != F.col("downstream"))
-        inside = edges.join(rest.withColumnRenamed("node", "src"), "src").join(
-            rest.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"]
-        )
-        edges = materialize(inside.select("src", "dst"))
+        rest = labels.where(F.col("upstream") != F.col("downstream")).select("node", F.struct("upstream", "downstream"))
+        inside = label_ends(edges, rest).where(F.col("src_label") == F.col("dst_label"))
+        edges = materialize_if_any(inside.select("src", "dst"))
+    return union_all(*found).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a graph without cycles, with the ``hops`` of the longest chain that leads to it."""
-    seeds = roots(edges).withColumn("negated", F.lit(0))
-    depths = spread(seeds, lambda rows: follow(rows, edges).withColumn("negated", F.col("negated") - 1), "negated")
+    seeds, move = roots(edges).withColumn("negated", F.lit(0)), along(edges)
+    depths = spread(seeds, lambda rows: move(rows).withColumn("negated", F.col("negated") - 1), "negated")
     return depths.select("node", (-F.col("negated")).alias("hops"))
 
 
+def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` from rows of a node and its label. Edges that lack either are dropped."""
+    for end in ("src", "dst"):
+        edges = join_skewed(edges, labels.toDF(end, f"{end}_label"), end)
+    return edges
+
+
 def _roles(edges: DataFrame) -> DataFrame:
     """Whether each ``node`` is ``entered`` by an edge, and whether it is ``left`` by one."""
     ends = [{"node": F.col("src"), "entered": False}, {"node": F.col("dst"), "entered": True}]
@@ -149,10 +160,12 @@ def _roles(edges: DataFrame) -> DataFrame:
     return edges.select(rows_of(ends)).groupBy("node").agg(*roles)
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges at roots and dead ends, which lie on no cycle."""
-    passable = _roles(edges).where(F.col("entered") & F.col("left")).select("node")
-    return edges.join(passable.toDF("src"), "src", "left_semi").join(passable.toDF("dst"), "dst", "left_semi")
+def _trim(edges: DataFrame | None, layers: int = 2) -> DataFrame | None:
+    """Peel off the edges at roots and dead ends, which lie on no cycle. None stands for no edges."""
+    if edges is None or layers == 0:
+        return edges
+    passable = _roles(edges).where(F.col("entered") & F.col("left")).select("node", "entered")
+    return _trim(materialize_if_any(label_ends(edges, passable).select("src", "dst")), layers - 1)
 
 
 def _lowest_both_ways(edges: DataFrame) -> DataFrame:
@@ -163,7 +176,7 @@ def _lowest_both_ways(edges: DataFrame) -> DataFrame:
         F.explode(F.lit([True, False])).alias("forward"),
         F.struct(F.xxhash64("node").alias("rank"), "node").alias("lowest"),
     )
-    lowest = spread(seeds, lambda rows: follow(rows, both_ways, ["forward"]), "lowest")
+    lowest = spread(seeds, along(both_ways, ["forward"]), "lowest")
     return lowest.groupBy("node").agg(
         F.min(F.when(forward, F.col("lowest"))).alias("upstream"),
         F.min(F.when(~forward, F.col("lowest"))).alias("downstream"),

@@ -23,13 +23,17 @@ def with_lake_names(rows: DataFrame) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: Schema = LAKE_TRIPS) -> DataFrame:
+    """Delivered rows under their lake names, converted to a schema by :func:`select_as`."""
+    return select_as(with_lake_names(rows), schema)
+
+
+def select_as(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns by name, in its types. No row is dropped.
 
     A missing column, NaN and a value that does not fit its type all become null. Integers drop their fraction.
     """
-    named = with_lake_names(rows)
-    delivered = dict(named.dtypes)
-    return named.select(*(_convert(name, delivered.get(name), wanted) for name, wanted in schema.items()))
+    delivered = dict(rows.dtypes)
+    return rows.select(*(_convert(name, delivered.get(name), wanted) for name, wanted in schema.items()))
 
 
 def layout_changes(known: Schema, delivered: Schema) -> list[tuple[str, str, str | None, str | None]]:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import date_literal, day_of_week, days_from_to, within_days
 from tripmart.operators.distributions import quantiles
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.models import with_pickup_month
-from tripmart.operators.relational import broadcast_if_small, metric_values
+from tripmart.operators.relational import metric_values
 
 METERED_RATE_CODE = 1
 MAX_METERED_FARE = 250

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import seconds_between, timestamp_literal
 from tripmart.operators import graphs
+from tripmart.operators.joins import Skewed, join_skewed
 from tripmart.operators.runs import JOB_KEY, RUN_KEY, completed
 from tripmart.sources.scratch import materialize
 
@@ -33,14 +34,13 @@ def link_sightings(events: DataFrame) -> DataFrame:
 
     Runs are kept apart so that one reported in two batches still counts once.
     """
-    sightings = _reported_links(events, *RUN_KEY, "event_time").select(
+    return _reported_links(events, *RUN_KEY, "event_time").select(
         *RUN_KEY,
         F.col("src").alias("src_dataset"),
         F.col("dst").alias("dst_dataset"),
         F.col("event_time").alias("first_seen"),
         F.col("event_time").alias("last_seen"),
     )
-    return merge_sightings(sightings)
 
 
 def merge_sightings(sightings: DataFrame) -> DataFrame:
@@ -51,11 +51,13 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def link_table(sightings: DataFrame) -> DataFrame:
-    """One row per job and link. It ``is_current`` if the job's latest completed run reported it."""
+    """One row per job and link, from sightings merged or not. It ``is_current`` if the job's latest run had it."""
     links = sightings.groupBy(*LINK_KEY).agg(
-        F.count("*").alias("runs"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        F.count_distinct("run_id").alias("runs"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
-    jobs = links.groupBy(*JOB_KEY).agg(F.max("last_seen").alias("last_run"))
+    jobs = sightings.groupBy(*JOB_KEY).agg(F.max("last_seen").alias("last_run"))
     return (
         links.dropna(subset=["src_dataset", "dst_dataset"])
         .join(jobs, list(JOB_KEY))
@@ -78,11 +80,12 @@ def reconcile_links(events: DataFrame, declared: DataFrame) -> DataFrame:
 
 def stale_datasets(events: DataFrame) -> DataFrame:
     """Datasets whose latest build read an input that has been written again since, and how far behind they are."""
-    links = _reported_links(events, "event_time").groupBy("src", "dst").agg(F.max("event_time").alias("built_at"))
+    reported = _reported_links(events, "event_time")
+    links = materialize(reported.groupBy("src", "dst").agg(F.max("event_time").alias("built_at")))
     latest = links.groupBy("dst").agg(F.max("built_at").alias("built_at"))
+    last_inputs = Skewed(links, ["dst", "built_at"]).join(latest, "left_semi")
     return (
-        links.join(latest, ["dst", "built_at"], "left_semi")
-        .join(latest.toDF("src", "written_at"), "src")
+        join_skewed(last_inputs, latest.toDF("src", "written_at"), "src")
         .where(F.col("dst").isNotNull() & (F.col("written_at") > F.col("built_at")))
         .groupBy(F.col("dst").alias("dataset"), "built_at")
         .agg(
@@ -96,7 +99,7 @@ def stale_datasets(events: DataFrame) -> DataFrame:
 def upstream_lineage(edges: DataFrame) -> DataFrame:
     """Everything that each dataset is built from, how many ``hops`` away, and whether it is a raw source."""
     sources = graphs.roots(edges).select(F.col("node").alias("src"), F.lit(True).alias("is_source"))
-    chains = graphs.transitive_closure(edges).join(sources, "src", "left").fillna({"is_source": False})
+    chains = join_skewed(graphs.transitive_closure(edges), sources, "src", "left").fillna({"is_source": False})
     return chains.select(F.col("dst").alias("dataset"), F.col("src").alias("upstream"), "hops", "is_source")
 
 
@@ -126,10 +129,9 @@ def trace_columns(tests: DataFrame, edges: DataFrame) -> DataFrame:
     Only the chains behind these columns are walked, however large the rest of the graph is.
     """
     starts = tests.select(_column_node("model_name", "column_name").alias("node")).distinct()
-    origins = (
-        graphs.hops_from(starts, graphs.reverse(edges))
-        .join(graphs.roots(edges), "node", "left_semi")
-        .select(F.col("start.dataset").alias("model_name"), "start.column_name", *_as_origin("node"), "hops")
+    behind = graphs.hops_from(starts, graphs.reverse(edges))
+    origins = join_skewed(behind, graphs.roots(edges), "node", "left_semi").select(
+        F.col("start.dataset").alias("model_name"), "start.column_name", *_as_origin("node"), "hops"
     )
     traced = tests.join(origins, ["model_name", "column_name"], "left")
     return traced.select(*tests.columns, "origin_dataset", "origin_column", "hops")
@@ -137,35 +139,55 @@ def trace_columns(tests: DataFrame, edges: DataFrame) -> DataFrame:
 
 def trace_to_sources(models: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``model_name`` every raw source behind it, with one shortest path; nulls if it has none."""
-    upstream = graphs.reverse(edges)
+    upstream = graphs.along(graphs.reverse(edges))
 
     def trace(hops: Column, path: Column) -> Column:
         return F.struct(hops.alias("hops"), path.alias("trace_path")).alias("trace")
 
     def step_back(rows: DataFrame) -> DataFrame:
         longer = trace(F.col("trace.hops") + 1, F.concat_ws(" > ", "node", "trace.trace_path"))
-        return graphs.follow(rows, upstream).select("model_name", "node", longer)
+        return upstream(rows).select("model_name", "node", longer)
 
     model = F.col("model_name")
     seeds = models.select(model, model.alias("node"), trace(F.lit(0), model))
-    traces = (
-        graphs.spread(seeds, step_back, "trace")
-        .where(F.col("trace.hops") > 0)
-        .join(graphs.roots(edges), "node", "left_semi")
-        .select(model, F.col("node").alias("source_dataset"), "trace.*")
+    behind = graphs.spread(seeds, step_back, "trace").where(F.col("trace.hops") > 0)
+    traces = join_skewed(behind, graphs.roots(edges), "node", "left_semi").select(
+        model, F.col("node").alias("source_dataset"), "trace.*"
     )
     return models.join(traces, "model_name", "left")
 
 
+def blocked_datasets(failing: DataFrame, edges: DataFrame) -> DataFrame:
+    """The datasets that must not be served: each failing ``model_name``, and everything that is built from one.
+
+    ``cause`` is the nearest failing model, ``hops`` away. Each dataset keeps only that one, so the work does
+    not grow with the number of failures upstream of it.
+    """
+    downstream = graphs.along(edges)
+
+    def blame(hops: Column, cause: Column) -> Column:
+        return F.struct(hops.alias("hops"), cause.alias("cause")).alias("blame")
+
+    def pass_on(rows: DataFrame) -> DataFrame:
+        return downstream(rows).select("node", blame(F.col("blame.hops") + 1, F.col("blame.cause")))
+
+    seeds = failing.select(F.col("model_name").alias("node"), blame(F.lit(0), F.col("model_name")))
+    status = F.when(F.col("blame.hops") == 0, "failed").otherwise("blocked")
+    return graphs.spread(seeds, pass_on, "blame").select(
+        F.col("node").alias("dataset"), status.alias("status"), "blame.cause", "blame.hops"
+    )
+
+
 def downstream_impact(events: DataFrame, dataset: str, since: datetime) -> DataFrame:
     """The datasets that bad data in one could have reached, each with the earliest time it was ``tainted_at``.
 
     A run passes the taint on only if it completed after its input was tainted.
     """
-    runs = dataset_edges(events.where(F.col("event_time") >= timestamp_literal(since)), "event_time")
+    recent = events.where(F.col("event_time") >= timestamp_literal(since))
+    to_outputs = graphs.along(dataset_edges(recent, "event_time"))
 
     def pass_on(tainted: DataFrame) -> DataFrame:
-        later = graphs.follow(tainted, runs).where(F.col("event_time") >= F.col("tainted_at"))
+        later = to_outputs(tainted).where(F.col("event_time") >= F.col("tainted_at"))
         return later.select("node", F.col("event_time").alias("tainted_at"))
 
     incident = events.sparkSession.range(1, numPartitions=1).select(
@@ -177,16 +199,12 @@ def downstream_impact(events: DataFrame, dataset: str, since: datetime) -> DataF
 def rebuild_order(edges: DataFrame) -> DataFrame:
     """The ``wave`` in which each dataset can be rebuilt. Datasets on a cycle form a group and share a wave."""
     members = materialize(graphs.strong_components(edges))
-    between_groups = (
-        edges.join(members.toDF("src", "src_group"), "src")
-        .join(members.toDF("dst", "dst_group"), "dst")
-        .where(F.col("src_group") != F.col("dst_group"))
-        .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
-    )
+    grouped = graphs.label_ends(edges, members).select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
+    between_groups = grouped.where(F.col("src") != F.col("dst"))
     waves = graphs.longest_chains(materialize(between_groups.distinct())).toDF("component", "wave")
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     groups = sizes.join(waves, "component", "left").fillna({"wave": 0})
-    return members.join(groups, "component").select(
+    return join_skewed(members, groups, "component").select(
         F.col("node").alias("dataset"), F.col("component").alias("group_name"), "group_size", "wave"
     )
 
@@ -197,4 +215,4 @@ def islands(edges: DataFrame, anchor: str) -> DataFrame:
     parts = members.groupBy("component").agg(
         F.count("*").alias("component_size"), F.bool_or(F.col("dataset") == anchor).alias("joins_core")
     )
-    return members.join(parts, "component").select("dataset", "component", "component_size", "joins_core")
+    return join_skewed(members, parts, "component").select("dataset", "component", "component_size", "joins_core")

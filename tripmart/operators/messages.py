@@ -1,13 +1,16 @@
 """Reading trips out of the live feed's JSON messages."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trips as trip
 from tripmart.functions.conditions import any_of
-from tripmart.functions.parsing import json_envelope, sole_object, strict_timestamp, variant_text
+from tripmart.functions.parsing import json_object, strict_timestamp, variant_text
 from tripmart.operators.ordered import running
-from tripmart.schemas import LAKE_TRIPS
+from tripmart.operators.relational import once_per_row
+from tripmart.schemas import LAKE_TRIPS, subset
 
 # Together these identify a message; rows that share them are deliveries of the same one.
 POSITION = ("msg_partition", "msg_offset")
@@ -19,25 +22,18 @@ _TIMES = ("pickup_datetime", "dropoff_datetime")
 
 # Read as a string, a field would accept any JSON value as its text, so the id is read as a variant.
 PAYLOAD_SCHEMA = {"event_id": "variant", **LAKE_TRIPS, **dict.fromkeys(_TIMES, "string")}
+_DECODERS = {"event_id": variant_text, **dict.fromkeys(_TIMES, strict_timestamp)}
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``readable``, ``event_id`` and the eleven lake columns from each message's payload.
+def parse_messages(messages: DataFrame, fields: Collection[str] = tuple(PAYLOAD_SCHEMA)) -> DataFrame:
+    """Add ``readable`` and the payload's fields: by default ``event_id`` and the eleven lake columns.
 
     A payload is readable if it is one complete JSON object. Missing and mistyped fields are null.
     """
-    payload, fields = F.col("payload"), F.col("_fields")
-    # Behind a generator, the parse is not copied into every filter and column that uses its result.
-    envelope = F.explode_outer(F.array(json_envelope(payload, PAYLOAD_SCHEMA)))
-    parsed = messages.withColumn("_envelope", envelope).withColumn(
-        "_fields", F.explode_outer(F.array(sole_object(F.col("_envelope"), payload)))
-    )
-    columns = {
-        "readable": fields.isNotNull(),
-        "event_id": variant_text(fields["event_id"]),
-        **{name: strict_timestamp(fields[name]) if name in _TIMES else fields[name] for name in LAKE_TRIPS},
-    }
-    return parsed.withColumns(columns).drop("_envelope", "_fields")
+    body = F.col("_body")
+    parsed = messages.withColumn("_body", once_per_row(json_object(F.col("payload"), subset(PAYLOAD_SCHEMA, *fields))))
+    columns = {name: _DECODERS[name](body[name]) if name in _DECODERS else body[name] for name in fields}
+    return parsed.withColumns({"readable": body.isNotNull(), **columns}).drop("_body")
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -47,7 +43,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(any_of(map(F.isnull, _TIMES)), "missing_time")
         .otherwise(trip.rejection_reason())
     )
-    judged = parse_messages(messages).select(*POSITION, "msg_time", "payload", reason.alias("reason"))
+    parsed = parse_messages(messages, [*_TIMES, "total_amount", "trip_distance"])
+    judged = parsed.select(*POSITION, "msg_time", "payload", reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 

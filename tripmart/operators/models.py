@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tripmart.functions import times
 from tripmart.functions import trips as trip
 from tripmart.functions.numbers import exact_mean, exact_sum, round_half_even
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.layouts import conform, with_lake_names
-from tripmart.operators.relational import broadcast_if_small
 from tripmart.schemas import LAKE_TRIPS
 
 ENDS = ("pickup", "dropoff")

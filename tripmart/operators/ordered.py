@@ -32,19 +32,24 @@ def running(
     fold: Callable[[str], Column],
     values: Mapping[str, Column],
     include_current: bool = True,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add, under each name in ``values``, that value folded over the rows of the group so far.
 
     ``fold`` is an aggregate that also combines its own results: ``sum``, ``min`` or ``max``.
     ``slice_number`` must never fall along ``order``.
+    ``totals`` names further columns, each holding one of the values folded over the whole group.
     """
+    totals = totals or {}
     sliced = rows.withColumns({**values, "_slice": slice_number, "_is_row": F.lit(True)})
 
     # Each slice gets an opening row that stands for all earlier slices of its group.
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    all_slices = Window.partitionBy(*keys)
+    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(fold(name).alias(name) for name in values))
+        .withColumns({total: fold(name).over(all_slices) for total, name in totals.items()})
         .withColumns({name: fold(name).over(earlier_slices) for name in values})
     )
 
@@ -55,7 +60,7 @@ def running(
     )
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: fold(name).over(so_far) for name in values})
+        .withColumns({name: fold(name).over(so_far) for name in [*values, *totals]})
         .where("_is_row")
         .drop("_slice", "_is_row")
     )

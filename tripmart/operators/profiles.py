@@ -1,13 +1,14 @@
 """Column profiles: exact ones, and estimates from small summaries that can be merged."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tripmart.functions.numbers import nan_to_null
-from tripmart.operators.relational import rows_of
+from tripmart.functions.numbers import nan_to_null, weighted_deviation, weighted_mean
+from tripmart.operators.relational import rows_of, union_all
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -18,52 +19,47 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def _is_float(rows: DataFrame, name: str) -> bool:
-    return rows.schema[name].dataType.typeName() in ("float", "double")
-
-
-def _comparable(rows: DataFrame, name: str) -> Column:
-    """The column with NaN as null and -0.0 as 0.0."""
-    return nan_to_null(name) + 0.0 if _is_float(rows, name) else F.col(name)
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Counts of nulls, NaN and distinct values, and the range, mean and deviation of every numeric column."""
-    values = {name: _comparable(rows, name) for name in numeric_columns(rows)}
+    """Counts of nulls, NaN and distinct values, and the range, mean and deviation of every numeric column.
+
+    Each column is read once, into its value counts, and every figure comes from those.
+    """
+    names, types = numeric_columns(rows), dict(rows.dtypes)
+    by_type = groupby(sorted(names, key=types.get), types.get)
+    counts = union_all(*(_value_counts(rows, list(same_type)) for _, same_type in by_type))
+
+    value, copies, number = F.col("value"), F.col("copies"), nan_to_null("value")
+    tallies = {
+        "row_count": F.sum(copies),
+        "null_count": F.sum(F.when(value.isNull(), copies)),
+        "nan_count": F.sum(F.when(F.isnan(value), copies)),
+        "distinct_count": F.count(number),
+    }
+    summaries = counts.groupBy("column_name").agg(
+        *(tally.alias(name) for name, tally in tallies.items()),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        weighted_mean(number, copies).alias("mean_value"),
+    )
+    profiles = (
+        counts.join(summaries, "column_name")
+        .groupBy(*summaries.columns)
+        .agg(weighted_deviation(number, copies, F.col("mean_value")).alias("stddev_value"))
+    )
+    listed = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("column_name"))
+    return listed.join(profiles, "column_name", "left").fillna(0, list(tallies))
 
-    def summary(name: str, value: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            (F.count(name) - F.count(value)).alias("nan_count"),
-            F.min(value).cast("double").alias("min_value"),
-            F.max(value).cast("double").alias("max_value"),
-            F.avg(value).cast("double").alias("mean_value"),
-            F.stddev_samp(value).alias("stddev_value"),
-        )
 
-    summaries = rows.agg(F.array(*(summary(*item) for item in values.items())).alias("all")).select(F.inline("all"))
-    return summaries.join(_distinct_counts(rows, values), "column_name", "left").select(
-        "column_name",
-        "row_count",
-        "null_count",
-        "nan_count",
-        F.zeroifnull("found").alias("distinct_count"),
-        "min_value",
-        "max_value",
-        "mean_value",
-        "stddev_value",
-    )
+def _value_counts(rows: DataFrame, same_type: list[str]) -> DataFrame:
+    """Values are told apart in their own type, as doubles would merge neighbouring integers beyond 2**53."""
+    counts = rows.select(F.posexplode(F.array(*same_type))).groupBy("pos", "col").count()
+    name, value = F.lit(same_type)[F.col("pos")], F.col("col").cast("double")
+    return counts.select(name.alias("column_name"), value.alias("value"), F.col("count").alias("copies"))
 
 
-def _distinct_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    # A double alone would merge neighbouring integers beyond 2**53.
-    cells = [
-        {"column_name": name, "real": value.cast("double"), "whole": 0 if _is_float(rows, name) else value}
-        for name, value in values.items()
-    ]
-    return rows.select(rows_of(cells)).groupBy("column_name").agg(F.count_distinct("real", "whole").alias("found"))
+def _comparable(rows: DataFrame, name: str) -> Column:
+    """The column with NaN as null and -0.0 as 0.0."""
+    return nan_to_null(name) + 0.0 if dict(rows.dtypes)[name] in ("float", "double") else F.col(name)
 
 
 def distinct_sketches(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:

@@ -1,32 +1,11 @@
-"""General joins, unions and reshaping."""
+"""General unions, filters and reshaping."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.tripmart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if the size of the files behind it shows that it is small.
-
-    A larger side is left to a shuffle join, in which adaptive execution splits the hot keys.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(rows) if size <= limit else rows
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the other columns of its group's row in ``groups``. Null is a key like any other."""
-    aliases = {key: f"_group_{key}" for key in keys}
-    same_group = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys))
-    return rows.join(groups.withColumnsRenamed(aliases), same_group).drop(*aliases.values())
-
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of tables with the same columns, matched by name."""
@@ -52,6 +31,11 @@ def rows_of(records: Sequence[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def once_per_row(value: Column) -> Column:
+    """A costly value for ``withColumn``. Behind a generator, it is not copied into every filter that uses it."""
+    return F.explode_outer(F.array(value))
+
+
 def metric_values(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per non-null value of the given columns, as the keys, ``metric`` and ``value``."""
     return rows.unpivot(list(keys), list(metrics), "metric", "value").where(F.col("value").isNotNull())

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.conditions import any_of
 from tripmart.functions.parsing import csv_record, strict_integer
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.models import ENDS
-from tripmart.operators.relational import broadcast_if_small, rows_of, top_per_group, union_all
+from tripmart.operators.relational import rows_of, top_per_group, union_all
 from tripmart.schemas import TAXI_ZONES
 
 ZONE_TEXTS = ("zone_name", "borough", "service_zone")

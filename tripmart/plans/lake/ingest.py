@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripmart.operators.layouts import conform
 from tripmart.operators.models import stage_zones
 from tripmart.operators.zones import parse_zone_lines
-from tripmart.schemas import LAKE_TRIPS, RAW_TRIPS, TAXI_ZONES
+from tripmart.plans.lake.deliveries import Deliveries, as_deliveries
+from tripmart.schemas import LAKE_TRIPS, TAXI_ZONES
 from tripmart.sources.catalog import publish_view, register
 from tripmart.sources.inputs import read_lookup_lines, scan
 from tripmart.sources.warehouse import Table, Warehouse
@@ -20,7 +21,7 @@ ZONE_LOOKUP = Table("taxi_zones")
 REJECTED_ZONE_LINES = Table("rejected_zone_lines")
 
 
-def reload_lake(warehouse: Warehouse, source: str, recreate: bool = False) -> DataFrame:
+def reload_lake(warehouse: Warehouse, source: str | Deliveries, recreate: bool = False) -> DataFrame:
     """Replace the lake table with the raw files at ``source``, register it, and return it read by name.
 
     An existing table with other columns is only redefined if ``recreate`` is set.
@@ -28,7 +29,7 @@ def reload_lake(warehouse: Warehouse, source: str, recreate: bool = False) -> Da
     draft = warehouse.draft()
     if draft.has(LAKE) and draft.schema(LAKE) != LAKE_TRIPS and not recreate:
         raise ValueError(f"{LAKE.name} exists with other columns; reload it with the recreate option")
-    draft.replace(LAKE, conform(scan(warehouse.spark, source, RAW_TRIPS)))
+    draft.replace(LAKE, conform(as_deliveries(source).read(warehouse.spark)))
     return register(draft.publish(), LAKE)
 
 

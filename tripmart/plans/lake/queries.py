@@ -13,6 +13,7 @@ from tripmart.operators.rollups import trip_totals
 from tripmart.plans.lake import drift, ingest, reissues, snapshots
 from tripmart.schemas import LAKE_TRIPS
 from tripmart.sources.catalog import catalog_name, refresh_table
+from tripmart.sources.files import parquet_writer
 from tripmart.sources.inputs import input_path, read_input
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
@@ -69,7 +70,7 @@ def refresh_lake_table(spark: SparkSession, data_dir: str, cutoff: date = date(2
     early = F.col("load_date") <= date_literal(cutoff)
 
     def add_and_refresh(stage: str, rows: DataFrame) -> DataFrame:
-        conform(rows).write.mode("append").parquet(folder)
+        parquet_writer(conform(rows)).mode("append").save(folder)
         return refresh_table(spark, name, folder, LAKE_TRIPS).agg(
             F.lit(stage).alias("stage"),
             F.count("*").alias("row_count"),

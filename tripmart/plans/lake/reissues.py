@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.conditions import holds
 from tripmart.functions.numbers import exact_sum
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.layouts import conform
-from tripmart.operators.relational import broadcast_if_small, distinct_values
+from tripmart.operators.relational import distinct_values
 from tripmart.schemas import DELIVERY, LAKE_TRIPS
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Table, Warehouse

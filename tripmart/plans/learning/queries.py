@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import date_literal
-from tripmart.operators.anomalies import FEATURES
+from tripmart.operators.anomalies import FEATURES, is_unusual
 from tripmart.operators.learning import forecast_by_weekday
 from tripmart.operators.models import with_zone_labels
 from tripmart.operators.relational import top_per_group
@@ -47,7 +47,8 @@ def score_trip_anomalies(spark: SparkSession, data_dir: str, count: int = 25) ->
     warehouse = Warehouse.scratch(spark)
     trips = measured_trips(spark, data_dir, ["ratecodeid", "source_file"])
     training.train_anomaly_model(warehouse, trips)
-    scored = with_zone_labels(training.score_anomalies(warehouse, trips), staged_zones(spark, data_dir), ["pickup"])
+    unusual = training.score_anomalies(warehouse, trips).where(is_unusual())
+    scored = with_zone_labels(unusual, staged_zones(spark, data_dir), ["pickup"])
     shown = ["source_file", "pickup_datetime", "pickup_zone_name", "segment", *FEATURES]
     ranked = top_per_group(scored, ["pickup_borough"], [F.desc("score"), *shown], count, "anomaly_rank")
     return ranked.select("pickup_borough", "anomaly_rank", *shown, "score", "odd_feature", "expected_value")

@@ -18,4 +18,4 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> None:
 
 def read_links(release: Release) -> DataFrame:
     """One row per job and link, with its number of runs and when it was seen."""
-    return lineage.link_table(LINKS.read(release))
+    return lineage.link_table(release.read(LINKS.table))

@@ -127,6 +127,12 @@ def trace_failed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.trace_columns(materialize(result_history.with_tested_column(failing)), edges)
 
 
+def blocked_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality gate across all teams: models that fail a test now, and what they block downstream."""
+    failing = result_history.failing_models(read_input(spark, data_dir, "test_log"))
+    return lineage.blocked_datasets(failing, _dataset_edges(spark, data_dir))
+
+
 def downstream_impact(
     spark: SparkSession, data_dir: str, dataset: str = "core.lake_trips", since: datetime = datetime(2023, 1, 15, 10)
 ) -> DataFrame:

@@ -12,13 +12,8 @@ from tripmart.operators.relational import union_all
 from tripmart.sources.catalog import publish_view
 from tripmart.sources.warehouse import Draft, Release, Table, Warehouse
 
-# Clustering by day gives files that a date filter can skip, and few of them per month.
-FACT = Table(
-    "fct_trips",
-    partition_by="pickup_month",
-    cluster_by=("pickup_date",),
-    sort_by=("pickup_date", "pickup_zone_id"),
-)
+# Trips are delivered by the week, so a task's rows span few days and need no shuffle to give files that skip well.
+FACT = Table("fct_trips", partition_by="pickup_month", sort_by=("pickup_date", "pickup_zone_id"))
 DIM_ZONES = Table("dim_zones", sort_by=("zone_id",))
 DIM_DATES = Table("dim_dates", sort_by=("date_day",))
 DAILY = Table("agg_daily_revenue", sort_by=("pickup_date",))

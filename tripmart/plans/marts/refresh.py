@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.suites import Models, RowTest, run_suite
+from tripmart.plans.lake.deliveries import Deliveries, as_deliveries
 from tripmart.plans.lake.ingest import LAKE, reload_lake
 from tripmart.plans.marts.build import MODELS, Model
 from tripmart.plans.quality.model_tests import MODEL_TESTS, RESULT_LOG, as_log_rows
@@ -43,9 +44,9 @@ class Refresh:
         self.run_at = run_at
         self.log = RunLog(warehouse, parent_run_id=self.run_id)
 
-    def run(self, source: str, lookup: DataFrame) -> dict[str, Outcome]:
+    def run(self, source: str | Deliveries, lookup: DataFrame) -> dict[str, Outcome]:
         """Refresh everything from the raw files at ``source``, and return the outcome of each table."""
-        outcomes = {LAKE.name: self._recorded(LAKE.name) or self._ingest(source)}
+        outcomes = {LAKE.name: self._recorded(LAKE.name) or self._ingest(as_deliveries(source))}
         available = {LAKE.name: self.warehouse.read(LAKE), "taxi_zones": lookup}
         for model in MODELS:
             if not all(name in available for name in model.inputs):
@@ -58,8 +59,8 @@ class Refresh:
             self._log_results([row for outcome in outcomes.values() for row in outcome.test_results])
         return outcomes
 
-    def _ingest(self, source: str) -> Outcome:
-        with self.log.run("ingest", [source], LAKE.name) as run:
+    def _ingest(self, source: Deliveries) -> Outcome:
+        with self.log.run("ingest", source.paths, LAKE.name) as run:
             run.row_count = reload_lake(self.warehouse, source, recreate=True).count()
             return self._finish(self.warehouse.draft(), LAKE.name, Outcome("ok", run.row_count))
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.health import grade_files, split_rejected
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.layouts import conform
 from tripmart.operators.models import stage_trips
-from tripmart.operators.relational import broadcast_if_small
 from tripmart.schemas import DELIVERY, LAKE_TRIPS
 from tripmart.sources.warehouse import Release, Table, Warehouse
 

@@ -83,8 +83,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids carried by more than one message. A message that was only delivered twice is one message."""
-    messages = parse_messages(read_input(spark, data_dir, "trip_messages")).select(*POSITION, "event_id")
-    return checks.check_unique(messages.distinct(), "event_id").withColumnRenamed("copies", "messages")
+    deliveries = parse_messages(read_input(spark, data_dir, "trip_messages"), ["event_id"])
+    messages = deliveries.select(*POSITION, "event_id").distinct()
+    return checks.check_unique(messages, "event_id").withColumnRenamed("copies", "messages")
 
 
 def check_compound_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Small metadata files on whichever file system Spark is configured for."""
+"""Files and folders on whichever file system Spark is configured for."""
 
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _path(spark: SparkSession, location: str):
@@ -21,6 +21,12 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the files and folders that match a glob pattern, in order."""
     file_system, path = _resolve(spark, pattern)
@@ -58,10 +64,23 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location) if file_system.exists(path) else OSError(f"cannot create {location}")
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new random name under ``parent``. It is removed when the application ends."""
-    location = f"{parent.rstrip('/')}/tripmart_{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that skips what nothing here uses: success markers, and dictionaries of times, which rarely repeat."""
+    times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+    writer = rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    return writer.options(**{f"parquet.enable.dictionary#{name}": False for name in times})
+
+
+class TemporaryFolder:
+    """A folder with a new random name under ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/tripmart_{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Free the space now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

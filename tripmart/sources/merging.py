@@ -39,12 +39,17 @@ class MergingTable:
 
     def read(self, release: Release) -> DataFrame:
         """The current row of every key."""
-        return self.merge(release.read(self.table))
+        stored = release.read(self.table)
+        return stored if self._is_compact(release) else self.merge(stored)
 
     def compact(self, draft: Draft) -> None:
-        """Replace all partial rows with the merged ones."""
-        draft.replace(self.table, self.read(draft))
-        draft.marks[self._counter] = 0
+        """Replace all partial rows with the merged ones, so that the files themselves hold one row per key."""
+        if not self._is_compact(draft):
+            draft.replace(self.table, self.read(draft))
+            draft.marks[self._counter] = 0
+
+    def _is_compact(self, release: Release) -> bool:
+        return release.marks.get(self._counter) == 0
 
     @property
     def _counter(self) -> str:

@@ -1,20 +1,22 @@
 """Working space in the cluster's shared folder, so that intermediate results outlive any executor."""
 
+import itertools
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.sources import files
+from tripmart.sources.files import TemporaryFolder, parquet_writer
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if context.master.split("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
     return context.getCheckpointDir()
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the application."""
-    return files.temporary_folder(spark, shared_folder(spark))
+    return TemporaryFolder(spark, shared_folder(spark)).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,13 +32,38 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage like a checkpoint, and also gives later joins a measured size to plan with.
     """
-    folder = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
-def materialize_and_probe(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """Materialize rows, and learn from the same pass whether any of them meets the condition."""
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """The materialized rows, or None if there turn out to be none."""
+    stored, any_row = _store_and_probe(rows, scratch_folder(rows.sparkSession), F.lit(True))
+    return stored if any_row else None
+
+
+def iterate(state: DataFrame, advance: Callable[[DataFrame, int], DataFrame], while_any: str) -> DataFrame:
+    """Replace a table with ``advance(table, pass_number)`` until no row has the flag ``while_any``, and drop that.
+
+    Every pass is materialized, which keeps plans short. The space of the pass before it is then freed.
+    """
+    spark, superseded = state.sparkSession, None
+    for number in itertools.count():
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        state, unfinished = _store_and_probe(advance(state, number), folder.location, F.col(while_any))
+        if superseded:
+            superseded.remove()
+        if not unfinished:
+            return state.drop(while_any)
+        superseded = folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    parquet_writer(rows).save(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _store_and_probe(rows: DataFrame, folder: str, condition: Column) -> tuple[DataFrame, bool]:
+    """Store rows, and learn from the same pass whether any of them meets the condition."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("matches")))
+    stored = _store(rows.observe(seen, F.count_if(condition).alias("matches")), folder)
     return stored, bool(seen.get.get("matches"))

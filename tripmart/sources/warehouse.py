@@ -18,7 +18,7 @@ import threading
 import uuid
 from collections.abc import Iterable
 from copy import deepcopy
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -39,25 +39,22 @@ class ConflictError(RuntimeError):
 class Table:
     """The name and physical layout of a stored table.
 
-    Rows with equal ``cluster_by`` values are brought together before writing, and each file is sorted by
-    ``sort_by``. A table with neither partitions nor clusters is sorted as a whole.
+    A partitioned table is written without a shuffle: each task sorts its own rows by ``sort_by`` and adds a
+    file to the partitions it has rows for, so even the largest partition is written by many tasks.
+    A table without partitions is sorted as a whole.
     """
 
     name: str
     partition_by: str | None = None
-    cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows in this layout to a folder that does not exist yet."""
         partition = [self.partition_by] if self.partition_by else []
-        if self.cluster_by:
-            # Unlike repartitioning, rebalancing splits a hot key over many tasks.
-            rows = rows.hint("rebalance", *self.cluster_by)
         if self.sort_by:
-            sort = rows.sortWithinPartitions if partition or self.cluster_by else rows.orderBy
+            sort = rows.sortWithinPartitions if partition else rows.orderBy
             rows = sort(*partition, *self.sort_by)
-        rows.write.partitionBy(*partition).parquet(folder)
+        files.parquet_writer(rows).partitionBy(*partition).save(folder)
 
 
 class Release:
@@ -139,16 +136,13 @@ class Draft(Release):
         self._extend(table, writes[: len(writes) - instead_of_last], rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable) -> None:
-        """Put rows in place of the given partitions. One that gets no rows disappears.
-
-        The rows are taken to be an edited copy of those partitions, and are not clustered again.
-        """
+        """Put rows in place of the given partitions. One that gets no rows disappears."""
         retired = set(map(_partition_text, values))
         kept = [
             [folder for folder in write if _partition_value(folder) not in retired]
             for write in self._writes(table)
         ]
-        self._extend(replace(table, cluster_by=()), [write for write in kept if write], rows)
+        self._extend(table, [write for write in kept if write], rows)
 
     def publish(self) -> Release:
         """Make all changes visible at once, on top of what other jobs published to other tables."""
@@ -201,6 +195,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.absolute(spark, str(root))
         self.database = database
+        self._last_seen: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -223,9 +218,15 @@ class Warehouse:
         return Release(self, number, json.loads(files.read_text(self.spark, self.release_file(number))))
 
     def current(self) -> Release:
-        """What readers see now."""
-        name = files.last_matching_name(self.spark, self.path("_releases/[0-9]*.json"))
-        return self.release(int(name.removesuffix(".json")) if name else 0)
+        """What readers see now. The releases are listed only once; after that, just newer ones are looked for."""
+        number = self._last_seen
+        if number is None:
+            name = files.last_matching_name(self.spark, self.path("_releases/[0-9]*.json"))
+            number = int(name.removesuffix(".json")) if name else 0
+        while files.exists(self.spark, self.release_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.release(number)
 
     def draft(self) -> Draft:
         """Start a change from the current release."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import as_utc
 from tripmart.schemas import Schema, ddl
+from tripmart.sources.files import parquet_writer
 from tripmart.sources.inputs import scan
 from tripmart.sources.scratch import scratch_folder
 
@@ -33,7 +34,7 @@ def playback(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -
     if len(stored.inputFiles()) < batches:
         path = f"{scratch_folder(spark)}/playback"
         rows_per_file = min(max(math.ceil(stored.count() / batches), 1), _MAX_ROWS_PER_FILE)
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        parquet_writer(stored).option("maxRecordsPerFile", rows_per_file).save(path)
         stored = scan(spark, path, schema)
     return file_feed(spark, path, schema, math.ceil(len(stored.inputFiles()) / batches))
 

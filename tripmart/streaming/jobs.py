@@ -11,7 +11,7 @@ from tripmart.operators.messages import POSITION, dead_letters, parse_messages
 from tripmart.operators.rollups import merge_rollup, revenue_partials, trip_totals
 from tripmart.plans.marts.build import FACT
 from tripmart.plans.serving.datasets import REVENUE_ROLLUP
-from tripmart.schemas import RAW_TRIPS, RUN_EVENTS, TRIP_MESSAGES, subset
+from tripmart.schemas import LAKE_TRIPS, RAW_TRIPS, RUN_EVENTS, TRIP_MESSAGES, subset
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.warehouse import Table
 from tripmart.streaming.sink import StreamJob
@@ -45,7 +45,10 @@ ZONE_DEMAND = MergingTable(Table("zone_demand"), lambda rows: merge_rollup(rows,
 FEED_HEALTH = MergingTable(Table("feed_health"), lambda rows: merge_rollup(rows, ["msg_date"]))
 RUN_PROGRESS = MergingTable(Table("run_progress"), runs.merge_progress)
 
-LIVE_TABLES = (REVENUE_ROLLUP, LIVE_FACT, DEAD_LETTERS, CURRENT_TRIPS, ZONE_DEMAND, FEED_HEALTH, RUN_PROGRESS)
+LIVE_TABLES = {
+    live.table.name: live
+    for live in (REVENUE_ROLLUP, LIVE_FACT, DEAD_LETTERS, CURRENT_TRIPS, ZONE_DEMAND, FEED_HEALTH, RUN_PROGRESS)
+}
 
 
 def revenue_rollup_job() -> StreamJob:
@@ -61,7 +64,7 @@ def live_fact_job(zones: DataFrame) -> StreamJob:
     """Append each valid trip message to a fact table, enriched like a delivered trip."""
 
     def fact_rows(messages: DataFrame) -> DataFrame:
-        staged = models.stage_trips(parse_messages(messages), POSITION)
+        staged = models.stage_trips(parse_messages(messages, LAKE_TRIPS), POSITION)
         fact = models.trip_fact(models.enrich_trips(staged, zones), POSITION)
         return models.with_pickup_month(fact.select(*POSITION, *models.FACT_COLUMNS))
 
@@ -87,7 +90,8 @@ def zone_demand_job(zones: DataFrame) -> StreamJob:
     """Keep pickups and revenue per hour and pickup zone."""
 
     def hourly(messages: DataFrame) -> DataFrame:
-        trips = models.stage_trips(parse_messages(messages)).withColumn("window_start", hour_start("pickup_datetime"))
+        trips = models.stage_trips(parse_messages(messages, LAKE_TRIPS))
+        trips = trips.withColumn("window_start", hour_start("pickup_datetime"))
         totals = trip_totals(trips, "window_start", "pickup_zone_id")
         return models.with_zone_labels(totals, zones, ["pickup"], ["borough"]).select(*_DEMAND_KEY, "trips", "revenue")
 
@@ -101,7 +105,7 @@ def feed_health_job() -> StreamJob:
         readable, valid = F.col("readable"), holds(trip.is_valid())
         late = F.col("msg_time") - F.col("dropoff_datetime") > F.expr("INTERVAL 1 HOUR")
         return (
-            models.with_measures(parse_messages(messages))
+            models.with_measures(parse_messages(messages, LAKE_TRIPS))
             .groupBy(F.to_date("msg_time").alias("msg_date"))
             .agg(
                 F.count("*").alias("messages"),

@@ -4,11 +4,11 @@
 positions already taken are stored beside the output as bit masks, 64 consecutive offsets to a row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import on_days
-from tripmart.operators.relational import broadcast_if_small, distinct_values
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.warehouse import Draft, Table
 
@@ -38,10 +38,12 @@ class OffsetLedger:
 
     def take(self, draft: Draft, messages: DataFrame) -> DataFrame:
         """Record a batch in the draft, and return one copy of each message that is new to the ledger."""
-        batch = fresh = _with_block(messages)
-        if draft.has(self.positions.table):
-            taken = self.positions.read(draft).where(on_days("msg_date", distinct_values(batch, "msg_date")))
-            known = batch.join(broadcast_if_small(taken.withColumnRenamed("mask", "taken")), _BLOCK_KEY, "left")
-            fresh = known.where(F.zeroifnull("taken").bitwiseAND(F.col("mask")) == 0)
-        self.positions.add(draft, _merge_masks(batch))
-        return fresh.select(*messages.columns).distinct()
+        batch = _with_block(messages)
+        earlier = self.positions.read(draft) if draft.has(self.positions.table) else None
+        span = Observation()
+        self.positions.add(draft, _merge_masks(batch).observe(span, F.collect_set("msg_date").alias("days")))
+        if earlier is not None:
+            taken = earlier.where(on_days("msg_date", span.get.get("days", []))).withColumnRenamed("mask", "taken")
+            known = batch.join(broadcast_if_small(taken), _BLOCK_KEY, "left")
+            batch = known.where(F.zeroifnull("taken").bitwiseAND(F.col("mask")) == 0)
+        return batch.select(*messages.columns).distinct()

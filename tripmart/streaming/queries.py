@@ -12,8 +12,8 @@ from tripmart.streaming.feeds import playback
 from tripmart.streaming.sink import StreamJob
 
 
-def _play(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> DataFrame:
-    return job.catch_up(Warehouse.scratch(spark), playback(spark, input_path(data_dir, name), job.reads))
+def _play(spark: SparkSession, data_dir: str, name: str, job: StreamJob, compact: bool = True) -> DataFrame:
+    return job.catch_up(Warehouse.scratch(spark), playback(spark, input_path(data_dir, name), job.reads), compact)
 
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One enriched fact row for each valid message of the live feed."""
     job = jobs.live_fact_job(staged_zones(spark, data_dir))
-    return _play(spark, data_dir, "trip_messages", job).drop("pickup_month")
+    return _play(spark, data_dir, "trip_messages", job, compact=False).drop("pickup_month")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the live feed that cannot become trips, with the reason."""
-    return _play(spark, data_dir, "trip_messages", jobs.dead_letter_job())
+    return _play(spark, data_dir, "trip_messages", jobs.dead_letter_job(), compact=False)
 
 
 def stream_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,19 @@ class StreamJob:
         writer = source.select(*self.reads).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, warehouse: Warehouse, source: DataFrame) -> DataFrame:
-        """Take everything that the source holds now, and return the table's current rows."""
+    def catch_up(self, warehouse: Warehouse, source: DataFrame, compact: bool = False) -> DataFrame:
+        """Take everything that the source holds now, and return the table's current rows.
+
+        With ``compact``, the table is then rewritten to one row per key, and readers need not merge it.
+        """
         self.start(warehouse, source).awaitTermination()
-        if not warehouse.current().has(self.target.table):
+        draft = warehouse.draft()
+        if not draft.has(self.target.table):
             return self.transform(literal_rows(warehouse.spark, [], self.reads))
-        return self.target.read(warehouse.current())
+        if compact:
+            self.target.compact(draft)
+            draft.publish()
+        return self.target.read(draft)
 
     def apply_batch(self, warehouse: Warehouse, batch: DataFrame, stream_id: str, batch_id: int) -> None:
         """Publish a batch's rows together with its id, so that Spark's replay of it after a crash is skipped."""
