@@ -12,7 +12,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone."""
     settings = {
-        "spark.master": "local[*]",
+        # A failed task is tried a second time, as it would be on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         # Many short queries finish sooner without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -1,13 +1,25 @@
-"""Stopping a job at a chosen moment, as a crash would."""
+"""Stopping a task or a job at a chosen moment, as a lost executor or a crash would."""
 
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from tripmart.sources.warehouse import Draft
 
 
+def with_lost_tasks(rows):
+    """The same rows, but every task dies on its first attempt, after it has passed all of them on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 @contextmanager
 def crash_on_publish(after=0):
     """Expect the block to die with its data written, just before the publish that follows ``after`` good ones."""

@@ -2,14 +2,17 @@ import posixpath
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import message, raw_trip, raw_trips, table
 from tests.comparison import rows
 from tripmart import cli
+from tripmart.plans.lake.ingest import LAKE
 from tripmart.plans.marts.build import FACT
 from tripmart.plans.quality.checkpoints import RANGE_RESULTS, RANGE_SUITES
 from tripmart.plans.quality.model_tests import RESULT_LOG
 from tripmart.schemas import TRIP_MESSAGES
+from tripmart.streaming.jobs import CURRENT_TRIPS
 
 # A made-up lookup.
 ZONES_CSV = 'id,borough,zone,service\n132,"Harbour","Airfield","Airfields"\n236,"Old Town","Quay","Core"\n'
@@ -66,6 +69,13 @@ def test_a_night_from_raw_files_to_reports(tripmart, deliver, zones_csv, warehou
     assert "build_dim_dates" in printed
 
 
+def test_files_of_different_layouts_are_ingested_together(spark, tripmart, deliver, warehouse, tmp_path):
+    retyped = raw_trips(spark, raw_trip()).withColumn("VendorID", F.lit(2).cast("bigint"))
+    retyped.write.parquet(str(tmp_path / "retyped"))
+    assert tripmart("ingest", deliver("raw", raw_trip()), tmp_path / "retyped", "--own-layouts") == 0
+    assert rows(warehouse.read(LAKE).select("vendor_id")) == [(1,), (2,)]
+
+
 def test_only_an_error_test_fails_the_check(tripmart, deliver, zones_csv, warehouse):
     tripmart("seed", zones_csv)
     tripmart("ingest", deliver("speeding", raw_trip(trip_distance=99.0)))
@@ -115,6 +125,10 @@ def test_sql_and_sync_see_one_row_per_key_of_a_streamed_table(spark, tripmart, w
     tripmart("sync", "current_trips")
     assert rows(spark.table("synced_trips").select("event_id", "msg_offset")) == [("ev-1", 2)]
 
+    assert warehouse.read(CURRENT_TRIPS.table).count() == 2
+    tripmart("compact", "current_trips")
+    assert rows(warehouse.read(CURRENT_TRIPS.table).select("event_id", "msg_offset")) == [("ev-1", 2)]
+
 
 def test_a_ready_made_query_needs_no_warehouse(spark, data_root, capsys):
     assert cli.run(spark, cli.build_parser().parse_args(["query", "borough_summary", f"{data_root}/sf0.001"])) == 0

@@ -61,6 +61,7 @@ def test_nan_becomes_null(evaluate, x):
 
 def test_times_ignore_the_daylight_saving_of_the_session(evaluate, x):
     moments = [at("2023-03-12 02:30:45"), at("2023-11-05 01:59:59.999999"), at("1969-12-31 23:59:30")]
+    moments += [at("1969-12-31 23:59:59.5"), at("1970-01-01 00:00:00")]
     assert evaluate(times.hour_start(x), moments, "timestamp_ntz") == [
         moment.replace(minute=0, second=0, microsecond=0) for moment in moments
     ]

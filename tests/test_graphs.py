@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import rows
 from tripmart.operators import graphs, lineage
+from tripmart.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.scratch import materialize
 
@@ -49,17 +50,25 @@ def edges(spark):
     return materialize(literal_rows(spark, EDGES, EDGE_SCHEMA))
 
 
-def test_upstream_lineage(edges):
+@pytest.fixture(params=["plain", "salted"])
+def either_join(request, setting):
+    """Run a test also as if the graph were large and its hub too big for one task."""
+    if request.param == "salted":
+        setting(BROADCAST_LIMIT_SETTING, "0")
+        setting(HOT_KEY_SETTING, "10")
+
+
+def test_upstream_lineage(edges, either_join):
     expected = [(dst, src, hops, src in ROOTS) for src in NODES for dst, hops in REACH[src].items() if hops]
     assert rows(lineage.upstream_lineage(edges)) == rows(expected)
 
 
-def test_hops_from_roots(edges):
+def test_hops_from_roots(edges, either_join):
     expected = [(node, root, hops) for root in ROOTS for node, hops in REACH[root].items() if hops]
     assert rows(graphs.hops_from(graphs.roots(edges), edges)) == rows(expected)
 
 
-def test_islands(edges):
+def test_islands(edges, either_join):
     both_ways = EDGES + [(dst, src) for src, dst in EDGES]
     parts = {node: search(node, both_ways) for node in NODES}
     expected = [(node, min(part), len(part), "hub" in part) for node, part in parts.items()]
@@ -91,6 +100,17 @@ def test_traces_follow_a_shortest_chain(spark, edges):
     ]
 
 
+def test_a_dataset_is_blocked_by_the_nearest_failing_model(spark, edges):
+    failing = ["chain3", "chain7", "ring0", "absent"]
+    expected = []
+    for node in [*NODES, "absent"]:
+        if causes := [(search(model)[node], model) for model in failing if node in search(model)]:
+            hops, cause = min(causes)
+            expected.append((node, "blocked" if hops else "failed", cause, hops))
+    models = literal_rows(spark, [(model,) for model in failing], {"model_name": "string"})
+    assert rows(lineage.blocked_datasets(models, edges)) == rows(expected)
+
+
 def test_a_graph_without_edges(spark):
     nothing = materialize(literal_rows(spark, [], EDGE_SCHEMA))
     assert lineage.upstream_lineage(nothing).isEmpty()

@@ -1,5 +1,8 @@
-from datetime import date
+import os
+from datetime import date, datetime, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from tests.builders import raw_trip, raw_trips
 from tests.comparison import rows
 from tests.failures import crash_on_publish
 from tripmart.plans.lake import drift, edits, ingest, reissues, snapshots
+from tripmart.plans.lake.deliveries import Deliveries
 from tripmart.plans.quality import quarantine, sketches
+from tripmart.schemas import RAW_TRIPS
 from tripmart.sources.warehouse import Table
 
 MONDAYS = [date(2023, 1, day) for day in (9, 16, 23, 30)]
@@ -24,6 +29,31 @@ def test_a_reload_replaces_the_lake_and_redefines_it_only_if_asked(spark, wareho
     assert rows(spark.table(f"{warehouse.database}.lake_trips").select("total_amount")) == [(25.0,), (None,)]
 
 
+def test_rows_that_do_not_name_their_file_are_traced_by_its_name_and_date(spark, tmp_path):
+    layouts = {
+        "january.parquet": {"VendorID": pa.array([1], pa.int64()), "airport_fee": [1.25], "unknown": ["dropped"]},
+        "february.parquet": {"Airport_fee": pa.array([2], pa.int32()), "VendorID": ["02"]},
+    }
+    written = datetime(2023, 3, 6, 0, 30, tzinfo=timezone.utc).timestamp()
+    for name, columns in layouts.items():
+        pq.write_table(pa.table(columns), tmp_path / name)
+        os.utime(tmp_path / name, (written, written))
+
+    raw = Deliveries(tuple(str(tmp_path / name) for name in layouts), own_layouts=True).read(spark)
+    assert dict(raw.dtypes) == RAW_TRIPS
+    assert rows(raw.select("vendorid", "airport_fee", "source_file", "load_date")) == [
+        (1, 1.25, "january.parquet", date(2023, 3, 6)),
+        (2, 2.0, "february.parquet", date(2023, 3, 6)),
+    ]
+
+
+@pytest.mark.parametrize("file_format", ["orc", "json"])
+def test_deliveries_may_come_in_other_formats(spark, tmp_path, file_format):
+    raw = raw_trips(spark, raw_trip("2023-03-12 02:30:00"), raw_trip(fare_amount=None))
+    raw.write.save(f"{tmp_path}/raw", file_format)
+    assert rows(Deliveries((f"{tmp_path}/raw",), file_format=file_format).read(spark)) == rows(raw)
+
+
 def test_lookup_lines_that_are_no_zones_are_kept_with_their_problem(warehouse, tmp_path):
     # A made-up lookup, with its last three lines broken on purpose.
     lines = ["id,borough,zone,service", '1,"N/A","Bay, ""Old""",', "", '2,"short"', ',"a","b","c"', 'x,"a","b","c"']

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.builders import at, fact, raw_trip, raw_trips
 from tests.comparison import rows
-from tests.failures import crash_on_publish
+from tests.failures import crash_on_publish, with_lost_tasks
 from tripmart.operators import models
 from tripmart.plans.marts import gate, maintenance
 from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, build_models, write_fact
 from tripmart.plans.marts.refresh import Refresh
+from tripmart.plans.quality import quarantine
 from tripmart.plans.quality.model_tests import RESULT_LOG
 from tripmart.plans.serving import datasets
 from tripmart.sources.inputs import literal_rows
@@ -40,6 +41,14 @@ def test_fact_files_lie_under_their_month_and_are_sorted(spark, warehouse):
         assert all(f"/pickup_month={day:%Y%m}/" in name for day, _ in keys)
 
 
+def test_tasks_lost_in_mid_write_neither_lose_nor_double_trips(spark, warehouse):
+    trips = [raw_trip(JANUARY), raw_trip(JANUARY), raw_trip(FEBRUARY), raw_trip(total_amount=0.0)]
+    unreliable = with_lost_tasks(raw_trips(spark, *trips).coalesce(2))
+    build_models(warehouse, unreliable, builders.lookup(spark))
+    assert rows(warehouse.read(FACT).select(*models.FACT_COLUMNS)) == rows(fact(spark, *trips))
+    assert quarantine.quarantine_rows(warehouse, unreliable).read(quarantine.STAGED).count() == 3
+
+
 def test_a_rebuild_replaces_only_the_selected_models(spark, warehouse):
     build(warehouse, raw_trip(JANUARY))
     build(warehouse, raw_trip(FEBRUARY), raw_trip(FEBRUARY), select=["fct_trips"])

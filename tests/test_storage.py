@@ -15,9 +15,9 @@ from tripmart.sources import catalog, files, merging
 from tripmart.sources.inputs import literal_rows, scan_trips
 from tripmart.sources.reports import export_report, read_report
 from tripmart.sources.retention import unused_folders
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import iterate, materialize
 from tripmart.sources.sql_warehouse import SqlTable
-from tripmart.sources.warehouse import ConflictError, Table
+from tripmart.sources.warehouse import ConflictError, Table, Warehouse
 
 FIRST, SECOND = Table("first"), Table("second")
 BY_PART = Table("by_part", partition_by="part")
@@ -53,6 +53,14 @@ def test_jobs_on_different_tables_both_publish_but_a_second_on_the_same_table_is
     assert (rows(warehouse.read(FIRST)), rows(warehouse.read(SECOND))) == ([(0,)], [(1,)])
 
 
+def test_a_reader_sees_what_another_application_publishes(spark, warehouse):
+    warehouse.replace(FIRST, ids(spark, 1))
+    elsewhere = Warehouse(spark, warehouse.root)
+    elsewhere.append(FIRST, ids(spark, 2))
+    elsewhere.append(FIRST, ids(spark, 3))
+    assert rows(warehouse.read(FIRST)) == [(1,), (2,), (3,)]
+
+
 def test_an_append_may_add_a_column_but_not_retype_one(spark, warehouse):
     warehouse.replace(FIRST, ids(spark, 1))
     warehouse.append(FIRST, ids(spark, 2, note="new"))
@@ -84,6 +92,8 @@ def test_folding_batches_keeps_totals_and_few_folders(spark, warehouse, monkeypa
     assert writes == [1, 1, 2, 1, 2]
     sums.compact(draft)
     assert rows(draft.read(FIRST)) == [(0, 3 * 2**40), (1, 2 * 2**40)]
+    sums.add(draft, ids(spark, 1, trips=2**40))
+    assert rows(sums.read(draft)) == [(0, 3 * 2**40), (1, 3 * 2**40)]
 
 
 def test_validation_results_are_kept_per_run_whatever_its_id_looks_like(spark, warehouse):
@@ -107,6 +117,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert not stored.is_cached
 
 
+def test_iterating_keeps_only_the_last_pass(spark):
+    def halve(numbers, _):
+        return numbers.select(F.shiftright("id", 1).alias("id"), (F.col("id") > 3).alias("large"))
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert rows(iterate(ids(spark, 1, 16), halve, while_any="large")) == [(0,), (1,)]
+    assert before <= set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
+
+
 def test_refreshing_an_external_table_shows_new_files(spark, warehouse, tmp_path):
     name, folder, lake = catalog.catalog_name(warehouse, "trips"), str(tmp_path), conform(raw_trips(spark, raw_trip()))
     for expected in (1, 2):
