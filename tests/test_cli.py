@@ -1,3 +1,4 @@
+import json
 import posixpath
 from datetime import date
 
@@ -8,10 +9,13 @@ from tests.builders import message, raw_trip, raw_trips, table
 from tests.comparison import rows
 from tripmart import cli
 from tripmart.plans.lake.ingest import LAKE
-from tripmart.plans.marts.build import FACT
-from tripmart.plans.quality.checkpoints import RANGE_RESULTS, RANGE_SUITES
+from tripmart.plans.learning.training import UNUSUAL_TRIPS
+from tripmart.plans.lineage.links import read_links
+from tripmart.plans.marts.build import DIM_ZONES, FACT
+from tripmart.plans.quality.checkpoints import RANGE_RESULTS, RANGE_SUITES, RULE_RESULTS
 from tripmart.plans.quality.model_tests import RESULT_LOG
 from tripmart.schemas import TRIP_MESSAGES
+from tripmart.sources.warehouse import Table
 from tripmart.streaming.jobs import CURRENT_TRIPS
 
 # A made-up lookup.
@@ -111,6 +115,59 @@ def test_maintenance_leaves_earlier_releases_readable(tripmart, deliver, zones_c
     (replaced_month,) = warehouse.release(loaded).folders(FACT)
     assert posixpath.dirname(replaced_month) in printed.splitlines()
 
+    tripmart("build", "--select", "dim_zones")
+    assert rows(warehouse.read(DIM_ZONES).select("zone_name")) == [("Airfield",), ("New Quay",)]
+
+
+def test_a_damaged_file_is_found_kept_out_and_replaced(tripmart, deliver, zones_csv, warehouse, capsys):
+    raw = deliver("raw", raw_trip(), raw_trip(total_amount=-1.0, source_file="week_2"))
+    tripmart("seed", zones_csv)
+    assert tripmart("trace", raw) == tripmart("quarantine", raw) == 0
+    printed = capsys.readouterr().out
+    assert "week_2" in printed and "week_1" not in printed and "bad_total" in printed
+
+    assert tripmart("admit", raw) == 1
+    tripmart("build", "--select", "fct_trips", "--lake", "admitted_trips")
+    assert warehouse.read(FACT).count() == 1
+
+    tripmart("reissue", raw, "--first")
+    tripmart("reissue", deliver("corrected", raw_trip(source_file="week_2")))
+    assert "replaced" in capsys.readouterr().out
+    tripmart("build", "--select", "fct_trips", "--lake", "delivered_trips")
+    assert warehouse.read(FACT).count() == 2
+
+
+@pytest.mark.parametrize(
+    "name, stored, size",
+    [("evolve", "evolving_trips", 1), ("snapshot", "loaded_trips", 1), ("profile", "distinct_sketches", 5)],
+)
+def test_a_delivery_offered_twice_is_taken_once(tripmart, deliver, warehouse, name, stored, size):
+    raw = deliver("raw", raw_trip())
+    assert tripmart(name, raw) == tripmart(name, raw) == 0
+    assert warehouse.read(Table(stored)).count() == size
+
+
+def test_new_trips_are_screened_with_what_was_learned(tripmart, deliver, warehouse):
+    tripmart("learn", deliver("usual", *[raw_trip()] * 100))
+    tripmart("screen", deliver("new", raw_trip(), raw_trip(fare_amount=90.0)))
+    assert rows(warehouse.read(UNUSUAL_TRIPS).select("fare_amount", "odd_feature")) == [(90.0, "fare_amount")]
+
+
+def test_rules_can_be_written_as_json_lines(spark, tripmart, warehouse, tmp_path):
+    warehouse.replace(Table("numbers"), spark.range(5))
+    rule = {"rule_id": 1, "suite_name": "small", "rule_kind": "between", "target_column": "id", "max_value": 2}
+    (tmp_path / "rules.jsonl").write_text(json.dumps(rule))
+    tripmart("validate", "--table", "numbers", "--rules", tmp_path / "rules.jsonl")
+    assert rows(warehouse.read(RULE_RESULTS).select("checked", "failures", "status")) == [(5, 2, "fail")]
+
+
+def test_links_come_from_the_warehouses_own_log(tripmart, deliver, warehouse):
+    assert tripmart("history") == 0
+    raw = deliver("raw", raw_trip())
+    tripmart("ingest", raw)
+    tripmart("links")
+    assert rows(read_links(warehouse.current()).select("src_dataset", "dst_dataset")) == [(str(raw), "lake_trips")]
+
 
 def test_sql_and_sync_see_one_row_per_key_of_a_streamed_table(spark, tripmart, warehouse, tmp_path, setting):
     landing, answer = str(tmp_path / "landing"), str(tmp_path / "answer")

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import date_literal
-from tripmart.operators.anomalies import FEATURES, is_unusual
+from tripmart.operators.anomalies import FEATURES
 from tripmart.operators.learning import forecast_by_weekday
 from tripmart.operators.models import with_zone_labels
 from tripmart.operators.relational import top_per_group
-from tripmart.plans.base import measured_trips, staged_zones, valid_trips
+from tripmart.plans.base import staged_zones, valid_trips
 from tripmart.plans.learning import training
+from tripmart.sources.inputs import read_input
 from tripmart.sources.warehouse import Warehouse
 
 
 def learn_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's metered fare as a linear function of distance and duration, and the trips far off it."""
-    trips = measured_trips(spark, data_dir, ["ratecodeid", "source_file"])
+    trips = training.as_examples(read_input(spark, data_dir, "raw_trips"))
     return training.check_fares(Warehouse.scratch(spark), trips)
 
 
@@ -43,11 +44,11 @@ def forecast_daily_trips(
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
-    """Score all trips that pass the single-column checks, and list the most unusual ones of each borough."""
+    """Store the trips that pass every single-column check yet look wrong, and list the worst of each borough."""
     warehouse = Warehouse.scratch(spark)
-    trips = measured_trips(spark, data_dir, ["ratecodeid", "source_file"])
+    trips = training.as_examples(read_input(spark, data_dir, "raw_trips"))
     training.train_anomaly_model(warehouse, trips)
-    unusual = training.score_anomalies(warehouse, trips).where(is_unusual())
+    unusual = training.store_unusual_trips(warehouse, trips)
     scored = with_zone_labels(unusual, staged_zones(spark, data_dir), ["pickup"])
     shown = ["source_file", "pickup_datetime", "pickup_zone_name", "segment", *FEATURES]
     ranked = top_per_group(scored, ["pickup_borough"], [F.desc("score"), *shown], count, "anomaly_rank")

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators import anomalies, learning
+from tripmart.operators import anomalies, learning, models
 from tripmart.sources.warehouse import Table, Warehouse
 
 TARIFFS = Table("fare_models")
 FARE_OUTLIERS = Table("fare_outliers")
 ZONE_BOUNDS = Table("zone_bounds")
 ANOMALY_MODEL = Table("anomaly_model")
+UNUSUAL_TRIPS = Table("unusual_trips")
 
 BOUNDED_METRICS = ("fare_amount", "trip_distance")
 
 
+def as_examples(raw: DataFrame) -> DataFrame:
+    """The valid trips among raw rows with their measures, and with the tariff code and file that the fact lacks."""
+    return models.with_measures(models.with_pickup_date(models.stage_trips(raw, ["ratecodeid", "source_file"])))
+
+
 def check_fares(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Store each month's fitted tariff and the trips far off it; return the tariffs with their ``outliers``."""
     metered = learning.metered_trips(trips)
@@ -43,3 +49,8 @@ def train_anomaly_model(warehouse: Warehouse, trips: DataFrame) -> None:
 def score_anomalies(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Score the trips that pass every single-column check with the stored model."""
     return anomalies.score(anomalies.candidates(trips), warehouse.read(ANOMALY_MODEL))
+
+
+def store_unusual_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+    """Store every trip that the stored model finds unusual, and return them."""
+    return warehouse.replace(UNUSUAL_TRIPS, score_anomalies(warehouse, trips).where(anomalies.is_unusual()))

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import timestamp_literal
-from tripmart.operators import health, lineage, models, result_history, runs
+from tripmart.operators import lineage, models, result_history, runs
 from tripmart.operators.layouts import conform
 from tripmart.plans.base import staged_zones
 from tripmart.plans.lake.ingest import LAKE
-from tripmart.plans.lineage import links
+from tripmart.plans.lineage import links, tracing
 from tripmart.plans.marts.build import DAILY, FACT
 from tripmart.sources.inputs import read_input
 from tripmart.sources.run_log import RunLog
 from tripmart.sources.scratch import materialize
-from tripmart.sources.warehouse import Table, Warehouse
-
-BAD_ROWS = Table("bad_trips")
+from tripmart.sources.warehouse import Warehouse
 
 
 def _dataset_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +91,7 @@ def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected or failing row with its file and reason, and report which files they came from."""
     raw = read_input(spark, data_dir, "raw_trips")
-    stored = Warehouse.scratch(spark).replace(BAD_ROWS, health.bad_rows(raw, staged_zones(spark, data_dir)))
-    return health.blame_files(stored, raw)
+    return tracing.trace_to_files(Warehouse.scratch(spark), raw, staged_zones(spark, data_dir))
 
 
 def failed_test_runs(spark: SparkSession, data_dir: str) -> DataFrame:

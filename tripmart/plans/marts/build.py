@@ -91,6 +91,13 @@ def write_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     return warehouse.replace(FACT, models.with_pickup_month(fact))
 
 
+def replace_daily(draft: Draft, daily: DataFrame) -> None:
+    """Replace the daily mart, and stretch or shrink the calendar to it if there is one."""
+    draft.replace(DAILY, daily)
+    if draft.has(DIM_DATES):
+        draft.replace(DIM_DATES, models.date_dimension(draft.read(DAILY)))
+
+
 def control_totals(built: Mapping[str, DataFrame]) -> DataFrame:
     """The size of each built model and the revenue in it, which must be the same wherever there is any."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trips as trip
 from tripmart.operators import models
-from tripmart.plans.marts.build import DAILY, FACT
+from tripmart.plans.marts.build import FACT, replace_daily
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.warehouse import Table, Warehouse
 
@@ -32,7 +32,7 @@ def offer_build(warehouse: Warehouse, delivered: DataFrame, zones: DataFrame) ->
     fact = models.trip_fact(models.enrich_trips(models.stage_trips(delivered), zones))
     candidate.replace(FACT, models.with_pickup_month(fact))
     stored = candidate.read(FACT)
-    candidate.replace(DAILY, models.daily_revenue(stored))
+    replace_daily(candidate, models.daily_revenue(stored))
 
     blocks = trip.too_many_passengers()
     trip_count, blocking, warning = stored.agg(F.count("*"), F.count_if(blocks), F.count_if(trip.implausible())).first()

@@ -15,7 +15,9 @@ from tripmart.operators.checks import check_unique
 from tripmart.operators.relational import distinct_values
 from tripmart.operators.zones import merge_zones
 from tripmart.plans.lake.edits import delete_where
-from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT
+from tripmart.plans.lake.ingest import ZONE_LOOKUP
+from tripmart.plans.marts.build import DAILY, DIM_ZONES, FACT, replace_daily
+from tripmart.schemas import TAXI_ZONES
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Draft, Release, Warehouse
 
@@ -31,6 +33,7 @@ def load_new_trips(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> li
     """Append the loads not yet taken to the fact, each trip to the month of its pickup, and return their dates.
 
     The rows and the record of their loads are published together, so a stop neither loses nor doubles any.
+    A fact from a full rebuild is started over, so the first run after one must be given all loads.
     """
     draft = warehouse.draft()
     taken = loads_taken(draft)
@@ -47,7 +50,7 @@ def load_new_trips(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> li
     else:
         draft.replace(FACT, rows)
         if draft.has(DAILY):
-            _replace_daily(draft, models.daily_revenue(draft.read(FACT)))
+            replace_daily(draft, models.daily_revenue(draft.read(FACT)))
     draft.marks["loads_taken"] = sorted(day.isoformat() for day in taken + new_loads)
     draft.publish()
     return new_loads
@@ -64,7 +67,10 @@ def delete_trips(warehouse: Warehouse, predicate: Column) -> Release:
 
 
 def merge_zone_edition(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
-    """Upsert an edition into the zone dimension, relabel the fact, and return each zone with its ``outcome``."""
+    """Upsert an edition into the zone dimension, relabel the fact, and return each zone with its ``outcome``.
+
+    A stored lookup gets the merged zones too, or the next rebuild would bring the old labels back.
+    """
     draft = warehouse.draft()
     merged = materialize(merge_zones(draft.read(DIM_ZONES), edition))
     if repeated := check_unique(merged, "zone_id").first():
@@ -72,6 +78,9 @@ def merge_zone_edition(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     changed = merged.where(F.col("outcome").isin("inserted", "updated"))
     if not changed.isEmpty():
         draft.replace(DIM_ZONES, models.zone_dimension(merged))
+        if draft.has(ZONE_LOOKUP):
+            lookup_names = {"zone_id": "locationid", "zone_name": "zonename"}
+            draft.replace(ZONE_LOOKUP, merged.withColumnsRenamed(lookup_names).select(*TAXI_ZONES))
         _relabel_fact(draft, changed)
         draft.publish()
     return merged
@@ -83,13 +92,7 @@ def _restate_days(draft: Draft, touched: DataFrame) -> None:
     days = distinct_values(touched, "pickup_date")
     restated = on_days("pickup_date", days)
     trips = draft.read_partitions(FACT, map(month_of, days)).where(restated)
-    _replace_daily(draft, draft.read(DAILY).where(~restated).unionByName(models.daily_revenue(trips)))
-
-
-def _replace_daily(draft: Draft, daily: DataFrame) -> None:
-    draft.replace(DAILY, daily)
-    if draft.has(DIM_DATES):
-        draft.replace(DIM_DATES, models.date_dimension(draft.read(DAILY)))
+    replace_daily(draft, draft.read(DAILY).where(~restated).unionByName(models.daily_revenue(trips)))
 
 
 def _relabel_fact(draft: Draft, changed: DataFrame) -> None:

@@ -12,8 +12,8 @@ from tripmart.schemas import INPUT_TABLES, LAKE_TRIPS, Schema, ddl
 
 
 def scan(spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
-    """Read a file or folder with a declared schema."""
-    return spark.read.schema(ddl(schema)).format(file_format).load(path)
+    """Read a file or folder with a declared schema. In a text format, a record that does not fit it is an error."""
+    return spark.read.load(path, file_format, ddl(schema), mode="FAILFAST")
 
 
 def scan_trips(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

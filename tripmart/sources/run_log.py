@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.times import utc_now
 from tripmart.schemas import RUN_EVENTS
 from tripmart.sources import files
-from tripmart.sources.inputs import scan
+from tripmart.sources.inputs import literal_rows, scan
 from tripmart.sources.warehouse import Table, Warehouse
 
 
@@ -60,6 +60,8 @@ class RunLog:
 
     def events(self) -> DataFrame:
         """All events recorded in this warehouse."""
+        if not files.exists(self.warehouse.spark, self.folder):
+            return literal_rows(self.warehouse.spark, [], RUN_EVENTS)
         return scan(self.warehouse.spark, self.folder, RUN_EVENTS, "json")
 
     def _record(self, run: Run, event_type: str, moment: datetime) -> None:
