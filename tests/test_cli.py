@@ -173,7 +173,7 @@ def test_sql_and_sync_see_one_row_per_key_of_a_streamed_table(spark, tripmart, w
     landing, answer = str(tmp_path / "landing"), str(tmp_path / "answer")
     for update in (message(1), message(2, time="12:00:00")):
         table(spark, TRIP_MESSAGES, [update]).write.mode("append").parquet(landing)
-        assert tripmart("stream", "current-trips", "--folder", landing) == 0
+        assert tripmart("stream-feed", "--tables", "current_trips", "--folder", landing) == 0
 
     tripmart("sql", "SELECT event_id, msg_offset FROM current_trips", "--output", answer)
     assert rows(spark.read.parquet(answer)) == [("ev-1", 2)]

@@ -9,7 +9,7 @@ from tests import builders
 from tests.builders import at, event, message, payload, raw_trip, table
 from tests.comparison import rows
 from tests.failures import crash_on_publish
-from tripmart.operators import runs
+from tripmart.operators import messages, runs
 from tripmart.plans.lineage import links
 from tripmart.schemas import RUN_EVENTS, TRIP_MESSAGES
 from tripmart.streaming import jobs
@@ -27,13 +27,17 @@ class Feed:
 
     def catch_up(self):
         source = file_feed(self.warehouse.spark, self.folder, self.job.reads, files_per_batch=1)
-        return self.job.catch_up(self.warehouse, source)
+        return first_table(self.job, self.job.catch_up(self.warehouse, source))
+
+
+def first_table(job, release):
+    return next(iter(job.outputs)).read(release)
 
 
 def apply_batches(warehouse, job, *batches):
     for batch_id, records in enumerate(batches):
         job.apply_batch(warehouse, table(warehouse.spark, job.reads, records), "test", batch_id)
-    return job.target.read(warehouse.current())
+    return first_table(job, warehouse.current())
 
 
 def test_the_rollup_counts_late_rows_and_a_replayed_batch_once(warehouse, tmp_path):
@@ -51,34 +55,42 @@ def test_the_rollup_counts_late_rows_and_a_replayed_batch_once(warehouse, tmp_pa
 
 
 def test_a_crash_in_mid_batch_neither_loses_nor_doubles_trips(spark, warehouse, tmp_path):
-    feed = Feed(warehouse, tmp_path, jobs.live_fact_job(builders.zones(spark)))
+    feed = Feed(warehouse, tmp_path, jobs.feed_job(jobs.LIVE_FACT, jobs.DEAD_LETTERS, zones=builders.zones(spark)))
     feed.land(message(1), message(1), message(2, "{ corrupt on purpose"))
     feed.land(message(1), message(3, payload(pickup_datetime="2022-12-31 23:00:00")), message(1, partition=1))
     with crash_on_publish(after=1):
         feed.catch_up()
     stored = feed.catch_up().select("msg_partition", "msg_offset", "pickup_month", "pickup_borough")
     assert rows(stored) == [(0, 1, 202301, "Harbour"), (0, 3, 202212, "Harbour"), (1, 1, 202301, "Harbour")]
+    assert rows(jobs.DEAD_LETTERS.read(warehouse.current()).select("msg_offset", "reason")) == [(2, "unreadable")]
+
+
+def test_a_table_takes_rows_from_one_job_only(warehouse):
+    apply_batches(warehouse, jobs.feed_job(jobs.FEED_HEALTH), [message(1)])
+    with pytest.raises(ValueError, match="feed_health is fed by another job"):
+        apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS, jobs.FEED_HEALTH), [message(1)])
+    assert not warehouse.current().has(jobs.DEAD_LETTERS.table)
 
 
 def test_redeliveries_are_dropped_at_any_offset_and_age(warehouse):
     offsets = [-1, 0, 63, 64, 2**62]
     first, later = [message(offset, None) for offset in offsets], [message(65, None, "2024-01-01 00:00:00")]
-    stored = apply_batches(warehouse, jobs.dead_letter_job(), first, later, [], [*first, message(62, None)])
+    stored = apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS), first, later, [], [*first, message(62, None)])
     assert sorted(row.msg_offset for row in stored.collect()) == sorted([*offsets, 62, 65])
 
 
 def test_an_older_message_never_overwrites_a_settled_tip(warehouse):
     settled = message(9, payload(tip_amount=None, total_amount=30.0), "11:00:00")
     invalid = message(10, payload(total_amount=-1), "12:00:00")
-    stored = apply_batches(warehouse, jobs.current_trips_job(), [settled], [message(1), invalid])
+    stored = apply_batches(warehouse, jobs.feed_job(jobs.CURRENT_TRIPS), [settled], [message(1), invalid])
     assert rows(stored.select("event_id", "tip_amount", "total_amount")) == [("ev-1", None, 30.0)]
 
 
 def test_feed_health_counts_each_kind_of_fault(warehouse):
     faulty = [message(0, ""), message(1, "{}"), message(2, payload(trip_distance=99))]
     timely, late = message(3, time="11:30:00"), message(4, time="11:30:01")
-    health = apply_batches(warehouse, jobs.feed_health_job(), [*faulty, timely], [late, timely])
-    assert rows(jobs.with_feed_alert(health)) == [(date(2023, 1, 15), 5, 1, 1, 1, 1, True)]
+    health = apply_batches(warehouse, jobs.feed_job(jobs.FEED_HEALTH), [*faulty, timely], [late, timely])
+    assert rows(messages.with_feed_alert(health)) == [(date(2023, 1, 15), 5, 1, 1, 1, 1, True)]
 
 
 @pytest.mark.parametrize("step", [1, -1])

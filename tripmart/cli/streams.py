@@ -4,45 +4,58 @@ import argparse
 from collections.abc import Sequence
 
 from tripmart.cli.common import argument, command, pair, stored_zones
+from tripmart.plans.lake.ingest import ZONE_LOOKUP
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import broker_feed, file_feed
 
-STREAMS = {
-    "revenue": lambda warehouse: jobs.revenue_rollup_job(),
-    "trips": lambda warehouse: jobs.live_fact_job(stored_zones(warehouse)),
-    "dead-letters": lambda warehouse: jobs.dead_letter_job(),
-    "current-trips": lambda warehouse: jobs.current_trips_job(),
-    "zone-demand": lambda warehouse: jobs.zone_demand_job(stored_zones(warehouse)),
-    "feed-health": lambda warehouse: jobs.feed_health_job(),
-    "run-states": lambda warehouse: jobs.run_progress_job(),
-}
+FEED_TABLE_NAMES = [live.table.name for live in jobs.FEED_TABLES]
 
+LANDING = "the folder that Parquet files land in"
+BATCH_SIZE = argument("--files-per-batch", type=int, help="take a backlog of files in batches of this many")
+EVERY = argument("--every", help='keep polling at an interval such as "1 minute" (default: end once caught up)')
 
-def _feed(parser: argparse.ArgumentParser) -> None:
+
+def _folder_or_broker(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--folder", help="where the files land")
+    source.add_argument("--folder", help=LANDING)
     source.add_argument("--broker", type=pair, nargs="+", metavar="KEY=VALUE", help="options of Spark's Kafka source")
 
 
 @command(
-    argument("job", choices=STREAMS),
-    _feed,
-    argument("--files-per-batch", type=int, help="take a backlog in the folder in batches of this many files"),
-    argument("--every", help='keep polling at an interval such as "1 minute" (default: end once caught up)'),
+    _folder_or_broker,
+    argument("--tables", nargs="+", choices=FEED_TABLE_NAMES, default=FEED_TABLE_NAMES, help="default: all"),
+    BATCH_SIZE,
+    EVERY,
 )
-def stream(
+def stream_feed(
     warehouse: Warehouse,
-    job: str,
     folder: str | None,
     broker: Sequence[tuple[str, str]] | None,
+    tables: Sequence[str],
     files_per_batch: int | None,
     every: str | None,
 ) -> None:
-    """Keep a table current from Parquet files landing in a folder, or from a message broker."""
-    spark, chosen = warehouse.spark, STREAMS[job](warehouse)
-    source = broker_feed(spark, dict(broker)) if broker else file_feed(spark, folder, chosen.reads, files_per_batch)
-    chosen.start(warehouse, source, every).awaitTermination()
+    """Keep the tables of the live feed current from trip messages in a folder or on a broker."""
+    spark = warehouse.spark
+    zones = stored_zones(warehouse) if warehouse.current().has(ZONE_LOOKUP) else None
+    job = jobs.feed_job(*(jobs.LIVE_TABLES[name] for name in tables), zones=zones)
+    source = broker_feed(spark, dict(broker)) if broker else file_feed(spark, folder, job.reads, files_per_batch)
+    job.start(warehouse, source, every).awaitTermination()
+
+
+@command(argument("folder", help=LANDING), BATCH_SIZE, EVERY)
+def stream_revenue(warehouse: Warehouse, folder: str, files_per_batch: int | None, every: str | None) -> None:
+    """Keep the daily revenue rollup current from raw trip files."""
+    job = jobs.revenue_rollup_job()
+    job.start(warehouse, file_feed(warehouse.spark, folder, job.reads, files_per_batch), every).awaitTermination()
+
+
+@command(argument("folder", help=LANDING), BATCH_SIZE, EVERY)
+def stream_runs(warehouse: Warehouse, folder: str, files_per_batch: int | None, every: str | None) -> None:
+    """Keep the state of every job run current from files of lineage events."""
+    job = jobs.run_progress_job()
+    job.start(warehouse, file_feed(warehouse.spark, folder, job.reads, files_per_batch), every).awaitTermination()
 
 
 @command(argument("table", choices=jobs.LIVE_TABLES))

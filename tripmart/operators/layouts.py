@@ -1,5 +1,7 @@
 """Conforming delivered files to the lake's names and types, whatever layout they come in."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ LAKE_NAMES = {
 
 def with_lake_names(rows: DataFrame) -> DataFrame:
     """Give delivered columns their lake names. Rows that already have them pass unchanged."""
-    return rows.toDF(*(LAKE_NAMES.get(name.lower(), name.lower()) for name in rows.columns))
+    names = [LAKE_NAMES.get(name.lower(), name.lower()) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def conform(rows: DataFrame, schema: Schema = LAKE_TRIPS) -> DataFrame:
@@ -47,13 +50,14 @@ def layout_changes(known: Schema, delivered: Schema) -> list[tuple[str, str, str
     return changes
 
 
-def _convert(name: str, delivered: str | None, wanted: str) -> Column | str:
+@cache
+def _convert(name: str, delivered: str | None, wanted: str) -> Column:
     if delivered is None:
         return F.lit(None).cast(wanted).alias(name)
     if wanted == "double":
         return nan_to_null(name if delivered == wanted else F.col(name).try_cast(wanted)).alias(name)
     if delivered == wanted:
-        return name
+        return F.col(name)
     if delivered == "string" and wanted in ("int", "bigint"):
         return cast_matching(F.trim(name), r"\A\d+\z", wanted).alias(name)
     return F.col(name).try_cast(wanted).alias(name)

@@ -1,4 +1,4 @@
-"""Reading trips out of the live feed's JSON messages."""
+"""Reading trips out of the live feed's JSON messages, and the tables that are made of them."""
 
 from collections.abc import Collection
 
@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trips as trip
-from tripmart.functions.conditions import any_of
+from tripmart.functions.conditions import any_of, holds
 from tripmart.functions.parsing import json_object, strict_timestamp, variant_text
+from tripmart.functions.times import hour_start
+from tripmart.operators import models
 from tripmart.operators.ordered import running
 from tripmart.operators.relational import once_per_row
+from tripmart.operators.rollups import trip_totals
 from tripmart.schemas import LAKE_TRIPS, subset
 
 # Together these identify a message; rows that share them are deliveries of the same one.
 POSITION = ("msg_partition", "msg_offset")
 
+DEMAND_KEY = ("window_start", "pickup_zone_id", "pickup_borough")
+
 # A broker partition is put in order in slices of 2**18 offsets, so that a busy one is shared among tasks.
 _SLICE_BITS = 18
 
@@ -36,16 +41,64 @@ def parse_messages(messages: DataFrame, fields: Collection[str] = tuple(PAYLOAD_
     return parsed.withColumns({"readable": body.isNotNull(), **columns}).drop("_body")
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
-    """The messages that cannot become trips, unchanged, each with the first reason why."""
+def live_fact(parsed: DataFrame, zones: DataFrame) -> DataFrame:
+    """A fact row for each valid trip message, enriched like a delivered trip, with the message's position."""
+    enriched = models.enrich_trips(models.stage_trips(parsed, POSITION), zones)
+    return models.trip_fact(enriched, POSITION).select(*POSITION, *models.FACT_COLUMNS)
+
+
+def dead_letters(parsed: DataFrame) -> DataFrame:
+    """The messages that :func:`live_fact` cannot use, unchanged, each with the first reason why."""
     reason = (
         F.when(~F.col("readable"), "unreadable")
         .when(any_of(map(F.isnull, _TIMES)), "missing_time")
         .otherwise(trip.rejection_reason())
     )
-    parsed = parse_messages(messages, [*_TIMES, "total_amount", "trip_distance"])
-    judged = parsed.select(*POSITION, "msg_time", "payload", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    return parsed.where(~holds(trip.is_valid())).select(*POSITION, "msg_time", "payload", reason.alias("reason"))
+
+
+def trip_updates(parsed: DataFrame) -> DataFrame:
+    """The latest valid message of each trip event, in a form that :func:`latest_per_event` can combine."""
+    trips = parsed.where(trip.is_valid() & F.col("event_id").isNotNull())
+    return latest_per_event(trips.withColumnRenamed("msg_time", "updated_at"))
+
+
+def latest_per_event(updates: DataFrame) -> DataFrame:
+    """One row per event, so that a settled tip replaces an earlier one whichever arrives first."""
+    recency = ["updated_at", *POSITION]
+    winner = F.max_by(F.struct("pickup_datetime", "tip_amount", "total_amount", *recency), F.struct(*recency))
+    return updates.groupBy("event_id").agg(winner.alias("winner")).select("event_id", "winner.*")
+
+
+def hourly_demand(parsed: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups and revenue per hour and pickup zone."""
+    trips = models.stage_trips(parsed).withColumn("window_start", hour_start("pickup_datetime"))
+    totals = trip_totals(trips, "window_start", "pickup_zone_id")
+    return models.with_zone_labels(totals, zones, ["pickup"], ["borough"]).select(*DEMAND_KEY, "trips", "revenue")
+
+
+def feed_health(parsed: DataFrame) -> DataFrame:
+    """The unreadable, rejected, implausible and late messages of each day of arrival."""
+    readable, valid = F.col("readable"), F.col("valid")
+    late = F.col("msg_time") - F.col("dropoff_datetime") > F.expr("INTERVAL 1 HOUR")
+    return (
+        models.with_measures(parsed)
+        .withColumn("valid", holds(trip.is_valid()))
+        .groupBy(F.to_date("msg_time").alias("msg_date"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(~readable).alias("unreadable"),
+            F.count_if(readable & ~valid).alias("rejected"),
+            F.count_if(valid & trip.implausible()).alias("implausible"),
+            F.count_if(valid & late).alias("late"),
+        )
+    )
+
+
+def with_feed_alert(health: DataFrame, limit_pct: float = 5) -> DataFrame:
+    """Add ``alert`` to the days on which too many messages were unreadable, rejected or implausible."""
+    bad = F.col("unreadable") + F.col("rejected") + F.col("implausible")
+    return health.withColumn("alert", bad * 100 > F.col("messages") * limit_pct)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tripmart.sources.warehouse import Draft, Release, Table
 
 FOLD_EVERY = 8
+FOLD_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,11 @@ class MergingTable:
     def add(self, draft: Draft, partials: DataFrame) -> None:
         """Upsert a batch, at a cost that follows the size of the batch rather than of the table.
 
-        Every 8th batch is folded together with the 7 before it, every 64th with the 63 before it, and so
-        on. A row is thus rewritten, and a reader opens folders, only logarithmically often.
+        To keep small files few, every 8th batch is folded together with the 7 before it, and likewise every
+        64th and 512th. Beyond that, only :meth:`compact` rewrites rows.
         """
         batches = draft.marks[self._counter] = draft.marks.get(self._counter, 0) + 1
-        folded = 0
-        while batches % FOLD_EVERY == 0:
-            batches //= FOLD_EVERY
-            folded += FOLD_EVERY - 1
+        folded = sum(FOLD_EVERY - 1 for level in range(FOLD_LEVELS) if batches % FOLD_EVERY ** (level + 1) == 0)
         if folded:
             folded = min(folded, draft.write_count(self.table))
             partials = self.merge(draft.read(self.table, last_writes=folded).unionByName(partials))

@@ -12,8 +12,8 @@ from tripmart.sources.files import parquet_writer
 from tripmart.sources.inputs import scan
 from tripmart.sources.scratch import scratch_folder
 
-# Played-back files are kept small enough for a batch to be read by many tasks.
-_MAX_ROWS_PER_FILE = 100_000
+# A played-back batch is cut into a file per core, as long as each gets this many rows.
+_MIN_ROWS_PER_FILE = 15_000
 
 
 def file_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
@@ -33,8 +33,9 @@ def playback(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -
     stored = scan(spark, path, schema)
     if len(stored.inputFiles()) < batches:
         path = f"{scratch_folder(spark)}/playback"
-        rows_per_file = min(max(math.ceil(stored.count() / batches), 1), _MAX_ROWS_PER_FILE)
-        parquet_writer(stored).option("maxRecordsPerFile", rows_per_file).save(path)
+        batch_rows = math.ceil(stored.count() / batches)
+        batch_files = max(min(spark.sparkContext.defaultParallelism, batch_rows // _MIN_ROWS_PER_FILE), 1)
+        parquet_writer(stored).option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).save(path)
         stored = scan(spark, path, schema)
     return file_feed(spark, path, schema, math.ceil(len(stored.inputFiles()) / batches))
 

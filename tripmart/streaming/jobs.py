@@ -1,23 +1,20 @@
 """The streaming jobs and their tables. None sets a watermark: a trip counts however late it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmart.functions import trips as trip
-from tripmart.functions.conditions import holds
-from tripmart.functions.times import hour_start
-from tripmart.operators import models, runs
-from tripmart.operators.messages import POSITION, dead_letters, parse_messages
-from tripmart.operators.rollups import merge_rollup, revenue_partials, trip_totals
+from tripmart.operators import messages, models, runs
+from tripmart.operators.rollups import merge_rollup, revenue_partials
 from tripmart.plans.marts.build import FACT
 from tripmart.plans.serving.datasets import REVENUE_ROLLUP
-from tripmart.schemas import LAKE_TRIPS, RAW_TRIPS, RUN_EVENTS, TRIP_MESSAGES, subset
+from tripmart.schemas import RAW_TRIPS, RUN_EVENTS, TRIP_MESSAGES, subset
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.warehouse import Table
 from tripmart.streaming.sink import StreamJob
 
 # Spark does not prune the columns of a stream's batches, so each job declares just those it needs.
-_MESSAGES = subset(TRIP_MESSAGES, *POSITION, "msg_time", "payload")
+_MESSAGES = subset(TRIP_MESSAGES, *messages.POSITION, "msg_time", "payload")
 _EVENTS = subset(RUN_EVENTS, *runs.RUN_KEY, "event_type", "event_time")
 _TAKINGS = subset(
     RAW_TRIPS,
@@ -29,26 +26,15 @@ _TAKINGS = subset(
     "total_amount",
 )
 
-_DEMAND_KEY = ("window_start", "pickup_zone_id", "pickup_borough")
-
-
-def _latest_per_event(updates: DataFrame) -> DataFrame:
-    recency = ["updated_at", *POSITION]
-    winner = F.max_by(F.struct("pickup_datetime", "tip_amount", "total_amount", *recency), F.struct(*recency))
-    return updates.groupBy("event_id").agg(winner.alias("winner")).select("event_id", "winner.*")
-
-
 LIVE_FACT = MergingTable(Table("live_trips", partition_by=FACT.partition_by, sort_by=FACT.sort_by))
 DEAD_LETTERS = MergingTable(Table("dead_letters"))
-CURRENT_TRIPS = MergingTable(Table("current_trips"), _latest_per_event)
-ZONE_DEMAND = MergingTable(Table("zone_demand"), lambda rows: merge_rollup(rows, _DEMAND_KEY))
-FEED_HEALTH = MergingTable(Table("feed_health"), lambda rows: merge_rollup(rows, ["msg_date"]))
+CURRENT_TRIPS = MergingTable(Table("current_trips"), messages.latest_per_event)
+ZONE_DEMAND = MergingTable(Table("zone_demand"), partial(merge_rollup, keys=messages.DEMAND_KEY))
+FEED_HEALTH = MergingTable(Table("feed_health"), partial(merge_rollup, keys=["msg_date"]))
 RUN_PROGRESS = MergingTable(Table("run_progress"), runs.merge_progress)
 
-LIVE_TABLES = {
-    live.table.name: live
-    for live in (REVENUE_ROLLUP, LIVE_FACT, DEAD_LETTERS, CURRENT_TRIPS, ZONE_DEMAND, FEED_HEALTH, RUN_PROGRESS)
-}
+FEED_TABLES = (LIVE_FACT, DEAD_LETTERS, CURRENT_TRIPS, ZONE_DEMAND, FEED_HEALTH)
+LIVE_TABLES = {live.table.name: live for live in (REVENUE_ROLLUP, *FEED_TABLES, RUN_PROGRESS)}
 
 
 def revenue_rollup_job() -> StreamJob:
@@ -57,74 +43,28 @@ def revenue_rollup_job() -> StreamJob:
     def partials(raw: DataFrame) -> DataFrame:
         return revenue_partials(models.with_pickup_date(models.stage_trips(raw)))
 
-    return StreamJob(_TAKINGS, partials, REVENUE_ROLLUP)
-
-
-def live_fact_job(zones: DataFrame) -> StreamJob:
-    """Append each valid trip message to a fact table, enriched like a delivered trip."""
-
-    def fact_rows(messages: DataFrame) -> DataFrame:
-        staged = models.stage_trips(parse_messages(messages, LAKE_TRIPS), POSITION)
-        fact = models.trip_fact(models.enrich_trips(staged, zones), POSITION)
-        return models.with_pickup_month(fact.select(*POSITION, *models.FACT_COLUMNS))
-
-    return StreamJob(_MESSAGES, fact_rows, LIVE_FACT, drop_redeliveries=True)
-
-
-def dead_letter_job() -> StreamJob:
-    """Append each message that :func:`live_fact_job` cannot use to a table, with the reason."""
-    return StreamJob(_MESSAGES, dead_letters, DEAD_LETTERS, drop_redeliveries=True)
-
-
-def current_trips_job() -> StreamJob:
-    """Keep the latest valid message of each trip event, so that settled tips replace earlier ones."""
-
-    def updates(messages: DataFrame) -> DataFrame:
-        trips = parse_messages(messages).where(trip.is_valid() & F.col("event_id").isNotNull())
-        return _latest_per_event(trips.withColumnRenamed("msg_time", "updated_at"))
-
-    return StreamJob(_MESSAGES, updates, CURRENT_TRIPS)
-
-
-def zone_demand_job(zones: DataFrame) -> StreamJob:
-    """Keep pickups and revenue per hour and pickup zone."""
-
-    def hourly(messages: DataFrame) -> DataFrame:
-        trips = models.stage_trips(parse_messages(messages, LAKE_TRIPS))
-        trips = trips.withColumn("window_start", hour_start("pickup_datetime"))
-        totals = trip_totals(trips, "window_start", "pickup_zone_id")
-        return models.with_zone_labels(totals, zones, ["pickup"], ["borough"]).select(*_DEMAND_KEY, "trips", "revenue")
-
-    return StreamJob(_MESSAGES, hourly, ZONE_DEMAND, drop_redeliveries=True)
-
-
-def feed_health_job() -> StreamJob:
-    """Count unreadable, rejected, implausible and late messages per day of arrival."""
-
-    def daily(messages: DataFrame) -> DataFrame:
-        readable, valid = F.col("readable"), holds(trip.is_valid())
-        late = F.col("msg_time") - F.col("dropoff_datetime") > F.expr("INTERVAL 1 HOUR")
-        return (
-            models.with_measures(parse_messages(messages, LAKE_TRIPS))
-            .groupBy(F.to_date("msg_time").alias("msg_date"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(~readable).alias("unreadable"),
-                F.count_if(readable & ~valid).alias("rejected"),
-                F.count_if(valid & trip.implausible()).alias("implausible"),
-                F.count_if(valid & late).alias("late"),
-            )
-        )
+    return StreamJob(_TAKINGS, {REVENUE_ROLLUP: partials})
 
-    return StreamJob(_MESSAGES, daily, FEED_HEALTH, drop_redeliveries=True)
 
+def feed_job(*tables: MergingTable, zones: DataFrame | None = None) -> StreamJob:
+    """Keep some of the :data:`FEED_TABLES` current from trip messages. The fact and the demand need ``zones``.
 
-def with_feed_alert(health: DataFrame, limit_pct: float = 5) -> DataFrame:
-    """Add ``alert`` to the days on which too many messages were unreadable, rejected or implausible."""
-    bad = F.col("unreadable") + F.col("rejected") + F.col("implausible")
-    return health.withColumn("alert", bad * 100 > F.col("messages") * limit_pct)
+    However many tables there are, each message is read and parsed once, and they are published together.
+    """
+    if zones is None and {LIVE_FACT, ZONE_DEMAND} & set(tables):
+        raise ValueError("trips cannot be labelled without zones")
+    transforms = {
+        LIVE_FACT: lambda parsed: models.with_pickup_month(messages.live_fact(parsed, zones)),
+        DEAD_LETTERS: messages.dead_letters,
+        CURRENT_TRIPS: messages.trip_updates,
+        ZONE_DEMAND: partial(messages.hourly_demand, zones=zones),
+        FEED_HEALTH: messages.feed_health,
+    }
+    outputs = {table: transforms[table] for table in tables}
+    counts_messages = any(table != CURRENT_TRIPS for table in tables)
+    return StreamJob(_MESSAGES, outputs, messages.parse_messages, drop_redeliveries=counts_messages)
 
 
 def run_progress_job() -> StreamJob:
     """Keep what is known of each job run as its lineage events arrive in any order."""
-    return StreamJob(_EVENTS, runs.run_progress, RUN_PROGRESS)
+    return StreamJob(_EVENTS, {RUN_PROGRESS: runs.run_progress})

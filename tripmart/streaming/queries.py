@@ -1,52 +1,79 @@
 """The streaming jobs, run to their end on input tables that are played back in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.operators.messages import POSITION
+from tripmart.operators.messages import POSITION, with_feed_alert
+from tripmart.operators.relational import union_all
 from tripmart.operators.runs import run_states
 from tripmart.plans.base import staged_zones
 from tripmart.sources.inputs import input_path
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Draft, Release, Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import playback
 from tripmart.streaming.sink import StreamJob
 
 
-def _play(spark: SparkSession, data_dir: str, name: str, job: StreamJob, compact: bool = True) -> DataFrame:
-    return job.catch_up(Warehouse.scratch(spark), playback(spark, input_path(data_dir, name), job.reads), compact)
+def _play(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> Release:
+    return job.catch_up(Warehouse.scratch(spark), playback(spark, input_path(data_dir, name), job.reads))
+
+
+def _play_and_compact(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> DataFrame:
+    """The job's table, stored with one row per key."""
+    (target,) = job.outputs
+    draft = Draft(_play(spark, data_dir, name, job))
+    target.compact(draft)
+    return draft.publish().read(target.table)
 
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue rollup after all raw trips have been added to it batch by batch."""
-    return _play(spark, data_dir, "raw_trips", jobs.revenue_rollup_job())
+    return _play_and_compact(spark, data_dir, "raw_trips", jobs.revenue_rollup_job())
 
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One enriched fact row for each valid message of the live feed."""
-    job = jobs.live_fact_job(staged_zones(spark, data_dir))
-    return _play(spark, data_dir, "trip_messages", job, compact=False).drop("pickup_month")
+    job = jobs.feed_job(jobs.LIVE_FACT, zones=staged_zones(spark, data_dir))
+    return jobs.LIVE_FACT.read(_play(spark, data_dir, "trip_messages", job)).drop("pickup_month")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the live feed that cannot become trips, with the reason."""
-    return _play(spark, data_dir, "trip_messages", jobs.dead_letter_job(), compact=False)
+    return jobs.DEAD_LETTERS.read(_play(spark, data_dir, "trip_messages", jobs.feed_job(jobs.DEAD_LETTERS)))
 
 
 def stream_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each trip event after its retries and settled tips."""
-    return _play(spark, data_dir, "trip_messages", jobs.current_trips_job()).drop(*POSITION)
+    return _play_and_compact(spark, data_dir, "trip_messages", jobs.feed_job(jobs.CURRENT_TRIPS)).drop(*POSITION)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups and revenue per zone from the live feed."""
-    return _play(spark, data_dir, "trip_messages", jobs.zone_demand_job(staged_zones(spark, data_dir)))
+    job = jobs.feed_job(jobs.ZONE_DEMAND, zones=staged_zones(spark, data_dir))
+    return _play_and_compact(spark, data_dir, "trip_messages", job)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's health per day of arrival, with an alert on days when over 5% of it is bad."""
-    return jobs.with_feed_alert(_play(spark, data_dir, "trip_messages", jobs.feed_health_job()))
+    return with_feed_alert(_play_and_compact(spark, data_dir, "trip_messages", jobs.feed_job(jobs.FEED_HEALTH)))
+
+
+def stream_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all five tables of the live feed from one stream, and report the messages that each accounts for."""
+    job = jobs.feed_job(*jobs.FEED_TABLES, zones=staged_zones(spark, data_dir))
+    release = _play(spark, data_dir, "trip_messages", job)
+    counted_in = {jobs.ZONE_DEMAND: F.col("trips"), jobs.FEED_HEALTH: F.col("messages")}
+    totals = (
+        live.read(release).agg(
+            F.lit(live.table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(counted_in.get(live, F.lit(1)))).alias("messages"),
+        )
+        for live in jobs.FEED_TABLES
+    )
+    return union_all(*totals)
 
 
 def stream_run_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state and duration of every job run after all its events have arrived."""
-    return run_states(_play(spark, data_dir, "run_events", jobs.run_progress_job()))
+    return run_states(_play_and_compact(spark, data_dir, "run_events", jobs.run_progress_job()))

@@ -1,6 +1,7 @@
-"""Feeding a warehouse table from a stream, exactly once."""
+"""Feeding warehouse tables from a stream, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,23 +10,31 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.schemas import Schema
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.merging import MergingTable
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Release, Warehouse
 from tripmart.streaming.ledger import OffsetLedger
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The columns that a job reads from a stream, what it makes of each batch, and the table that takes it.
+    """The columns that a job reads from a stream, and what it makes of each batch for each of its tables.
 
-    With ``drop_redeliveries``, ``transform`` sees each broker message once in the life of the table.
-    A job that only takes extremes does not need that, since repeats cannot change its result.
+    ``prepare`` is the work that all outputs share, such as parsing. With ``drop_redeliveries``, it sees each
+    broker message once in the life of the job. A job that only takes extremes does not need that, since
+    repeats cannot change its result.
     """
 
     reads: Schema
-    transform: Callable[[DataFrame], DataFrame]
-    target: MergingTable
+    outputs: Mapping[MergingTable, Transform]
+    prepare: Transform = lambda batch: batch
     drop_redeliveries: bool = False
 
+    @property
+    def name(self) -> str:
+        """What the job's progress is kept under."""
+        return "-".join(sorted(target.table.name for target in self.outputs))
+
     def start(self, warehouse: Warehouse, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It polls at an interval such as '1 minute', or else ends once caught up."""
 
@@ -33,32 +42,39 @@ class StreamJob:
             stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply_batch(warehouse, batch, stream_id, batch_id)
 
-        checkpoint = warehouse.path(f"_checkpoints/{self.target.table.name}")
+        checkpoint = warehouse.path(f"_checkpoints/{self.name}")
         writer = source.select(*self.reads).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, warehouse: Warehouse, source: DataFrame, compact: bool = False) -> DataFrame:
-        """Take everything that the source holds now, and return the table's current rows.
-
-        With ``compact``, the table is then rewritten to one row per key, and readers need not merge it.
-        """
+    def catch_up(self, warehouse: Warehouse, source: DataFrame) -> Release:
+        """Take everything that the source holds now. The job's tables exist afterwards even if that is nothing."""
         self.start(warehouse, source).awaitTermination()
-        draft = warehouse.draft()
-        if not draft.has(self.target.table):
-            return self.transform(literal_rows(warehouse.spark, [], self.reads))
-        if compact:
-            self.target.compact(draft)
-            draft.publish()
-        return self.target.read(draft)
+        if not all(warehouse.current().has(target.table) for target in self.outputs):
+            self.apply_batch(warehouse, literal_rows(warehouse.spark, [], self.reads), "empty", 0)
+        return warehouse.current()
 
     def apply_batch(self, warehouse: Warehouse, batch: DataFrame, stream_id: str, batch_id: int) -> None:
         """Publish a batch's rows together with its id, so that Spark's replay of it after a crash is skipped."""
         draft = warehouse.draft()
-        mark = f"stream:{self.target.table.name}:{stream_id}"
+        mark = f"stream:{self.name}:{stream_id}"
         if batch_id <= draft.marks.get(mark, -1):
             return
+        for target in self.outputs:
+            if draft.marks.setdefault(f"fed_by:{target.table.name}", self.name) != self.name:
+                raise ValueError(f"{target.table.name} is fed by another job, and would get its rows twice")
+
         if self.drop_redeliveries:
-            batch = OffsetLedger(self.target.table.name).take(draft, batch)
-        self.target.add(draft, self.transform(batch))
+            batch = OffsetLedger(self.name).take(draft, batch)
+        with _cached_if(self.prepare(batch), len(self.outputs) > 1) as prepared:
+            for target, transform in self.outputs.items():
+                target.add(draft, transform(prepared))
         draft.marks[mark] = batch_id
         draft.publish()
+
+
+@contextmanager
+def _cached_if(rows: DataFrame, shared: bool) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist() if shared else rows
+    finally:
+        rows.unpersist()
