@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import message, raw_trip, raw_trips, table
 from tests.comparison import rows
 from tripmart import cli
+from tripmart.operators.layouts import conform
 from tripmart.plans.lake.ingest import LAKE
 from tripmart.plans.learning.training import UNUSUAL_TRIPS
 from tripmart.plans.lineage.links import read_links
@@ -80,6 +81,15 @@ def test_files_of_different_layouts_are_ingested_together(spark, tripmart, deliv
     assert rows(warehouse.read(LAKE).select("vendor_id")) == [(1,), (2,)]
 
 
+def test_the_views_can_read_a_lake_that_is_kept_elsewhere(spark, tripmart, zones_csv, tmp_path):
+    conform(raw_trips(spark, raw_trip())).write.saveAsTable("outside_lake", path=str(tmp_path / "lake"))
+    tripmart("seed", zones_csv)
+    for number, lake in enumerate(["default.outside_lake", tmp_path / "lake"]):
+        answer = tmp_path / f"{number}.csv"
+        tripmart("sql", "SELECT dropoff_zone_name FROM int_trips_enriched", "--lake", lake, "--output", answer)
+        assert [path.read_text() for path in answer.glob("*.csv")] == ["dropoff_zone_name\nQuay\n"]
+
+
 def test_only_an_error_test_fails_the_check(tripmart, deliver, zones_csv, warehouse):
     tripmart("seed", zones_csv)
     tripmart("ingest", deliver("speeding", raw_trip(trip_distance=99.0)))

@@ -32,6 +32,14 @@ def test_running_totals_carry_across_slices(spark):
     assert rows(found) == rows(expected)
 
 
+def test_the_running_total_of_a_single_key_is_shared_among_the_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    given = literal_rows(spark, timeline(4, 1000), TIMELINE).where("key = 'hot'")
+    found = ordered.running(given, ["key"], ["time"], ordered.time_slice("time"), F.sum, {"total": F.col("value")})
+    per_task = [count for _, count in found.where("total >= 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_as_of_join(spark):
     left, right = [*timeline(2, 100), ("unmatched", at("12:00:00"), 0)], timeline(3, 60)
     asked = literal_rows(spark, left, TIMELINE).drop("value")

@@ -58,6 +58,18 @@ def test_a_rebuild_replaces_only_the_selected_models(spark, warehouse):
         build(warehouse, select=["fct_trip"])
 
 
+def test_a_logged_build_completes_only_if_it_is_published(warehouse):
+    log, select = RunLog(warehouse), ["stg_taxi_zones", "dim_zones"]
+    with crash_on_publish():
+        build(warehouse, select=select, log=log)
+    build(warehouse, select=select[1:], log=log)
+    assert rows(log.events().where("event_type <> 'START'").select("job_name", "event_type", "inputs")) == [
+        ("build_dim_zones", "COMPLETE", ["stg_taxi_zones"]),
+        ("build_dim_zones", "FAIL", ["stg_taxi_zones"]),
+        ("build_stg_taxi_zones", "FAIL", ["taxi_zones"]),
+    ]
+
+
 def test_a_stopped_refresh_resumes_and_a_failed_one_keeps_the_last_good_marts(spark, warehouse, tmp_path):
     good, crowded, lookup = str(tmp_path / "good"), str(tmp_path / "crowded"), builders.lookup(spark)
     raw_trips(spark, raw_trip(), raw_trip(trip_distance=99.0), raw_trip(total_amount=0.0)).write.parquet(good)
@@ -162,6 +174,19 @@ def test_merging_zones_relabels_only_the_months_that_use_them(spark, warehouse):
         maintenance.merge_zone_edition(warehouse, edition)
 
 
+def test_compacting_gathers_only_the_scattered_months(spark, warehouse):
+    write_fact(warehouse, fact(spark, raw_trip(MARCH)))
+    for zone in (9, 2, 5):
+        warehouse.append(FACT, models.with_pickup_month(fact(spark, raw_trip(JANUARY, pulocationid=zone))))
+    before, march = rows(warehouse.read(FACT)), month_folders(warehouse, 202303)
+
+    assert maintenance.compact_fact(warehouse) == [202301]
+    assert maintenance.compact_fact(warehouse) == []
+    january = warehouse.current().read_partitions(FACT, [202301])
+    assert len(january.inputFiles()) == 1 and [trip.pickup_zone_id for trip in january.collect()] == [2, 5, 9]
+    assert (rows(warehouse.read(FACT)), month_folders(warehouse, 202303)) == (before, march)
+
+
 def test_a_range_of_days_opens_only_its_months(spark, warehouse):
     pickups = [JANUARY, "2023-02-14 23:59:59", FEBRUARY, MARCH]
     write_fact(warehouse, fact(spark, *map(raw_trip, pickups)))

@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.models import stage_zones
 from tripmart.plans.lake.deliveries import Deliveries
-from tripmart.plans.lake.drift import EVOLVING_LAKE
 from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP
-from tripmart.plans.lake.reissues import DELIVERED
-from tripmart.plans.lake.snapshots import LOADED
-from tripmart.plans.quality.quarantine import ADMITTED
+from tripmart.sources.inputs import scan_trips
 from tripmart.sources.warehouse import Release, Table, Warehouse
 from tripmart.streaming.jobs import LIVE_TABLES
 
@@ -68,10 +65,7 @@ def deliveries(parser: argparse.ArgumentParser) -> None:
 
 
 LAKE_TABLE = argument(
-    "--lake",
-    default=LAKE.name,
-    choices=[table.name for table in (LAKE, ADMITTED, DELIVERED, EVOLVING_LAKE, LOADED)],
-    help="the table that the models read their trips from",
+    "--lake", default=LAKE.name, help="the models' trips: a table of the warehouse, DATABASE.TABLE, or a Parquet path"
 )
 RUN_AT = argument("--run-at", type=datetime.fromisoformat, help="the UTC time to log test results under (default: now)")
 
@@ -89,6 +83,14 @@ def read_table(release: Release, name: str) -> DataFrame:
     return LIVE_TABLES[name].read(release) if name in LIVE_TABLES else release.read(Table(name))
 
 
+def read_lake(release: Release, lake: str) -> DataFrame:
+    """The trips that the ``--lake`` option names. They may be kept by another system."""
+    spark = release.warehouse.spark
+    if "/" in lake:
+        return scan_trips(spark, lake)
+    return spark.table(lake) if "." in lake else release.read(Table(lake))
+
+
 def stored_zones(warehouse: Warehouse) -> DataFrame:
     """The zones to label trips with."""
     return stage_zones(warehouse.read(ZONE_LOOKUP))

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tripmart.cli.common import LAKE_TABLE, RUN_AT, argument, command, deliveries, show, stored_zones
+from tripmart.cli.common import LAKE_TABLE, RUN_AT, argument, command, deliveries, read_lake, show, stored_zones
 from tripmart.operators.models import stage_zones
 from tripmart.operators.zones import parse_zone_lines
 from tripmart.plans.lake.deliveries import Deliveries
@@ -16,7 +16,8 @@ from tripmart.plans.marts.build import FACT, MODEL_NAMES, build_models, control_
 from tripmart.plans.marts.refresh import Refresh, outcome_report
 from tripmart.plans.quality.checkpoints import edition_checkpoint
 from tripmart.sources.inputs import read_lookup_lines
-from tripmart.sources.warehouse import Table, Warehouse
+from tripmart.sources.run_log import RunLog
+from tripmart.sources.warehouse import Warehouse
 
 
 @command(
@@ -41,8 +42,8 @@ def refresh(
 @command(argument("--select", nargs="+", choices=MODEL_NAMES, metavar="MODEL", help="from: %(choices)s"), LAKE_TABLE)
 def build(warehouse: Warehouse, select: Sequence[str] | None, lake: str) -> None:
     """Rebuild all models, or the selected ones, without testing them."""
-    built = build_models(warehouse, warehouse.read(Table(lake)), warehouse.read(ZONE_LOOKUP), select or MODEL_NAMES)
-    show(control_totals(built))
+    trips, lookup = read_lake(warehouse.current(), lake), warehouse.read(ZONE_LOOKUP)
+    show(control_totals(build_models(warehouse, trips, lookup, select or MODEL_NAMES, RunLog(warehouse))))
 
 
 @command(deliveries, argument("--reissued", help="Parquet files that replace those of the same source_file"))
@@ -71,6 +72,12 @@ def delete(warehouse: Warehouse, predicate: str) -> None:
     print(f"deleted {before - after} trips")
 
 
+@command()
+def compact_fact(warehouse: Warehouse) -> None:
+    """Gather the months of the fact that late and stray trips have scattered over small files."""
+    print(f"compacted months: {', '.join(map(str, maintenance.compact_fact(warehouse))) or 'none'}")
+
+
 @command(argument("path", help="a CSV file with a header"))
 def merge_zones(warehouse: Warehouse, path: str) -> None:
     """Report what is wrong with a CSV edition of the lookup, merge it into the dimension, and relabel the fact."""

@@ -2,7 +2,17 @@
 
 from datetime import datetime
 
-from tripmart.cli.common import LAKE_TABLE, RUN_AT, argument, command, deliveries, read_table, show, stored_zones
+from tripmart.cli.common import (
+    LAKE_TABLE,
+    RUN_AT,
+    argument,
+    command,
+    deliveries,
+    read_lake,
+    read_table,
+    show,
+    stored_zones,
+)
 from tripmart.operators.suites import quality_gate
 from tripmart.plans.lake.deliveries import Deliveries
 from tripmart.plans.lake.ingest import ZONE_LOOKUP
@@ -20,7 +30,7 @@ from tripmart.sources.warehouse import Table, Warehouse
 def check(warehouse: Warehouse, run_at: datetime | None, lake: str) -> bool:
     """Run the model tests on the stored tables and log the results. Warnings do not fail it."""
     release = warehouse.current()
-    tested = define_models(release.read(Table(lake)), release.read(ZONE_LOOKUP), release)
+    tested = define_models(read_lake(release, lake), release.read(ZONE_LOOKUP), release)
     results = model_tests.run_and_log(warehouse, tested, run_at)
     show(results.orderBy("model_name", "test_name"))
     return quality_gate(results)

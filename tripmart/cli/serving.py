@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.cli.common import LAKE_TABLE, argument, command, read_table, show
+from tripmart.cli.common import LAKE_TABLE, argument, command, read_lake, read_table, show
 from tripmart.functions.times import utc_now
-from tripmart.plans.lake.ingest import ZONE_LOOKUP
+from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP
 from tripmart.plans.marts.build import DAILY, VIEW_NAMES, define_models
 from tripmart.plans.serving import datasets, exports
 from tripmart.registry import QUERIES
@@ -14,7 +14,7 @@ from tripmart.sources.catalog import publish_view
 from tripmart.sources.sql_warehouse import SETTINGS_PREFIX, SqlTable
 from tripmart.sources.warehouse import Warehouse
 
-OUTPUT = argument("--output", help="write the whole result to this new Parquet folder instead of showing its start")
+OUTPUT = argument("--output", help="write the whole result to this new folder, as CSV if it ends in .csv, else Parquet")
 
 
 @command()
@@ -59,9 +59,10 @@ def sync(warehouse: Warehouse, table: str) -> None:
 def sql(warehouse: Warehouse, statement: str, release: int | None, lake: str, output: str | None) -> None:
     """Run a query over the tables and views of the current release, or of an earlier one."""
     chosen = warehouse.current() if release is None else warehouse.release(release)
-    tables = {table.name: publish_view(read_table(chosen, table.name), table.name) for table in chosen.tables()}
-    if lake in tables and ZONE_LOOKUP.name in tables:
-        defined = define_models(tables[lake], tables[ZONE_LOOKUP.name])
+    for table in chosen.tables():
+        publish_view(read_table(chosen, table.name), table.name)
+    if chosen.has(ZONE_LOOKUP) and (lake != LAKE.name or chosen.has(LAKE)):
+        defined = define_models(read_lake(chosen, lake), chosen.read(ZONE_LOOKUP))
         for name in VIEW_NAMES:
             publish_view(defined[name], name)
     _deliver(warehouse.spark.sql(statement), output)
@@ -79,7 +80,9 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
-    else:
+    if not output:
         show(rows)
+    elif output.endswith(".csv"):
+        rows.write.csv(output, header=True, escape='"')
+    else:
+        rows.write.parquet(output)

@@ -21,7 +21,7 @@ def split_rejected(delivered: DataFrame) -> DataFrame:
 
 def scorecard(delivered: DataFrame) -> DataFrame:
     """Per load and vendor, the failures of every row check and the share of rows that are wholly clean."""
-    valid = trip.is_valid()
+    valid = F.col("valid")
     failing = {
         "too_many_passengers": trip.too_many_passengers(),
         "implausible": trip.implausible(),
@@ -32,6 +32,7 @@ def scorecard(delivered: DataFrame) -> DataFrame:
     clean = valid & ~holds(any_of(failing.values()))
     return (
         with_measures(as_trips(delivered, ["load_date"]))
+        .withColumn("valid", trip.is_valid())
         .groupBy("load_date", "vendor_id")
         .agg(
             F.count("*").alias("raw_rows"),

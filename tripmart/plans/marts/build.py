@@ -1,6 +1,7 @@
 """The seven models of the star schema, and building them in dependency order."""
 
 from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from tripmart.functions.numbers import exact_sum
 from tripmart.operators import models
 from tripmart.operators.relational import union_all
 from tripmart.sources.catalog import publish_view
+from tripmart.sources.run_log import RunLog
 from tripmart.sources.warehouse import Draft, Release, Table, Warehouse
 
 # Trips are delivered by the week, so a task's rows span few days and need no shuffle to give files that skip well.
@@ -28,6 +30,11 @@ class Model:
     transform: Callable[..., DataFrame]
     table: Table | None = None
 
+    @property
+    def job_name(self) -> str:
+        """What building the model is called in the lineage log."""
+        return f"build_{self.name}"
+
     def define(self, available: Mapping[str, DataFrame]) -> DataFrame:
         """The model's rows, not yet computed."""
         return self.transform(*(available[name] for name in self.inputs))
@@ -66,23 +73,31 @@ def define_models(lake: DataFrame, lookup: DataFrame, release: Release | None =
 
 
 def build_models(
-    warehouse: Warehouse, lake: DataFrame, lookup: DataFrame, select: Collection[str] = MODEL_NAMES
+    warehouse: Warehouse,
+    lake: DataFrame,
+    lookup: DataFrame,
+    select: Collection[str] = MODEL_NAMES,
+    log: RunLog | None = None,
 ) -> dict[str, DataFrame]:
     """Rebuild the selected models in full, publish them together, and return them as SQL now sees them.
 
     A table that is not selected is used as it stands, and must exist if a selected model reads it.
+    With a ``log``, each model is recorded as a run that completes when all are published.
     """
     if unknown := set(select) - set(MODEL_NAMES):
         raise ValueError(f"no such models: {sorted(unknown)}")
     needed = {name for model in MODELS if model.name in select for name in model.inputs}
     draft = warehouse.draft()
     available = {"lake_trips": lake, "taxi_zones": lookup}
-    for model in MODELS:
-        if model.name in select:
-            available[model.name] = model.build(draft, available)
-        elif model.name in needed or not model.table:
-            available[model.name] = model.open(draft, available)
-    draft.publish()
+    with ExitStack() as runs:
+        for model in MODELS:
+            if model.name in select:
+                if log:
+                    runs.enter_context(log.run(model.job_name, model.inputs, model.name))
+                available[model.name] = model.build(draft, available)
+            elif model.name in needed or not model.table:
+                available[model.name] = model.open(draft, available)
+        draft.publish()
     return {name: publish_view(available[name], name) for name in MODEL_NAMES if name in select}
 
 

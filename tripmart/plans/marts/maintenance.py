@@ -4,6 +4,7 @@ Each job touches only the months it must. The marts that derive from the fact, i
 are brought in line and published together with it.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +87,25 @@ def merge_zone_edition(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     return merged
 
 
+def compact_fact(warehouse: Warehouse, min_rows_per_file: int = 250_000) -> list[int]:
+    """Rewrite the months that lie in several files smaller than that on average, and return them.
+
+    Every task and every load that meets a late or stray trip adds a file to that trip's month.
+    """
+    draft = warehouse.draft()
+    scattered = sorted(
+        month
+        for month, trips in draft.read(FACT).groupBy("pickup_month").count().collect()
+        if len(draft.read_partitions(FACT, [month]).inputFiles()) > math.ceil(trips / min_rows_per_file)
+    )
+    if scattered:
+        # Unlike repartitioning, rebalancing splits a large month over many tasks.
+        gathered = draft.read_partitions(FACT, scattered).hint("rebalance", "pickup_month")
+        draft.replace_partitions(FACT, gathered, scattered)
+        draft.publish()
+    return scattered
+
+
 def _restate_days(draft: Draft, touched: DataFrame) -> None:
     if not draft.has(DAILY):
         return

@@ -65,7 +65,7 @@ class Refresh:
             return self._finish(self.warehouse.draft(), LAKE.name, Outcome("ok", run.row_count))
 
     def _build_and_test(self, model: Model, available: Models) -> Outcome:
-        with self.log.run(f"build_{model.name}", model.inputs, model.name) as run:
+        with self.log.run(model.job_name, model.inputs, model.name) as run:
             draft = self.warehouse.draft()
             rows = model.build(draft, available)
             run.row_count, results = _count_and_test(model.name, {**available, model.name: rows})

@@ -24,6 +24,10 @@ def _with_boroughs(spark: SparkSession, data_dir: str, *ends: str) -> DataFrame:
     return models.with_zone_labels(valid_trips(spark, data_dir), staged_zones(spark, data_dir), ends, ["borough"])
 
 
+def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.daily_revenue_live(valid_trips(spark, data_dir))
+
+
 def preview_trips(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """A few rows of the fact for a first look."""
     return dashboards.preview(fact_trips(spark, data_dir), count)
@@ -51,7 +55,7 @@ def borough_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per day, computed from the trips without any stored aggregate."""
-    return rollups.daily_revenue_live(valid_trips(spark, data_dir))
+    return _daily_totals(spark, data_dir).orderBy("pickup_date")
 
 
 def daily_revenue_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +63,12 @@ def daily_revenue_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = Warehouse.scratch(spark).draft()
     partials = rollups.revenue_partials(valid_trips(spark, data_dir, ["load_date"]), "load_date")
     datasets.REVENUE_ROLLUP.add(draft, partials.drop("load_date"))
-    return rollups.daily_revenue_from_rollup(draft.publish().read(datasets.REVENUE_ROLLUP.table))
+    return rollups.daily_revenue_from_rollup(draft.publish().read(datasets.REVENUE_ROLLUP.table)).orderBy("pickup_date")
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by day, week and month."""
-    return dashboards.revenue_trend(daily_revenue_live(spark, data_dir))
+    return dashboards.revenue_trend(_daily_totals(spark, data_dir))
 
 
 def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +179,7 @@ def low_trip_alert(
     threshold: int = 100,
 ) -> DataFrame:
     """For each day of a range, whether it had fewer trips than the threshold, days without any included."""
-    daily = materialize(daily_revenue_live(spark, data_dir))
+    daily = materialize(_daily_totals(spark, data_dir))
     return exports.raise_low_trip_alerts(daily, scratch_folder(spark), first_day, last_day, threshold)
 
 
@@ -188,4 +192,4 @@ def zone_volume_alerts(
 
 def export_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily revenue report as CSV and read it back."""
-    return exports.export_revenue(daily_revenue_live(spark, data_dir), scratch_folder(spark))
+    return exports.export_revenue(_daily_totals(spark, data_dir), scratch_folder(spark))
