@@ -70,6 +70,12 @@ def test_times_ignore_the_daylight_saving_of_the_session(evaluate, x):
     ]
 
 
+def test_a_day_that_the_session_zone_skipped_keeps_its_names(evaluate, x, setting):
+    setting("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    names = F.concat_ws(" in ", times.day_name(x), times.month_name(x))
+    assert evaluate(names, [date(1994, 12, 31)], "date") == ["Saturday in December"]
+
+
 def test_zoned_times_become_utc(spark):
     moment = datetime(2023, 3, 12, 4, 30, tzinfo=timezone(timedelta(hours=2)))
     zoned = spark.range(1).select(F.timestamp_seconds(F.lit(int(moment.timestamp()))).alias("x"))

@@ -1,8 +1,10 @@
 from datetime import date
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import at, raw_trip, raw_trips
@@ -165,6 +167,17 @@ def test_the_sync_connection_comes_from_settings_and_stays_out_of_logs(spark, se
     assert "made-up" not in repr(target)
 
 
+def test_a_database_table_that_got_rows_twice_is_written_again(spark):
+    # The address is made up for the test, and both ends of the connection are stand-ins.
+    target = SqlTable("marts.daily", {"url": "jdbc:example://warehouse.invalid/marts"})
+    read_back = [ids(spark, 1, 1), ids(spark, 1), *[ids(spark)] * 3]
+    with mock.patch.object(DataFrameWriter, "save") as save, mock.patch.object(SqlTable, "read", side_effect=read_back):
+        target.replace(ids(spark, 1))
+        assert [call.kwargs["dbtable"] for call in save.call_args_list] == ["marts.daily"] * 2
+        with pytest.raises(RuntimeError, match="does not hold"):
+            target.replace(ids(spark, 1))
+
+
 def test_a_report_is_one_ordered_file_that_replaces_only_its_last_edition(spark, tmp_path):
     (tmp_path / "other.txt").write_text("kept")
     export_report(ids(spark, 9), str(tmp_path), "ids", order_by="id")

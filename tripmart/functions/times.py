@@ -1,7 +1,7 @@
 """Calendar arithmetic on ``timestamp_ntz`` values, which all mean UTC here.
 
-``date_trunc`` and ``timestampdiff`` pass through the session time zone and go wrong around its
-daylight-saving changes, so these functions use intervals instead.
+``date_trunc``, ``timestampdiff`` and ``date_format`` pass through the session time zone and go wrong
+where its clocks jump, so these functions do without them.
 """
 
 from collections.abc import Iterable
@@ -10,6 +10,9 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTH_NAMES = "January February March April May June July August September October November December".split()
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 _EPOCH = datetime(1970, 1, 1)
 _MINUTES_BEFORE_EPOCH = (_EPOCH - datetime.min) // timedelta(minutes=1)
 
@@ -96,6 +99,16 @@ def day_of_week(day: Column | str) -> Column:
     return F.weekday(day) + 1
 
 
+def month_name(day: Column | str) -> Column:
+    """The full English name of the day's month."""
+    return F.element_at(F.lit(MONTH_NAMES), F.month(day))
+
+
+def day_name(day: Column | str) -> Column:
+    """The full English name of the weekday."""
+    return F.element_at(F.lit(DAY_NAMES), day_of_week(day))
+
+
 def is_weekend(day: Column | str) -> Column:
     """Whether the day is a Saturday or a Sunday."""
     return day_of_week(day) >= 6

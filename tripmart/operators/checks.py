@@ -132,6 +132,7 @@ def check_row_count(rows: DataFrame, expected: int, tolerance_pct: float = 5) ->
 def check_load_sizes(rows: DataFrame, day: str = "load_date", tolerance_pct: float = 5) -> DataFrame:
     """Whether each load's size is within a percentage of the load before it. The first load succeeds."""
     counted = rows.groupBy(day).agg(F.count("*").alias("row_count"))
+    # The window needs no partition, as it sees one row per day.
     previous = F.lag("row_count").over(Window.orderBy(day))
     return _judge_counts(counted.withColumn("expected", previous), tolerance_pct)
 

@@ -89,6 +89,7 @@ def distribution_drift(rows: DataFrame, day: str, column: str, min_distance: flo
     billions of rows even a trivial difference is significant.
     """
     counts = value_counts(rows.where(F.col(day).isNotNull()), [day], column)
+    # The window needs no partition, as it sees one row per day.
     calendar = Window.orderBy(day)
     neighbours = {"previous_day": F.lag(day).over(calendar), "next_day": F.lead(day).over(calendar)}
     days = counts.select(day).distinct().withColumns(neighbours)

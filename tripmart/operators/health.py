@@ -77,7 +77,8 @@ def bad_rows(delivered: DataFrame, zones: DataFrame, keep: Sequence[str] = ("sou
 def blame_files(bad: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per file and reason, its bad rows, its size, and its share of all rows that are bad for that reason."""
     counts = bad.groupBy("source_file", "reason").agg(F.count("*").alias("bad_rows"))
-    per_reason = counts.groupBy("reason").agg(F.sum("bad_rows").alias("reason_rows"))
+    # There are only five reasons.
+    per_reason = F.broadcast(counts.groupBy("reason").agg(F.sum("bad_rows").alias("reason_rows")))
     per_file = delivered.groupBy("source_file").agg(F.count("*").alias("file_rows"))
     share = (F.col("bad_rows") / F.col("reason_rows")).alias("reason_share")
     return (

@@ -122,6 +122,7 @@ def forecast_by_weekday(trips: DataFrame, key: str, first_day: date, last_day: d
     end = last_day + timedelta(days=horizon_days)
     in_history = F.col("pickup_date") <= date_literal(last_day)
     counts = trips.where(within_days("pickup_date", first_day, end)).groupBy(key, "pickup_date").count()
+    # A group's map has at most one entry per day of the range.
     series = (
         counts.groupBy(key)
         .agg(

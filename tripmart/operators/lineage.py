@@ -52,15 +52,17 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
 
 def link_table(sightings: DataFrame) -> DataFrame:
     """One row per job and link, from sightings merged or not. It ``is_current`` if the job's latest run had it."""
-    links = sightings.groupBy(*LINK_KEY).agg(
-        F.count_distinct("run_id").alias("runs"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    links = materialize(
+        sightings.groupBy(*LINK_KEY).agg(
+            F.count_distinct("run_id").alias("runs"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
-    jobs = sightings.groupBy(*JOB_KEY).agg(F.max("last_seen").alias("last_run"))
+    jobs = links.groupBy(*JOB_KEY).agg(F.max("last_seen").alias("last_run"))
     return (
-        links.dropna(subset=["src_dataset", "dst_dataset"])
-        .join(jobs, list(JOB_KEY))
+        Skewed(links.dropna(subset=["src_dataset", "dst_dataset"]), JOB_KEY)
+        .join(jobs)
         .withColumn("is_current", F.col("last_seen") == F.col("last_run"))
         .drop("last_run")
     )

@@ -140,8 +140,8 @@ def date_dimension(dated: DataFrame) -> DataFrame:
             "day_of_month": F.dayofmonth(day),
             "quarter": F.quarter(day),
             "is_weekend": times.is_weekend(day),
-            "month_name": F.date_format(day, "MMMM"),
-            "day_name": F.date_format(day, "EEEE"),
+            "month_name": times.month_name(day),
+            "day_name": times.day_name(day),
         }
     )
 

@@ -41,8 +41,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.max(number).alias("max_value"),
         weighted_mean(number, copies).alias("mean_value"),
     )
+    # There is one summary per column at any scale.
     profiles = (
-        counts.join(summaries, "column_name")
+        counts.join(F.broadcast(summaries), "column_name")
         .groupBy(*summaries.columns)
         .agg(weighted_deviation(number, copies, F.col("mean_value")).alias("stddev_value"))
     )

@@ -21,6 +21,7 @@ def count_rule_failures(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add to each rule how many values it ``checked`` and how many ``failures`` it found.
 
     Both are null for a rule of an unknown kind or on anything but a numeric column.
+    The rules are configuration, and are turned into expressions here; the rows stay on the executors.
     """
     runnable = rules.where(
         F.col("rule_kind").isin(*RULE_KINDS) & F.col("target_column").isin(numeric_columns(rows))

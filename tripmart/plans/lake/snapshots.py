@@ -51,6 +51,7 @@ def read_snapshot(release: Release, as_of: date = date.max) -> DataFrame:
 
 
 def _numbered(loads: DataFrame) -> DataFrame:
+    """The snapshots of the given loads. The window needs no partition, as it sees one row per day."""
     in_order = Window.orderBy("load_date")
     number = F.row_number().over(in_order)
     return loads.select(

@@ -12,6 +12,8 @@ SETTINGS_PREFIX = "spark.tripmart.sync."
 # How many connections write or read at once, and how many rows travel together, unless configured.
 _JDBC_DEFAULTS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
 
+_JDBC_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class SqlTable:
@@ -37,12 +39,20 @@ class SqlTable:
         return cls(options.pop("table"), options) if options else None
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table, or replace it if it exists."""
-        writer = rows.write.mode("overwrite")
-        if self.connection:
-            writer.save(format="jdbc", **self._jdbc_options())
-        else:
-            writer.saveAsTable(self.name)
+        """Create the table, or replace it if it exists.
+
+        Over JDBC, a task that is lost just after its commit inserts its rows a second time.
+        The table is therefore counted, and written again if its size is wrong.
+        """
+        if not self.connection:
+            rows.write.saveAsTable(self.name, mode="overwrite")
+            return
+        expected = rows.count()
+        for _ in range(_JDBC_ATTEMPTS):
+            rows.write.save(format="jdbc", mode="overwrite", **self._jdbc_options())
+            if self.read(rows.sparkSession).count() == expected:
+                return
+        raise RuntimeError(f"{self.name} does not hold the {expected} rows that were written to it")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table, read by name."""

@@ -38,12 +38,15 @@ class OffsetLedger:
 
     def take(self, draft: Draft, messages: DataFrame) -> DataFrame:
         """Record a batch in the draft, and return one copy of each message that is new to the ledger."""
-        batch = _with_block(messages)
         earlier = self.positions.read(draft) if draft.has(self.positions.table) else None
         span = Observation()
-        self.positions.add(draft, _merge_masks(batch).observe(span, F.collect_set("msg_date").alias("days")))
-        if earlier is not None:
-            taken = earlier.where(on_days("msg_date", span.get.get("days", []))).withColumnRenamed("mask", "taken")
-            known = batch.join(broadcast_if_small(taken), _BLOCK_KEY, "left")
-            batch = known.where(F.zeroifnull("taken").bitwiseAND(F.col("mask")) == 0)
-        return batch.select(*messages.columns).distinct()
+        blocks = _merge_masks(_with_block(messages))
+        self.positions.add(draft, blocks.observe(span, F.collect_set("msg_date").alias("days")))
+
+        # Copies are collapsed first, so that no block brings more than 64 rows to the join.
+        once = messages.distinct()
+        if earlier is None:
+            return once
+        taken = earlier.where(on_days("msg_date", span.get.get("days", []))).withColumnRenamed("mask", "taken")
+        known = _with_block(once).join(broadcast_if_small(taken), _BLOCK_KEY, "left")
+        return known.where(F.zeroifnull("taken").bitwiseAND(F.col("mask")) == 0).select(*messages.columns)
