@@ -7,6 +7,12 @@ from tripmart.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Many short queries finish sooner without the optimizing compiler, and with huge pages where the system has them.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +21,7 @@ def spark(tmp_path_factory):
         # A failed task is tried a second time, as it would be on a cluster.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        # Many short queries finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",

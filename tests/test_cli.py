@@ -81,6 +81,15 @@ def test_files_of_different_layouts_are_ingested_together(spark, tripmart, deliv
     assert rows(warehouse.read(LAKE).select("vendor_id")) == [(1,), (2,)]
 
 
+def test_a_row_can_be_put_in_and_taken_out_by_hand(tripmart, deliver, warehouse):
+    tripmart("ingest", deliver("raw", raw_trip()))
+    # A made-up row, corrupt on purpose.
+    tripmart("insert", "lake_trips", "SELECT 2 AS vendor_id, -99999 AS fare_amount")
+    assert rows(warehouse.read(LAKE).select("vendor_id", "total_amount")) == [(1, 25.0), (2, None)]
+    tripmart("delete-from", "lake_trips", "fare_amount = -99999")
+    assert rows(warehouse.read(LAKE).select("vendor_id")) == [(1,)]
+
+
 def test_the_views_can_read_a_lake_that_is_kept_elsewhere(spark, tripmart, zones_csv, tmp_path):
     conform(raw_trips(spark, raw_trip())).write.saveAsTable("outside_lake", path=str(tmp_path / "lake"))
     tripmart("seed", zones_csv)

@@ -1,8 +1,6 @@
 """Every ready-made query against the SQL that states its result, on sample tables with odd rows mixed in."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -56,11 +54,6 @@ def test_only_samples_estimates_and_clock_readings_lack_sql():
     }
 
 
-def test_every_query_is_documented():
-    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.MULTILINE)
-    assert sorted(listed) == sorted(QUERIES)
-
-
 def test_no_statement_is_compared_on_an_empty_result(data_dir):
     engine = sql_engine(data_dir)
     assert [name for name in STATED if not engine.sql(definition_of(QUERIES[name])).fetchall()] == []

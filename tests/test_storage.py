@@ -71,6 +71,13 @@ def test_an_append_may_add_a_column_but_not_retype_one(spark, warehouse):
         warehouse.append(FIRST, ids(spark, 3, note=3))
 
 
+def test_a_table_keeps_the_layout_it_was_written_in(spark, warehouse):
+    warehouse.replace(BY_PART, ids(spark, 1, part=1))
+    assert warehouse.current().tables() == [BY_PART]
+    with pytest.raises(ValueError, match="partitioned by part"):
+        warehouse.append(Table(BY_PART.name), ids(spark, 2, part=1))
+
+
 def test_unused_folders_are_those_that_no_kept_release_lists(spark, warehouse):
     warehouse.replace(BY_PART, ids(spark, 1, part=1).union(ids(spark, 2, part=2)))
     replaced = warehouse.current().partitions(BY_PART)["1"]

@@ -1,12 +1,14 @@
-"""Commands that load delivered files."""
+"""Commands that load delivered files and correct what was loaded."""
+
+from pyspark.sql import functions as F
 
 from tripmart.cli.common import argument, command, deliveries, show
-from tripmart.plans.lake import drift, reissues, snapshots
+from tripmart.plans.lake import drift, edits, reissues, snapshots
 from tripmart.plans.lake.deliveries import Deliveries
 from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP, reload_lake, seed_lookup
 from tripmart.sources.retention import unused_folders
 from tripmart.sources.run_log import RunLog
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Table, Warehouse
 
 
 @command(deliveries, argument("--recreate", action="store_true", help="redefine the table if it has other columns"))
@@ -49,6 +51,23 @@ def snapshot(warehouse: Warehouse, source: Deliveries) -> None:
     show(release.read(snapshots.SNAPSHOTS).orderBy("snapshot_no", ascending=False))
 
 
+@command(argument("table"), argument("statement", help='a query such as "SELECT 1 AS vendor_id, 9.5 AS fare_amount"'))
+def insert(warehouse: Warehouse, table: str, statement: str) -> None:
+    """Add rows to a table by column name. The columns that are left out are null."""
+    draft = warehouse.draft()
+    edits.append_rows(draft, draft.table(table), warehouse.spark.sql(statement))
+    draft.publish()
+
+
+@command(argument("table"), argument("predicate", help='such as "fare_amount = -99999"'))
+def delete_from(warehouse: Warehouse, table: str, predicate: str) -> None:
+    """Delete the rows that meet a SQL condition from one table. What is built from it changes at the next build."""
+    draft = warehouse.draft()
+    deleted = edits.delete_where(draft, draft.table(table), F.expr(predicate))
+    draft.publish()
+    print(f"deleted {deleted.count()} rows")
+
+
 @command(argument("--keep", type=int, default=1, help="how many releases must stay readable"))
 def unused(warehouse: Warehouse, keep: int) -> None:
     """List the data folders that the latest releases no longer use. Nothing is deleted."""

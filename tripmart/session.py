@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per zone in memory; the default of 128 groups would sort every input row instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Streams and graph walks repeat their plans; the default of 100 classes would have them compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -71,8 +71,13 @@ class Release:
         self._tables = state["tables"]
 
     def tables(self) -> list[Table]:
-        """The tables in this release, for reading."""
-        return [Table(name) for name in sorted(self._tables)]
+        """The tables in this release."""
+        return [self.table(name) for name in sorted(self._tables)]
+
+    def table(self, name: str) -> Table:
+        """A table by name, in the layout it was written in."""
+        entry = self._entry(Table(name))
+        return Table(name, entry["partition_by"], tuple(entry["sort_by"]))
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -128,7 +133,7 @@ class Draft(Release):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the table in full, schema included."""
-        self._tables[table.name] = {"schema": dict(rows.dtypes), "writes": [self._write(table, rows)]}
+        self._record(table, dict(rows.dtypes), [self._write(table, rows)])
 
     def append(self, table: Table, rows: DataFrame, instead_of_last: int = 0) -> None:
         """Add rows by column name, optionally in place of the latest writes. New columns widen the table."""
@@ -173,11 +178,17 @@ class Draft(Release):
         return self._entry(table)["writes"] if self.has(table) else []
 
     def _extend(self, table: Table, kept: list[list[str]], rows: DataFrame) -> None:
+        if kept and self.table(table.name).partition_by != table.partition_by:
+            raise ValueError(f"{table.name} is partitioned by {self.table(table.name).partition_by}")
         schema = dict(self.schema(table)) if self.has(table) else {}
         for name, data_type in rows.dtypes:
             if schema.setdefault(name, data_type) != data_type:
                 raise ValueError(f"{table.name}.{name} is {schema[name]}, not {data_type}")
-        self._tables[table.name] = {"schema": schema, "writes": [*kept, self._write(table, rows)]}
+        self._record(table, schema, [*kept, self._write(table, rows)])
+
+    def _record(self, table: Table, schema: Schema, writes: list[list[str]]) -> None:
+        layout = {"partition_by": table.partition_by, "sort_by": list(table.sort_by)}
+        self._tables[table.name] = {"schema": schema, **layout, "writes": writes}
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
