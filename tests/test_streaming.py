@@ -65,6 +65,13 @@ def test_a_crash_in_mid_batch_neither_loses_nor_doubles_trips(spark, warehouse,
     assert rows(jobs.DEAD_LETTERS.read(warehouse.current()).select("msg_offset", "reason")) == [(2, "unreadable")]
 
 
+def test_a_batch_for_several_tables_leaves_no_scratch_table_behind(spark, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    stored = apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS, jobs.FEED_HEALTH), [message(1, None)])
+    assert stored.count() == 1 and set(shared.iterdir()) == before
+
+
 def test_a_table_takes_rows_from_one_job_only(warehouse):
     apply_batches(warehouse, jobs.feed_job(jobs.FEED_HEALTH), [message(1)])
     with pytest.raises(ValueError, match="feed_health is fed by another job"):

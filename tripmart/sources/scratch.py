@@ -2,7 +2,8 @@
 
 import itertools
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, in a job that runs too long to leave scratch tables behind."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _store(rows, folder.location)
+    finally:
+        folder.remove()
+
+
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     """The materialized rows, or None if there turn out to be none."""
     stored, any_row = _store_and_probe(rows, scratch_folder(rows.sparkSession), F.lit(True))

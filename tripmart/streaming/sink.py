@@ -1,7 +1,7 @@
 """Feeding warehouse tables from a stream, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.schemas import Schema
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.merging import MergingTable
+from tripmart.sources.scratch import materialized
 from tripmart.sources.warehouse import Release, Warehouse
 from tripmart.streaming.ledger import OffsetLedger
 
@@ -65,16 +66,9 @@ class StreamJob:
 
         if self.drop_redeliveries:
             batch = OffsetLedger(self.name).take(draft, batch)
-        with _cached_if(self.prepare(batch), len(self.outputs) > 1) as prepared:
+        share = materialized if len(self.outputs) > 1 else nullcontext
+        with share(self.prepare(batch)) as prepared:
             for target, transform in self.outputs.items():
                 target.add(draft, transform(prepared))
         draft.marks[mark] = batch_id
         draft.publish()
-
-
-@contextmanager
-def _cached_if(rows: DataFrame, shared: bool) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist() if shared else rows
-    finally:
-        rows.unpersist()
