@@ -211,6 +211,13 @@ def test_a_ready_made_query_needs_no_warehouse(spark, data_root, capsys):
     assert "avg_fare" in capsys.readouterr().out
 
 
+def test_a_broken_job_exits_differently_from_bad_data(warehouse, setting, caplog):
+    # Joining the session applies the library's time zone to it, which must not outlast this test.
+    setting("spark.sql.session.timeZone", "UTC")
+    assert cli.main(["check", "--warehouse", warehouse.root]) == 2
+    assert "lake_trips has not been built" in caplog.text
+
+
 def test_a_malformed_setting_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["history", "--warehouse", "anywhere", "--conf", "no_value"])

@@ -10,7 +10,7 @@ from tests.builders import raw_trip, raw_trips
 from tests.comparison import rows
 from tests.failures import crash_on_publish
 from tripmart.plans.lake import drift, edits, ingest, reissues, snapshots
-from tripmart.plans.lake.deliveries import Deliveries
+from tripmart.plans.lake.deliveries import Deliveries, unseen_loads
 from tripmart.plans.quality import quarantine, sketches
 from tripmart.schemas import RAW_TRIPS
 from tripmart.sources.warehouse import Table
@@ -100,6 +100,11 @@ def test_reissues_replace_whole_files_whatever_their_order_and_across_a_crash(sp
     assert len(untouched & set(stored.inputFiles())) == 1
 
 
+def test_a_row_without_a_load_date_is_refused_rather_than_skipped(spark):
+    with pytest.raises(Exception, match="no load_date"):
+        unseen_loads(raw_trips(spark, raw_trip(load_date=None)), MONDAYS).collect()
+
+
 def test_snapshots_are_committed_once_and_never_change(spark, warehouse):
     first, second, late = (raw_trips(spark, raw_trip(load_date=MONDAYS[index])) for index in (1, 3, 2))
     snapshots.commit_loads(warehouse, first)

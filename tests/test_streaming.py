@@ -65,6 +65,28 @@ def test_a_crash_in_mid_batch_neither_loses_nor_doubles_trips(spark, warehouse,
     assert rows(jobs.DEAD_LETTERS.read(warehouse.current()).select("msg_offset", "reason")) == [(2, "unreadable")]
 
 
+def test_two_running_streams_share_a_warehouse(spark, warehouse, tmp_path):
+    trips = Feed(warehouse, tmp_path / "trips", jobs.revenue_rollup_job())
+    events = Feed(warehouse, tmp_path / "events", jobs.run_progress_job())
+    trips.land(raw_trip())
+    events.land(event("a", "START", "10:00:00"))
+    running = [
+        feed.job.start(warehouse, file_feed(spark, feed.folder, feed.job.reads), every="200 milliseconds")
+        for feed in (trips, events)
+    ]
+    try:
+        running[0].processAllAvailable()
+        trips.land(raw_trip())
+        events.land(event("a", "COMPLETE", "10:01:00"))
+        for stream in running:
+            stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    assert rows(trips.catch_up().select("trip_count")) == [(2,)]
+    assert rows(runs.run_states(events.catch_up()).select("run_state", "duration_seconds")) == [("COMPLETE", 60.0)]
+
+
 def test_a_batch_for_several_tables_leaves_no_scratch_table_behind(spark, warehouse):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

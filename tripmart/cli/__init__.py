@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if the data failed a blocking check, so that a scheduler can react."""
+"""The command line. It exits with 1 if the data failed a blocking check, and with 2 if the job itself broke."""
 
 import argparse
 import logging
@@ -16,8 +16,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tripmart").setLevel(logging.INFO)
-    return run(build_session(settings=dict(arguments.conf)), arguments)
+    logger = logging.getLogger("tripmart")
+    logger.setLevel(logging.INFO)
+    try:
+        return run(build_session(settings=dict(arguments.conf)), arguments)
+    except Exception:
+        logger.exception("%s did not finish", arguments.command.name)
+        return 2
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -1,11 +1,13 @@
 """Where raw trips are delivered, and how their files are read."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import as_utc
+from tripmart.functions.times import as_utc, on_days
 from tripmart.operators.layouts import select_as
 from tripmart.operators.relational import union_all
 from tripmart.schemas import RAW_TRIPS
@@ -44,3 +46,9 @@ class Deliveries:
 def as_deliveries(source: str | Deliveries) -> Deliveries:
     """A bare path stands for Parquet files in the declared schema."""
     return source if isinstance(source, Deliveries) else Deliveries((source,))
+
+
+def unseen_loads(raw: DataFrame, seen: Iterable[date]) -> DataFrame:
+    """The rows of all other loads. A row without a load date fails the job, as nothing says whether it is new."""
+    unseen = raw.where(~on_days("load_date", seen) | F.isnull("load_date"))
+    return unseen.withColumn("load_date", F.coalesce("load_date", F.raise_error("a delivered row has no load_date")))

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import date_literal, on_days
+from tripmart.functions.times import date_literal
 from tripmart.operators.layouts import conform
 from tripmart.operators.relational import distinct_values
+from tripmart.plans.lake.deliveries import unseen_loads
 from tripmart.schemas import DELIVERY, LAKE_TRIPS
 from tripmart.sources.warehouse import Release, Table, Warehouse
 
@@ -25,7 +26,7 @@ def commit_loads(warehouse: Warehouse, raw: DataFrame) -> Release:
     """
     draft = warehouse.draft()
     committed = sorted(draft.partitions(LOADED)) if draft.has(LOADED) else []
-    fresh = raw.where(~on_days("load_date", map(date.fromisoformat, committed)))
+    fresh = unseen_loads(raw, map(date.fromisoformat, committed))
     draft.append(LOADED, conform(fresh, {**LAKE_TRIPS, **DELIVERY}))
 
     loads = (

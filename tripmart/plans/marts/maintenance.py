@@ -15,6 +15,7 @@ from tripmart.operators import models
 from tripmart.operators.checks import check_unique
 from tripmart.operators.relational import distinct_values
 from tripmart.operators.zones import merge_zones
+from tripmart.plans.lake.deliveries import unseen_loads
 from tripmart.plans.lake.edits import delete_where
 from tripmart.plans.lake.ingest import ZONE_LOOKUP
 from tripmart.plans.marts.build import DAILY, DIM_ZONES, FACT, replace_daily
@@ -38,7 +39,7 @@ def load_new_trips(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> li
     """
     draft = warehouse.draft()
     taken = loads_taken(draft)
-    fresh = raw.where(~on_days("load_date", taken))
+    fresh = unseen_loads(raw, taken)
     new_loads = sorted(distinct_values(fresh, "load_date"))
     if not new_loads and draft.has(FACT):
         return []

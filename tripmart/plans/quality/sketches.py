@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.times import on_days
 from tripmart.operators.profiles import distinct_sketches, distinct_to_date
 from tripmart.operators.relational import distinct_values
+from tripmart.plans.lake.deliveries import unseen_loads
 from tripmart.sources.warehouse import Table, Warehouse
 
 SKETCHES = Table("distinct_sketches")
@@ -19,7 +19,6 @@ def update_distinct_profile(
 ) -> DataFrame:
     """Store sketches for the loads that have none yet, and return the profile of all loads from the sketches."""
     draft = warehouse.draft()
-    if draft.has(SKETCHES):
-        raw = raw.where(~on_days("load_date", distinct_values(draft.read(SKETCHES), "load_date")))
-    draft.append(SKETCHES, distinct_sketches(raw, "load_date", columns))
+    sketched = distinct_values(draft.read(SKETCHES), "load_date") if draft.has(SKETCHES) else []
+    draft.append(SKETCHES, distinct_sketches(unseen_loads(raw, sketched), "load_date", columns))
     return distinct_to_date(draft.publish().read(SKETCHES), "load_date")
