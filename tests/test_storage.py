@@ -91,14 +91,16 @@ def test_unused_folders_are_those_that_no_kept_release_lists(spark, warehouse):
     assert unused_folders(warehouse, keep_releases=2) == abandoned.folders(FIRST)
 
 
-def test_folding_batches_keeps_totals_and_few_folders(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("levels, expected_writes", [(3, [1, 1, 2, 1, 2]), (1, [1, 1, 2, 2, 3])])
+def test_folding_batches_keeps_totals_and_few_folders(spark, warehouse, monkeypatch, levels, expected_writes):
     monkeypatch.setattr(merging, "FOLD_EVERY", 2)
+    monkeypatch.setattr(merging, "FOLD_LEVELS", levels)
     sums = merging.MergingTable(FIRST, lambda partials: merge_rollup(partials, ["id"]))
     draft, writes = warehouse.draft(), []
     for batch in range(5):
         sums.add(draft, ids(spark, batch % 2, trips=2**40))
         writes.append(draft.write_count(FIRST))
-    assert writes == [1, 1, 2, 1, 2]
+    assert writes == expected_writes
     sums.compact(draft)
     assert rows(draft.read(FIRST)) == [(0, 3 * 2**40), (1, 2 * 2**40)]
     sums.add(draft, ids(spark, 1, trips=2**40))

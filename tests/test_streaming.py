@@ -12,6 +12,7 @@ from tests.failures import crash_on_publish
 from tripmart.operators import messages, runs
 from tripmart.plans.lineage import links
 from tripmart.schemas import RUN_EVENTS, TRIP_MESSAGES
+from tripmart.sources import merging
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import as_messages, file_feed, playback
 
@@ -101,7 +102,9 @@ def test_a_table_takes_rows_from_one_job_only(warehouse):
     assert not warehouse.current().has(jobs.DEAD_LETTERS.table)
 
 
-def test_redeliveries_are_dropped_at_any_offset_and_age(warehouse):
+@pytest.mark.parametrize("fold_every", [merging.FOLD_EVERY, 2])
+def test_redeliveries_are_dropped_at_any_offset_and_age(warehouse, monkeypatch, fold_every):
+    monkeypatch.setattr(merging, "FOLD_EVERY", fold_every)
     offsets = [-1, 0, 63, 64, 2**62]
     first, later = [message(offset, None) for offset in offsets], [message(65, None, "2024-01-01 00:00:00")]
     stored = apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS), first, later, [], [*first, message(62, None)])

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where a table is stored."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that iterate, or that pass over a result twice, keep it in the shared scratch folder.
+"""
