@@ -206,6 +206,14 @@ def test_sql_and_sync_see_one_row_per_key_of_a_streamed_table(spark, tripmart, w
     assert rows(warehouse.read(CURRENT_TRIPS.table).select("event_id", "msg_offset")) == [("ev-1", 2)]
 
 
+def test_sql_sees_all_tables_of_a_stream_that_feeds_several(spark, tripmart, tmp_path):
+    landing, answer = str(tmp_path / "landing"), str(tmp_path / "answer")
+    table(spark, TRIP_MESSAGES, [message(1), message(2, None)]).write.parquet(landing)
+    tripmart("stream-feed", "--tables", "dead_letters", "feed_health", "--folder", landing)
+    tripmart("sql", "SELECT messages, (SELECT count(*) FROM dead_letters) AS dead FROM feed_health", "--output", answer)
+    assert rows(spark.read.parquet(answer)) == [(2, 1)]
+
+
 def test_a_ready_made_query_needs_no_warehouse(spark, data_root, capsys):
     assert cli.run(spark, cli.build_parser().parse_args(["query", "borough_summary", f"{data_root}/sf0.001"])) == 0
     assert "avg_fare" in capsys.readouterr().out

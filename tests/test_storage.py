@@ -107,6 +107,14 @@ def test_folding_batches_keeps_totals_and_few_folders(spark, warehouse, monkeypa
     assert rows(sums.read(draft)) == [(0, 3 * 2**40), (1, 3 * 2**40)]
 
 
+def test_rows_appended_to_a_compacted_table_are_merged_on_reading(spark, warehouse):
+    sums, draft = merging.MergingTable(FIRST, lambda partials: merge_rollup(partials, ["id"])), warehouse.draft()
+    sums.add(draft, ids(spark, 1, trips=2**40))
+    sums.compact(draft)
+    draft.append(FIRST, ids(spark, 1, trips=2**40))
+    assert rows(sums.read(draft)) == [(1, 2**41)]
+
+
 def test_validation_results_are_kept_per_run_whatever_its_id_looks_like(spark, warehouse):
     results = Table("results", partition_by="run_id")
     for run_id, value in [("007", 1), ("daily/2023-01-15T10:00 *%41", 2), ("daily/2023-01-15T10:00 *%41", 3)]:

@@ -47,7 +47,7 @@ class MergingTable:
             draft.marks[self._counter] = 0
 
     def _is_compact(self, release: Release) -> bool:
-        return release.marks.get(self._counter) == 0
+        return release.marks.get(self._counter) == 0 and release.write_count(self.table) == 1
 
     @property
     def _counter(self) -> str:

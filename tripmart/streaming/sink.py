@@ -33,8 +33,8 @@ class StreamJob:
 
     @property
     def name(self) -> str:
-        """What the job's progress is kept under."""
-        return "-".join(sorted(target.table.name for target in self.outputs))
+        """What the job's progress is kept under. It is also part of the name of its table of offsets."""
+        return "__".join(sorted(target.table.name for target in self.outputs))
 
     def start(self, warehouse: Warehouse, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It polls at an interval such as '1 minute', or else ends once caught up."""
