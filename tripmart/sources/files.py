@@ -51,12 +51,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a UTF-8 file; see :func:`create_bytes`."""
+    create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raises ``FileExistsError`` rather than replace one."""
     file_system, path = _resolve(spark, location)
     hidden = _path(spark, f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}.tmp")
     stream = file_system.create(hidden, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(hidden, path):
