@@ -3,9 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import line_dedup, mixing
+from tripmart.llm import (
+    language_id,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pseudo_likelihood,
+    quality,
+    token_counts,
+)
 from tripmart.llm.tables import read_table
+from tripmart.llm.training import held_out
 from tripmart.llm.workspace import keep
+from tripmart.sources.scratch import scratch_folder
+
+TOKEN_CACHE_SETTING = "spark.tripmart.llm.tokenCache"
+TOKEN_LIMIT = 1024
+QUALITY_CUTOFF = 0.3
+QUERY_SPACING = 50
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +39,54 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.join(taken, "row_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "seed_score",
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document. The cache starts empty unless the session's setting names one."""
+    cache_dir = spark.conf.get(TOKEN_CACHE_SETTING, None) or scratch_folder(spark)
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), cache_dir)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of its exact and near copies."""
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked pseudo-likelihood of every document under a network trained on the corpus."""
+    return pseudo_likelihood.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.train_language_model(docs.where(~held_out())))
+    return found.select("doc_id", held_out(), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, by a model that has not seen the held-out labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out(), "score", (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
