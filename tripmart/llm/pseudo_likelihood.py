@@ -62,7 +62,7 @@ def score_documents(docs: DataFrame, epochs: int = 1, seed: int = 0, block_token
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     common, slot_counts = _vocabulary(texts)
-    model = _train(texts, MaskedModel(common, WindowNetwork.untrained(slot_counts + 0.01, seed)), epochs, seed)
+    model = _train(texts, MaskedModel(common, WindowNetwork.untrained(np.maximum(slot_counts, 1e-6), seed)), epochs, seed)
 
     def score(block: pa.Table, tokens: _Tokens, totals: np.ndarray) -> Columns:
         type_slots = _slots(tokens.keys, model.common)
@@ -80,7 +80,7 @@ def score_documents(docs: DataFrame, epochs: int = 1, seed: int = 0, block_token
     n_blocks = math.ceil((slot_counts.sum() + texts.count() + 1) / block_tokens)
     distinct = texts.groupBy("doc_id", "text").count()
     blocked = distinct.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
-    scored = map_blocks_with_totals(blocked, n_blocks, _tokens_of, score, SCORES)
+    scored = map_blocks_with_totals(blocked, n_blocks, _tokens_with_copies, score, SCORES)
     return scored.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
@@ -136,6 +136,12 @@ def _tokens_of(rows: pa.Table | pa.RecordBatch) -> _Tokens:
     return _Tokens(strings(rows["text"]))
 
 
+def _tokens_with_copies(block: pa.Table) -> _Tokens:
+    tokens = _tokens_of(block)
+    tokens.counts = np.bincount(tokens.types, block["count"].to_numpy()[tokens.owners]).astype(np.int64)
+    return tokens
+
+
 def _token_keys(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each token's hash, with the lowest bits replaced by a hash of its ending."""
     words, low_bits = Words(texts, symbols=True), np.uint64(SHARED_SLOTS - 1)
