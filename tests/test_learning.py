@@ -74,9 +74,11 @@ def test_unseen_trips_that_do_not_add_up_score_highest(spark, warehouse):
         metered_trip(0.5, 22, 27, source_file="trip_distance", tip_amount=5.4),
         metered_trip(2, 9, 12.5, source_file="tip_amount", tip_amount=25.0),
         metered_trip(2, 9, 45, source_file="fare_amount", tip_amount=2.5),
+        metered_trip(2, 9, 60, source_file="fare_amount", tip_amount=None),
+        {**metered_trip(2, 9, 0, source_file="tip_amount", tip_amount=30.0), "fare_amount": None},
     ]
-    unjudged = [metered_trip(201, 300, 600), metered_trip(2, 9, -12.5), metered_trip(2, 9, 12.5, tip_amount=None)]
+    unjudged = [metered_trip(201, 300, 600), metered_trip(2, 9, -12.5), metered_trip(2, 0, 12.5)]
     scored = training.score_anomalies(warehouse, fact(spark, *ordinary_trips(5, 500), *planted, *unjudged, keep=KEPT))
     ranked = sorted(scored.collect(), key=lambda trip: -trip.score)
-    assert len(ranked) == 503
-    assert [trip.odd_feature for trip in ranked[:3]] == [trip.source_file for trip in ranked[:3]]
+    assert len(ranked) == 505
+    assert [trip.odd_feature for trip in ranked[:5]] == [trip.source_file for trip in ranked[:5]]

@@ -9,8 +9,9 @@ import pytest
 from tests.comparison import assert_matches_sql, rows, sql_engine
 from tests.odd_rows import ODD_ROWS
 from tripmart.definitions import definition_of, expand
+from tripmart.plans.learning import training
 from tripmart.registry import QUERIES
-from tripmart.sources.inputs import input_path
+from tripmart.sources.inputs import input_path, read_input
 
 STATED = [name for name, query in QUERIES.items() if definition_of(query)]
 
@@ -110,9 +111,13 @@ def test_failing_rows_are_sampled_from_the_failures(spark, data_dir):
     assert all(row.failures == len(failing) and row[3:] in failing for row in drawn)
 
 
-def test_anomalies_are_ranked_by_score_within_each_borough(spark, data_dir):
+def test_all_anomalies_are_ranked_by_score_within_each_borough(spark, data_dir, warehouse):
+    trips = training.as_examples(read_input(spark, data_dir, "raw_trips"))
+    training.train_anomaly_model(warehouse, trips)
+    unusual = training.store_unusual_trips(warehouse, trips)
     ranked = QUERIES["score_trip_anomalies"](spark, data_dir).toPandas().sort_values("anomaly_rank")
-    assert ranked.trip_distance.between(0, 200).all() and ranked.trip_duration_min.between(0, 500).all()
+    assert ranked.trip_distance.between(0, 200).all() and ranked.trip_duration_min.between(1, 500).all()
+    assert ranked.anomaly_rank.max() > 25 and len(ranked) == unusual.count()
     for _, borough in ranked.groupby("pickup_borough"):
         assert list(borough.anomaly_rank) == list(range(1, len(borough) + 1))
         assert borough.score.is_monotonic_decreasing

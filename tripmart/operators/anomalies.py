@@ -2,8 +2,11 @@
 
 The logarithms of the four are close to jointly normal within a tariff. A mean and a covariance are fitted
 per segment, refitted without the trips far from them, and every trip is scored by its Mahalanobis distance.
+A trip without a fare or a tip is scored on the features that it has.
 """
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +22,12 @@ _INDEXES = range(len(FEATURES))
 
 # Rate codes whose fare does not follow the meter.
 FIXED_TARIFFS = {2: "flat", 5: "negotiated"}
+SEGMENTS = [*map("_".join, product(["metered", *FIXED_TARIFFS.values()], ["tipped", "untipped"]))]
 
 MODEL_SCHEMA = {
     "segment": "string",
+    "has_fare": "boolean",
+    "has_tip": "boolean",
     "trained": "bigint",
     "centre": "array<double>",
     "precision": "array<array<double>>",
@@ -39,19 +45,19 @@ PRIOR_TRIPS = 10
 
 def candidates(trips: DataFrame) -> DataFrame:
     """The measured trips that pass every single-column check, each with the ``segment`` it is judged in."""
-    fails_alone = any_of([trip.too_many_passengers(), trip.distance_out_of_range(), trip.duration_out_of_range()])
+    out_of_range = [trip.too_many_passengers(), trip.distance_out_of_range(), trip.duration_out_of_range()]
+    bad_amounts = [(F.col(name) < 0) | (F.col(name) == float("inf")) for name in ("fare_amount", "tip_amount")]
+    fails_alone = any_of([*out_of_range, *bad_amounts, F.col("trip_duration_min") <= 0])
     tariff = F.coalesce(
         *(F.when(F.col("ratecodeid") == code, name) for code, name in FIXED_TARIFFS.items()), F.lit("metered")
     )
     tipping = F.when(F.col("tip_amount") > 0, "tipped").otherwise("untipped")
-    passing = trips.where((F.col("fare_amount") >= 0) & (F.col("tip_amount") >= 0) & ~holds(fails_alone))
-    finite = F.col("fare_amount") + F.col("tip_amount") < float("inf")
-    return passing.where(finite).withColumn("segment", F.concat_ws("_", tariff, tipping))
+    return trips.where(~holds(fails_alone)).withColumn("segment", F.concat_ws("_", tariff, tipping))
 
 
 def fit(trips: DataFrame, refits: int = 2) -> DataFrame:
-    """The centre and inverse covariance of each of the at most six segments of :func:`candidates`."""
-    logs = _with_logs(trips)
+    """The centre and inverse covariance of each segment, with and without the fare and the tip, from whole trips."""
+    logs = _with_logs(trips).where("has_fare AND has_tip")
     model = _fit_once(logs)
     for _ in range(refits):
         model = _fit_once(_with_distance(logs, model).where(~is_unusual()))
@@ -62,7 +68,7 @@ def score(trips: DataFrame, model: DataFrame) -> DataFrame:
     """Add each trip's ``score``, the ``odd_feature`` that fits the others least, and its ``expected_value``."""
     suspects = []
     for index, name in enumerate(FEATURES):
-        pull, weight = F.col(f"pull_{index}"), F.col(f"precision_{index}_{index}")
+        pull, weight = F.col(f"pull_{index}"), F.nullifzero(f"precision_{index}_{index}")
         suspects.append(
             F.struct(
                 (F.abs(pull) / F.sqrt(weight)).alias("surprise"),
@@ -80,32 +86,38 @@ def is_unusual() -> Column:
 
 
 def _with_logs(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({f"log_{index}": F.log1p(name) for index, name in enumerate(FEATURES)})
+    logs = {f"log_{index}": F.log1p(F.zeroifnull(name)) for index, name in enumerate(FEATURES)}
+    return trips.withColumns({**logs, "has_fare": F.isnotnull("fare_amount"), "has_tip": F.isnotnull("tip_amount")})
 
 
 def _fit_once(logs: DataFrame) -> DataFrame:
     """Fit from sums and sums of products. Logarithms are small, so little is lost in subtracting them."""
     sums = F.array(*(F.sum(f"log_{i}") for i in _INDEXES))
     products = F.array(*(F.array(*(F.expr(f"sum(log_{i} * log_{j})") for j in _INDEXES)) for i in _INDEXES))
-    moments = []
+    moments = {}
     for segment, count, total, cross in logs.groupBy("segment").agg(F.count("*"), sums, products).collect():
         centre = np.array(total) / count
-        moments.append((segment, count, centre, np.array(cross) - count * np.outer(centre, centre)))
+        moments[segment] = count, centre, np.array(cross) - count * np.outer(centre, centre)
 
-    trained = sum(count for _, count, _, _ in moments)
-    pooled = sum(scatter / trained for _, _, _, scatter in moments)
+    trained = sum(count for count, _, _ in moments.values())
+    pooled = sum(scatter / trained for _, _, scatter in moments.values())
+    overall = sum(centre * count / trained for count, centre, _ in moments.values())
     rows = []
-    for segment, count, centre, scatter in moments:
-        covariance = (scatter + pooled * PRIOR_TRIPS) / (count + PRIOR_TRIPS)
-        precision = np.linalg.inv(covariance + VARIANCE_FLOOR * np.eye(len(FEATURES)))
-        rows.append((segment, count, centre.tolist(), precision.tolist()))
+    for segment, has_fare, has_tip in product(SEGMENTS if moments else [], (True, False), (True, False)):
+        count, centre, scatter = moments.get(segment, (0, overall, 0))
+        covariance = (scatter + pooled * PRIOR_TRIPS) / (count + PRIOR_TRIPS) + VARIANCE_FLOOR * np.eye(len(FEATURES))
+        # A missing feature has no weight, and the others have their marginal distribution.
+        precision, present = np.zeros_like(covariance), np.ix_(*[[True, True, has_fare, has_tip]] * 2)
+        precision[present] = np.linalg.inv(covariance[present])
+        rows.append((segment, has_fare, has_tip, count, centre.tolist(), precision.tolist()))
     return literal_rows(logs.sparkSession, rows, MODEL_SCHEMA)
 
 
 def _with_distance(logs: DataFrame, model: DataFrame) -> DataFrame:
     """Add the offsets from the centre, the ``pull`` of the precision matrix on them, and the ``score``."""
+    variant = ["segment", "has_fare", "has_tip"]
     flat = model.selectExpr(
-        "segment",
+        *variant,
         *(f"centre[{i}] AS centre_{i}" for i in _INDEXES),
         *(f"precision[{i}][{j}] AS precision_{i}_{j}" for i in _INDEXES for j in _INDEXES),
     )
@@ -114,7 +126,7 @@ def _with_distance(logs: DataFrame, model: DataFrame) -> DataFrame:
         return F.expr(" + ".join(f"{vector}_{j} * offset_{j}" for j in _INDEXES))
 
     return (
-        logs.join(broadcast_if_small(flat), "segment")
+        logs.join(broadcast_if_small(flat), variant)
         .withColumns({f"offset_{i}": F.expr(f"log_{i} - centre_{i}") for i in _INDEXES})
         .withColumns({f"pull_{i}": dot_offsets(f"precision_{i}") for i in _INDEXES})
         .withColumn("score", once_per_row(F.sqrt(F.greatest(dot_offsets("pull"), F.lit(0.0)))))

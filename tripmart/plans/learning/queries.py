@@ -9,7 +9,7 @@ from tripmart.functions.times import date_literal
 from tripmart.operators.anomalies import FEATURES
 from tripmart.operators.learning import forecast_by_weekday
 from tripmart.operators.models import with_zone_labels
-from tripmart.operators.relational import top_per_group
+from tripmart.operators.ordered import running
 from tripmart.plans.base import staged_zones, valid_trips
 from tripmart.plans.learning import training
 from tripmart.sources.inputs import read_input
@@ -43,13 +43,15 @@ def forecast_daily_trips(
     return forecast_by_weekday(trips, "pickup_borough", first_day, last_day, horizon_days)
 
 
-def score_trip_anomalies(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
-    """Store the trips that pass every single-column check yet look wrong, and list the worst of each borough."""
+def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips that pass every single-column check yet look wrong, and rank all of them by borough."""
     warehouse = Warehouse.scratch(spark)
     trips = training.as_examples(read_input(spark, data_dir, "raw_trips"))
     training.train_anomaly_model(warehouse, trips)
     unusual = training.store_unusual_trips(warehouse, trips)
     scored = with_zone_labels(unusual, staged_zones(spark, data_dir), ["pickup"])
     shown = ["source_file", "pickup_datetime", "pickup_zone_name", "segment", *FEATURES]
-    ranked = top_per_group(scored, ["pickup_borough"], [F.desc("score"), *shown], count, "anomaly_rank")
+    # Most scores lie just above the limit, so slices are narrow.
+    score_slice, one = F.floor(F.col("score") * -1000), F.lit(1).cast("bigint")
+    ranked = running(scored, ["pickup_borough"], [F.desc("score"), *shown], score_slice, F.sum, {"anomaly_rank": one})
     return ranked.select("pickup_borough", "anomaly_rank", *shown, "score", "odd_feature", "expected_value")
