@@ -68,6 +68,12 @@ def test_hops_from_roots(edges, either_join):
     assert rows(graphs.hops_from(graphs.roots(edges), edges)) == rows(expected)
 
 
+def test_a_walk_stores_each_reached_node_of_a_chain_once(spark):
+    chain = materialize(literal_rows(spark, [(str(index), str(index + 1)) for index in range(14)], EDGE_SCHEMA))
+    reached = graphs.hops_from(graphs.roots(chain), chain)
+    assert reached.count() == 14 and spark.read.parquet(*reached.inputFiles()).count() == 15
+
+
 def test_islands(edges, either_join):
     both_ways = EDGES + [(dst, src) for src, dst in EDGES]
     parts = {node: search(node, both_ways) for node in NODES}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows
-from tripmart.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_skewed
+from tripmart.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, Skewed, broadcast_if_small, join_many_to_many, join_skewed
 from tripmart.sources.inputs import literal_rows
 
 
@@ -37,6 +37,22 @@ def test_a_hot_key_is_spread_over_the_tasks(lopsided, setting):
     assert busiest_task(join_skewed(lopsided, sizes, "key")) < 450
 
 
+def test_the_pairs_of_a_small_hub_are_made_by_several_tasks_with_default_settings(spark):
+    inputs, outputs = (spark.range(2000, numPartitions=1).toDF(end).withColumn("via", F.lit("hub")) for end in "ab")
+    for pairs in (
+        join_many_to_many(inputs, outputs, "via"),
+        Skewed(broadcast_if_small(inputs), ["via"], many_partners=True).join(outputs),
+    ):
+        by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("a") * F.col("b"))).collect()
+        _, counts, checksums = zip(*by_task)
+        assert (sum(counts), sum(checksums)) == (2000**2, sum(range(2000)) ** 2) and max(counts) < 0.6 * 2000**2
+
+
+def test_tiles_change_no_row(lopsided):
+    other = lopsided.where("id % 100 = 0").toDF("other", "key")
+    assert rows(join_many_to_many(lopsided, other, "key")) == rows(lopsided.join(other, "key"))
+
+
 def test_a_join_that_would_keep_the_copies_is_refused(lopsided):
     with pytest.raises(ValueError, match="full"):
         join_skewed(lopsided, lopsided, "key", "full")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.conditions import holds
-from tripmart.operators.joins import Skewed, broadcast_if_small, join_skewed
+from tripmart.operators.joins import Skewed, broadcast_if_small, join_many_to_many, join_skewed
 from tripmart.operators.relational import rows_of, union_all
-from tripmart.sources.scratch import iterate, materialize, materialize_if_any
+from tripmart.sources.scratch import iterate, materialize, materialize_and_probe, materialize_if_any, materialized
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +38,7 @@ def along(edges: DataFrame, on: Sequence[str] = ()) -> Step:
     """The step that moves each row from its ``node`` along every edge that leaves it and agrees in ``on``."""
     # With the null filters stated once, all hops have the same plan and Spark computes each only once.
     complete = edges.where(" AND ".join(f"{name} IS NOT NULL" for name in edges.columns))
-    leaving = Skewed(broadcast_if_small(complete.withColumnRenamed("src", "node")), ["node", *on])
+    leaving = Skewed(broadcast_if_small(complete.withColumnRenamed("src", "node")), ["node", *on], many_partners=True)
     return lambda rows: leaving.join(rows).drop("node").withColumnRenamed("dst", "node")
 
 
@@ -48,21 +48,33 @@ def spread(seeds: DataFrame, step: Step, value: str) -> DataFrame:
     ``step`` offers rows to the neighbours of the given ones, and must never offer more for less.
     Only rows that have just improved take further steps, and offers are reduced after every hop,
     so the work follows the size of the result rather than the number of paths.
+    A pass stores only the rows that it added or improved, and these are reduced once, at the end.
     """
     keys = [name for name in seeds.columns if name != value]
     least = F.min(value).alias(value)
     only_offered_last = (~holds(F.min(F.when(~F.col("last"), F.col(value))) == F.min(value))).alias("unexplored")
 
-    def advance(state: DataFrame, _: int) -> DataFrame:
-        explored = [state.drop("unexplored")]
-        offers = step(state.where("unexplored").drop("unexplored"))
+    def explore(frontier: DataFrame) -> DataFrame:
+        explored, offers = [], step(frontier)
         for _ in range(HOPS_PER_PASS - 1):
             explored.append(offers.groupBy(*keys).agg(least))
             offers = step(explored[-1])
         marked = union_all(*explored).withColumn("last", F.lit(False)), offers.withColumn("last", F.lit(True))
         return union_all(*marked).groupBy(*keys).agg(least, only_offered_last)
 
-    return iterate(materialize(seeds.withColumn("unexplored", F.lit(True))), advance, while_any="unexplored")
+    def improvements(offers: DataFrame, settled: DataFrame) -> DataFrame:
+        # Earlier passes are only scanned for the offered keys; their other rows are not shuffled.
+        rivals = settled.join(broadcast_if_small(offers.select(*keys)), keys, "left_semi")
+        compared = offers.join(rivals.groupBy(*keys).agg(F.min(value).alias("_best")), keys, "left")
+        return compared.where(~holds(F.col("_best") <= F.col(value))).select(*offers.columns)
+
+    found, unfinished = [frontier := materialize(seeds)], True
+    while unfinished:
+        with materialized(explore(frontier)) as offers:
+            improved, unfinished = materialize_and_probe(improvements(offers, union_all(*found)), F.col("unexplored"))
+        found.append(improved.drop("unexplored"))
+        frontier = improved.where("unexplored").drop("unexplored")
+    return union_all(*found).groupBy(*keys).agg(least)
 
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         depth = 2**passes
         heads = chains.where(hops == depth).select("src", F.col("dst").alias("via"))
         tails = chains.select(F.col("src").alias("via"), "dst", (hops + depth).alias("hops"))
-        longer = join_skewed(tails, heads, "via").drop("via").where(F.col("src") != F.col("dst"))
+        longer = join_many_to_many(tails, heads, "via").drop("via").where(F.col("src") != F.col("dst"))
         shortest = union_all(chains.drop("extensible"), longer).groupBy("src", "dst").agg(F.min(hops).alias("hops"))
         return shortest.withColumn("extensible", hops == 2 * depth)
 
@@ -100,6 +112,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low, least = F.col("high"), F.col("low"), F.col("least")
 
     def flatten(pairs: DataFrame, _: int) -> DataFrame:
+        by_high = Skewed(pairs, ["high"])
         # Large star: a node hands its higher neighbours to its least neighbour.
         parents = pairs.groupBy(high).agg(F.min(low)).toDF("low", "least")
         pairs = join_skewed(pairs, parents, "low", "left").select(
@@ -107,7 +120,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         # Small star: a node hands its other lower neighbours to the least of them.
         parents = pairs.groupBy(high).agg(F.min(low).alias("least"))
-        pairs = join_skewed(pairs, parents, "high").select(
+        pairs = by_high.with_rows(pairs).join(parents).select(
             F.when(low == least, high).otherwise(low).alias("high"),
             least.alias("low"),
             (F.col("moved") | (low != least)).alias("moved"),
@@ -128,7 +141,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     found = [nodes(edges).withColumn("component", F.col("node"))]
     while (edges := _trim(edges)) is not None:
-        labels = _lowest_both_ways(edges)
+        labels = materialize(_lowest_both_ways(edges))
         settled = labels.where(F.col("upstream") == F.col("downstream"))
         names = settled.groupBy("upstream").agg(F.min("node").alias("component"))
         found.append(join_skewed(settled, names, "upstream").select("node", "component"))

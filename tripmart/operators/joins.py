@@ -1,18 +1,19 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows or of the pairs."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import materialize_if_any
+from tripmart.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tripmart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 
 HOT_KEY_SETTING = "spark.tripmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     A larger side is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    size = _bytes(rows._jdf.queryExecution().optimizedPlan())
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return F.broadcast(rows) if size <= _setting(rows, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT) else rows
 
 
@@ -30,34 +31,32 @@ class Skewed:
     Adaptive execution cannot split a hot key if the other side comes straight from an aggregate, so it is
     salted here: its rows are dealt to as many salts as they need, and the other side's rows of that key are
     repeated for each salt. Other keys are not repeated. The hot keys are counted once for all joins.
+
+    With ``many_partners``, the other side may hold a key as often as this one, so a salt gets far fewer rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], many_partners: bool = False):
         self.rows = rows
         self.keys = list(keys)
+        limit = _setting(rows, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS)
+        self._rows_per_salt = math.isqrt(limit) if many_partners else limit
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """The rows of a plain inner, left, semi or anti join."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would keep the copies made for salting")
-        if self._hot_keys is None:
-            return self.rows.join(other, self.keys, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        own_salt = F.pmod(F.xxhash64(*self.rows.columns), salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        left, right = (
-            side.join(self._hot_keys, self.keys, "left").select(*side.columns, salt.alias("_salt"))
-            for side, salt in ((self.rows, own_salt), (other, every_salt))
-        )
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+        return _join_in_tiles(self.rows, other, self.keys, self._hot_keys, how)
+
+    def with_rows(self, rows: DataFrame) -> "Skewed":
+        """The same salting for rows that were derived from these one to one, without computing them for a count."""
+        derived = Skewed(rows, self.keys)
+        derived._hot_keys = self._hot_keys
+        return derived
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
-        if _source_bytes(self.rows) <= _setting(self.rows, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT):
-            return None
-        salts = F.ceil(F.count("*") / _setting(self.rows, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS))
-        hot = materialize_if_any(self.rows.groupBy(*self.keys).agg(salts.alias("_salts")).where("_salts > 1"))
-        return None if hot is None else broadcast_if_small(hot)
+        parts = F.ceil(F.count("*") / self._rows_per_salt)
+        return _hot_keys(self.rows.groupBy(*self.keys).agg(parts.alias("_left_parts"), F.lit(1).alias("_right_parts")))
 
 
 def join_skewed(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -65,15 +64,43 @@ def join_skewed(rows: DataFrame, other: DataFrame, key: str, how: str = "inner")
     return Skewed(rows, [key]).join(other, how)
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two sets of distinct rows, with each key split by the number of pairs that it makes."""
+    limit = _setting(left, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS)
+    sides = left.select(key, F.lit(True).alias("_left")).unionByName(right.select(key, F.lit(False).alias("_left")))
+    n_left, n_right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    # Tiles that are nearly square repeat the fewest rows.
+    tiles = F.greatest(n_left.cast("double") * n_right / limit, F.lit(1.0))
+    left_parts = F.ceil(F.greatest(F.least(n_left / math.sqrt(limit), tiles), F.lit(1.0)))
+    parts = sides.groupBy(key).agg(left_parts.alias("_left_parts"), F.ceil(tiles / left_parts).alias("_right_parts"))
+    return _join_in_tiles(left, right, [key], _hot_keys(parts), "inner")
+
 
+def _hot_keys(parts: DataFrame) -> DataFrame | None:
+    hot = parts.where("_left_parts * _right_parts > 1")
+    return None if hot.isEmpty() else broadcast_if_small(materialize(hot))
 
-def _bytes(plan) -> int:
-    return int(plan.stats().sizeInBytes())
 
+def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], hot_keys: DataFrame | None, how: str) -> DataFrame:
+    """Cut each side of a hot key into its parts, and join every left part with every right part in its own task."""
+    if hot_keys is None:
+        return left.join(right, keys, how)
 
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that the rows are computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(_bytes(sources.apply(index)) for index in range(sources.size()))
+    def salt(side: DataFrame, name: str, own: bool) -> Column:
+        parts = F.coalesce(f"_{name}_parts", F.lit(1)).cast("bigint")
+        chosen = F.pmod(F.xxhash64(*side.columns), parts) if own else F.explode(F.sequence(F.lit(0), parts - 1))
+        return chosen.alias(f"_{name}_salt")
+
+    # The number of tasks is explicit because the input may be tiny: Spark would merge it, or broadcast one side.
+    tile, tasks = [*keys, "_left_salt", "_right_salt"], _setting(left, "spark.sql.shuffle.partitions", 200)
+    left, right = (
+        side.join(hot_keys, keys, "left")
+        .select(*side.columns, salt(side, "left", is_left), salt(side, "right", not is_left))
+        .repartition(tasks, *tile)
+        for side, is_left in ((left, True), (right, False))
+    )
+    return left.join(right, tile, how).drop("_left_salt", "_right_salt")
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))

@@ -46,9 +46,14 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def materialize_and_probe(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
+    """The materialized rows, and whether any of them meets the condition."""
+    return _store_and_probe(rows, scratch_folder(rows.sparkSession), condition)
+
+
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     """The materialized rows, or None if there turn out to be none."""
-    stored, any_row = _store_and_probe(rows, scratch_folder(rows.sparkSession), F.lit(True))
+    stored, any_row = materialize_and_probe(rows, F.lit(True))
     return stored if any_row else None
 
 
