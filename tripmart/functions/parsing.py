@@ -40,18 +40,25 @@ def json_object(payload: Column, schema: Schema) -> Column:
     Spark flags a mistyped field and broken syntax alike. Only flagged payloads are parsed a second time,
     with no fields declared, to tell the two apart.
     """
+    seal = F.xxhash64(payload)
 
-    def sole_object(envelope: Column) -> Column:
-        sound = F.when(envelope["flaw"].isNull(), True).otherwise(_envelope(payload, {})["flaw"].isNull())
-        return F.when((F.array_size(envelope["values"]) == 2) & sound, F.get(envelope["values"], 0))
+    def read(fields: Schema) -> Column:
+        # from_json ignores what follows the first value, so the payload goes into an array between two seals. They
+        # hold the payload's own hash, which a payload that closes or reopens the array cannot supply.
+        mark = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+        enclosed = F.concat(F.lit('{"values":['), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]}"))
+        layout = f"values array<struct<{ddl({**fields, '_seal': 'bigint'})}>>, flaw string"
+        return F.array(F.from_json(enclosed, layout, _STRICT_JSON))
 
-    return F.transform(F.array(_envelope(payload, schema)), sole_object)[0]
+    def is_intact(envelope: Column) -> Column:
+        first, last = (F.get(envelope["values"], place)["_seal"] for place in (0, 2))
+        return envelope["flaw"].isNull() & (F.array_size(envelope["values"]) == 3) & (first == seal) & (last == first)
 
+    def sole_object(envelope: Column) -> Column:
+        sound = F.when(is_intact(envelope), True).otherwise(F.exists(read({}), is_intact))
+        return F.when(sound, F.get(envelope["values"], 1).dropFields("_seal"))
 
-def _envelope(payload: Column, schema: Schema) -> Column:
-    """``from_json`` ignores what follows the first value. In an array that ends in a marker, it reads to the end."""
-    enclosed = F.concat(F.lit('{"values":['), payload, F.lit(",null]}"))
-    return F.from_json(enclosed, f"values array<struct<{ddl(schema)}>>, flaw string", _STRICT_JSON)
+    return F.transform(read(schema), sole_object)[0]
 
 
 def csv_record(line: Column, schema: Schema) -> Column:
