@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import weighted_deviation, weighted_mean
+from tripmart.functions.numbers import weighted_mean
 from tripmart.operators.joins import join_skewed
 from tripmart.operators.ordered import running, value_slice
 from tripmart.operators.relational import metric_values, rows_of
@@ -130,14 +130,26 @@ def check_rolling_bounds(
     counts = value_counts(rows.where(F.col(day).isNotNull()), [day], column)
     value, copies = F.col("value"), F.col("copies")
 
-    history = counts.withColumn("_lag", F.explode(F.sequence(F.lit(1), F.lit(days))))
-    history = history.withColumn(day, F.date_add(day, "_lag"))
-    means = history.groupBy(day).agg(weighted_mean(value, copies).alias("mean"), F.sum(copies).alias("history_rows"))
-    reach = deviations * weighted_deviation(value, copies, F.col("mean"))
-    bounds = (
-        join_skewed(history, means, day)
-        .groupBy(day, "history_rows", "mean")
-        .agg((F.col("mean") - reach).alias("lower_bound"), (F.col("mean") + reach).alias("upper_bound"))
+    means = counts.groupBy(day).agg(weighted_mean(value, copies).alias("mean"))
+    squares = F.sum(copies * F.pow(value - F.col("mean"), 2)).alias("squares")
+    moments = join_skewed(counts, means, day).groupBy(day, "mean").agg(F.sum(copies).alias("n"), squares)
+
+    # The window sees one row per day. Means are taken relative to one of them, which keeps equal values exact.
+    earlier = Window.orderBy(F.unix_date(day)).rangeBetween(-days, -1)
+    history = moments.select(day, F.collect_list(F.struct("n", "mean", "squares")).over(earlier).alias("days"))
+
+    def total(term) -> Column:
+        return F.aggregate("days", F.lit(0.0), lambda so_far, each: so_far + term(each))
+
+    n, origin = total(lambda each: each["n"]), F.get("days", 0)["mean"]
+    mean = origin + F.try_divide(total(lambda each: each["n"] * (each["mean"] - origin)), n)
+    spread = total(lambda each: each["squares"] + each["n"] * F.pow(each["mean"] - F.col("mean"), 2))
+    reach = F.when(n > 1, deviations * F.sqrt(spread / (n - 1)))
+    bounds = history.withColumn("mean", mean).select(
+        day,
+        n.cast("bigint").alias("history_rows"),
+        (F.col("mean") - reach).alias("lower_bound"),
+        (F.col("mean") + reach).alias("upper_bound"),
     )
 
     outside = (value < F.col("lower_bound")) | (value > F.col("upper_bound"))
