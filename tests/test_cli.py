@@ -1,5 +1,4 @@
 import json
-import posixpath
 from datetime import date
 
 import pytest
@@ -11,7 +10,7 @@ from tripmart import cli
 from tripmart.operators.layouts import conform
 from tripmart.plans.lake.ingest import LAKE
 from tripmart.plans.learning.training import UNUSUAL_TRIPS
-from tripmart.plans.lineage.links import read_links
+from tripmart.plans.lineage.links import LINKS
 from tripmart.plans.marts.build import DIM_ZONES, FACT
 from tripmart.plans.quality.checkpoints import RANGE_RESULTS, RANGE_SUITES, RULE_RESULTS
 from tripmart.plans.quality.model_tests import RESULT_LOG
@@ -74,6 +73,12 @@ def test_a_night_from_raw_files_to_reports(tripmart, deliver, zones_csv, warehou
     assert "build_dim_dates" in printed
 
 
+def test_a_column_of_a_mart_is_traced_to_its_raw_columns(spark, tripmart, tmp_path):
+    tripmart("upstream", "fct_trips", "--column", "tip_pct", "--output", tmp_path / "origins")
+    origins = spark.read.parquet(str(tmp_path / "origins")).select("origin_dataset", "origin_column", "hops")
+    assert rows(origins) == [("raw_trips", "fare_amount", 4), ("raw_trips", "tip_amount", 4)]
+
+
 def test_files_of_different_layouts_are_ingested_together(spark, tripmart, deliver, warehouse, tmp_path):
     retyped = raw_trips(spark, raw_trip()).withColumn("VendorID", F.lit(2).cast("bigint"))
     retyped.write.parquet(str(tmp_path / "retyped"))
@@ -114,25 +119,23 @@ def test_only_an_error_test_fails_the_check(tripmart, deliver, zones_csv, wareho
     assert tripmart("republish", crowded, "--reissued", deliver("corrected", raw_trip(passenger_count=1.0))) == 0
 
 
-def test_maintenance_leaves_earlier_releases_readable(tripmart, deliver, zones_csv, warehouse, capsys):
+def test_maintenance_between_builds(tripmart, deliver, zones_csv, warehouse, capsys):
     raw = deliver("raw", raw_trip(), raw_trip(fare_amount=-99999.0))
     tripmart("seed", zones_csv)
     tripmart("ingest", raw)
     tripmart("build", "--select", "dim_zones")
     tripmart("load", raw)
-    loaded = warehouse.current().number
 
     tripmart("delete", "fare_amount = -99999")
     zones_csv.write_text(ZONES_CSV.replace("Quay", "New Quay"))
     tripmart("merge-zones", zones_csv)
     assert rows(warehouse.read(FACT).select("dropoff_zone_name", "load_date")) == [("New Quay", date(2023, 1, 16))]
 
-    tripmart("sql", "SELECT concat(count(*), ' at ', max(dropoff_zone_name)) FROM fct_trips", "--release", loaded)
-    tripmart("unused")
+    tripmart("sql", "SELECT concat(count(*), ' at ', max(dropoff_zone_name)) FROM fct_trips")
+    tripmart("rollup")
+    tripmart("chart", "borough_summary")
     printed = capsys.readouterr().out
-    assert "deleted 1 trips" in printed and "2 at Quay" in printed
-    (replaced_month,) = warehouse.release(loaded).folders(FACT)
-    assert posixpath.dirname(replaced_month) in printed.splitlines()
+    assert "deleted 1 trips" in printed and "1 at New Quay" in printed and "avg_fare" in printed
 
     tripmart("build", "--select", "dim_zones")
     assert rows(warehouse.read(DIM_ZONES).select("zone_name")) == [("Airfield",), ("New Quay",)]
@@ -185,7 +188,7 @@ def test_links_come_from_the_warehouses_own_log(tripmart, deliver, warehouse):
     raw = deliver("raw", raw_trip())
     tripmart("ingest", raw)
     tripmart("links")
-    assert rows(read_links(warehouse.current()).select("src_dataset", "dst_dataset")) == [(str(raw), "lake_trips")]
+    assert rows(warehouse.read(LINKS).select("src_dataset", "dst_dataset")) == [(str(raw), "lake_trips")]
 
 
 def test_sql_and_sync_see_one_row_per_key_of_a_streamed_table(spark, tripmart, warehouse, tmp_path, setting):

@@ -10,7 +10,7 @@ from tests.builders import raw_trip, raw_trips
 from tests.comparison import rows
 from tests.failures import crash_on_publish
 from tripmart.plans.lake import drift, edits, ingest, reissues, snapshots
-from tripmart.plans.lake.deliveries import Deliveries, unseen_loads
+from tripmart.plans.lake.deliveries import Deliveries, take_new_files
 from tripmart.plans.quality import quarantine, sketches
 from tripmart.schemas import RAW_TRIPS
 from tripmart.sources.warehouse import Table
@@ -80,6 +80,12 @@ def test_a_drifted_delivery_widens_the_table_once_and_is_reported(spark, warehou
     ]
 
 
+def test_a_new_file_in_a_known_delivery_is_taken(spark, warehouse):
+    for names in (["week_1"], ["week_1", "week_2"]):
+        drift.append_delivery(warehouse, "landing", raw_trips(spark, *(raw_trip(source_file=name) for name in names)))
+    assert rows(warehouse.read(drift.EVOLVING_LAKE).select("source_file")) == [("week_1",), ("week_2",)]
+
+
 def test_reissues_replace_whole_files_whatever_their_order_and_across_a_crash(spark, warehouse):
     reissues.store_deliveries(warehouse, raw_trips(spark, raw_trip(), raw_trip(), raw_trip(source_file="other")))
     untouched = set(warehouse.read(reissues.DELIVERED).inputFiles())
@@ -100,31 +106,33 @@ def test_reissues_replace_whole_files_whatever_their_order_and_across_a_crash(sp
     assert len(untouched & set(stored.inputFiles())) == 1
 
 
-def test_a_row_without_a_load_date_is_refused_rather_than_skipped(spark):
+def test_a_row_without_a_load_date_is_refused_rather_than_skipped(spark, warehouse):
     with pytest.raises(Exception, match="no load_date"):
-        unseen_loads(raw_trips(spark, raw_trip(load_date=None)), MONDAYS).collect()
+        take_new_files(warehouse.draft(), Table("files"), raw_trips(spark, raw_trip(load_date=None)))
 
 
 def test_snapshots_are_committed_once_and_never_change(spark, warehouse):
     first, second, late = (raw_trips(spark, raw_trip(load_date=MONDAYS[index])) for index in (1, 3, 2))
     snapshots.commit_loads(warehouse, first)
-    release = snapshots.commit_loads(warehouse, first.union(second).union(second))
-    assert snapshots.commit_loads(warehouse, second).number == release.number
-    with pytest.raises(ValueError, match="older than"):
-        snapshots.commit_loads(warehouse, late)
+    snapshots.commit_loads(warehouse, first.union(second).union(second))
+    snapshots.commit_loads(warehouse, second)
+    for refused in (late, second.withColumn("source_file", F.lit("same_day"))):
+        with pytest.raises(ValueError, match="older than"):
+            snapshots.commit_loads(warehouse, refused)
 
-    assert rows(release.read(snapshots.SNAPSHOTS)) == [(1, MONDAYS[1], None, 1, 1, 1), (2, MONDAYS[3], 1, 1, 2, 3)]
-    assert [snapshots.read_snapshot(release, day).count() for day in MONDAYS] == [0, 1, 1, 3]
+    assert rows(warehouse.read(snapshots.SNAPSHOTS)) == [(1, MONDAYS[1], None, 1, 1, 1), (2, MONDAYS[3], 1, 1, 2, 3)]
+    assert [snapshots.read_snapshot(warehouse, day).count() for day in MONDAYS] == [0, 1, 1, 3]
 
 
 @pytest.mark.parametrize("partition_by", [None, "load_date"])
 def test_rows_are_inserted_by_column_list_and_a_null_predicate_deletes_nothing(spark, warehouse, partition_by):
     trips, draft = Table("trips", partition_by), warehouse.draft()
-    draft.replace(trips, raw_trips(spark, raw_trip(), raw_trip(fare_amount=None)))
+    warehouse.replace(trips, raw_trips(spark, raw_trip(), raw_trip(fare_amount=None)))
     edits.append_rows(draft, trips, spark.range(1).select(F.lit(-99999).alias("fare_amount")))
     with pytest.raises(ValueError, match="no columns"):
         edits.append_rows(draft, trips, spark.range(1))
 
+    draft = draft.publish().draft()
     deleted = edits.delete_where(draft, trips, F.col("fare_amount") == -99999)
     assert rows(deleted.select("fare_amount", "load_date")) == [(-99999.0, None)]
     assert rows(draft.read(trips).select("fare_amount")) == [(20.0,), (None,)]
@@ -133,10 +141,10 @@ def test_rows_are_inserted_by_column_list_and_a_null_predicate_deletes_nothing(s
 def test_quarantining_again_doubles_nothing(spark, warehouse):
     raw = raw_trips(spark, raw_trip(), *[raw_trip(trip_distance=-1.0)] * 2)
     quarantine.quarantine_rows(warehouse, raw)
-    release = quarantine.quarantine_rows(warehouse, raw)
-    rejected = release.read(quarantine.REJECTED_ROWS)
+    quarantine.quarantine_rows(warehouse, raw)
+    rejected = warehouse.read(quarantine.REJECTED_ROWS)
     assert rejected.columns == [*raw.columns, "reason"]
-    assert (release.read(quarantine.STAGED).count(), rejected.count()) == (1, 2)
+    assert (warehouse.read(quarantine.STAGED).count(), rejected.count()) == (1, 2)
 
 
 def test_the_distinct_profile_grows_from_stored_sketches_without_the_earlier_trips(spark, warehouse):
@@ -147,3 +155,7 @@ def test_the_distinct_profile_grows_from_stored_sketches_without_the_earlier_tri
     later = load(MONDAYS[0], 9.0).union(load(MONDAYS[1], None, float("nan"))).union(load(MONDAYS[2], 1.0, 2.0))
     profile = sketches.update_distinct_profile(warehouse, later, ["trip_distance"]).drop("column_name")
     assert sorted(profile.collect()) == [(MONDAYS[0], 4, 2, 2), (MONDAYS[1], 0, 0, 2), (MONDAYS[2], 2, 2, 3)]
+
+    second_file = load(MONDAYS[2], 2.0, 3.0).withColumn("source_file", F.lit("second"))
+    profile = sketches.update_distinct_profile(warehouse, second_file, ["trip_distance"]).drop("column_name")
+    assert max(profile.collect()) == (MONDAYS[2], 4, 3, 4)

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,14 +11,25 @@ from tests.builders import at, fact, raw_trip, raw_trips
 from tests.comparison import rows
 from tests.failures import crash_on_publish, with_lost_tasks
 from tripmart.operators import models
+from tripmart.operators.rollups import revenue_partials
 from tripmart.plans.marts import gate, maintenance
-from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, build_models, write_fact
+from tripmart.plans.marts.build import (
+    DAILY,
+    DIM_DATES,
+    DIM_ZONES,
+    FACT,
+    REVENUE_ROLLUP,
+    attach_rollup,
+    build_models,
+    write_fact,
+)
 from tripmart.plans.marts.refresh import Refresh
-from tripmart.plans.quality import quarantine
+from tripmart.plans.quality import checkpoints, quarantine
 from tripmart.plans.quality.model_tests import RESULT_LOG
-from tripmart.plans.serving import datasets
+from tripmart.plans.serving import charts, datasets
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.run_log import RunLog
+from tripmart.streaming import jobs
 
 JANUARY, FEBRUARY, MARCH = (f"2023-{month:02}-15 10:00:00" for month in (1, 2, 3))
 
@@ -26,8 +38,12 @@ def build(warehouse, *trips, **options):
     return build_models(warehouse, raw_trips(warehouse.spark, *trips), builders.lookup(warehouse.spark), **options)
 
 
-def month_folders(warehouse, month):
-    return warehouse.current().partitions(FACT).get(str(month))
+def month_files(warehouse, month):
+    return sorted(warehouse.read(FACT, [month]).inputFiles())
+
+
+def load(warehouse, *trips):
+    return maintenance.load_new_trips(warehouse, raw_trips(warehouse.spark, *trips), builders.zones(warehouse.spark))
 
 
 def test_fact_files_lie_under_their_month_and_are_sorted(spark, warehouse):
@@ -41,6 +57,28 @@ def test_fact_files_lie_under_their_month_and_are_sorted(spark, warehouse):
         assert all(f"/pickup_month={day:%Y%m}/" in name for day, _ in keys)
 
 
+def test_a_stray_month_gets_one_file_however_many_splits_hold_it(spark, warehouse):
+    usual = [raw_trip(f"2023-01-{day:02} 10:00:00") for day in range(1, 29)] * 60
+    strays = [raw_trip(f"{month}-{day:02} 10:00:00") for month in ("2008-12", "2023-06") for day in range(1, 29)]
+    write_fact(warehouse, fact(spark, *usual, *strays).repartition(32))
+    assert [len(month_files(warehouse, month)) for month in (200812, 202306)] == [1, 1]
+
+
+def test_another_session_reads_the_marts_by_name_and_opens_only_the_months_it_asks_for(spark, warehouse):
+    build(warehouse, raw_trip(MARCH))
+    build(warehouse, raw_trip(JANUARY), raw_trip(JANUARY, fare_amount=-5.0))
+    load(warehouse, raw_trip(FEBRUARY, source_file="week_7"))
+    maintenance.delete_trips(warehouse, F.col("fare_amount") < 0)
+
+    other = spark.newSession()
+    other.catalog.setCurrentDatabase(warehouse.database)
+    assert [other.table(mart.name).count() for mart in (FACT, DAILY, DIM_DATES, DIM_ZONES)] == [2, 2, 32, 3]
+    assert other.read.parquet(warehouse.path(FACT.name)).count() == spark.table(FACT.name).count() == 2
+    for name in month_files(warehouse, 202301):
+        Path(urlparse(name).path).write_text("corrupted on purpose")
+    assert rows(other.sql("SELECT pickup_date FROM fct_trips WHERE pickup_month = 202302")) == [(date(2023, 2, 15),)]
+
+
 def test_tasks_lost_in_mid_write_neither_lose_nor_double_trips(spark, warehouse):
     trips = [raw_trip(JANUARY), raw_trip(JANUARY), raw_trip(FEBRUARY), raw_trip(total_amount=0.0)]
     unreliable = with_lost_tasks(raw_trips(spark, *trips).coalesce(2))
@@ -77,7 +115,7 @@ def test_a_stopped_refresh_resumes_and_a_failed_one_keeps_the_last_good_marts(sp
 
     with crash_on_publish(after=6):
         Refresh(warehouse, "night", at("23:00:00")).run(good, lookup)
-    assert not warehouse.current().has(FACT)
+    assert not warehouse.has(FACT)
     outcomes = Refresh(warehouse, "night", at("23:00:00")).run(good, lookup)
     assert {outcome.status for outcome in outcomes.values()} == {"ok"}
     assert (outcomes["lake_trips"].row_count, outcomes["fct_trips"].row_count) == (3, 2)
@@ -108,48 +146,93 @@ def test_a_blocked_or_interrupted_build_is_never_served(spark, warehouse):
         offer(raw_trip(), raw_trip(), raw_trip())
 
     assert warehouse.read(FACT).count() == warehouse.read(DAILY).first().trip_count == 1
-    assert rows(warehouse.read(gate.ATTEMPTS)) == [(1, 1, 0, 1, True, 1), (2, 2, 1, 0, False, 1)]
+    assert rows(warehouse.read(gate.ATTEMPTS)) == [(1, 1, 0, 1, True, 1, []), (2, 2, 1, 0, False, 1, ["passenger_limit"])]
     assert rows(warehouse.read(gate.BLOCKING_TRIPS).select("attempt", "passenger_count")) == [(2, 11)]
 
 
-def test_incremental_loads_equal_a_rebuild_despite_late_rows_and_a_crash(spark, warehouse):
-    first = [raw_trip(JANUARY)]
-    second = [raw_trip(pickup, load_date=date(2023, 2, 20)) for pickup in (JANUARY, FEBRUARY)]
-
-    def load(trips):
-        return maintenance.load_new_trips(warehouse, raw_trips(spark, *trips), builders.zones(spark))
+def test_loads_after_a_refresh_equal_a_rebuild_despite_late_rows_and_a_crash(spark, warehouse, tmp_path):
+    built = [raw_trip(MARCH), raw_trip(JANUARY)]
+    week = [raw_trip(pickup, source_file="week_7", load_date=date(2023, 2, 20)) for pickup in (JANUARY, FEBRUARY)]
+    same_day = [raw_trip(FEBRUARY, source_file="week_7b", load_date=date(2023, 2, 20))]
+    raw_trips(spark, *built).write.parquet(str(tmp_path / "raw"))
+    Refresh(warehouse).run(str(tmp_path / "raw"), builders.lookup(spark))
+    attach_rollup(warehouse)
 
-    build(warehouse, raw_trip(MARCH))
-    assert load(first) == [date(2023, 1, 16)]
+    assert load(warehouse, *built) == []
     with crash_on_publish():
-        load(first + second)
-    assert load(first + second) == [date(2023, 2, 20)]
-    assert load(first + second) == []
+        load(warehouse, *built, *week)
+    assert load(warehouse, *week) == load(warehouse, *built, *week, *same_day) == [date(2023, 2, 20)]
+    assert load(warehouse, *built, *week, *same_day) == []
 
-    rebuilt = fact(spark, *first, *second)
+    rebuilt = fact(spark, *built, *week, *same_day)
     assert rows(warehouse.read(FACT).select(*models.FACT_COLUMNS)) == rows(rebuilt)
     assert rows(warehouse.read(DAILY)) == rows(models.daily_revenue(rebuilt))
-    assert warehouse.read(DIM_DATES).count() == 32
+    assert rows(REVENUE_ROLLUP.read(warehouse)) == rows(revenue_partials(rebuilt))
+    assert warehouse.read(DIM_DATES).count() == 60
+
+
+def test_a_fact_of_unknown_files_takes_no_load(spark, warehouse):
+    load(warehouse, raw_trip())
+    write_fact(warehouse, fact(spark, raw_trip(MARCH)))
+    with pytest.raises(LookupError, match="which files"):
+        load(warehouse, raw_trip(source_file="week_2"))
+
+
+def test_no_job_labels_trips_with_a_lookup_that_repeats_an_id(spark, warehouse):
+    build(warehouse, raw_trip())
+    raw, lookup = raw_trips(spark, raw_trip(source_file="week_2")), builders.lookup(spark, builders.ZONES * 2)
+    for job in (
+        lambda: build_models(warehouse, raw, lookup),
+        lambda: gate.offer_build(warehouse, raw, models.stage_zones(lookup)),
+        lambda: maintenance.load_new_trips(warehouse, raw, models.stage_zones(lookup)),
+        lambda: jobs.feed_job(jobs.LIVE_FACT, zones=models.stage_zones(lookup)),
+    ):
+        with pytest.raises(ValueError, match="twice"):
+            job()
+    assert warehouse.read(FACT).count() == 1
+
+
+def test_the_charts_read_the_stored_marts_and_so_notice_a_stale_one(spark, warehouse):
+    build(warehouse, raw_trip(JANUARY))
+    attach_rollup(warehouse)
+    warehouse.append(FACT, models.with_pickup_month(fact(spark, raw_trip(JANUARY), raw_trip(FEBRUARY))))
+    ages = charts.freshness(warehouse, date(2023, 2, 15)).select("mart", "age_days")
+    assert rows(ages) == [("agg_daily_revenue", 31), ("dim_dates", 31), ("dim_zones", None), ("fct_trips", 0)]
+    assert [name for name, chart in charts.CHARTS.items() if chart(warehouse).isEmpty()] == [
+        "validation_history",
+        "latest_validations",
+    ]
+
+    comparison, seconds = datasets.race_rollup_and_fact(warehouse)
+    assert rows(comparison.select("live_trips", "rollup_trips", "agree")) == [(1, None, False), (2, 1, False)]
+    assert seconds.keys() == {"live", "rollup"} and min(seconds.values()) > 0
+
+
+def test_the_latest_run_of_a_suite_is_found_by_its_time(spark, warehouse):
+    for run_id, miles in [("z", 5.0), ("a", 201.0)]:
+        write_fact(warehouse, fact(spark, raw_trip(trip_distance=miles)))
+        checkpoints.range_checkpoint(warehouse, FACT, run_id)
+    assert checkpoints.validation_history(warehouse).count() == 2
+    assert rows(checkpoints.latest_validations(warehouse).drop("run_at")) == [("ranges", "a", 1, 1, False)]
 
 
 def test_a_delete_rewrites_only_its_months_and_restates_their_days(warehouse):
     refunds = [raw_trip(pickup, fare_amount=-5.0) for pickup in (JANUARY, FEBRUARY)]
     build(warehouse, *refunds, raw_trip(FEBRUARY, fare_amount=None), raw_trip(MARCH))
-    march, refunded = month_folders(warehouse, 202303), F.col("fare_amount") < 0
+    march, refunded = month_files(warehouse, 202303), F.col("fare_amount") < 0
 
     with crash_on_publish():
         maintenance.delete_trips(warehouse, refunded)
     assert warehouse.read(FACT).count() == 4
-    release = maintenance.delete_trips(warehouse, refunded)
-    assert maintenance.delete_trips(warehouse, refunded).number == release.number
+    assert [maintenance.delete_trips(warehouse, refunded) for _ in range(2)] == [2, 0]
 
-    assert (month_folders(warehouse, 202301), month_folders(warehouse, 202303)) == (None, march)
-    assert rows(release.read(DAILY).select(F.month("pickup_date"), "trip_count")) == [(2, 1), (3, 1)]
+    assert (month_files(warehouse, 202301), month_files(warehouse, 202303)) == ([], march)
+    assert rows(warehouse.read(DAILY).select(F.month("pickup_date"), "trip_count")) == [(2, 1), (3, 1)]
 
 
 def test_merging_zones_relabels_only_the_months_that_use_them(spark, warehouse):
     build(warehouse, raw_trip(JANUARY), raw_trip(FEBRUARY, pulocationid=264, dolocationid=300))
-    january = month_folders(warehouse, 202301)
+    january = month_files(warehouse, 202301)
     schema = {"line_no": "bigint", "zone_id": "bigint", "zone_name": "string", "borough": "string"}
     records = [(2, 264, "Overruled", "x"), (3, 264, "Renamed", None), (4, 300, "New", "Hills")]
     edition = literal_rows(spark, records, schema).withColumn("service_zone", F.lit("Outer"))
@@ -161,13 +244,13 @@ def test_merging_zones_relabels_only_the_months_that_use_them(spark, warehouse):
         264: "updated",
         300: "inserted",
     }
-    labels = warehouse.current().read_partitions(FACT, [202302]).select(*models.LABEL_COLUMNS)
+    labels = warehouse.read(FACT, [202302]).select(*models.LABEL_COLUMNS)
     assert rows(labels) == [("Renamed", "", "New", "Hills")]
-    assert month_folders(warehouse, 202301) == january
+    assert month_files(warehouse, 202301) == january
 
-    number = warehouse.current().number
+    written = warehouse.read(DIM_ZONES).inputFiles()
     maintenance.merge_zone_edition(warehouse, edition)
-    assert warehouse.current().number == number
+    assert warehouse.read(DIM_ZONES).inputFiles() == written
 
     warehouse.append(DIM_ZONES, warehouse.read(DIM_ZONES))
     with pytest.raises(ValueError, match="twice"):
@@ -178,19 +261,19 @@ def test_compacting_gathers_only_the_scattered_months(spark, warehouse):
     write_fact(warehouse, fact(spark, raw_trip(MARCH)))
     for zone in (9, 2, 5):
         warehouse.append(FACT, models.with_pickup_month(fact(spark, raw_trip(JANUARY, pulocationid=zone))))
-    before, march = rows(warehouse.read(FACT)), month_folders(warehouse, 202303)
+    before, march = rows(warehouse.read(FACT)), month_files(warehouse, 202303)
 
     assert maintenance.compact_fact(warehouse) == [202301]
     assert maintenance.compact_fact(warehouse) == []
-    january = warehouse.current().read_partitions(FACT, [202301])
+    january = warehouse.read(FACT, [202301])
     assert len(january.inputFiles()) == 1 and [trip.pickup_zone_id for trip in january.collect()] == [2, 5, 9]
-    assert (rows(warehouse.read(FACT)), month_folders(warehouse, 202303)) == (before, march)
+    assert (rows(warehouse.read(FACT)), month_files(warehouse, 202303)) == (before, march)
 
 
 def test_a_range_of_days_opens_only_its_months(spark, warehouse):
     pickups = [JANUARY, "2023-02-14 23:59:59", FEBRUARY, MARCH]
     write_fact(warehouse, fact(spark, *map(raw_trip, pickups)))
-    in_range = datasets.read_fact_range(warehouse.current(), date(2023, 2, 1), date(2023, 2, 14))
+    in_range = datasets.read_fact_range(warehouse, date(2023, 2, 1), date(2023, 2, 14))
     assert rows(in_range.select("pickup_date")) == [(date(2023, 2, 14),)]
     assert all("pickup_month=202302" in name for name in in_range.inputFiles())
 

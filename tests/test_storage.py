@@ -1,4 +1,6 @@
+from contextlib import nullcontext
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -13,13 +15,12 @@ from tripmart.operators.layouts import conform
 from tripmart.operators.rollups import merge_rollup
 from tripmart.plans.quality.checkpoints import store_validation
 from tripmart.schemas import LAKE_TRIPS
-from tripmart.sources import catalog, files, merging
+from tripmart.sources import catalog, files, merging, sql_warehouse
 from tripmart.sources.inputs import literal_rows, scan_trips
 from tripmart.sources.reports import export_report, read_report
-from tripmart.sources.retention import unused_folders
 from tripmart.sources.scratch import iterate, materialize
 from tripmart.sources.sql_warehouse import SqlTable
-from tripmart.sources.warehouse import ConflictError, Table, Warehouse
+from tripmart.sources.warehouse import Table, Warehouse
 
 FIRST, SECOND = Table("first"), Table("second")
 BY_PART = Table("by_part", partition_by="part")
@@ -41,17 +42,37 @@ def test_tables_appear_together_and_only_once_published(spark, warehouse):
 
     draft.publish()
     assert rows(warehouse.read(FIRST)) == rows(warehouse.read(SECOND)) == [(2,)]
-    assert rows(warehouse.release(1).read(FIRST)) == [(1,)]
+    assert rows(spark.read.parquet(warehouse.path("first"))) == [(2,)]
+    assert rows(spark.read.parquet(warehouse.path("_retired/*/first"))) == [(1,)]
+    assert files.names_in(spark, warehouse.path("_staged")) == []
 
 
-def test_jobs_on_different_tables_both_publish_but_a_second_on_the_same_table_is_refused(spark, warehouse):
-    drafts = [warehouse.draft() for _ in range(3)]
-    for number, (draft, table) in enumerate(zip(drafts, [FIRST, SECOND, FIRST])):
+@pytest.mark.parametrize("moves_made", range(5))
+def test_a_switch_that_was_interrupted_is_finished_by_the_next_to_open_the_warehouse(spark, warehouse, moves_made):
+    warehouse.replace(FIRST, ids(spark, 1))
+    warehouse.replace(BY_PART, ids(spark, 1, part=1).union(ids(spark, 2, part=2)))
+    draft, move, made = warehouse.draft(), files.move_once, []
+    draft.replace(FIRST, ids(spark, 3))
+    draft.replace_partitions(BY_PART, ids(spark, 3, part=1), [1])
+    draft.notes["batch"] = 7
+
+    def unreliable(*arguments, **options):
+        if len(made) == moves_made:
+            raise OSError("stopped on purpose")
+        made.append(move(*arguments, **options))
+
+    with mock.patch.object(files, "move_once", unreliable), pytest.raises(OSError, match="on purpose"):
+        draft.publish()
+    later = Warehouse(spark, warehouse.root)
+    assert (rows(later.read(FIRST)), rows(later.read(BY_PART)), later.note("batch")) == ([(3,)], [(2, 2), (3, 1)], 7)
+
+
+def test_jobs_on_different_tables_both_publish(spark, warehouse):
+    drafts = [warehouse.draft() for _ in range(2)]
+    for number, (draft, table) in enumerate(zip(drafts, [FIRST, SECOND])):
         draft.replace(table, ids(spark, number))
-    drafts[0].publish()
-    drafts[1].publish()
-    with pytest.raises(ConflictError):
-        drafts[2].publish()
+    for draft in drafts:
+        draft.publish()
     assert (rows(warehouse.read(FIRST)), rows(warehouse.read(SECOND))) == ([(0,)], [(1,)])
 
 
@@ -73,53 +94,33 @@ def test_an_append_may_add_a_column_but_not_retype_one(spark, warehouse):
 
 def test_a_table_keeps_the_layout_it_was_written_in(spark, warehouse):
     warehouse.replace(BY_PART, ids(spark, 1, part=1))
-    assert warehouse.current().tables() == [BY_PART]
+    assert warehouse.tables() == [BY_PART]
     with pytest.raises(ValueError, match="partitioned by part"):
         warehouse.append(Table(BY_PART.name), ids(spark, 2, part=1))
 
 
-def test_unused_folders_are_those_that_no_kept_release_lists(spark, warehouse):
-    warehouse.replace(BY_PART, ids(spark, 1, part=1).union(ids(spark, 2, part=2)))
-    replaced = warehouse.current().partitions(BY_PART)["1"]
-    draft = warehouse.draft()
-    draft.replace_partitions(BY_PART, ids(spark, 3, part=1), [1])
-    draft.publish()
-    abandoned = warehouse.draft()
-    abandoned.replace(FIRST, ids(spark, 4))
+@pytest.mark.parametrize("keyed", [False, True])
+def test_partial_rows_are_merged_before_and_after_compacting(spark, warehouse, keyed):
+    sums = merging.MergingTable(FIRST, partial(merge_rollup, keys=["id"]))
+    if keyed:
+        sums = merging.KeyedTable(Table("keyed", merging.COMPACTED), sums.merge, ("id",))
 
-    assert unused_folders(warehouse) == replaced + abandoned.folders(FIRST)
-    assert unused_folders(warehouse, keep_releases=2) == abandoned.folders(FIRST)
+    def add(key):
+        sums.add(draft := warehouse.draft(), ids(spark, key, trips=2**40))
+        draft.publish()
 
-
-@pytest.mark.parametrize("levels, expected_writes", [(3, [1, 1, 2, 1, 2]), (1, [1, 1, 2, 2, 3])])
-def test_folding_batches_keeps_totals_and_few_folders(spark, warehouse, monkeypatch, levels, expected_writes):
-    monkeypatch.setattr(merging, "FOLD_EVERY", 2)
-    monkeypatch.setattr(merging, "FOLD_LEVELS", levels)
-    sums = merging.MergingTable(FIRST, lambda partials: merge_rollup(partials, ["id"]))
-    draft, writes = warehouse.draft(), []
     for batch in range(5):
-        sums.add(draft, ids(spark, batch % 2, trips=2**40))
-        writes.append(draft.write_count(FIRST))
-    assert writes == expected_writes
-    sums.compact(draft)
-    assert rows(draft.read(FIRST)) == [(0, 3 * 2**40), (1, 2 * 2**40)]
-    sums.add(draft, ids(spark, 1, trips=2**40))
-    assert rows(sums.read(draft)) == [(0, 3 * 2**40), (1, 3 * 2**40)]
-
-
-def test_rows_appended_to_a_compacted_table_are_merged_on_reading(spark, warehouse):
-    sums, draft = merging.MergingTable(FIRST, lambda partials: merge_rollup(partials, ["id"])), warehouse.draft()
-    sums.add(draft, ids(spark, 1, trips=2**40))
-    sums.compact(draft)
-    draft.append(FIRST, ids(spark, 1, trips=2**40))
-    assert rows(sums.read(draft)) == [(1, 2**41)]
+        add(batch % 2)
+    assert rows(sums.read(warehouse)) == rows(sums.compact(warehouse)) == [(0, 3 * 2**40), (1, 2 * 2**40)]
+    add(1)
+    assert rows(sums.read(warehouse)) == [(0, 3 * 2**40), (1, 3 * 2**40)]
 
 
 def test_validation_results_are_kept_per_run_whatever_its_id_looks_like(spark, warehouse):
     results = Table("results", partition_by="run_id")
     for run_id, value in [("007", 1), ("daily/2023-01-15T10:00 *%41", 2), ("daily/2023-01-15T10:00 *%41", 3)]:
         assert rows(store_validation(warehouse, results, ids(spark, value), run_id)) == [(value,)]
-    assert rows(warehouse.read(results)) == [(1, "007"), (3, "daily/2023-01-15T10:00 *%41")]
+    assert rows(warehouse.read(results).drop("run_at")) == [(1, "007"), (3, "daily/2023-01-15T10:00 *%41")]
 
 
 def test_a_small_file_is_never_replaced(spark, tmp_path):
@@ -147,7 +148,7 @@ def test_iterating_keeps_only_the_last_pass(spark):
 
 
 def test_refreshing_an_external_table_shows_new_files(spark, warehouse, tmp_path):
-    name, folder, lake = catalog.catalog_name(warehouse, "trips"), str(tmp_path), conform(raw_trips(spark, raw_trip()))
+    name, folder, lake = warehouse.catalog_name("trips"), str(tmp_path), conform(raw_trips(spark, raw_trip()))
     for expected in (1, 2):
         lake.write.mode("append").parquet(folder)
         assert catalog.refresh_table(spark, name, folder, LAKE_TRIPS).count() == expected
@@ -155,7 +156,7 @@ def test_refreshing_an_external_table_shows_new_files(spark, warehouse, tmp_path
 
 
 def test_a_managed_table_is_not_dropped_by_a_refresh(spark, warehouse, tmp_path):
-    name = catalog.catalog_name(warehouse, "managed")
+    name = warehouse.catalog_name("managed")
     ids(spark, 1).write.saveAsTable(name)
     with pytest.raises(ValueError, match="not an external table"):
         catalog.refresh_table(spark, name, str(tmp_path), {"id": "int"})
@@ -165,7 +166,7 @@ def test_a_managed_table_is_not_dropped_by_a_refresh(spark, warehouse, tmp_path)
 def test_a_synced_table_comes_back_unchanged_and_once(spark, warehouse):
     values = [(date(2023, 3, 12), at("2023-03-12 02:30:00.000001"), 'King\'s "Côte"', 0.1), (None, None, "", None)]
     mart = literal_rows(spark, values, {"day": "date", "time": "timestamp_ntz", "name": "string", "amount": "double"})
-    target = SqlTable(catalog.catalog_name(warehouse, "synced"))
+    target = SqlTable(warehouse.catalog_name("synced"))
     target.replace(mart)
     target.replace(mart)
     assert rows(target.read(spark)) == rows(values)
@@ -184,10 +185,11 @@ def test_the_sync_connection_comes_from_settings_and_stays_out_of_logs(spark, se
     assert "made-up" not in repr(target)
 
 
-def test_a_database_table_that_got_rows_twice_is_written_again(spark):
+def test_a_database_table_that_got_rows_twice_is_written_again(spark, monkeypatch):
     # The address is made up for the test, and both ends of the connection are stand-ins.
     target = SqlTable("marts.daily", {"url": "jdbc:example://warehouse.invalid/marts"})
     read_back = [ids(spark, 1, 1), ids(spark, 1), *[ids(spark)] * 3]
+    monkeypatch.setattr(sql_warehouse, "materialized", nullcontext)
     with mock.patch.object(DataFrameWriter, "save") as save, mock.patch.object(SqlTable, "read", side_effect=read_back):
         target.replace(ids(spark, 1))
         assert [call.kwargs["dbtable"] for call in save.call_args_list] == ["marts.daily"] * 2

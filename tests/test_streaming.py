@@ -12,7 +12,7 @@ from tests.failures import crash_on_publish
 from tripmart.operators import messages, runs
 from tripmart.plans.lineage import links
 from tripmart.schemas import RUN_EVENTS, TRIP_MESSAGES
-from tripmart.sources import merging
+from tripmart.sources.warehouse import Table
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import as_messages, file_feed, playback
 
@@ -38,7 +38,7 @@ def first_table(job, release):
 def apply_batches(warehouse, job, *batches):
     for batch_id, records in enumerate(batches):
         job.apply_batch(warehouse, table(warehouse.spark, job.reads, records), "test", batch_id)
-    return first_table(job, warehouse.current())
+    return first_table(job, warehouse)
 
 
 def test_the_rollup_counts_late_rows_and_a_replayed_batch_once(warehouse, tmp_path):
@@ -63,7 +63,7 @@ def test_a_crash_in_mid_batch_neither_loses_nor_doubles_trips(spark, warehouse,
         feed.catch_up()
     stored = feed.catch_up().select("msg_partition", "msg_offset", "pickup_month", "pickup_borough")
     assert rows(stored) == [(0, 1, 202301, "Harbour"), (0, 3, 202212, "Harbour"), (1, 1, 202301, "Harbour")]
-    assert rows(jobs.DEAD_LETTERS.read(warehouse.current()).select("msg_offset", "reason")) == [(2, "unreadable")]
+    assert rows(jobs.DEAD_LETTERS.read(warehouse).select("msg_offset", "reason")) == [(2, "unreadable")]
 
 
 def test_two_running_streams_share_a_warehouse(spark, warehouse, tmp_path):
@@ -99,12 +99,31 @@ def test_a_table_takes_rows_from_one_job_only(warehouse):
     apply_batches(warehouse, jobs.feed_job(jobs.FEED_HEALTH), [message(1)])
     with pytest.raises(ValueError, match="feed_health is fed by another job"):
         apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS, jobs.FEED_HEALTH), [message(1)])
-    assert not warehouse.current().has(jobs.DEAD_LETTERS.table)
+    assert not warehouse.has(jobs.DEAD_LETTERS.table)
 
 
-@pytest.mark.parametrize("fold_every", [merging.FOLD_EVERY, 2])
-def test_redeliveries_are_dropped_at_any_offset_and_age(warehouse, monkeypatch, fold_every):
-    monkeypatch.setattr(merging, "FOLD_EVERY", fold_every)
+def test_a_payload_cannot_close_the_wrapper_that_it_is_parsed_in(warehouse):
+    # Payloads crafted for the test.
+    endings = [",null]} junk", ',{"_seal":0}]} junk', "]}", ',{}],"values":[{}', ""]
+    batch = [message(offset, payload(vendor_id="mistyped") + ending) for offset, ending in enumerate(endings)]
+    batch += [message(offset, payload() + ending) for offset, ending in enumerate(endings, 10)]
+    dead = apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS), batch)
+    assert sorted(dead.select("msg_offset", "reason").collect()) == [(n, "unreadable") for n in (0, 1, 2, 3, 10, 11, 12, 13)]
+
+
+def test_a_batch_is_read_once_and_opens_only_its_own_days_of_the_ledger(spark, warehouse):
+    job, reads = jobs.feed_job(jobs.FEED_HEALTH, jobs.DEAD_LETTERS), spark.sparkContext.accumulator(0)
+    apply_batches(warehouse, job, [message(1), message(2, time="2023-01-16 10:00:00")])
+    for name in warehouse.read(Table(f"{job.name}_offsets"), ["2023-01-16"]).inputFiles():
+        Path(urlparse(name).path).write_text("corrupted on purpose")
+
+    counted = F.udf(lambda offset: reads.add(1) or offset, "bigint").asNondeterministic()
+    batch = table(spark, job.reads, [message(1), message(3)]).withColumn("msg_offset", counted("msg_offset"))
+    job.apply_batch(warehouse, batch, "test", 1)
+    assert reads.value == 2 and rows(jobs.FEED_HEALTH.read(warehouse).select("messages")) == [(1,), (2,)]
+
+
+def test_redeliveries_are_dropped_at_any_offset_and_age(warehouse):
     offsets = [-1, 0, 63, 64, 2**62]
     first, later = [message(offset, None) for offset in offsets], [message(65, None, "2024-01-01 00:00:00")]
     stored = apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS), first, later, [], [*first, message(62, None)])
@@ -138,10 +157,15 @@ def test_run_states_do_not_depend_on_the_order_of_arrival(warehouse, step):
 
 def test_merging_lineage_events_again_changes_nothing(spark, warehouse):
     batches = [[event("1", "COMPLETE", "10:00:00", ["a"], ["b"])], [event("2", "COMPLETE", "11:00:00", [], ["b"])]]
-    for batch in batches + batches[:1]:
+    stored = []
+    for batch in batches + batches:
         links.merge_events(warehouse, table(spark, RUN_EVENTS, batch))
-    found = links.read_links(warehouse.current()).select("src_dataset", "dst_dataset", "runs", "is_current")
-    assert rows(found) == [("a", "b", 1, False)]
+        stored.append([rows(warehouse.read(kept)) for kept in warehouse.tables()])
+    assert stored[1] == stored[2] == stored[3]
+    assert rows(warehouse.read(links.LINKS).select("src_dataset", "dst_dataset", "runs", "is_current")) == [("a", "b", 1, False)]
+
+    links.merge_events(warehouse, table(spark, RUN_EVENTS, [event("2", "COMPLETE", "12:00:00", ["a"], ["b"])]))
+    assert rows(warehouse.read(links.LINKS).select("runs", "first_seen", "is_current")) == [(2, at("10:00:00"), True)]
 
 
 def test_playback_cuts_one_file_into_batches_without_losing_rows(spark, tmp_path):

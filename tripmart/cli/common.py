@@ -10,7 +10,7 @@ from tripmart.operators.models import stage_zones
 from tripmart.plans.lake.deliveries import Deliveries
 from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP
 from tripmart.sources.inputs import scan_trips
-from tripmart.sources.warehouse import Release, Table, Warehouse
+from tripmart.sources.warehouse import Table, Warehouse
 from tripmart.streaming.jobs import LIVE_TABLES
 
 Argument = Callable[[argparse.ArgumentParser], object]
@@ -67,6 +67,7 @@ def deliveries(parser: argparse.ArgumentParser) -> None:
 LAKE_TABLE = argument(
     "--lake", default=LAKE.name, help="the models' trips: a table of the warehouse, DATABASE.TABLE, or a Parquet path"
 )
+OUTPUT = argument("--output", help="write the whole result to this new folder, as CSV if it ends in .csv, else Parquet")
 RUN_AT = argument("--run-at", type=datetime.fromisoformat, help="the UTC time to log test results under (default: now)")
 
 
@@ -78,17 +79,17 @@ def pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-def read_table(release: Release, name: str) -> DataFrame:
+def read_table(warehouse: Warehouse, name: str) -> DataFrame:
     """A table by name, with its partial rows merged if a stream keeps it."""
-    return LIVE_TABLES[name].read(release) if name in LIVE_TABLES else release.read(Table(name))
+    return LIVE_TABLES[name].read(warehouse) if name in LIVE_TABLES else warehouse.read(Table(name))
 
 
-def read_lake(release: Release, lake: str) -> DataFrame:
+def read_lake(warehouse: Warehouse, lake: str) -> DataFrame:
     """The trips that the ``--lake`` option names. They may be kept by another system."""
-    spark = release.warehouse.spark
+    spark = warehouse.spark
     if "/" in lake:
         return scan_trips(spark, lake)
-    return spark.table(lake) if "." in lake else release.read(Table(lake))
+    return spark.table(lake) if "." in lake else warehouse.read(Table(lake))
 
 
 def stored_zones(warehouse: Warehouse) -> DataFrame:
@@ -99,3 +100,13 @@ def stored_zones(warehouse: Warehouse) -> DataFrame:
 def show(rows: DataFrame) -> None:
     """Print the first rows of a report."""
     rows.show(SHOWN_ROWS, truncate=False)
+
+
+def deliver(rows: DataFrame, output: str | None) -> None:
+    """Write a whole result where the ``--output`` option says, or else print its first rows."""
+    if not output:
+        show(rows)
+    elif output.endswith(".csv"):
+        rows.write.csv(output, header=True, escape='"')
+    else:
+        rows.write.parquet(output)

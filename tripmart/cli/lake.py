@@ -4,9 +4,8 @@ from pyspark.sql import functions as F
 
 from tripmart.cli.common import argument, command, deliveries, show
 from tripmart.plans.lake import drift, edits, reissues, snapshots
-from tripmart.plans.lake.deliveries import Deliveries
+from tripmart.plans.lake.deliveries import Deliveries, with_origin
 from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP, reload_lake, seed_lookup
-from tripmart.sources.retention import unused_folders
 from tripmart.sources.run_log import RunLog
 from tripmart.sources.warehouse import Warehouse
 
@@ -28,8 +27,8 @@ def seed(warehouse: Warehouse, path: str) -> None:
 @command(argument("path", help="Parquet files that share a layout"))
 def evolve(warehouse: Warehouse, path: str) -> None:
     """Append a delivery to a lake table that takes on new columns, and list the changes of layout so far."""
-    drift.append_delivery(warehouse, path, warehouse.spark.read.parquet(path))
-    if warehouse.current().has(drift.LAYOUT_CHANGES):
+    drift.append_delivery(warehouse, path, with_origin(warehouse.spark.read.parquet(path)))
+    if warehouse.has(drift.LAYOUT_CHANGES):
         show(warehouse.read(drift.LAYOUT_CHANGES).orderBy("delivery", "column_name"))
 
 
@@ -40,22 +39,22 @@ def reissue(warehouse: Warehouse, source: Deliveries, first: bool) -> None:
     if first:
         print(f"{reissues.DELIVERED.name}: {reissues.store_deliveries(warehouse, rows).count()} rows")
         return
-    report = reissues.reissue_report(warehouse.read(reissues.DELIVERED), reissues.apply_reissues(warehouse, rows))
+    report = reissues.apply_and_report(warehouse, rows)
     show(report.where("outcome <> 'kept'").orderBy("source_file"))
 
 
 @command(deliveries)
 def snapshot(warehouse: Warehouse, source: Deliveries) -> None:
     """Commit each new load to a lake table that keeps a snapshot per load, and list the snapshots."""
-    release = snapshots.commit_loads(warehouse, source.read(warehouse.spark))
-    show(release.read(snapshots.SNAPSHOTS).orderBy("snapshot_no", ascending=False))
+    warehouse = snapshots.commit_loads(warehouse, source.read(warehouse.spark))
+    show(warehouse.read(snapshots.SNAPSHOTS).orderBy("snapshot_no", ascending=False))
 
 
 @command(argument("table"), argument("statement", help='a query such as "SELECT 1 AS vendor_id, 9.5 AS fare_amount"'))
 def insert(warehouse: Warehouse, table: str, statement: str) -> None:
     """Add rows to a table by column name. The columns that are left out are null."""
     draft = warehouse.draft()
-    edits.append_rows(draft, draft.table(table), warehouse.spark.sql(statement))
+    edits.append_rows(draft, warehouse.table(table), warehouse.spark.sql(statement))
     draft.publish()
 
 
@@ -63,13 +62,6 @@ def insert(warehouse: Warehouse, table: str, statement: str) -> None:
 def delete_from(warehouse: Warehouse, table: str, predicate: str) -> None:
     """Delete the rows that meet a SQL condition from one table. What is built from it changes at the next build."""
     draft = warehouse.draft()
-    deleted = edits.delete_where(draft, draft.table(table), F.expr(predicate))
+    deleted = edits.delete_where(draft, warehouse.table(table), F.expr(predicate)).count()
     draft.publish()
-    print(f"deleted {deleted.count()} rows")
-
-
-@command(argument("--keep", type=int, default=1, help="how many releases must stay readable"))
-def unused(warehouse: Warehouse, keep: int) -> None:
-    """List the data folders that the latest releases no longer use. Nothing is deleted."""
-    for folder in unused_folders(warehouse, keep):
-        print(folder)
+    print(f"deleted {deleted} rows")

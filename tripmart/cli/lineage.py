@@ -1,9 +1,10 @@
 """Commands that show where data came from."""
 
-from tripmart.cli.common import argument, command, deliveries, show, stored_zones
+from tripmart.cli.common import OUTPUT, argument, command, deliver, deliveries, show, stored_zones
 from tripmart.operators import lineage, runs
 from tripmart.plans.lake.deliveries import Deliveries
-from tripmart.plans.lineage.links import merge_events, read_links
+from tripmart.plans.lineage.links import LINKS, merge_events
+from tripmart.plans.lineage.model_columns import model_column_edges
 from tripmart.plans.lineage.tracing import trace_to_files
 from tripmart.schemas import RUN_EVENTS
 from tripmart.sources.inputs import literal_rows, scan
@@ -11,24 +12,28 @@ from tripmart.sources.run_log import RunLog
 from tripmart.sources.warehouse import Warehouse
 
 
-@command()
-def history(warehouse: Warehouse) -> None:
+@command(OUTPUT)
+def history(warehouse: Warehouse, output: str | None) -> None:
     """List the jobs that have run in this warehouse, with their latest state."""
-    show(runs.job_runs(RunLog(warehouse).events()).orderBy("latest_time"))
+    deliver(runs.job_runs(RunLog(warehouse).events()).orderBy("latest_time"), output)
 
 
-@command(argument("dataset"))
-def upstream(warehouse: Warehouse, dataset: str) -> None:
+@command(argument("dataset"), argument("--column", help="trace this column of a model to its raw columns"), OUTPUT)
+def upstream(warehouse: Warehouse, dataset: str, column: str | None, output: str | None) -> None:
     """Show the recorded path from each raw source to a dataset."""
-    start = literal_rows(warehouse.spark, [(dataset,)], {"model_name": "string"})
-    show(lineage.trace_to_sources(start, lineage.dataset_edges(RunLog(warehouse).events())))
+    start = literal_rows(warehouse.spark, [(dataset, column)], {"model_name": "string", "column_name": "string"})
+    if column:
+        deliver(lineage.trace_columns(start, lineage.column_graph(model_column_edges(warehouse.spark))), output)
+    else:
+        edges = lineage.dataset_edges(RunLog(warehouse).events())
+        deliver(lineage.trace_to_sources(start.select("model_name"), edges), output)
 
 
 @command(argument("--events", help="a Parquet table of run events (default: this warehouse's own)"))
 def links(warehouse: Warehouse, events: str | None) -> None:
     """Merge a batch of run events into the stored table of links, and list the current links."""
     merge_events(warehouse, scan(warehouse.spark, events, RUN_EVENTS) if events else RunLog(warehouse).events())
-    show(read_links(warehouse.current()).where("is_current").orderBy("dst_dataset", "src_dataset"))
+    show(warehouse.read(LINKS).where("is_current").orderBy("dst_dataset", "src_dataset"))
 
 
 @command(deliveries)

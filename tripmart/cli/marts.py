@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tripmart.cli.common import LAKE_TABLE, RUN_AT, argument, command, deliveries, read_lake, show, stored_zones
 from tripmart.operators.models import stage_zones
 from tripmart.operators.zones import parse_zone_lines
-from tripmart.plans.lake.deliveries import Deliveries
-from tripmart.plans.lake.ingest import ZONE_LOOKUP, seed_lookup
+from tripmart.plans.lake.deliveries import Deliveries, files_of
+from tripmart.plans.lake.ingest import LAKE, LAKE_FILES, ZONE_LOOKUP, seed_lookup
 from tripmart.plans.lake.reissues import Reissue
 from tripmart.plans.marts import gate, maintenance
-from tripmart.plans.marts.build import FACT, MODEL_NAMES, build_models, control_totals
+from tripmart.plans.marts.build import FACT, MODEL_NAMES, attach_rollup, build_models, control_totals
 from tripmart.plans.marts.refresh import Refresh, outcome_report
 from tripmart.plans.quality.checkpoints import edition_checkpoint
 from tripmart.sources.inputs import read_lookup_lines
@@ -42,24 +42,28 @@ def refresh(
 @command(argument("--select", nargs="+", choices=MODEL_NAMES, metavar="MODEL", help="from: %(choices)s"), LAKE_TABLE)
 def build(warehouse: Warehouse, select: Sequence[str] | None, lake: str) -> None:
     """Rebuild all models, or the selected ones, without testing them."""
-    trips, lookup = read_lake(warehouse.current(), lake), warehouse.read(ZONE_LOOKUP)
-    show(control_totals(build_models(warehouse, trips, lookup, select or MODEL_NAMES, RunLog(warehouse))))
+    trips, lookup = read_lake(warehouse, lake), warehouse.read(ZONE_LOOKUP)
+    files = warehouse.read(LAKE_FILES) if lake == LAKE.name else None
+    show(control_totals(build_models(warehouse, trips, lookup, select or MODEL_NAMES, RunLog(warehouse), files)))
 
 
 @command(deliveries, argument("--reissued", help="Parquet files that replace those of the same source_file"))
 def republish(warehouse: Warehouse, source: Deliveries, reissued: str | None) -> bool:
     """Rebuild the fact and the daily mart with any corrected files, and publish them unless a test blocks."""
     delivered = source.read(warehouse.spark)
+    files = files_of(delivered)
     if reissued:
-        delivered = Reissue(Deliveries((reissued,), own_layouts=True).read(warehouse.spark)).applied_to(delivered)
-    published = gate.offer_build(warehouse, delivered, stored_zones(warehouse))
-    show(warehouse.current().read(gate.ATTEMPTS, last_writes=1))
+        corrections = Deliveries((reissued,), own_layouts=True).read(warehouse.spark)
+        # A superseded file counts as taken too, or the next load would bring it back.
+        delivered, files = Reissue(corrections).applied_to(delivered), files.unionByName(files_of(corrections))
+    published = gate.offer_build(warehouse, delivered, stored_zones(warehouse), files)
+    show(warehouse.read(gate.ATTEMPTS).orderBy(F.desc("attempt")).limit(1))
     return published
 
 
 @command(deliveries)
 def load(warehouse: Warehouse, source: Deliveries) -> None:
-    """Add to the fact the loads that it has not taken yet."""
+    """Add to the fact the files that it has not taken yet."""
     taken = maintenance.load_new_trips(warehouse, source.read(warehouse.spark), stored_zones(warehouse))
     print(f"new loads: {', '.join(map(str, taken)) or 'none'}")
 
@@ -67,9 +71,13 @@ def load(warehouse: Warehouse, source: Deliveries) -> None:
 @command(argument("predicate", help='such as "fare_amount < 0"'))
 def delete(warehouse: Warehouse, predicate: str) -> None:
     """Delete the trips that meet a SQL condition from the fact, and restate their days."""
-    before = warehouse.read(FACT).count()
-    after = maintenance.delete_trips(warehouse, F.expr(predicate)).read(FACT).count()
-    print(f"deleted {before - after} trips")
+    print(f"deleted {maintenance.delete_trips(warehouse, F.expr(predicate))} trips")
+
+
+@command()
+def rollup(warehouse: Warehouse) -> None:
+    """Fill the daily revenue rollup from the fact, and have every later change of the fact keep it in step."""
+    attach_rollup(warehouse)
 
 
 @command()

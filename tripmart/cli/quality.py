@@ -29,8 +29,8 @@ from tripmart.sources.warehouse import Table, Warehouse
 @command(RUN_AT, LAKE_TABLE)
 def check(warehouse: Warehouse, run_at: datetime | None, lake: str) -> bool:
     """Run the model tests on the stored tables and log the results. Warnings do not fail it."""
-    release = warehouse.current()
-    tested = define_models(read_lake(release, lake), release.read(ZONE_LOOKUP), release)
+    warehouse = warehouse
+    tested = define_models(read_lake(warehouse, lake), warehouse.read(ZONE_LOOKUP), warehouse)
     results = model_tests.run_and_log(warehouse, tested, run_at)
     show(results.orderBy("model_name", "test_name"))
     return quality_gate(results)
@@ -45,7 +45,7 @@ def validate(warehouse: Warehouse, table: str, rules: str | None, run_id: str |
     """Validate a table against the range suite or configured rules. A failing suite is reported, not an error."""
     if rules:
         configured = scan(warehouse.spark, rules, SUITE_RULES, "json" if rules.endswith(".jsonl") else "parquet")
-        results = checkpoints.rule_checkpoint(warehouse, read_table(warehouse.current(), table), configured, run_id)
+        results = checkpoints.rule_checkpoint(warehouse, read_table(warehouse, table), configured, run_id)
     else:
         results = checkpoints.range_checkpoint(warehouse, Table(table), run_id)
     show(results)

@@ -2,20 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tripmart.cli.common import LAKE_TABLE, argument, command, read_lake, read_table, show
+from tripmart.cli.common import LAKE_TABLE, OUTPUT, argument, command, deliver, read_lake, read_table, show
 from tripmart.functions.times import utc_now
 from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP
 from tripmart.plans.marts.build import DAILY, VIEW_NAMES, define_models
 from tripmart.plans.serving import datasets, exports
+from tripmart.plans.serving.charts import CHARTS
 from tripmart.registry import QUERIES
 from tripmart.sources.catalog import publish_view
 from tripmart.sources.sql_warehouse import SETTINGS_PREFIX, SqlTable
 from tripmart.sources.warehouse import Warehouse
 
-OUTPUT = argument("--output", help="write the whole result to this new folder, as CSV if it ends in .csv, else Parquet")
-
 
 @command()
 def dashboards(warehouse: Warehouse) -> None:
@@ -50,22 +49,25 @@ def sync(warehouse: Warehouse, table: str) -> None:
     target = SqlTable.configured(warehouse.spark)
     if not target:
         raise LookupError(f"set {SETTINGS_PREFIX}table, and the options of its connection under the same prefix")
-    target.replace(read_table(warehouse.current(), table))
+    target.replace(read_table(warehouse, table))
 
 
-@command(
-    argument("statement"), argument("--release", type=int, help="the number of an earlier release"), LAKE_TABLE, OUTPUT
-)
-def sql(warehouse: Warehouse, statement: str, release: int | None, lake: str, output: str | None) -> None:
-    """Run a query over the tables and views of the current release, or of an earlier one."""
-    chosen = warehouse.current() if release is None else warehouse.release(release)
-    for table in chosen.tables():
-        publish_view(read_table(chosen, table.name), table.name)
-    if chosen.has(ZONE_LOOKUP) and (lake != LAKE.name or chosen.has(LAKE)):
-        defined = define_models(read_lake(chosen, lake), chosen.read(ZONE_LOOKUP))
+@command(argument("name", choices=sorted(CHARTS), metavar="name", help="one of: %(choices)s"), OUTPUT)
+def chart(warehouse: Warehouse, name: str, output: str | None) -> None:
+    """Answer a dashboard's question from the stored marts."""
+    deliver(CHARTS[name](warehouse), output)
+
+
+@command(argument("statement"), LAKE_TABLE, OUTPUT)
+def sql(warehouse: Warehouse, statement: str, lake: str, output: str | None) -> None:
+    """Run a query over all tables and views of the warehouse."""
+    for table in warehouse.tables():
+        publish_view(read_table(warehouse, table.name), table.name)
+    if warehouse.has(ZONE_LOOKUP) and (lake != LAKE.name or warehouse.has(LAKE)):
+        defined = define_models(read_lake(warehouse, lake), warehouse.read(ZONE_LOOKUP))
         for name in VIEW_NAMES:
             publish_view(defined[name], name)
-    _deliver(warehouse.spark.sql(statement), output)
+    deliver(warehouse.spark.sql(statement), output)
 
 
 @command(
@@ -76,13 +78,4 @@ def sql(warehouse: Warehouse, statement: str, release: int | None, lake: str, ou
 )
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(QUERIES[name](spark, data_dir), output)
-
-
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if not output:
-        show(rows)
-    elif output.endswith(".csv"):
-        rows.write.csv(output, header=True, escape='"')
-    else:
-        rows.write.parquet(output)
+    deliver(QUERIES[name](spark, data_dir), output)

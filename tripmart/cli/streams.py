@@ -38,7 +38,7 @@ def stream_feed(
 ) -> None:
     """Keep the tables of the live feed current from trip messages in a folder or on a broker."""
     spark = warehouse.spark
-    zones = stored_zones(warehouse) if warehouse.current().has(ZONE_LOOKUP) else None
+    zones = stored_zones(warehouse) if warehouse.has(ZONE_LOOKUP) else None
     job = jobs.feed_job(*(jobs.LIVE_TABLES[name] for name in tables), zones=zones)
     source = broker_feed(spark, dict(broker)) if broker else file_feed(spark, folder, job.reads, files_per_batch)
     job.start(warehouse, source, every).awaitTermination()
@@ -61,6 +61,4 @@ def stream_runs(warehouse: Warehouse, folder: str, files_per_batch: int | None,
 @command(argument("table", choices=jobs.LIVE_TABLES))
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that a stream keeps into few files with one row per key. Run it while the stream rests."""
-    draft = warehouse.draft()
-    jobs.LIVE_TABLES[table].compact(draft)
-    draft.publish()
+    jobs.LIVE_TABLES[table].compact(warehouse)

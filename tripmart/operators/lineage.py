@@ -30,42 +30,27 @@ def dataset_edges(events: DataFrame, *keep: str) -> DataFrame:
 
 
 def link_sightings(events: DataFrame) -> DataFrame:
-    """When each run reported each link, in a form that :func:`merge_sightings` can combine.
+    """One row for each link and each run that reported it, with a ``digest`` of the two and when that was."""
+    reported = _reported_links(events, *RUN_KEY, "event_time").toDF(*RUN_KEY, "event_time", *LINK_KEY[-2:])
+    seen = F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    digest = F.unhex(F.sha2(F.to_json(F.array(*LINK_KEY, "run_id")), 256))
+    return reported.groupBy(*LINK_KEY, "run_id").agg(*seen).withColumn("digest", digest).drop("run_id")
 
-    Runs are kept apart so that one reported in two batches still counts once.
-    """
-    return _reported_links(events, *RUN_KEY, "event_time").select(
-        *RUN_KEY,
-        F.col("src").alias("src_dataset"),
-        F.col("dst").alias("dst_dataset"),
-        F.col("event_time").alias("first_seen"),
-        F.col("event_time").alias("last_seen"),
-    )
 
-
-def merge_sightings(sightings: DataFrame) -> DataFrame:
-    """One row per link and run. Merging the same sightings again changes nothing."""
-    return sightings.groupBy(*LINK_KEY, "run_id").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    )
+def last_runs(sightings: DataFrame) -> DataFrame:
+    """When each job was ``last_seen`` to complete, with or without links. It also combines its own results."""
+    return sightings.groupBy(*JOB_KEY).agg(F.max("last_seen").alias("last_seen"))
 
 
-def link_table(sightings: DataFrame) -> DataFrame:
-    """One row per job and link, from sightings merged or not. It ``is_current`` if the job's latest run had it."""
-    links = materialize(
-        sightings.groupBy(*LINK_KEY).agg(
-            F.count_distinct("run_id").alias("runs"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-    jobs = links.groupBy(*JOB_KEY).agg(F.max("last_seen").alias("last_run"))
-    return (
-        Skewed(links.dropna(subset=["src_dataset", "dst_dataset"]), JOB_KEY)
-        .join(jobs)
-        .withColumn("is_current", F.col("last_seen") == F.col("last_run"))
-        .drop("last_run")
+def link_table(partials: DataFrame, jobs: DataFrame) -> DataFrame:
+    """One row per job and link, adding up its ``runs``. It ``is_current`` if the job's last run had it."""
+    links = (
+        partials.dropna(subset=["src_dataset", "dst_dataset"])
+        .groupBy(*LINK_KEY)
+        .agg(F.sum("runs").alias("runs"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )
+    joined = Skewed(links, JOB_KEY).join(jobs.withColumnRenamed("last_seen", "last_run"))
+    return joined.withColumn("is_current", F.col("last_seen") == F.col("last_run")).drop("last_run")
 
 
 def reconcile_links(events: DataFrame, declared: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def parse_messages(messages: DataFrame, fields: Collection[str] = tuple(PAYLOAD_
     return parsed.withColumns({"readable": body.isNotNull(), **columns}).drop("_body")
 
 
+def without_usable_payloads(parsed: DataFrame) -> DataFrame:
+    """Empty the payload of every valid trip, since only dead letters need theirs once it is parsed."""
+    return parsed.withColumn("payload", F.when(~holds(trip.is_valid()), F.col("payload")))
+
+
 def live_fact(parsed: DataFrame, zones: DataFrame) -> DataFrame:
     """A fact row for each valid trip message, enriched like a delivered trip, with the message's position."""
     enriched = models.enrich_trips(models.stage_trips(parsed, POSITION), zones)

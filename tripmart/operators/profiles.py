@@ -80,7 +80,8 @@ def distinct_sketches(rows: DataFrame, day: str, columns: Sequence[str]) -> Data
 def distinct_to_date(sketches: DataFrame, day: str) -> DataFrame:
     """Estimated distinct values within each day, and in all days up to it, from the sketches alone."""
     so_far = Window.partitionBy("column_name").orderBy(day)
-    return sketches.select(
+    whole_days = F.sum("value_count").alias("value_count"), F.hll_union_agg("sketch").alias("sketch")
+    return sketches.groupBy(day, "column_name").agg(*whole_days).select(
         day,
         "column_name",
         "value_count",

@@ -15,7 +15,7 @@ Models = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class RowTest:
-    """A test that each row passes or fails by itself. All such tests of a model share one scan."""
+    """A test that each row passes or fails by itself. All such tests of the same rows share one scan."""
 
     model: str
     name: str
@@ -54,10 +54,10 @@ def run_suite(models: Models, tests: Sequence[RowTest | QueryTest]) -> DataFrame
     row_tests = defaultdict(list)
     for test in tests:
         if isinstance(test, RowTest):
-            row_tests[test.model].append((test, F.count_if(test.fails())))
+            row_tests[models[test.model]].append((test, F.count_if(test.fails())))
         else:
             scans.append((test.offenders(models), [(test, F.count("*"))]))
-    scans += [(models[model], counters) for model, counters in row_tests.items()]
+    scans += row_tests.items()
 
     results = union_all(*(_count_failures(rows, counters) for rows, counters in scans))
     status = grade(F.col("failures") == 0, F.col("severity"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.conditions import any_of
 from tripmart.functions.parsing import csv_record, strict_integer
+from tripmart.operators.checks import check_unique
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.models import ENDS
 from tripmart.operators.relational import rows_of, top_per_group, union_all
@@ -56,6 +57,13 @@ def merge_zones(dimension: DataFrame, edition: DataFrame) -> DataFrame:
     return old.join(new, "zone_id", "full").select("zone_id", *texts, outcome.alias("outcome"))
 
 
+def require_unique_ids(zones: DataFrame) -> DataFrame:
+    """The zones as they are, or an error if an id repeats, since labelling would then multiply its trips."""
+    if repeated := check_unique(zones, "zone_id").first():
+        raise ValueError(f"zone {repeated.zone_id} is listed twice and would multiply its trips")
+    return zones
+
+
 def trips_per_zone(trips: DataFrame) -> DataFrame:
     """For each ``zone_id``, the number of ``trips`` that start or end there, each counted once."""
     touched = F.array_distinct(F.array("pickup_zone_id", "dropoff_zone_id"))

@@ -1,6 +1,5 @@
-"""Where raw trips are delivered, and how their files are read."""
+"""Where raw trips are delivered, how their files are read, and which of them a table has taken."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import as_utc, on_days
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.layouts import select_as
-from tripmart.operators.relational import union_all
-from tripmart.schemas import RAW_TRIPS
+from tripmart.operators.relational import distinct_values, union_all
+from tripmart.schemas import DELIVERY, RAW_TRIPS
 from tripmart.sources.inputs import scan
+from tripmart.sources.warehouse import Draft, Table
 
 
 @dataclass(frozen=True)
@@ -34,13 +35,9 @@ class Deliveries:
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
         if not self.own_layouts:
             return scan(spark, path, RAW_TRIPS, self.file_format)
-        rows = spark.read.load(path, self.file_format)
-        columns = {
-            "source_file": F.col("_metadata.file_name"),
-            "load_date": F.to_date(as_utc("_metadata.file_modification_time")),
-            **{name.lower(): F.col(name) for name in rows.columns if name.lower() in RAW_TRIPS},
-        }
-        return select_as(rows.select(*(column.alias(name) for name, column in columns.items())), RAW_TRIPS)
+        rows = with_origin(spark.read.load(path, self.file_format))
+        known = {name.lower(): F.col(name) for name in rows.columns if name.lower() in RAW_TRIPS}
+        return select_as(rows.select(*(column.alias(name) for name, column in known.items())), RAW_TRIPS)
 
 
 def as_deliveries(source: str | Deliveries) -> Deliveries:
@@ -48,7 +45,32 @@ def as_deliveries(source: str | Deliveries) -> Deliveries:
     return source if isinstance(source, Deliveries) else Deliveries((source,))
 
 
-def unseen_loads(raw: DataFrame, seen: Iterable[date]) -> DataFrame:
-    """The rows of all other loads. A row without a load date fails the job, as nothing says whether it is new."""
-    unseen = raw.where(~on_days("load_date", seen) | F.isnull("load_date"))
-    return unseen.withColumn("load_date", F.coalesce("load_date", F.raise_error("a delivered row has no load_date")))
+def with_origin(scanned: DataFrame) -> DataFrame:
+    """Add what rows just read from files lack of ``source_file`` and ``load_date``, from the files themselves."""
+    origin = {
+        "source_file": F.col("_metadata.file_name"),
+        "load_date": F.to_date(as_utc("_metadata.file_modification_time")),
+    }
+    present = {name.lower() for name in scanned.columns}
+    return scanned.withColumns({name: column for name, column in origin.items() if name not in present})
+
+
+def files_of(rows: DataFrame) -> DataFrame | None:
+    """Each ``source_file`` and ``load_date`` that the rows name; None if they lack these columns."""
+    return rows.select(*DELIVERY).distinct() if DELIVERY.keys() <= set(rows.columns) else None
+
+
+def take_new_files(draft: Draft, record: Table, raw: DataFrame, **scope: str) -> tuple[DataFrame, list[date]]:
+    """Add the files in ``raw`` to a record of those taken. Returns the rows of the new ones, and their load dates.
+
+    A file is known by its name, its load date and any constants in ``scope``. A row without a load date fails the job.
+    """
+    new = files_of(raw).withColumns({name: F.lit(value) for name, value in scope.items()})
+    if draft.warehouse.has(record):
+        new = new.subtract(draft.warehouse.read(record).select(*new.columns))
+    new = draft.append(record, new)
+    if None in (days := distinct_values(new, "load_date")):
+        raise ValueError("a delivered row has no load_date")
+    wanted = broadcast_if_small(new.select(F.struct(*DELIVERY).alias("_file")))
+    fresh = raw.where(on_days("load_date", days)).join(wanted, F.struct(*DELIVERY) == F.col("_file"), "left_semi")
+    return fresh, sorted(days)

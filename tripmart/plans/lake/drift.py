@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tripmart.operators.layouts import LAKE_NAMES, conform, layout_changes
+from tripmart.plans.lake.deliveries import take_new_files
 from tripmart.schemas import DELIVERY, LAKE_TRIPS, RAW_TRIPS
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.warehouse import Table, Warehouse
 
 EVOLVING_LAKE = Table("evolving_trips")
+EVOLVING_FILES = Table("evolving_files")
 LAYOUT_CHANGES = Table("layout_changes")
 
 FIRST_SCHEMA = {**DELIVERY, **LAKE_TRIPS, "airport_fee": "double"}
@@ -19,23 +21,23 @@ def append_delivery(warehouse: Warehouse, name: str, delivered: DataFrame) -> No
     """Append a delivery that was read with its own schema, and record how that differs from the raw layout.
 
     Known columns are converted to their stored types. New ones widen the table, and earlier rows read them
-    as null without being rewritten. A delivery whose name has been loaded before is skipped.
+    as null without being rewritten. Files that came with a delivery of this name before are skipped.
     """
     draft = warehouse.draft()
-    mark = f"delivery:{name}"
-    if mark in draft.marks:
-        return
     changes = layout_changes(RAW_TRIPS, {column.lower(): data_type for column, data_type in delivered.dtypes})
-    schema = dict(draft.schema(EVOLVING_LAKE) if draft.has(EVOLVING_LAKE) else FIRST_SCHEMA)
+    schema = dict(warehouse.schema(EVOLVING_LAKE) if warehouse.has(EVOLVING_LAKE) else FIRST_SCHEMA)
     for column, change, _, data_type in changes:
         if change == "added":
             schema.setdefault(LAKE_NAMES.get(column, column), _stored_type(data_type))
 
-    draft.append(EVOLVING_LAKE, conform(delivered, schema))
+    fresh, days = take_new_files(draft, EVOLVING_FILES, conform(delivered, schema), delivery=name)
+    if not days and warehouse.has(EVOLVING_LAKE) and schema == warehouse.schema(EVOLVING_LAKE):
+        draft.discard()
+        return
+    draft.append(EVOLVING_LAKE, fresh)
     if changes:
         report = literal_rows(warehouse.spark, [(name, *change) for change in changes], _CHANGE_SCHEMA)
         draft.append(LAYOUT_CHANGES, report)
-    draft.marks[mark] = True
     draft.publish()
 
 

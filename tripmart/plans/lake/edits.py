@@ -10,7 +10,7 @@ from tripmart.sources.warehouse import Draft, Table
 
 def append_rows(draft: Draft, table: Table, rows: DataFrame) -> None:
     """Insert rows by column list: the given columns are cast to the table's types and the others are null."""
-    schema = draft.schema(table)
+    schema = draft.warehouse.schema(table)
     if unknown := [name for name in rows.columns if name not in schema]:
         raise ValueError(f"{table.name} has no columns {unknown}")
     values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in schema}
@@ -18,9 +18,9 @@ def append_rows(draft: Draft, table: Table, rows: DataFrame) -> None:
 
 
 def delete_where(draft: Draft, table: Table, predicate: Column) -> DataFrame:
-    """Delete the rows for which the predicate is true, and return them. Where it is null, they stay.
+    """Delete the rows for which the predicate is true, and return them for use until it is published.
 
-    Of a partitioned table, only the partitions that hold such rows are rewritten.
+    Where the predicate is null, rows stay. Of a partitioned table, only the partitions with such rows are rewritten.
     """
     if not table.partition_by:
         stored = draft.read(table)
@@ -28,7 +28,7 @@ def delete_where(draft: Draft, table: Table, predicate: Column) -> DataFrame:
         return stored.where(predicate)
 
     affected = distinct_values(draft.read(table).where(predicate), table.partition_by)
-    stored = draft.read_partitions(table, affected)
+    stored = draft.read(table, affected)
     if affected:
         draft.replace_partitions(table, stored.where(~holds(predicate)), affected)
     return stored.where(predicate)

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tripmart.operators.layouts import conform
 from tripmart.operators.models import stage_zones
 from tripmart.operators.zones import parse_zone_lines
-from tripmart.plans.lake.deliveries import Deliveries, as_deliveries
+from tripmart.plans.lake.deliveries import Deliveries, as_deliveries, files_of
 from tripmart.schemas import LAKE_TRIPS, TAXI_ZONES
-from tripmart.sources.catalog import publish_view, register
+from tripmart.sources.catalog import publish_view
 from tripmart.sources.inputs import read_lookup_lines, scan
 from tripmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
-LAKE = Table("lake_trips")
+LAKE = Table("lake_trips", in_catalog=True)
+LAKE_FILES = Table("lake_files")
 ZONE_LOOKUP = Table("taxi_zones")
 REJECTED_ZONE_LINES = Table("rejected_zone_lines")
 
@@ -24,13 +25,16 @@ REJECTED_ZONE_LINES = Table("rejected_zone_lines")
 def reload_lake(warehouse: Warehouse, source: str | Deliveries, recreate: bool = False) -> DataFrame:
     """Replace the lake table with the raw files at ``source``, register it, and return it read by name.
 
+    Its rows do not name their files, so these are listed in a table of their own, which builds pass on to the fact.
     An existing table with other columns is only redefined if ``recreate`` is set.
     """
     draft = warehouse.draft()
-    if draft.has(LAKE) and draft.schema(LAKE) != LAKE_TRIPS and not recreate:
+    if warehouse.has(LAKE) and warehouse.schema(LAKE) != LAKE_TRIPS and not recreate:
         raise ValueError(f"{LAKE.name} exists with other columns; reload it with the recreate option")
-    draft.replace(LAKE, conform(as_deliveries(source).read(warehouse.spark)))
-    return register(draft.publish(), LAKE)
+    raw = as_deliveries(source).read(warehouse.spark)
+    draft.replace(LAKE, conform(raw))
+    draft.replace(LAKE_FILES, files_of(raw))
+    return warehouse.spark.table(draft.publish().catalog_name(LAKE.name))
 
 
 def seed_lookup(warehouse: Warehouse, path: str) -> DataFrame:
@@ -50,7 +54,7 @@ def load_zone_lookup(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     draft = warehouse.draft()
     draft.replace(ZONE_LOOKUP, parsed.where(is_zone).select("line_no", *TAXI_ZONES))
     draft.replace(REJECTED_ZONE_LINES, parsed.where(~is_zone).select("line_no", "csv_line", "problem"))
-    release = draft.publish()
-    if rejected := release.read(REJECTED_ZONE_LINES).count():
+    warehouse = draft.publish()
+    if rejected := warehouse.read(REJECTED_ZONE_LINES).count():
         logger.warning("%d lines of the lookup are no zones; see table %s", rejected, REJECTED_ZONE_LINES.name)
-    return publish_view(stage_zones(release.read(ZONE_LOOKUP), keep=["line_no"]), "stg_taxi_zones")
+    return publish_view(stage_zones(warehouse.read(ZONE_LOOKUP), keep=["line_no"]), "stg_taxi_zones")

@@ -12,7 +12,7 @@ from tripmart.operators.reconciliation import row_differences
 from tripmart.operators.rollups import trip_totals
 from tripmart.plans.lake import drift, ingest, reissues, snapshots
 from tripmart.schemas import LAKE_TRIPS
-from tripmart.sources.catalog import catalog_name, refresh_table
+from tripmart.sources.catalog import refresh_table
 from tripmart.sources.files import parquet_writer
 from tripmart.sources.inputs import input_path, read_input
 from tripmart.sources.scratch import materialize
@@ -50,9 +50,8 @@ def ingest_drifted(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put corrected files in place of their earlier copies, and report what became of each file."""
     warehouse = Warehouse.scratch(spark)
-    before = reissues.store_deliveries(warehouse, read_input(spark, data_dir, "raw_trips"))
-    after = reissues.apply_reissues(warehouse, read_input(spark, data_dir, "reissued_trips"))
-    return reissues.reissue_report(before, after)
+    reissues.store_deliveries(warehouse, read_input(spark, data_dir, "raw_trips"))
+    return reissues.apply_and_report(warehouse, read_input(spark, data_dir, "reissued_trips"))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_lake_table(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 2, 28)) -> DataFrame:
     """What an external table shows with the loads up to a cutoff, and after the rest is added and refreshed."""
     warehouse = Warehouse.scratch(spark)
-    name, folder = catalog_name(warehouse, "external_trips"), warehouse.path("external_trips")
+    name, folder = warehouse.catalog_name("external_trips"), warehouse.path("external_trips")
     raw = read_input(spark, data_dir, "raw_trips")
     early = F.col("load_date") <= date_literal(cutoff)
 
@@ -84,18 +83,18 @@ def refresh_lake_table(spark: SparkSession, data_dir: str, cutoff: date = date(2
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit every load as a snapshot and list the snapshots with what each added."""
-    release = snapshots.commit_loads(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips"))
-    return release.read(snapshots.SNAPSHOTS)
+    warehouse = snapshots.commit_loads(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips"))
+    return warehouse.read(snapshots.SNAPSHOTS)
 
 
 def read_as_of(spark: SparkSession, data_dir: str, as_of: date = date(2023, 2, 15)) -> DataFrame:
     """Daily trips and revenue as the lake showed them on an earlier date, beside what it shows now."""
-    release = snapshots.commit_loads(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips"))
+    warehouse = snapshots.commit_loads(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips"))
 
     def daily(snapshot: DataFrame, suffix: str) -> DataFrame:
         totals = trip_totals(with_pickup_date(stage_trips(snapshot)), "pickup_date")
         return totals.toDF("pickup_date", f"trips_{suffix}", f"revenue_{suffix}")
 
-    then = daily(snapshots.read_snapshot(release, as_of), "then")
-    now = daily(snapshots.read_snapshot(release), "now")
+    then = daily(snapshots.read_snapshot(warehouse, as_of), "then")
+    now = daily(snapshots.read_snapshot(warehouse), "now")
     return then.join(now, "pickup_date", "right").fillna(0)

@@ -12,16 +12,19 @@ from tripmart.schemas import DELIVERY, LAKE_TRIPS
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Table, Warehouse
 
-# Files are hashed into this many partitions, so that replacing one rewrites little besides it.
-FILE_BUCKETS = 1024
+# The files of a load are hashed into this many partitions, so that replacing one rewrites little of its own load
+# and nothing of any other.
+BUCKETS_PER_LOAD = 64
 
 DELIVERED = Table("delivered_trips", partition_by="file_bucket")
+DELIVERED_FILES = Table("delivered_files")
 DELIVERED_SCHEMA = {**DELIVERY, **LAKE_TRIPS}
 
 
 def with_file_bucket(rows: DataFrame) -> DataFrame:
-    """Add the partition that a row's file is stored in."""
-    return rows.withColumn("file_bucket", F.pmod(F.xxhash64("source_file"), FILE_BUCKETS))
+    """Add the partition that a row's file is stored in: its load, and a bucket within that."""
+    bucket = F.pmod(F.xxhash64("source_file"), BUCKETS_PER_LOAD)
+    return rows.withColumn("file_bucket", F.concat_ws("_", "load_date", bucket))
 
 
 def latest_copies(reissued: DataFrame) -> DataFrame:
@@ -53,7 +56,9 @@ class Reissue:
 def store_deliveries(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Start the table over from first deliveries, keeping each row's file."""
     rows = conform(raw, DELIVERED_SCHEMA).withColumn("reissued", F.lit(False))
-    return warehouse.replace(DELIVERED, with_file_bucket(rows))
+    draft = warehouse.draft()
+    draft.replace(DELIVERED_FILES, draft.replace(DELIVERED, with_file_bucket(rows)).select(*DELIVERY, "reissued").distinct())
+    return draft.publish().read(DELIVERED)
 
 
 def apply_reissues(warehouse: Warehouse, reissued: DataFrame) -> DataFrame:
@@ -62,24 +67,27 @@ def apply_reissues(warehouse: Warehouse, reissued: DataFrame) -> DataFrame:
     A copy is ignored if the table holds a reissue of that file that is at least as new, so reissues can be
     applied again or in any order.
     """
-    draft = warehouse.draft()
-    applied = latest_copies(draft.read(DELIVERED).where("reissued")).toDF("source_file", "applied_date")
+    draft, listed = warehouse.draft(), warehouse.read(DELIVERED_FILES)
+    applied = latest_copies(listed.where("reissued")).toDF("source_file", "applied_date")
     outdated = F.col("load_date") <= F.col("applied_date")
     newer = latest_copies(reissued).join(applied, "source_file", "left").where(~holds(outdated))
     reissue = Reissue(reissued, newer.select(*DELIVERY))
 
-    buckets = distinct_values(with_file_bucket(reissue.copies), "file_bucket")
-    if not buckets:
-        return draft.read(DELIVERED)
-    kept = reissue.untouched(draft.read_partitions(DELIVERED, buckets))
+    if reissue.copies.isEmpty():
+        return warehouse.read(DELIVERED)
+    buckets = distinct_values(with_file_bucket(reissue.superseded(listed)), "file_bucket")
+    kept = reissue.untouched(draft.read(DELIVERED, buckets))
     added = with_file_bucket(reissue.rows.withColumn("reissued", F.lit(True)))
     draft.replace_partitions(DELIVERED, kept.unionByName(added), buckets)
+    copies = reissue.copies.withColumn("reissued", F.lit(True))
+    draft.replace(DELIVERED_FILES, reissue.untouched(listed).unionByName(copies))
     return draft.publish().read(DELIVERED)
 
 
-def reissue_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """For each file of the stored table, whether it was 'kept', 'replaced' or 'inserted', and what it holds."""
-    old = before.groupBy("source_file").agg(F.count("*").alias("rows_before"))
+def apply_and_report(warehouse: Warehouse, reissued: DataFrame) -> DataFrame:
+    """Apply reissues, and tell for each file whether it was 'kept', 'replaced' or 'inserted', and what it holds."""
+    old = materialize(warehouse.read(DELIVERED).groupBy("source_file").agg(F.count("*").alias("rows_before")))
+    after = apply_reissues(warehouse, reissued)
     new = after.groupBy("source_file").agg(
         F.bool_or("reissued").alias("reissued"),
         F.count("*").alias("rows_after"),

@@ -11,44 +11,43 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import date_literal
 from tripmart.operators.layouts import conform
 from tripmart.operators.relational import distinct_values
-from tripmart.plans.lake.deliveries import unseen_loads
+from tripmart.plans.lake.deliveries import take_new_files
 from tripmart.schemas import DELIVERY, LAKE_TRIPS
-from tripmart.sources.warehouse import Release, Table, Warehouse
+from tripmart.sources.warehouse import Table, Warehouse
 
 LOADED = Table("loaded_trips", partition_by="load_date")
+LOADED_FILES = Table("loaded_files")
 SNAPSHOTS = Table("snapshots")
 
 
-def commit_loads(warehouse: Warehouse, raw: DataFrame) -> Release:
+def commit_loads(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
     """Commit each load in ``raw`` that has no snapshot yet, however many, in one pass.
 
-    A new load dated before a committed one is refused, because it would change what that snapshot shows.
+    A new file that is not dated after every committed load is refused, because it would change a snapshot.
     """
-    draft = warehouse.draft()
-    committed = sorted(draft.partitions(LOADED)) if draft.has(LOADED) else []
-    fresh = unseen_loads(raw, map(date.fromisoformat, committed))
-    draft.append(LOADED, conform(fresh, {**LAKE_TRIPS, **DELIVERY}))
+    draft, committed = warehouse.draft(), warehouse.partitions(LOADED)
+    fresh, days = take_new_files(draft, LOADED_FILES, raw)
+    if committed and not (days and days[0].isoformat() > max(committed)):
+        draft.discard()
+        if days:
+            raise ValueError(f"a new file of {days[0]} is as old as or older than the snapshot of {max(committed)}")
+        return warehouse
 
     loads = (
-        draft.read(LOADED, last_writes=1)
+        draft.append(LOADED, conform(fresh, {**LAKE_TRIPS, **DELIVERY}))
         .groupBy("load_date")
         .agg(F.count_distinct("source_file").alias("added_files"), F.count("*").alias("added_rows"))
     )
     if committed:
-        added = draft.partitions(LOADED).keys() - set(committed)
-        if not added:
-            return draft.base
-        if min(added) < committed[-1]:
-            raise ValueError(f"the load of {min(added)} is older than the snapshot of {committed[-1]}")
-        loads = loads.unionByName(draft.read(SNAPSHOTS).select(*loads.columns))
+        loads = loads.unionByName(warehouse.read(SNAPSHOTS).select(*loads.columns))
     draft.replace(SNAPSHOTS, _numbered(loads))
     return draft.publish()
 
 
-def read_snapshot(release: Release, as_of: date = date.max) -> DataFrame:
+def read_snapshot(warehouse: Warehouse, as_of: date = date.max) -> DataFrame:
     """The rows of the latest snapshot not after a date; none if there is no such snapshot."""
-    earlier = release.read(SNAPSHOTS).where(F.col("load_date") <= date_literal(as_of))
-    return release.read_partitions(LOADED, distinct_values(earlier, "load_date"))
+    earlier = warehouse.read(SNAPSHOTS).where(F.col("load_date") <= date_literal(as_of))
+    return warehouse.read(LOADED, distinct_values(earlier, "load_date"))
 
 
 def _numbered(loads: DataFrame) -> DataFrame:

@@ -24,11 +24,10 @@ def check_fares(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Store each month's fitted tariff and the trips far off it; return the tariffs with their ``outliers``."""
     metered = learning.metered_trips(trips)
     draft = warehouse.draft()
-    draft.replace(TARIFFS, learning.fit_tariffs(metered))
-    tariffs = draft.read(TARIFFS)
+    tariffs = draft.replace(TARIFFS, learning.fit_tariffs(metered))
     draft.replace(FARE_OUTLIERS, learning.fare_outliers(metered, tariffs))
     outliers = draft.publish().read(FARE_OUTLIERS).groupBy("pickup_month").agg(F.count("*").alias("outliers"))
-    return tariffs.join(outliers, "pickup_month", "left").fillna({"outliers": 0})
+    return warehouse.read(TARIFFS).join(outliers, "pickup_month", "left").fillna({"outliers": 0})
 
 
 def train_zone_bounds(warehouse: Warehouse, trips: DataFrame) -> None:

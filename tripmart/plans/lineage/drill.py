@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import models
-from tripmart.operators.relational import union_all
 from tripmart.plans.lake.edits import append_rows, delete_where
 from tripmart.plans.marts.build import write_fact
+from tripmart.sources.inputs import literal_rows
 from tripmart.sources.warehouse import Draft, Table, Warehouse
 
 RAW_COPY = Table("drill_raw_trips", partition_by="load_date")
 CORRUPT_FILES = Table("drill_corrupt_files")
 
+_COUNTS = ("raw_rows", "sentinel_rows", "sentinel_files", "fact_rows", "rejected_rows")
+_STAGE_SCHEMA = {"stage": "string", **dict.fromkeys(_COUNTS, "bigint")}
+
 
 def run_drill(warehouse: Warehouse, raw: DataFrame, injected: DataFrame, is_corrupt: Column) -> DataFrame:
     """Account for the rows at three stages: 'baseline', 'injected', and 'repaired' by deleting all corrupt ones.
@@ -29,22 +32,17 @@ def run_drill(warehouse: Warehouse, raw: DataFrame, injected: DataFrame, is_corr
 
     draft = warehouse.draft()
     delete_where(draft, RAW_COPY, is_corrupt)
-    return union_all(baseline, damaged, _rebuild_and_trace(draft, "repaired", is_corrupt))
+    repaired = _rebuild_and_trace(draft, "repaired", is_corrupt)
+    return literal_rows(warehouse.spark, [baseline, damaged, repaired], _STAGE_SCHEMA)
 
 
-def _rebuild_and_trace(draft: Draft, stage: str, is_corrupt: Column) -> DataFrame:
+def _rebuild_and_trace(draft: Draft, stage: str, is_corrupt: Column) -> tuple:
     copy = draft.publish().read(RAW_COPY)
     fact = write_fact(draft.warehouse, models.with_measures(models.with_pickup_date(models.stage_trips(copy))))
     traced = copy.where(is_corrupt).groupBy("source_file").agg(F.count("*").alias("corrupt_rows"))
-    files = draft.warehouse.append(CORRUPT_FILES, traced.withColumn("stage", F.lit(stage)))
-    raw_rows, fact_rows = (rows.agg(F.count("*")).scalar() for rows in (copy, fact))
-    return files.agg(
-        F.zeroifnull(F.sum("corrupt_rows")).alias("sentinel_rows"), F.count("source_file").alias("sentinel_files")
-    ).select(
-        F.lit(stage).alias("stage"),
-        raw_rows.alias("raw_rows"),
-        "sentinel_rows",
-        "sentinel_files",
-        fact_rows.alias("fact_rows"),
-        (raw_rows - fact_rows).alias("rejected_rows"),
-    )
+    draft = draft.warehouse.draft()
+    files = draft.append(CORRUPT_FILES, traced.withColumn("stage", F.lit(stage)))
+    corrupt_rows, corrupt_files = files.agg(F.zeroifnull(F.sum("corrupt_rows")), F.count("source_file")).first()
+    draft.publish()
+    raw_rows, fact_rows = copy.count(), fact.count()
+    return stage, raw_rows, corrupt_rows, corrupt_files, fact_rows, raw_rows - fact_rows

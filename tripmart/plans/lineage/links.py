@@ -1,21 +1,35 @@
 """The stored table of dataset-to-dataset links, kept current from batches of run events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.operators import lineage
-from tripmart.sources.merging import MergingTable
-from tripmart.sources.warehouse import Release, Table, Warehouse
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.sources.scratch import materialized
+from tripmart.sources.warehouse import Table, Warehouse
 
-LINKS = MergingTable(Table("lineage_links"), lineage.merge_sightings)
+LINKS = Table("lineage_links")
+LAST_RUNS = Table("lineage_last_runs")
+COUNTED = Table("lineage_counted_runs")
 
 
 def merge_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Upsert the links that a batch of events reports. Batches may overlap, repeat or come in any order."""
-    draft = warehouse.draft()
-    LINKS.add(draft, lineage.link_sightings(events))
-    draft.publish()
+    """Upsert the links that a batch of events reports. Batches may overlap, repeat or come in any order.
+
+    The table has one row per link. A run adds to a link's count only if a digest of the two is not yet on record.
+    """
 
+    def with_stored(table: Table, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(warehouse.read(table).select(*rows.columns)) if warehouse.has(table) else rows
 
-def read_links(release: Release) -> DataFrame:
-    """One row per job and link, with its number of runs and when it was seen."""
-    return lineage.link_table(release.read(LINKS.table))
+    draft = warehouse.draft()
+    with materialized(lineage.link_sightings(events)) as sightings:
+        new = sightings.select("digest")
+        if warehouse.has(COUNTED):
+            # The record is narrowed to this batch as it is scanned, so that it need not be shuffled.
+            new = new.join(warehouse.read(COUNTED).join(broadcast_if_small(new), "digest", "semi"), "digest", "anti")
+        counted = draft.append(COUNTED, new).withColumn("runs", F.lit(1).cast("bigint"))
+        partials = sightings.join(counted, "digest", "left").drop("digest")
+        last_runs = draft.replace(LAST_RUNS, lineage.last_runs(with_stored(LAST_RUNS, lineage.last_runs(sightings))))
+        draft.replace(LINKS, lineage.link_table(with_stored(LINKS, partials), last_runs))
+    draft.publish()

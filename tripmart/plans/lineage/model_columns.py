@@ -1,0 +1,49 @@
+"""Column lineage of the warehouse's own models, in the layout that the lineage queries read."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmart.operators.layouts import LAKE_NAMES
+from tripmart.operators.models import ENDS
+from tripmart.plans.lake.ingest import LAKE, ZONE_LOOKUP
+from tripmart.plans.marts.build import DAILY, DIM_DATES, FACT, MODELS, define_models
+from tripmart.schemas import COLUMN_EDGES, LAKE_TRIPS, TAXI_ZONES
+from tripmart.sources.inputs import literal_rows
+
+_TIMES = ("pickup_datetime", "dropoff_datetime")
+
+# The input columns behind each computed column of a model. Any other column is copied from an input under its name.
+COMPUTED = {
+    "stg_taxi_trips": {"pickup_zone_id": ("pu_location_id",), "dropoff_zone_id": ("do_location_id",)},
+    "stg_taxi_zones": {"zone_id": ("locationid",), "zone_name": ("zonename",)},
+    "int_trips_enriched": {
+        "trip_duration_min": _TIMES,
+        "avg_speed_mph": ("trip_distance", *_TIMES),
+        "tip_pct": ("tip_amount", "fare_amount"),
+        **{f"{end}_{text}": (f"{end}_zone_id", "zone_id", text) for end in ENDS for text in ("zone_name", "borough")},
+    },
+    FACT.name: {"pickup_date": ("pickup_datetime",)},
+    DAILY.name: {
+        "trip_count": ("pickup_date",),
+        "total_fare": ("fare_amount",),
+        "total_tips": ("tip_amount",),
+        "total_revenue": ("total_amount",),
+        "avg_trip_distance": ("trip_distance",),
+        "avg_trip_duration_min": ("trip_duration_min",),
+        "avg_tip_pct": ("tip_pct",),
+    },
+}
+
+
+def model_column_edges(spark: SparkSession, namespace: str = "core") -> DataFrame:
+    """One row for each column of the lake or of a model and each column that it is made from."""
+    defined = define_models(literal_rows(spark, [], LAKE_TRIPS), literal_rows(spark, [], TAXI_ZONES))
+    columns = {LAKE.name: LAKE_TRIPS, ZONE_LOOKUP.name: TAXI_ZONES} | {name: rows.columns for name, rows in defined.items()}
+    computed = COMPUTED | {DIM_DATES.name: dict.fromkeys(columns[DIM_DATES.name], ("pickup_date",))}
+    raw_names = {lake: raw for raw, lake in LAKE_NAMES.items()}
+    edges = [(namespace, "ingest", "raw_trips", raw_names.get(name, name), LAKE.name, name) for name in LAKE_TRIPS]
+    for model in MODELS:
+        for column in columns[model.name]:
+            for source in computed.get(model.name, {}).get(column, (column,)):
+                (dataset,) = (name for name in model.inputs if source in columns[name])
+                edges.append((namespace, model.job_name, dataset, source, model.name, column))
+    return literal_rows(spark, edges, COLUMN_EDGES)

@@ -74,7 +74,7 @@ def lineage_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     early = F.col("received_at") <= timestamp_literal(first + (last - first) / 2 if first else datetime.max)
     for batch in (events.where(early), events.where(~early)):
         links.merge_events(warehouse, batch)
-    return links.read_links(warehouse.current())
+    return warehouse.read(links.LINKS)
 
 
 def reconcile_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import exact_sum
-from tripmart.operators import models
+from tripmart.operators import models, rollups
 from tripmart.operators.relational import union_all
-from tripmart.sources.catalog import publish_view
+from tripmart.operators.zones import require_unique_ids
+from tripmart.plans.lake.deliveries import files_of
+from tripmart.sources.catalog import publish_alias, publish_view
+from tripmart.sources.merging import MergingTable
 from tripmart.sources.run_log import RunLog
-from tripmart.sources.warehouse import Draft, Release, Table, Warehouse
+from tripmart.sources.warehouse import Draft, Table, Warehouse
 
-# Trips are delivered by the week, so a task's rows span few days and need no shuffle to give files that skip well.
-FACT = Table("fct_trips", partition_by="pickup_month", sort_by=("pickup_date", "pickup_zone_id"))
-DIM_ZONES = Table("dim_zones", sort_by=("zone_id",))
-DIM_DATES = Table("dim_dates", sort_by=("date_day",))
-DAILY = Table("agg_daily_revenue", sort_by=("pickup_date",))
+FACT = Table("fct_trips", partition_by="pickup_month", sort_by=("pickup_date", "pickup_zone_id"), in_catalog=True)
+DIM_ZONES = Table("dim_zones", sort_by=("zone_id",), in_catalog=True)
+DIM_DATES = Table("dim_dates", sort_by=("date_day",), in_catalog=True)
+DAILY = Table("agg_daily_revenue", sort_by=("pickup_date",), in_catalog=True)
+REVENUE_ROLLUP = MergingTable(Table("mv_daily_revenue"), lambda rows: rollups.merge_rollup(rows, ["pickup_date"]))
+
+# The delivered files whose trips are in the fact, and the note that says whether that list is known.
+FACT_FILES = Table("fact_files")
+FACT_FILES_KNOWN = "fact_files_known"
 
 
 @dataclass(frozen=True)
@@ -39,16 +46,24 @@ class Model:
         """The model's rows, not yet computed."""
         return self.transform(*(available[name] for name in self.inputs))
 
-    def build(self, draft: Draft, available: Mapping[str, DataFrame]) -> DataFrame:
+    def build(self, draft: Draft, available: Mapping[str, DataFrame], files: DataFrame | None) -> DataFrame:
         """Write the model into the draft if it is a table, and return it as its dependents should read it."""
-        if self.table:
-            rows = self.define(available)
-            draft.replace(self.table, models.with_pickup_month(rows) if self.table == FACT else rows)
-        return self.open(draft, available)
+        if self.table == FACT:
+            return replace_fact(draft, self.define(available), files)
+        if self.table == DIM_DATES and DAILY.name in available:
+            # The daily mart has the fact's dates and is far smaller.
+            return draft.replace(DIM_DATES, self.transform(available[DAILY.name]))
+        return draft.replace(self.table, self.define(available)) if self.table else self.define(available)
+
+    def open(self, warehouse: Warehouse, available: Mapping[str, DataFrame]) -> DataFrame:
+        """The model as readers see it."""
+        return warehouse.read(self.table) if self.table else self.define(available)
 
-    def open(self, release: Release, available: Mapping[str, DataFrame]) -> DataFrame:
-        """The model as it stands in a release."""
-        return release.read(self.table) if self.table else self.define(available)
+    def serve(self, warehouse: Warehouse, available: Mapping[str, DataFrame]) -> DataFrame:
+        """Let SQL in this session name the published model without its database, and return it read by that name."""
+        if not self.table:
+            return publish_view(self.define(available), self.name)
+        return publish_alias(warehouse.spark, warehouse.catalog_name(self.name), self.name)
 
 
 MODELS = (
@@ -61,14 +76,15 @@ MODELS = (
     Model(DIM_DATES.name, (FACT.name,), models.date_dimension, DIM_DATES),
 )
 MODEL_NAMES = tuple(model.name for model in MODELS)
+TRIP_MODELS = ("stg_taxi_trips", "int_trips_enriched", FACT.name)
 VIEW_NAMES = tuple(model.name for model in MODELS if not model.table)
 
 
-def define_models(lake: DataFrame, lookup: DataFrame, release: Release | None = None) -> dict[str, DataFrame]:
-    """All models by name. The tables are read from the release, or without one are computed when used."""
+def define_models(lake: DataFrame, lookup: DataFrame, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
+    """All models by name. The tables are read from the warehouse, or without one are computed when used."""
     available = {"lake_trips": lake, "taxi_zones": lookup}
     for model in MODELS:
-        available[model.name] = model.open(release, available) if release else model.define(available)
+        available[model.name] = model.open(warehouse, available) if warehouse else model.define(available)
     return {name: available[name] for name in MODEL_NAMES}
 
 
@@ -78,39 +94,70 @@ def build_models(
     lookup: DataFrame,
     select: Collection[str] = MODEL_NAMES,
     log: RunLog | None = None,
+    files: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Rebuild the selected models in full, publish them together, and return them as SQL now sees them.
 
     A table that is not selected is used as it stands, and must exist if a selected model reads it.
     With a ``log``, each model is recorded as a run that completes when all are published.
+    ``files`` lists the delivered files behind a lake whose rows do not name them, so that later loads can skip them.
     """
     if unknown := set(select) - set(MODEL_NAMES):
         raise ValueError(f"no such models: {sorted(unknown)}")
     needed = {name for model in MODELS if model.name in select for name in model.inputs}
-    draft = warehouse.draft()
+    if FACT.name in select:
+        require_unique_ids(models.stage_zones(lookup))
+    draft, files = warehouse.draft(), files_of(lake) if files is None else files
     available = {"lake_trips": lake, "taxi_zones": lookup}
     with ExitStack() as runs:
         for model in MODELS:
             if model.name in select:
                 if log:
                     runs.enter_context(log.run(model.job_name, model.inputs, model.name))
-                available[model.name] = model.build(draft, available)
+                available[model.name] = model.build(draft, available, files)
             elif model.name in needed or not model.table:
-                available[model.name] = model.open(draft, available)
+                available[model.name] = model.open(warehouse, available)
         draft.publish()
-    return {name: publish_view(available[name], name) for name in MODEL_NAMES if name in select}
+    return {model.name: model.serve(warehouse, available) for model in MODELS if model.name in select}
 
 
 def write_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Replace the stored fact and return it, with its ``pickup_month`` partition column."""
-    return warehouse.replace(FACT, models.with_pickup_month(fact))
+    draft = warehouse.draft()
+    replace_fact(draft, fact, files=None)
+    return draft.publish().read(FACT)
+
+
+def replace_fact(draft: Draft, fact: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Stage a whole fact with the list of its delivered files, if known, and the rollup if that follows the fact."""
+    stored = draft.replace(FACT, models.with_pickup_month(fact))
+    draft.notes[FACT_FILES_KNOWN] = files is not None
+    if files is not None:
+        draft.replace(FACT_FILES, files)
+    if rollup_follows_fact(draft.warehouse):
+        draft.replace(REVENUE_ROLLUP.table, rollups.revenue_partials(stored))
+    return stored
+
+
+def replace_daily(draft: Draft, daily: DataFrame) -> DataFrame:
+    """Stage the daily mart, and stretch or shrink the calendar to it if there is one."""
+    stored = draft.replace(DAILY, daily)
+    if draft.warehouse.has(DIM_DATES):
+        draft.replace(DIM_DATES, models.date_dimension(stored))
+    return stored
+
+
+def attach_rollup(warehouse: Warehouse) -> None:
+    """Fill the revenue rollup from the stored fact. Every job that changes the fact then keeps it in step."""
+    draft = warehouse.draft()
+    REVENUE_ROLLUP.claim(draft, FACT.name)
+    draft.replace(REVENUE_ROLLUP.table, rollups.revenue_partials(warehouse.read(FACT)))
+    draft.publish()
 
 
-def replace_daily(draft: Draft, daily: DataFrame) -> None:
-    """Replace the daily mart, and stretch or shrink the calendar to it if there is one."""
-    draft.replace(DAILY, daily)
-    if draft.has(DIM_DATES):
-        draft.replace(DIM_DATES, models.date_dimension(draft.read(DAILY)))
+def rollup_follows_fact(warehouse: Warehouse) -> bool:
+    """Whether the rollup has been attached to the fact, rather than to a stream or to nothing."""
+    return REVENUE_ROLLUP.fed_by(warehouse) == FACT.name
 
 
 def control_totals(built: Mapping[str, DataFrame]) -> DataFrame:

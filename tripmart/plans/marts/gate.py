@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trips as trip
 from tripmart.operators import models
-from tripmart.plans.marts.build import FACT, replace_daily
+from tripmart.operators.suites import run_suite
+from tripmart.operators.zones import require_unique_ids
+from tripmart.plans.lake.deliveries import files_of
+from tripmart.plans.marts.build import DAILY, FACT, TRIP_MODELS, replace_daily, replace_fact
+from tripmart.plans.quality.model_tests import MODEL_TESTS
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.warehouse import Table, Warehouse
 
@@ -19,30 +23,33 @@ _ATTEMPT_SCHEMA = {
     "warning_rows": "bigint",
     "published": "boolean",
     "served_trips": "bigint",
+    "failed_tests": "array<string>",
 }
 
 
-def offer_build(warehouse: Warehouse, delivered: DataFrame, zones: DataFrame) -> bool:
+def offer_build(warehouse: Warehouse, delivered: DataFrame, zones: DataFrame, files: DataFrame | None = None) -> bool:
     """Build a candidate out of readers' sight, test it, and return whether it was published.
 
-    Trips with too many passengers block it and are kept for inspection; implausible trips only warn.
-    Readers get both new tables or keep both old ones. Every attempt is recorded.
+    Any error test of the trips or of the daily mart blocks it, and trips with too many passengers are kept for
+    inspection; implausible trips only warn. Readers get both new tables or keep both old ones. Every attempt is
+    recorded. ``files`` are those that the build stands for, by default the ones that its rows name.
     """
+    fact = models.trip_fact(models.enrich_trips(models.stage_trips(delivered), require_unique_ids(zones)))
     candidate = warehouse.draft()
-    fact = models.trip_fact(models.enrich_trips(models.stage_trips(delivered), zones))
-    candidate.replace(FACT, models.with_pickup_month(fact))
-    stored = candidate.read(FACT)
-    replace_daily(candidate, models.daily_revenue(stored))
-
-    blocks = trip.too_many_passengers()
-    trip_count, blocking, warning = stored.agg(F.count("*"), F.count_if(blocks), F.count_if(trip.implausible())).first()
-
-    outcome = warehouse.draft() if blocking else candidate
-    attempt = outcome.marks["publish_attempts"] = outcome.marks.get("publish_attempts", 0) + 1
-    if blocking:
-        outcome.append(BLOCKING_TRIPS, stored.where(blocks).withColumn("attempt", F.lit(attempt)))
-    served = outcome.read(FACT).count() if outcome.has(FACT) else 0
-    record = (attempt, trip_count, blocking, warning, not blocking, served)
+    stored = replace_fact(candidate, fact, files_of(delivered) if files is None else files)
+    tested = {**dict.fromkeys(TRIP_MODELS, stored), DAILY.name: replace_daily(candidate, models.daily_revenue(stored))}
+    results = run_suite(tested, [test for test in MODEL_TESTS if test.model in tested]).collect()
+    failures = {result.test_name: result.failures for result in results}
+    failed = sorted({result.test_name for result in results if result.status == "fail"})
+
+    outcome = warehouse.draft() if failed else candidate
+    attempt = outcome.notes["publish_attempts"] = warehouse.note("publish_attempts", 0) + 1
+    served = trip_count = stored.count()
+    if failed:
+        outcome.append(BLOCKING_TRIPS, stored.where(trip.too_many_passengers()).withColumn("attempt", F.lit(attempt)))
+        served = warehouse.read(FACT).count() if warehouse.has(FACT) else 0
+    record = (attempt, trip_count, failures["passenger_limit"], failures["trip_plausible"], not failed, served, failed)
     outcome.append(ATTEMPTS, literal_rows(warehouse.spark, [record], _ATTEMPT_SCHEMA))
     outcome.publish()
-    return not blocking
+    candidate.discard()
+    return not failed

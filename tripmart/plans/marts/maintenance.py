@@ -11,61 +11,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_of, on_days
-from tripmart.operators import models
-from tripmart.operators.checks import check_unique
+from tripmart.operators import models, rollups
 from tripmart.operators.relational import distinct_values
-from tripmart.operators.zones import merge_zones
-from tripmart.plans.lake.deliveries import unseen_loads
+from tripmart.operators.zones import merge_zones, require_unique_ids
+from tripmart.plans.lake.deliveries import take_new_files
 from tripmart.plans.lake.edits import delete_where
 from tripmart.plans.lake.ingest import ZONE_LOOKUP
-from tripmart.plans.marts.build import DAILY, DIM_ZONES, FACT, replace_daily
+from tripmart.plans.marts.build import (
+    DAILY,
+    DIM_ZONES,
+    FACT,
+    FACT_FILES,
+    FACT_FILES_KNOWN,
+    REVENUE_ROLLUP,
+    replace_daily,
+    rollup_follows_fact,
+)
 from tripmart.schemas import TAXI_ZONES
 from tripmart.sources.scratch import materialize
-from tripmart.sources.warehouse import Draft, Release, Warehouse
-
-
-def loads_taken(release: Release) -> list[date]:
-    """The loads in the fact. A fact from a full rebuild does not know its loads, and counts as having none."""
-    if not release.has(FACT) or "load_date" not in release.schema(FACT):
-        return []
-    return [date.fromisoformat(day) for day in release.marks.get("loads_taken", [])]
+from tripmart.sources.warehouse import Draft, Warehouse
 
 
 def load_new_trips(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> list[date]:
-    """Append the loads not yet taken to the fact, each trip to the month of its pickup, and return their dates.
+    """Append the files not yet taken to the fact, each trip to the month of its pickup, and return their load dates.
 
-    The rows and the record of their loads are published together, so a stop neither loses nor doubles any.
-    A fact from a full rebuild is started over, so the first run after one must be given all loads.
+    Files that a full build took count as taken. The rows and the record of their files are published together,
+    so a stop neither loses nor doubles any. A fact that was built from rows of unknown files is refused.
     """
     draft = warehouse.draft()
-    taken = loads_taken(draft)
-    fresh = unseen_loads(raw, taken)
-    new_loads = sorted(distinct_values(fresh, "load_date"))
-    if not new_loads and draft.has(FACT):
+    if warehouse.has(FACT) and not warehouse.note(FACT_FILES_KNOWN):
+        raise LookupError(f"nothing says which files are in {FACT.name}; rebuild it from delivered files before loading")
+    require_unique_ids(zones)
+    fresh, days = take_new_files(draft, FACT_FILES, raw)
+    if not days and warehouse.has(FACT):
+        draft.discard()
         return []
 
     enriched = models.enrich_trips(models.stage_trips(fresh, ["load_date"]), zones)
-    rows = models.with_pickup_month(models.trip_fact(enriched, ["load_date"]))
-    if taken:
-        draft.append(FACT, rows)
-        _restate_days(draft, draft.read(FACT, last_writes=1))
-    else:
-        draft.replace(FACT, rows)
-        if draft.has(DAILY):
-            replace_daily(draft, models.daily_revenue(draft.read(FACT)))
-    draft.marks["loads_taken"] = sorted(day.isoformat() for day in taken + new_loads)
+    _restate_days(draft, draft.append(FACT, models.with_pickup_month(models.trip_fact(enriched, ["load_date"]))))
+    draft.notes[FACT_FILES_KNOWN] = True
     draft.publish()
-    return new_loads
+    return days
 
 
-def delete_trips(warehouse: Warehouse, predicate: Column) -> Release:
-    """Delete trips from the fact and recompute the daily mart for the days they were on."""
+def delete_trips(warehouse: Warehouse, predicate: Column) -> int:
+    """Delete trips from the fact, recompute what derives from the days they were on, and return their number."""
     draft = warehouse.draft()
     deleted = delete_where(draft, FACT, predicate)
-    if draft.folders(FACT) == draft.base.folders(FACT):
-        return draft.base
-    _restate_days(draft, deleted)
-    return draft.publish()
+    if count := deleted.count():
+        _restate_days(draft, deleted)
+        draft.publish()
+    return count
 
 
 def merge_zone_edition(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
@@ -74,13 +70,11 @@ def merge_zone_edition(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     A stored lookup gets the merged zones too, or the next rebuild would bring the old labels back.
     """
     draft = warehouse.draft()
-    merged = materialize(merge_zones(draft.read(DIM_ZONES), edition))
-    if repeated := check_unique(merged, "zone_id").first():
-        raise ValueError(f"zone {repeated.zone_id} is in the dimension twice and would multiply its trips")
+    merged = require_unique_ids(materialize(merge_zones(draft.read(DIM_ZONES), edition)))
     changed = merged.where(F.col("outcome").isin("inserted", "updated"))
     if not changed.isEmpty():
         draft.replace(DIM_ZONES, models.zone_dimension(merged))
-        if draft.has(ZONE_LOOKUP):
+        if draft.warehouse.has(ZONE_LOOKUP):
             lookup_names = {"zone_id": "locationid", "zone_name": "zonename"}
             draft.replace(ZONE_LOOKUP, merged.withColumnsRenamed(lookup_names).select(*TAXI_ZONES))
         _relabel_fact(draft, changed)
@@ -91,29 +85,32 @@ def merge_zone_edition(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
 def compact_fact(warehouse: Warehouse, min_rows_per_file: int = 250_000) -> list[int]:
     """Rewrite the months that lie in several files smaller than that on average, and return them.
 
-    Every task and every load that meets a late or stray trip adds a file to that trip's month.
+    Every load that brings a late or stray trip adds a file to that trip's month.
     """
     draft = warehouse.draft()
     scattered = sorted(
         month
         for month, trips in draft.read(FACT).groupBy("pickup_month").count().collect()
-        if len(draft.read_partitions(FACT, [month]).inputFiles()) > math.ceil(trips / min_rows_per_file)
+        if len(draft.read(FACT, [month]).inputFiles()) > math.ceil(trips / min_rows_per_file)
     )
     if scattered:
-        # Unlike repartitioning, rebalancing splits a large month over many tasks.
-        gathered = draft.read_partitions(FACT, scattered).hint("rebalance", "pickup_month")
-        draft.replace_partitions(FACT, gathered, scattered)
+        draft.replace_partitions(FACT, draft.read(FACT, scattered), scattered)
         draft.publish()
     return scattered
 
 
 def _restate_days(draft: Draft, touched: DataFrame) -> None:
-    if not draft.has(DAILY):
+    has_daily, has_rollup = draft.warehouse.has(DAILY), rollup_follows_fact(draft.warehouse)
+    if not (has_daily or has_rollup):
         return
     days = distinct_values(touched, "pickup_date")
     restated = on_days("pickup_date", days)
-    trips = draft.read_partitions(FACT, map(month_of, days)).where(restated)
-    replace_daily(draft, draft.read(DAILY).where(~restated).unionByName(models.daily_revenue(trips)))
+    trips = draft.read(FACT, map(month_of, days)).where(restated)
+    if has_daily:
+        replace_daily(draft, draft.read(DAILY).where(~restated).unionByName(models.daily_revenue(trips)))
+    if has_rollup:
+        other_days = draft.read(REVENUE_ROLLUP.table).where(~restated)
+        draft.replace(REVENUE_ROLLUP.table, other_days.unionByName(rollups.revenue_partials(trips)))
 
 
 def _relabel_fact(draft: Draft, changed: DataFrame) -> None:
@@ -122,8 +119,8 @@ def _relabel_fact(draft: Draft, changed: DataFrame) -> None:
     months = distinct_values(used.join(changed, "zone_id"), "pickup_month")
     if not months:
         return
-    stored = draft.read_partitions(FACT, months)
+    stored = draft.read(FACT, months)
     relabelled = models.with_zone_labels(stored.drop(*models.LABEL_COLUMNS), draft.read(DIM_ZONES))
     draft.replace_partitions(FACT, relabelled.select(*stored.columns), months)
-    if draft.read_partitions(FACT, months).count() != stored.count():
+    if draft.read(FACT, months).count() != stored.count():
         raise RuntimeError("relabelling changed the number of trips")

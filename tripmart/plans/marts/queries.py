@@ -16,6 +16,7 @@ from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, build_
 from tripmart.plans.marts.refresh import Refresh, outcome_report
 from tripmart.sources.catalog import publish_view
 from tripmart.sources.inputs import input_path, read_input
+from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -71,7 +72,7 @@ def gated_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, zones = read_input(spark, data_dir, "raw_trips"), staged_zones(spark, data_dir)
     gate.offer_build(warehouse, raw, zones)
     gate.offer_build(warehouse, Reissue(read_input(spark, data_dir, "reissued_trips")).applied_to(raw), zones)
-    return warehouse.read(gate.ATTEMPTS)
+    return warehouse.read(gate.ATTEMPTS).drop("failed_tests")
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 2, 28)) -> DataFrame:
@@ -89,12 +90,10 @@ def delete_bad_trips(spark: SparkSession, data_dir: str, first_day: date = date(
     stored = write_fact(warehouse, measured_trips(spark, data_dir))
     warehouse.replace(DAILY, models.daily_revenue(stored))
     bad = (F.col("fare_amount") < 0) | (F.col("pickup_date") < date_literal(first_day))
-    remaining = maintenance.delete_trips(warehouse, bad).read(FACT)
-
-    before = stored.groupBy("pickup_month").agg(
-        F.count("*").alias("rows_before"), F.count_if(bad).alias("rows_deleted")
-    )
-    after = trip_totals(remaining, "pickup_month").toDF("pickup_month", "rows_after", "revenue_after")
+    counts = F.count("*").alias("rows_before"), F.count_if(bad).alias("rows_deleted")
+    before = materialize(stored.groupBy("pickup_month").agg(*counts))
+    maintenance.delete_trips(warehouse, bad)
+    after = trip_totals(warehouse.read(FACT), "pickup_month").toDF("pickup_month", "rows_after", "revenue_after")
     return before.join(after, "pickup_month", "left").fillna(0)
 
 

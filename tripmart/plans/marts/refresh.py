@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.suites import Models, RowTest, run_suite
 from tripmart.plans.lake.deliveries import Deliveries, as_deliveries
-from tripmart.plans.lake.ingest import LAKE, reload_lake
+from tripmart.plans.lake.ingest import LAKE, LAKE_FILES, reload_lake
 from tripmart.plans.marts.build import MODELS, Model
 from tripmart.plans.quality.model_tests import MODEL_TESTS, RESULT_LOG, as_log_rows
-from tripmart.sources.catalog import publish_view
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.run_log import RunLog
 from tripmart.sources.warehouse import Draft, Warehouse
@@ -52,9 +51,12 @@ class Refresh:
             if not all(name in available for name in model.inputs):
                 outcomes[model.name] = Outcome("skipped")
                 continue
-            outcomes[model.name] = self._recorded(model.name) or self._build_and_test(model, available)
+            resumed = self._recorded(model.name)
+            outcomes[model.name] = resumed or self._build_and_test(model, available)
             if outcomes[model.name].status == "ok":
-                available[model.name] = publish_view(model.open(self.warehouse.current(), available), model.name)
+                if resumed and model.table:
+                    self.warehouse.register(model.table)
+                available[model.name] = model.serve(self.warehouse, available)
         if not self._recorded(RESULT_LOG.name):
             self._log_results([row for outcome in outcomes.values() for row in outcome.test_results])
         return outcomes
@@ -67,10 +69,11 @@ class Refresh:
     def _build_and_test(self, model: Model, available: Models) -> Outcome:
         with self.log.run(model.job_name, model.inputs, model.name) as run:
             draft = self.warehouse.draft()
-            rows = model.build(draft, available)
+            rows = model.build(draft, available, self.warehouse.read(LAKE_FILES))
             run.row_count, results = _count_and_test(model.name, {**available, model.name: rows})
             if failed := [result.test_name for result in results if result.status == "fail"]:
                 run.error = f"failed tests: {', '.join(failed)}"
+                draft.discard()
                 return self._finish(self.warehouse.draft(), model.name, Outcome("failed", run.row_count, results))
             return self._finish(draft, model.name, Outcome("ok", run.row_count, results))
 
@@ -80,13 +83,13 @@ class Refresh:
         self._finish(draft, RESULT_LOG.name, Outcome("ok", len(results)))
 
     def _finish(self, draft: Draft, step: str, outcome: Outcome) -> Outcome:
-        draft.marks[f"refresh:{step}"] = {"run_id": self.run_id, "outcome": vars(outcome)}
+        draft.notes[f"refresh:{step}"] = {"run_id": self.run_id, "outcome": vars(outcome)}
         draft.publish()
         return outcome
 
     def _recorded(self, step: str) -> Outcome | None:
-        mark = self.warehouse.current().marks.get(f"refresh:{step}")
-        return Outcome(**mark["outcome"]) if mark and mark["run_id"] == self.run_id else None
+        note = self.warehouse.note(f"refresh:{step}")
+        return Outcome(**note["outcome"]) if note and note["run_id"] == self.run_id else None
 
 
 def outcome_report(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFrame:

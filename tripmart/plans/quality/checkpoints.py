@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.times import timestamp_literal, utc_now
 from tripmart.functions.trips import DISTANCE_RANGE_MILES, DURATION_RANGE_MINUTES
+from tripmart.operators.relational import top_per_group, union_all
 from tripmart.operators.rules import check_between, run_rules
 from tripmart.operators.zones import check_zone_edition
 from tripmart.sources.inputs import literal_rows
@@ -20,14 +22,45 @@ ZONE_RESULTS = Table("zone_results", partition_by="run_id")
 PHYSICS_SUITE = (("trip_distance", *DISTANCE_RANGE_MILES), ("trip_duration_min", *DURATION_RANGE_MINUTES))
 
 _SUITE_SCHEMA = {"table_name": "string", "column_name": "string", "min_value": "double", "max_value": "double"}
+_CHECK_SCHEMA = {
+    "run_id": "string",
+    "run_at": "timestamp_ntz",
+    "suite_name": "string",
+    "passed": "boolean",
+    "acceptable": "boolean",
+}
 
 
 def store_validation(warehouse: Warehouse, table: Table, results: DataFrame, run_id: str | None = None) -> DataFrame:
     """Keep results beside those of earlier runs and return them. Repeating a run id replaces that run's."""
     run_id = run_id or str(uuid.uuid4())
     draft = warehouse.draft()
-    draft.replace_partitions(table, results.withColumn("run_id", F.lit(run_id)), [run_id])
-    return draft.publish().read_partitions(table, [run_id]).drop("run_id")
+    stamp = {"run_at": timestamp_literal(utc_now()), "run_id": F.lit(run_id)}
+    draft.replace_partitions(table, results.withColumns(stamp), [run_id])
+    return draft.publish().read(table, [run_id]).drop(*stamp)
+
+
+def validation_history(warehouse: Warehouse) -> DataFrame:
+    """Every stored run of every suite, with its time, how many checks ``passed`` and ``failed``, and its outcome."""
+    passed = F.col("success")
+    outcomes = {
+        RANGE_RESULTS: (F.lit("ranges"), passed, passed),
+        ZONE_RESULTS: (F.lit("zone_edition"), passed, passed),
+        RULE_RESULTS: (F.col("suite_name"), F.col("status") == "pass", F.col("suite_success")),
+    }
+    checks = [literal_rows(warehouse.spark, [], _CHECK_SCHEMA)]
+    for table in filter(warehouse.has, outcomes):
+        checks.append(warehouse.read(table).select("run_id", "run_at", *outcomes[table]).toDF(*_CHECK_SCHEMA))
+    return union_all(*checks).groupBy("suite_name", "run_id", "run_at").agg(
+        F.count_if("passed").alias("passed"),
+        F.count_if(~F.col("passed")).alias("failed"),
+        F.bool_and("acceptable").alias("suite_success"),
+    )
+
+
+def latest_validations(warehouse: Warehouse) -> DataFrame:
+    """The latest run of each suite in :func:`validation_history`."""
+    return top_per_group(validation_history(warehouse), ["suite_name"], [F.desc("run_at"), "run_id"], 1, "n").drop("n")
 
 
 def range_checkpoint(

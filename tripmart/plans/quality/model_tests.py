@@ -9,6 +9,7 @@ from tripmart.functions.times import timestamp_literal, utc_now
 from tripmart.operators.reconciliation import reconcile_daily_counts
 from tripmart.operators.suites import Models, QueryTest, RowTest, not_null, run_suite, unique
 from tripmart.schemas import TEST_LOG
+from tripmart.sources.inputs import literal_rows
 from tripmart.sources.warehouse import Table, Warehouse
 
 RESULT_LOG = Table("test_log")
@@ -41,5 +42,8 @@ def as_log_rows(results: DataFrame, run_at: datetime | None = None) -> DataFrame
 
 
 def run_and_log(warehouse: Warehouse, models: Models, run_at: datetime | None = None) -> DataFrame:
-    """Run every test, whatever the others find, append the results to the log, and return them from there."""
-    return warehouse.append(RESULT_LOG, as_log_rows(run_suite(models, MODEL_TESTS), run_at))
+    """Run every test, whatever the others find, append the results to the log, and return them as logged."""
+    draft = warehouse.draft()
+    logged = draft.append(RESULT_LOG, as_log_rows(run_suite(models, MODEL_TESTS), run_at)).collect()
+    draft.publish()
+    return literal_rows(warehouse.spark, logged, TEST_LOG)

@@ -8,7 +8,7 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.layouts import conform
 from tripmart.operators.models import stage_trips
 from tripmart.schemas import DELIVERY, LAKE_TRIPS
-from tripmart.sources.warehouse import Release, Table, Warehouse
+from tripmart.sources.warehouse import Table, Warehouse
 
 STAGED = Table("staged_trips")
 REJECTED_ROWS = Table("rejected_trips")
@@ -18,7 +18,7 @@ ADMITTED = Table("admitted_trips")
 REJECTED_FILES = Table("rejected_files")
 
 
-def quarantine_rows(warehouse: Warehouse, raw: DataFrame) -> Release:
+def quarantine_rows(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
     """Store each raw row as either staged or rejected. Nothing is published unless the two add up."""
     draft = warehouse.draft()
     draft.replace(STAGED, stage_trips(raw))
@@ -29,7 +29,7 @@ def quarantine_rows(warehouse: Warehouse, raw: DataFrame) -> Release:
     return draft.publish()
 
 
-def admit_files(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> Release:
+def admit_files(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> Warehouse:
     """Grade every file, load those that pass or warn into the lake, and set failed ones aside whole."""
     draft = warehouse.draft()
     draft.replace(FILE_GRADES, grade_files(raw, zones))

@@ -15,10 +15,11 @@ from tripmart.operators.relational import union_all
 from tripmart.operators.sampling import sample_failures
 from tripmart.operators.zones import parse_zone_lines
 from tripmart.plans.base import measured_trips, staged_zones, valid_trips
-from tripmart.plans.marts.build import DAILY, FACT, define_models, write_fact
+from tripmart.plans.marts.build import DAILY, FACT, TRIP_MODELS, define_models, write_fact
 from tripmart.plans.quality import checkpoints, model_tests, quarantine, sketches
 from tripmart.schemas import DELIVERY, LAKE_TRIPS, subset
 from tripmart.sources.inputs import read_input
+from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 # The documented codes of each raw column.
@@ -37,7 +38,9 @@ def run_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 24 model tests, grade them by severity, and return what was appended to the test log."""
     warehouse = Warehouse.scratch(spark)
     tested = define_models(read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "taxi_zones"))
-    tested[DAILY.name] = warehouse.replace(DAILY, tested[DAILY.name])
+    # The three trip models have the same rows, so one stored copy of what their tests read serves them all.
+    trips = materialize(measured_trips(spark, data_dir))
+    tested |= {**dict.fromkeys(TRIP_MODELS, trips), DAILY.name: materialize(models.daily_revenue(trips))}
     return model_tests.run_and_log(warehouse, tested).drop("run_at")
 
 
@@ -165,17 +168,17 @@ def check_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into a staged and a quarantine table, and list the rejected ones with their reason."""
-    release = quarantine.quarantine_rows(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips"))
+    warehouse = quarantine.quarantine_rows(Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips"))
     shown = subset(LAKE_TRIPS, "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount")
-    return conform(release.read(quarantine.REJECTED_ROWS), {"source_file": "string", **shown, "reason": "string"})
+    return conform(warehouse.read(quarantine.REJECTED_ROWS), {"source_file": "string", **shown, "reason": "string"})
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every delivered file, load all but the failed ones, and report how many rows of each got in."""
     raw = read_input(spark, data_dir, "raw_trips")
-    release = quarantine.admit_files(Warehouse.scratch(spark), raw, staged_zones(spark, data_dir))
-    admitted = release.read(quarantine.ADMITTED).groupBy("source_file").agg(F.count("*").alias("admitted_rows"))
-    return release.read(quarantine.FILE_GRADES).join(admitted, "source_file", "left").fillna(0)
+    warehouse = quarantine.admit_files(Warehouse.scratch(spark), raw, staged_zones(spark, data_dir))
+    admitted = warehouse.read(quarantine.ADMITTED).groupBy("source_file").agg(F.count("*").alias("admitted_rows"))
+    return warehouse.read(quarantine.FILE_GRADES).join(admitted, "source_file", "left").fillna(0)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Tracking distinct values over all loads while reading each load only once."""
+"""Tracking distinct values over all loads while reading each file only once."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tripmart.operators.profiles import distinct_sketches, distinct_to_date
-from tripmart.operators.relational import distinct_values
-from tripmart.plans.lake.deliveries import unseen_loads
+from tripmart.plans.lake.deliveries import take_new_files
 from tripmart.sources.warehouse import Table, Warehouse
 
 SKETCHES = Table("distinct_sketches")
+SKETCHED_FILES = Table("sketched_files")
 
 PROFILED_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "pulocationid", "total_amount")
 
@@ -17,8 +17,8 @@ PROFILED_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_dista
 def update_distinct_profile(
     warehouse: Warehouse, raw: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS
 ) -> DataFrame:
-    """Store sketches for the loads that have none yet, and return the profile of all loads from the sketches."""
+    """Store sketches for the files that have none yet, and return the profile of all loads from the sketches."""
     draft = warehouse.draft()
-    sketched = distinct_values(draft.read(SKETCHES), "load_date") if draft.has(SKETCHES) else []
-    draft.append(SKETCHES, distinct_sketches(unseen_loads(raw, sketched), "load_date", columns))
+    fresh, _ = take_new_files(draft, SKETCHED_FILES, raw)
+    draft.append(SKETCHES, distinct_sketches(fresh, "load_date", columns))
     return distinct_to_date(draft.publish().read(SKETCHES), "load_date")

@@ -12,13 +12,9 @@ from tripmart.functions.times import month_of, within_days
 from tripmart.operators import rollups
 from tripmart.operators.dashboards import BIN_WIDTHS, HISTOGRAM_BINS
 from tripmart.operators.relational import union_all
-from tripmart.plans.marts.build import FACT
-from tripmart.sources.catalog import register
-from tripmart.sources.merging import MergingTable
+from tripmart.plans.marts.build import FACT, REVENUE_ROLLUP
 from tripmart.sources.scratch import materialize
-from tripmart.sources.warehouse import Release, Table, Warehouse
-
-REVENUE_ROLLUP = MergingTable(Table("mv_daily_revenue"), lambda rows: rollups.merge_rollup(rows, ["pickup_date"]))
+from tripmart.sources.warehouse import Table, Warehouse
 
 DATASET_KEYS = {
     "by_date": ("pickup_date",),
@@ -30,22 +26,22 @@ DATASET_KEYS = {
 
 def dataset_table(dataset: str) -> Table:
     """The table that holds a dashboard dataset."""
-    return Table(f"dashboard_{dataset}")
+    return Table(f"dashboard_{dataset}", in_catalog=True)
 
 
-def read_fact_range(release: Release, first_day: date, last_day: date) -> DataFrame:
+def read_fact_range(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """The trips of an inclusive range of days. Only the months that overlap it are opened."""
     first_month, last_month = month_of(first_day), month_of(last_day)
-    months = [month for month in release.partitions(FACT) if first_month <= int(month) <= last_month]
+    months = [month for month in warehouse.partitions(FACT) if first_month <= int(month) <= last_month]
     in_months = F.col("pickup_month").between(first_month, last_month)
-    return release.read_partitions(FACT, months).where(in_months & within_days("pickup_date", first_day, last_day))
+    return warehouse.read(FACT, months).where(in_months & within_days("pickup_date", first_day, last_day))
 
 
-def race_rollup_and_fact(release: Release) -> tuple[DataFrame, dict[str, float]]:
+def race_rollup_and_fact(warehouse: Warehouse) -> tuple[DataFrame, dict[str, float]]:
     """Answer daily revenue from the fact and from the rollup. Returns the comparison and each side's seconds."""
     questions = {
-        "live": rollups.daily_revenue_live(release.read(FACT)),
-        "rollup": rollups.daily_revenue_from_rollup(release.read(REVENUE_ROLLUP.table)),
+        "live": rollups.daily_revenue_live(warehouse.read(FACT)),
+        "rollup": rollups.daily_revenue_from_rollup(warehouse.read(REVENUE_ROLLUP.table)),
     }
     answers, seconds = {}, {}
     for side, question in questions.items():
@@ -67,11 +63,9 @@ def refresh_datasets(warehouse: Warehouse) -> DataFrame:
         rows = groups.where(F.col(keys[-1]).isNotNull()).select(*keys, "trips", "revenue")
         draft.replace(dataset_table(dataset), rows)
 
-    totals = union_all(*(_totals(dataset, draft.read(dataset_table(dataset))) for dataset in DATASET_KEYS))
+    totals = materialize(union_all(*(_totals(dataset, draft.read(dataset_table(dataset))) for dataset in DATASET_KEYS)))
     _check_totals(totals, fact)
-    release = draft.publish()
-    for dataset in DATASET_KEYS:
-        register(release, dataset_table(dataset))
+    draft.publish()
     return totals
 
 

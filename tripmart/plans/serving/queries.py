@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.numbers import exact_sum
 from tripmart.operators import alerts, dashboards, distributions, models, rollups
 from tripmart.plans.base import fact_trips, measured_trips, staged_zones, valid_trips
-from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, write_fact
+from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, REVENUE_ROLLUP, write_fact
 from tripmart.plans.serving import datasets, exports
-from tripmart.sources.catalog import catalog_name
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.scratch import materialize, scratch_folder
 from tripmart.sources.sql_warehouse import SqlTable
@@ -62,8 +61,8 @@ def daily_revenue_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a partial row per load and day, and serve trips and revenue per day from those rows alone."""
     draft = Warehouse.scratch(spark).draft()
     partials = rollups.revenue_partials(valid_trips(spark, data_dir, ["load_date"]), "load_date")
-    datasets.REVENUE_ROLLUP.add(draft, partials.drop("load_date"))
-    return rollups.daily_revenue_from_rollup(draft.publish().read(datasets.REVENUE_ROLLUP.table)).orderBy("pickup_date")
+    REVENUE_ROLLUP.add(draft, partials.drop("load_date"))
+    return rollups.daily_revenue_from_rollup(draft.publish().read(REVENUE_ROLLUP.table)).orderBy("pickup_date")
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def scan_fact_range(
     """Store the fact, then total a range of days by date and borough from just the months it needs."""
     warehouse = Warehouse.scratch(spark)
     write_fact(warehouse, fact_trips(spark, data_dir))
-    in_range = datasets.read_fact_range(warehouse.current(), first_day, last_day)
+    in_range = datasets.read_fact_range(warehouse, first_day, last_day)
     return rollups.trip_totals(in_range, "pickup_date", "pickup_borough")
 
 
@@ -138,8 +137,7 @@ def merge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     summing = MergingTable(Table("payment_rollup"), lambda rows: rollups.merge_rollup(rows, keys))
     draft = Warehouse.scratch(spark).draft()
     summing.add(draft, rollups.tip_partials(valid_trips(spark, data_dir, ["source_file"]), keys, "source_file"))
-    summing.compact(draft)
-    return rollups.with_mean_tip(draft.publish().read(summing.table))
+    return rollups.with_mean_tip(summing.compact(draft.publish()))
 
 
 def rollup_vs_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +145,7 @@ def rollup_vs_live(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     fact = write_fact(warehouse, valid_trips(spark, data_dir, ["load_date"]))
     draft = warehouse.draft()
-    datasets.REVENUE_ROLLUP.add(draft, rollups.revenue_partials(fact, "load_date").drop("load_date"))
+    REVENUE_ROLLUP.add(draft, rollups.revenue_partials(fact, "load_date").drop("load_date"))
     comparison, seconds = datasets.race_rollup_and_fact(draft.publish())
     logger.info("daily revenue took %(live).3f s from the fact and %(rollup).3f s from the rollup", seconds)
     return comparison
@@ -166,7 +164,7 @@ def warehouse_table_sync(spark: SparkSession, data_dir: str, target: SqlTable |
     mart = models.with_zone_labels(totals, staged_zones(spark, data_dir), ["pickup"], ["zone_name"]).select(
         "pickup_date", "pickup_zone_id", F.col("pickup_zone_name").alias("zone_name"), "trips", "revenue", "last_pickup"
     )
-    target = target or SqlTable.configured(spark) or SqlTable(catalog_name(Warehouse.scratch(spark), "zone_days"))
+    target = target or SqlTable.configured(spark) or SqlTable(Warehouse.scratch(spark).catalog_name("zone_days"))
     target.replace(mart)
     return target.read(spark)
 

@@ -1,11 +1,9 @@
 """Names that SQL can query: session views and external tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tripmart.schemas import Schema, ddl
 from tripmart.sources import files
-from tripmart.sources.warehouse import Release, Table, Warehouse
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -14,18 +12,27 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def catalog_name(warehouse: Warehouse, table_name: str) -> str:
-    """The table's full name in the warehouse's database, which is created on first use."""
-    if not warehouse.spark.catalog.databaseExists(warehouse.database):
-        location = warehouse.path("_catalog").replace("\\", "\\\\").replace("'", "\\'")
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.database} LOCATION '{location}'")
-    return f"{warehouse.database}.{table_name}"
+def publish_alias(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Publish a view of the session that follows a catalog table through its changes, and return the view."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {table}")
+    return spark.table(name)
+
+
+def ensure_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a database unless it exists."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {_quoted(folder)}", {"name": name})
 
 
 def refresh_table(
-    spark: SparkSession, name: str, folder: str, schema: Schema, file_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: Schema,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
 ) -> DataFrame:
-    """Register an external table over a folder anew, so that readers see the files it holds now.
+    """Register an external table over a folder anew, so that readers see the files and partitions it holds now.
 
     No data file is touched. A managed table of that name is refused, as dropping it would delete its data.
     """
@@ -33,12 +40,13 @@ def refresh_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    location = files.absolute(spark, folder)
-    return spark.catalog.createTable(name, location, file_format, StructType.fromDDL(ddl(schema)))
+    layout = f"USING {file_format}" + (f" PARTITIONED BY ({partition_by})" if partition_by else "")
+    location = _quoted(files.absolute(spark, folder))
+    spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({ddl(schema)}) {layout} LOCATION {location}", {"name": name})
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
 
 
-def register(release: Release, table: Table) -> DataFrame:
-    """Point the catalog at a table that has just been replaced in full, and return it read by name."""
-    (folder,) = release.folders(table)
-    name = catalog_name(release.warehouse, table.name)
-    return refresh_table(release.warehouse.spark, name, folder, release.schema(table))
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

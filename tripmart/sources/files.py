@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -27,17 +28,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the files and folders that match a glob pattern, in order."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(path) or []]
-
-
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest name that matches a glob pattern, without fetching the others."""
-    file_system, path = _resolve(spark, pattern)
-    found = file_system.globStatus(path)
-    return found[len(found) - 1].getPath().getName() if found else None
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in order, without those that Spark's readers skip."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -69,6 +64,44 @@ def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         raise FileExistsError(location) if file_system.exists(path) else OSError(f"cannot create {location}")
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small UTF-8 file new content."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def move_once(spark: SparkSession, source: str, target: str, source_is_reused: bool = False) -> None:
+    """Move a file or folder unless the target exists, in which case the move has been made before.
+
+    If something else may take the source's name, the check and the move are one step, which costs more.
+    """
+    (file_system, path), origin = _resolve(spark, target), _path(spark, source)
+    if file_system.exists(path):
+        return
+    if not file_system.exists(path.getParent()):
+        file_system.mkdirs(path.getParent())
+    try:
+        if source_is_reused:
+            context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+            no_options = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+            context.getFileContext(file_system.getUri(), file_system.getConf()).rename(origin, path, no_options)
+        elif not file_system.rename(origin, path):
+            raise OSError(f"cannot move {source} to {target}")
+    except (OSError, Py4JJavaError):
+        if not file_system.exists(path):
+            raise
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that skips what nothing here uses: success markers, and dictionaries of times, which rarely repeat."""
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.sources.warehouse import Draft, Release, Table
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.sources.warehouse import Draft, Table, Warehouse
 
-FOLD_EVERY = 8
-FOLD_LEVELS = 3
+COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
@@ -22,33 +23,47 @@ class MergingTable:
     table: Table
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    def fed_by(self, warehouse: Warehouse) -> str | None:
+        """The job that keeps the table current, if any."""
+        return warehouse.note(f"fed_by:{self.table.name}")
+
+    def claim(self, draft: Draft, job_name: str) -> None:
+        """Note which job feeds the table, and refuse a second one."""
+        if (feeder := self.fed_by(draft.warehouse)) is None:
+            draft.notes[f"fed_by:{self.table.name}"] = job_name
+        elif feeder != job_name:
+            raise ValueError(f"{self.table.name} is fed by another job, and would get its rows twice")
+
     def add(self, draft: Draft, partials: DataFrame) -> None:
-        """Upsert a batch, at a cost that follows the size of the batch rather than of the table.
-
-        To keep small files few, every 8th batch is folded together with the 7 before it, and likewise every
-        64th and 512th. Beyond that, only :meth:`compact` rewrites rows.
-        """
-        batches = draft.marks[self._counter] = draft.marks.get(self._counter, 0) + 1
-        folded = sum(FOLD_EVERY - 1 for level in range(FOLD_LEVELS) if batches % FOLD_EVERY ** (level + 1) == 0)
-        if folded:
-            folded = min(folded, draft.write_count(self.table))
-            partials = self.merge(draft.read(self.table, last_writes=folded).unionByName(partials))
-        draft.append(self.table, partials, instead_of_last=folded)
-
-    def read(self, release: Release) -> DataFrame:
+        """Upsert a batch, at a cost that follows the size of the batch rather than of the table."""
+        draft.append(self.table, partials)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of every key."""
-        stored = release.read(self.table)
-        return stored if self._is_compact(release) else self.merge(stored)
+        return self.merge(warehouse.read(self.table))
 
-    def compact(self, draft: Draft) -> None:
-        """Replace all partial rows with the merged ones, so that the files themselves hold one row per key."""
-        if not self._is_compact(draft):
-            draft.replace(self.table, self.read(draft))
-            draft.marks[self._counter] = 0
+    def compact(self, warehouse: Warehouse) -> DataFrame:
+        """Replace all partial rows with the merged ones, and return these as stored."""
+        return warehouse.replace(self.table, self.read(warehouse))
+
+
+@dataclass(frozen=True)
+class KeyedTable(MergingTable):
+    """A merging table with very many values of a non-null ``key``, partitioned by :data:`COMPACTED`.
+
+    A read merges only the keys that batches have touched since the last compaction; other rows are just scanned.
+    """
+
+    key: tuple[str, ...] = ()
+
+    def add(self, draft: Draft, partials: DataFrame) -> None:
+        super().add(draft, partials.withColumn(COMPACTED, F.lit(False)))
 
-    def _is_compact(self, release: Release) -> bool:
-        return release.marks.get(self._counter) == 0 and release.write_count(self.table) == 1
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        settled, recent = (warehouse.read(self.table, [part]).drop(COMPACTED) for part in ("true", "false"))
+        touched, key = broadcast_if_small(recent.select(*self.key)), list(self.key)
+        merged = self.merge(recent.unionByName(settled.join(touched, key, "left_semi")))
+        return merged.unionByName(settled.join(touched, key, "left_anti"))
 
-    @property
-    def _counter(self) -> str:
-        return f"batches:{self.table.name}"
+    def compact(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.replace(self.table, self.read(warehouse).withColumn(COMPACTED, F.lit(True))).drop(COMPACTED)

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.sources.scratch import materialized
+
 SETTINGS_PREFIX = "spark.tripmart.sync."
 
 # How many connections write or read at once, and how many rows travel together, unless configured.
@@ -47,11 +49,12 @@ class SqlTable:
         if not self.connection:
             rows.write.saveAsTable(self.name, mode="overwrite")
             return
-        expected = rows.count()
-        for _ in range(_JDBC_ATTEMPTS):
-            rows.write.save(format="jdbc", mode="overwrite", **self._jdbc_options())
-            if self.read(rows.sparkSession).count() == expected:
-                return
+        with materialized(rows) as stored:
+            expected = stored.count()
+            for _ in range(_JDBC_ATTEMPTS):
+                stored.write.save(format="jdbc", mode="overwrite", **self._jdbc_options())
+                if self.read(rows.sparkSession).count() == expected:
+                    return
         raise RuntimeError(f"{self.name} does not hold the {expected} rows that were written to it")
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -1,269 +1,262 @@
-"""Write, audit, publish: all-or-nothing changes to plain Parquet tables.
+"""A folder of ordinary Parquet tables that jobs change by write, audit, publish.
 
-Spark writes every change to a new folder, where a job can read and test it. Readers see it once the job
-publishes a *release*, a small numbered file that lists the current folders of each table::
+::
 
-    <root>/fct_trips/write=<id>/pickup_month=202301/part-....parquet
-    <root>/_releases/0000000007.json
+    <root>/fct_trips/pickup_month=202301/part-....parquet    what any reader sees, by path or through the catalog
+    <root>/_staged/<change>/...                              what a job has written and is still testing
+    <root>/_retired/<change>/...                             what a change has replaced; never read again
 
-A job that stops early has changed nothing, and tables published together are seen together.
-No data file is ever overwritten or deleted.
+Publishing only moves files (see :mod:`tripmart.sources.switch`), so its cost follows the change and not the
+warehouse's history. A job that stops before it has changed nothing. As with any Spark table, one job at a time may
+write to a table, and a DataFrame that was opened before rows were replaced must be opened again.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
-import threading
 import uuid
 from collections.abc import Iterable
-from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.schemas import Schema, ddl
-from tripmart.sources import files
+from tripmart.sources import catalog, files
 from tripmart.sources.scratch import scratch_folder
+from tripmart.sources.switch import Switch, finish_pending
 
-_PUBLISHING = threading.Lock()
-
-
-class ConflictError(RuntimeError):
-    """Another job published a change to the same table first. Running the job again is safe."""
+# Parquet files say nothing of an empty table's columns, nor of the type of a partition column. Readers skip this file.
+DEFINITION = "_table.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name and physical layout of a stored table.
-
-    A partitioned table is written without a shuffle: each task sorts its own rows by ``sort_by`` and adds a
-    file to the partitions it has rows for, so even the largest partition is written by many tasks.
-    A table without partitions is sorted as a whole.
-    """
+    """The name and physical layout of a stored table, and whether publishing it registers it in the catalog."""
 
     name: str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    in_catalog: bool = False
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write rows in this layout to a folder that does not exist yet."""
+        """Write rows in this layout to a folder that does not exist yet.
+
+        A sorted table is cut into ranges, so a small partition gets one file and a large one is shared among tasks,
+        each file with its own span of keys. Rows of one key are told apart by their task, so a hot key is cut too.
+        """
         partition = [self.partition_by] if self.partition_by else []
         if self.sort_by:
-            sort = rows.sortWithinPartitions if partition else rows.orderBy
-            rows = sort(*partition, *self.sort_by)
+            order = [*partition, *self.sort_by]
+            rows = rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
         files.parquet_writer(rows).partitionBy(*partition).save(folder)
 
 
-class Release:
-    """One consistent state of all tables.
+class Warehouse:
+    """The tables as readers see them. ``database`` is where the catalog lists them."""
 
-    ``marks`` holds the notes that jobs publish along with their data, such as the last batch taken.
-    """
+    def __init__(self, spark: SparkSession, root: str, database: str = "tripmart"):
+        self.spark = spark
+        self.root = files.absolute(spark, str(root))
+        self.database = database
+        finish_pending(spark, self.root)
 
-    def __init__(self, warehouse: Warehouse, number: int, state: dict[str, dict]):
-        self.warehouse = warehouse
-        self.number = number
-        self.state = state
-        self.marks: dict[str, Any] = state["marks"]
-        self._tables = state["tables"]
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse in the shared folder that lasts as long as the application."""
+        root = scratch_folder(spark)
+        return cls(spark, root, database=posixpath.basename(root))
+
+    def path(self, name: str) -> str:
+        """A location inside the warehouse."""
+        return f"{self.root}/{name}"
 
     def tables(self) -> list[Table]:
-        """The tables in this release."""
-        return [self.table(name) for name in sorted(self._tables)]
+        """Every table, in the order of names."""
+        return [self.table(name) for name in files.names_in(self.spark, self.root) if self.has(Table(name))]
 
     def table(self, name: str) -> Table:
         """A table by name, in the layout it was written in."""
-        entry = self._entry(Table(name))
-        return Table(name, entry["partition_by"], tuple(entry["sort_by"]))
+        layout = self._definition(name)["layout"]
+        return Table(**{**layout, "sort_by": tuple(layout["sort_by"])})
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return table.name in self._tables
+        return files.exists(self.spark, self.path(f"{table.name}/{DEFINITION}"))
 
     def schema(self, table: Table) -> Schema:
         """The table's columns and their types."""
-        return self._entry(table)["schema"]
-
-    def write_count(self, table: Table) -> int:
-        """How many separate writes make up the table."""
-        return len(self._entry(table)["writes"])
-
-    def folders(self, table: Table, last_writes: int | None = None) -> list[str]:
-        """The folders that hold the table's rows, or those of its latest writes."""
-        writes = self._entry(table)["writes"][-last_writes if last_writes else 0 :]
-        return [f"{self.warehouse.path(table.name)}/{folder}" for write in writes for folder in write]
-
-    def partitions(self, table: Table) -> dict[str, list[str]]:
-        """The folders of a partitioned table, by partition value as text."""
-        found: dict[str, list[str]] = {}
-        for folder in self.folders(table):
-            found.setdefault(_partition_value(folder), []).append(folder)
-        return found
-
-    def read(self, table: Table, last_writes: int | None = None) -> DataFrame:
-        """The table's rows. Columns added after a row was written read as null."""
-        return self._scan(table, self.folders(table, last_writes))
-
-    def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
-        """The rows of some partitions. The files of the others are not even listed."""
-        partitions = self.partitions(table)
-        wanted = sorted(set(map(_partition_text, values)) & partitions.keys())
-        return self._scan(table, [folder for value in wanted for folder in partitions[value]])
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = self.schema(table)
-        reader = self.warehouse.spark.read.schema(ddl({**schema, "write": "string"}))
-        return reader.option("basePath", self.warehouse.path(table.name)).parquet(*folders).select(*schema)
+        return self._definition(table.name)["schema"]
 
-    def _entry(self, table: Table) -> dict:
-        if not self.has(table):
-            raise LookupError(f"table {table.name} has not been built in {self.warehouse.root}")
-        return self._tables[table.name]
+    def partitions(self, table: Table) -> list[str]:
+        """The partition values of a table, as text."""
+        return list(_partition_folders(self.spark, self.path(table.name)))
 
+    def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions, in which case the other files are not even listed."""
+        return _scan(self.spark, self.path(table.name), self.schema(table), partitions)
 
-class Draft(Release):
-    """A release in the making. It reads its own changes, which nobody else sees until it is published."""
+    def note(self, name: str, default: Any = None) -> Any:
+        """What a job last noted under this name along with its data, such as the last batch that it took."""
+        location = self.path(_note_file(name))
+        return json.loads(files.read_text(self.spark, location)) if files.exists(self.spark, location) else default
 
-    def __init__(self, base: Release):
-        super().__init__(base.warehouse, base.number, deepcopy(base.state))
-        self.base = base
+    def catalog_name(self, table_name: str) -> str:
+        """The full name of a table in the warehouse's database, which is created on first use."""
+        catalog.ensure_database(self.spark, self.database, self.path("_catalog"))
+        return f"{self.database}.{table_name}"
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table in full, schema included."""
-        self._record(table, dict(rows.dtypes), [self._write(table, rows)])
-
-    def append(self, table: Table, rows: DataFrame, instead_of_last: int = 0) -> None:
-        """Add rows by column name, optionally in place of the latest writes. New columns widen the table."""
-        writes = self._writes(table)
-        self._extend(table, writes[: len(writes) - instead_of_last], rows)
+    def register(self, table: Table) -> None:
+        """Enter a table in the catalog, with the columns and partitions that it has now."""
+        name, folder = self.catalog_name(table.name), self.path(table.name)
+        catalog.refresh_table(self.spark, name, folder, self.schema(table), partition_by=table.partition_by)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable) -> None:
-        """Put rows in place of the given partitions. One that gets no rows disappears."""
-        retired = set(map(_partition_text, values))
-        kept = [
-            [folder for folder in write if _partition_value(folder) not in retired]
-            for write in self._writes(table)
-        ]
-        self._extend(table, [write for write in kept if write], rows)
-
-    def publish(self) -> Release:
-        """Make all changes visible at once, on top of what other jobs published to other tables."""
-        with _PUBLISHING:
-            while True:
-                latest = self.warehouse.current()
-                release = Release(self.warehouse, latest.number + 1, self._applied_to(latest))
-                location = self.warehouse.release_file(release.number)
-                try:
-                    files.create_text(self.warehouse.spark, location, json.dumps(release.state))
-                except FileExistsError:
-                    continue
-                return release
-
-    def _applied_to(self, latest: Release) -> dict[str, dict]:
-        state = deepcopy(latest.state)
-        for section, entries in self.state.items():
-            for name, entry in entries.items():
-                original = self.base.state[section].get(name)
-                if entry == original:
-                    continue
-                if state[section].get(name) != original:
-                    raise ConflictError(f"{name} has changed since release {self.base.number}")
-                state[section][name] = entry
-        return state
-
-    def _writes(self, table: Table) -> list[list[str]]:
-        return self._entry(table)["writes"] if self.has(table) else []
-
-    def _extend(self, table: Table, kept: list[list[str]], rows: DataFrame) -> None:
-        if kept and self.table(table.name).partition_by != table.partition_by:
-            raise ValueError(f"{table.name} is partitioned by {self.table(table.name).partition_by}")
-        schema = dict(self.schema(table)) if self.has(table) else {}
-        for name, data_type in rows.dtypes:
-            if schema.setdefault(name, data_type) != data_type:
-                raise ValueError(f"{table.name}.{name} is {schema[name]}, not {data_type}")
-        self._record(table, schema, [*kept, self._write(table, rows)])
+    def draft(self) -> Draft:
+        """Start a change."""
+        finish_pending(self.spark, self.root)
+        return Draft(self)
 
-    def _record(self, table: Table, schema: Schema, writes: list[list[str]]) -> None:
-        layout = {"partition_by": table.partition_by, "sort_by": list(table.sort_by)}
-        self._tables[table.name] = {"schema": schema, **layout, "writes": writes}
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace one table, publish it, and return it as stored."""
+        draft = self.draft()
+        draft.replace(table, rows)
+        return draft.publish().read(table)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        name = f"write={uuid.uuid4().hex}"
-        folder = f"{self.warehouse.path(table.name)}/{name}"
-        table.write(rows, folder)
-        if not table.partition_by:
-            return [name]
-        return [f"{name}/{part}" for part in files.matching_names(self.warehouse.spark, f"{folder}/*=*")]
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to one table and publish them."""
+        draft = self.draft()
+        draft.append(table, rows)
+        draft.publish()
 
+    def _definition(self, name: str) -> dict:
+        if not self.has(Table(name)):
+            raise LookupError(f"table {name} has not been built in {self.root}")
+        return json.loads(files.read_text(self.spark, self.path(f"{name}/{DEFINITION}")))
 
-class Warehouse:
-    """A folder of tables. ``database`` is where jobs register the ones that the catalog should know."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "tripmart"):
-        self.spark = spark
-        self.root = files.absolute(spark, str(root))
-        self.database = database
-        self._last_seen: int | None = None
+@dataclass
+class _Change:
+    """Staged rows that take the place of a ``whole`` table, or else of its ``partitions``, which may be none."""
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder that lasts as long as the application."""
-        root = scratch_folder(spark)
-        return cls(spark, root, database=posixpath.basename(root))
+    table: Table
+    schema: Schema
+    folder: str
+    whole: bool
+    partitions: set[str] = field(default_factory=set)
 
-    def path(self, name: str) -> str:
-        """A location inside the warehouse."""
-        return f"{self.root}/{name}"
 
-    def release_file(self, number: int) -> str:
-        """The file that describes a release."""
-        return self.path(f"_releases/{number:010d}.json")
-
-    def release(self, number: int) -> Release:
-        """An earlier state of the warehouse. Release 0 is the empty one."""
-        if number == 0:
-            return Release(self, 0, {"tables": {}, "marks": {}})
-        return Release(self, number, json.loads(files.read_text(self.spark, self.release_file(number))))
-
-    def current(self) -> Release:
-        """What readers see now. The releases are listed only once; after that, just newer ones are looked for."""
-        number = self._last_seen
-        if number is None:
-            name = files.last_matching_name(self.spark, self.path("_releases/[0-9]*.json"))
-            number = int(name.removesuffix(".json")) if name else 0
-        while files.exists(self.spark, self.release_file(number + 1)):
-            number += 1
-        self._last_seen = number
-        return self.release(number)
+class Draft:
+    """A change to each of some tables, which nobody else sees until it is published.
 
-    def draft(self) -> Draft:
-        """Start a change from the current release."""
-        return Draft(self.current())
+    The methods that stage rows return them as written, for use until then. ``notes`` are published with the rows.
+    """
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as readers see it now."""
-        return self.current().read(table)
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.notes: dict[str, Any] = {}
+        self._name = uuid.uuid4().hex
+        self._changes: dict[str, _Change] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace one table, publish it, and return it as stored."""
-        draft = self.draft()
-        draft.replace(table, rows)
-        return draft.publish().read(table)
+        """Replace the table in full, schema included."""
+        return self._stage(table, rows, dict(rows.dtypes), whole=True)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to one table, publish it, and return the added rows as stored."""
-        draft = self.draft()
-        draft.append(table, rows)
-        return draft.publish().read(table, last_writes=1)
-
+        """Add rows by column name. A column that only the new or only the old rows have is null in the others."""
+        return self.replace_partitions(table, rows, [])
 
-def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable) -> DataFrame:
+        """Put rows in place of the given partitions. One that gets no rows disappears."""
+        if not self.warehouse.has(table):
+            return self.replace(table, rows)
+        if (stored := self.warehouse.table(table.name)).partition_by != table.partition_by:
+            raise ValueError(f"{table.name} is partitioned by {stored.partition_by}")
+        schema = self.warehouse.schema(table)
+        for name, data_type in rows.dtypes:
+            if schema.setdefault(name, data_type) != data_type:
+                raise ValueError(f"{table.name}.{name} is {schema[name]}, not {data_type}")
+        return self._stage(table, rows, schema, whole=False, partitions=set(map(_partition_text, values)))
+
+    def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it will be once the draft is published."""
+        if table.name not in self._changes:
+            return self.warehouse.read(table, partitions)
+        warehouse, change = self.warehouse, self._changes[table.name]
+        kept = wanted = None if partitions is None else set(map(_partition_text, partitions))
+        staged = _scan(warehouse.spark, warehouse.path(change.folder), change.schema, wanted)
+        if change.whole:
+            return staged
+        if change.partitions:
+            kept = set(warehouse.partitions(table) if wanted is None else wanted) - change.partitions
+        return _scan(warehouse.spark, warehouse.path(table.name), change.schema, kept).unionByName(staged)
+
+    def publish(self) -> Warehouse:
+        """Switch readers to all changes and notes together."""
+        switch = Switch(texts={_note_file(name): json.dumps(value) for name, value in self.notes.items()})
+        for change in self._changes.values():
+            self._plan(change, switch)
+        switch.throw(self.warehouse.spark, self.warehouse.root, self._folder)
+        self.discard()
+        for change in self._changes.values():
+            if change.table.in_catalog:
+                self.warehouse.register(change.table)
+        return self.warehouse
+
+    def discard(self) -> None:
+        """Remove whatever this draft has staged and not published."""
+        files.remove(self.warehouse.spark, self.warehouse.path(self._folder))
+
+    @property
+    def _folder(self) -> str:
+        return f"_staged/{self._name}"
+
+    def _stage(self, table: Table, rows: DataFrame, schema: Schema, **scope) -> DataFrame:
+        if table.name in self._changes:
+            raise ValueError(f"this draft already changes {table.name}")
+        change = _Change(table, schema, f"{self._folder}/{table.name}", **scope)
+        table.write(rows, self.warehouse.path(change.folder))
+        self._changes[table.name] = change
+        return _scan(self.warehouse.spark, self.warehouse.path(change.folder), schema)
+
+    def _plan(self, change: _Change, switch: Switch) -> None:
+        warehouse, table, name = self.warehouse, change.table, change.table.name
+        if change.whole:
+            outgoing, incoming = [name] if files.exists(warehouse.spark, warehouse.path(name)) else [], [name]
+        else:
+            folders = _partition_folders(warehouse.spark, warehouse.path(name)) if change.partitions else {}
+            outgoing = [f"{name}/{folders[value]}" for value in sorted(change.partitions & folders.keys())]
+            incoming = [name]
+            for _ in range(2 if table.partition_by else 1):
+                incoming = [
+                    f"{folder}/{entry}"
+                    for folder in incoming
+                    for entry in files.names_in(warehouse.spark, warehouse.path(f"{self._folder}/{folder}"))
+                ]
+        switch.departures += [(path, f"_retired/{self._name}/{path}") for path in outgoing]
+        switch.arrivals += [(f"{self._folder}/{path}", path) for path in incoming]
+        if change.whole or change.schema != warehouse.schema(table):
+            switch.texts[f"{name}/{DEFINITION}"] = json.dumps({"schema": change.schema, "layout": asdict(table)})
+
+
+def _scan(spark: SparkSession, folder: str, schema: Schema, partitions: Iterable | None = None) -> DataFrame:
+    paths = [folder]
+    if partitions is not None:
+        wanted = set(map(_partition_text, partitions))
+        paths = [f"{folder}/{name}" for value, name in _partition_folders(spark, folder).items() if value in wanted]
+    return spark.read.schema(ddl(schema)).option("basePath", folder).parquet(*paths).select(*schema)
+
+
+def _partition_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    return {unquote(name.partition("=")[2]): name for name in files.names_in(spark, folder) if "=" in name}
 
 
 def _partition_text(value: object) -> str:
     """A value as Spark writes it into a folder name."""
     return "__HIVE_DEFAULT_PARTITION__" if value in (None, "") else str(value)
+
+
+def _note_file(name: str) -> str:
+    return f"_notes/{quote(name, safe='')}.json"

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from tripmart.operators import messages, models, runs
 from tripmart.operators.rollups import merge_rollup, revenue_partials
-from tripmart.plans.marts.build import FACT
-from tripmart.plans.serving.datasets import REVENUE_ROLLUP
+from tripmart.operators.zones import require_unique_ids
+from tripmart.plans.marts.build import FACT, REVENUE_ROLLUP
 from tripmart.schemas import RAW_TRIPS, RUN_EVENTS, TRIP_MESSAGES, subset
-from tripmart.sources.merging import MergingTable
+from tripmart.sources.merging import COMPACTED, KeyedTable, MergingTable
+from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Table
 from tripmart.streaming.sink import StreamJob
 
@@ -28,10 +29,10 @@ _TAKINGS = subset(
 
 LIVE_FACT = MergingTable(Table("live_trips", partition_by=FACT.partition_by, sort_by=FACT.sort_by))
 DEAD_LETTERS = MergingTable(Table("dead_letters"))
-CURRENT_TRIPS = MergingTable(Table("current_trips"), messages.latest_per_event)
+CURRENT_TRIPS = KeyedTable(Table("current_trips", COMPACTED), messages.latest_per_event, ("event_id",))
 ZONE_DEMAND = MergingTable(Table("zone_demand"), partial(merge_rollup, keys=messages.DEMAND_KEY))
 FEED_HEALTH = MergingTable(Table("feed_health"), partial(merge_rollup, keys=["msg_date"]))
-RUN_PROGRESS = MergingTable(Table("run_progress"), runs.merge_progress)
+RUN_PROGRESS = KeyedTable(Table("run_progress", COMPACTED), runs.merge_progress, runs.RUN_KEY)
 
 FEED_TABLES = (LIVE_FACT, DEAD_LETTERS, CURRENT_TRIPS, ZONE_DEMAND, FEED_HEALTH)
 LIVE_TABLES = {live.table.name: live for live in (REVENUE_ROLLUP, *FEED_TABLES, RUN_PROGRESS)}
@@ -51,8 +52,16 @@ def feed_job(*tables: MergingTable, zones: DataFrame | None = None) -> StreamJob
 
     However many tables there are, each message is read and parsed once, and they are published together.
     """
-    if zones is None and {LIVE_FACT, ZONE_DEMAND} & set(tables):
-        raise ValueError("trips cannot be labelled without zones")
+    if {LIVE_FACT, ZONE_DEMAND} & set(tables):
+        if zones is None:
+            raise ValueError("trips cannot be labelled without zones")
+        # The job's own copy, as it may outlive the stored lookup's files.
+        zones = require_unique_ids(materialize(zones))
+
+    def parse(batch: DataFrame) -> DataFrame:
+        parsed = messages.parse_messages(batch)
+        return messages.without_usable_payloads(parsed) if DEAD_LETTERS in tables else parsed.drop("payload")
+
     transforms = {
         LIVE_FACT: lambda parsed: models.with_pickup_month(messages.live_fact(parsed, zones)),
         DEAD_LETTERS: messages.dead_letters,
@@ -62,7 +71,7 @@ def feed_job(*tables: MergingTable, zones: DataFrame | None = None) -> StreamJob
     }
     outputs = {table: transforms[table] for table in tables}
     counts_messages = any(table != CURRENT_TRIPS for table in tables)
-    return StreamJob(_MESSAGES, outputs, messages.parse_messages, drop_redeliveries=counts_messages)
+    return StreamJob(_MESSAGES, outputs, parse, drop_redeliveries=counts_messages)
 
 
 def run_progress_job() -> StreamJob:

@@ -1,18 +1,22 @@
 """Dropping redelivered messages, however late, without keeping state in executor memory.
 
-``dropDuplicates`` needs a watermark to bound its state, and a watermark would drop late trips. Instead the
-positions already taken are stored beside the output as bit masks, 64 consecutive offsets to a row.
+``dropDuplicates`` on a stream needs a watermark to bound its state, and a watermark would drop late trips. Instead
+the positions already taken are stored beside the output as bit masks, 64 consecutive offsets to a row. Deliveries
+of a message share its time, so the masks are partitioned by day and a batch opens only the days that it spans.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import on_days
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.messages import POSITION
 from tripmart.sources.merging import MergingTable
+from tripmart.sources.scratch import materialized
 from tripmart.sources.warehouse import Draft, Table
 
-# Deliveries of a message share its time, so a batch need only be compared with the days that it spans.
 _BLOCK_KEY = ["msg_date", "msg_partition", "block"]
 
 
@@ -34,19 +38,21 @@ class OffsetLedger:
     """The positions of the messages that one stream has taken."""
 
     def __init__(self, name: str):
-        self.positions = MergingTable(Table(f"{name}_offsets"), _merge_masks)
+        self.positions = MergingTable(Table(f"{name}_offsets", partition_by="msg_date"), _merge_masks)
+
+    @contextmanager
+    def take(self, draft: Draft, messages: DataFrame) -> Iterator[DataFrame]:
+        """Record a batch in the draft, and give a block one copy of each message that is new to the ledger.
 
-    def take(self, draft: Draft, messages: DataFrame) -> DataFrame:
-        """Record a batch in the draft, and return one copy of each message that is new to the ledger."""
-        earlier = self.positions.read(draft) if draft.has(self.positions.table) else None
+        The batch is computed once, into a scratch table that lasts as long as the block.
+        """
         span = Observation()
-        blocks = _merge_masks(_with_block(messages))
-        self.positions.add(draft, blocks.observe(span, F.collect_set("msg_date").alias("days")))
-
-        # Copies are collapsed first, so that no block brings more than 64 rows to the join.
-        once = messages.distinct()
-        if earlier is None:
-            return once
-        taken = earlier.where(on_days("msg_date", span.get.get("days", []))).withColumnRenamed("mask", "taken")
-        known = _with_block(once).join(broadcast_if_small(taken), _BLOCK_KEY, "left")
-        return known.where(F.zeroifnull("taken").bitwiseAND(F.col("mask")) == 0).select(*messages.columns)
+        once = messages.dropDuplicates(list(POSITION)).observe(span, F.collect_set(F.to_date("msg_time")).alias("days"))
+        with materialized(once) as stored:
+            self.positions.add(draft, _merge_masks(_with_block(stored)))
+            if draft.warehouse.has(self.positions.table):
+                masks = draft.warehouse.read(self.positions.table, span.get.get("days", []))
+                taken = broadcast_if_small(masks.select(*(F.col(name).alias(f"taken_{name}") for name in masks.columns)))
+                same_block = [F.col(name) == F.col(f"taken_{name}") for name in _BLOCK_KEY]
+                stored = _with_block(stored).join(taken, [*same_block, F.expr("mask & taken_mask != 0")], "left_anti")
+            yield stored.select(*messages.columns)

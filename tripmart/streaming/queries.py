@@ -8,22 +8,20 @@ from tripmart.operators.relational import union_all
 from tripmart.operators.runs import run_states
 from tripmart.plans.base import staged_zones
 from tripmart.sources.inputs import input_path
-from tripmart.sources.warehouse import Draft, Release, Warehouse
+from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import playback
 from tripmart.streaming.sink import StreamJob
 
 
-def _play(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> Release:
+def _play(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> Warehouse:
     return job.catch_up(Warehouse.scratch(spark), playback(spark, input_path(data_dir, name), job.reads))
 
 
 def _play_and_compact(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> DataFrame:
     """The job's table, stored with one row per key."""
     (target,) = job.outputs
-    draft = Draft(_play(spark, data_dir, name, job))
-    target.compact(draft)
-    return draft.publish().read(target.table)
+    return target.compact(_play(spark, data_dir, name, job))
 
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +59,10 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all five tables of the live feed from one stream, and report the messages that each accounts for."""
     job = jobs.feed_job(*jobs.FEED_TABLES, zones=staged_zones(spark, data_dir))
-    release = _play(spark, data_dir, "trip_messages", job)
+    warehouse = _play(spark, data_dir, "trip_messages", job)
     counted_in = {jobs.ZONE_DEMAND: F.col("trips"), jobs.FEED_HEALTH: F.col("messages")}
     totals = (
-        live.read(release).agg(
+        live.read(warehouse).agg(
             F.lit(live.table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.zeroifnull(F.sum(counted_in.get(live, F.lit(1)))).alias("messages"),

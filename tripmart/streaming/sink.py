@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from tripmart.schemas import Schema
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.scratch import materialized
-from tripmart.sources.warehouse import Release, Warehouse
+from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.ledger import OffsetLedger
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -21,7 +22,7 @@ Transform = Callable[[DataFrame], DataFrame]
 class StreamJob:
     """The columns that a job reads from a stream, and what it makes of each batch for each of its tables.
 
-    ``prepare`` is the work that all outputs share, such as parsing. With ``drop_redeliveries``, it sees each
+    ``prepare`` is the work that all outputs share, such as parsing. With ``drop_redeliveries``, they see each
     broker message once in the life of the job. A job that only takes extremes does not need that, since
     repeats cannot change its result.
     """
@@ -47,28 +48,27 @@ class StreamJob:
         writer = source.select(*self.reads).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, warehouse: Warehouse, source: DataFrame) -> Release:
+    def catch_up(self, warehouse: Warehouse, source: DataFrame) -> Warehouse:
         """Take everything that the source holds now. The job's tables exist afterwards even if that is nothing."""
         self.start(warehouse, source).awaitTermination()
-        if not all(warehouse.current().has(target.table) for target in self.outputs):
+        if not all(warehouse.has(target.table) for target in self.outputs):
             self.apply_batch(warehouse, literal_rows(warehouse.spark, [], self.reads), "empty", 0)
-        return warehouse.current()
+        return warehouse
 
     def apply_batch(self, warehouse: Warehouse, batch: DataFrame, stream_id: str, batch_id: int) -> None:
         """Publish a batch's rows together with its id, so that Spark's replay of it after a crash is skipped."""
         draft = warehouse.draft()
-        mark = f"stream:{self.name}:{stream_id}"
-        if batch_id <= draft.marks.get(mark, -1):
+        progress = f"stream:{self.name}:{stream_id}"
+        if batch_id <= warehouse.note(progress, -1):
             return
         for target in self.outputs:
-            if draft.marks.setdefault(f"fed_by:{target.table.name}", self.name) != self.name:
-                raise ValueError(f"{target.table.name} is fed by another job, and would get its rows twice")
+            target.claim(draft, self.name)
 
-        if self.drop_redeliveries:
-            batch = OffsetLedger(self.name).take(draft, batch)
         share = materialized if len(self.outputs) > 1 else nullcontext
+        if self.drop_redeliveries:
+            share = partial(OffsetLedger(self.name).take, draft)
         with share(self.prepare(batch)) as prepared:
             for target, transform in self.outputs.items():
                 target.add(draft, transform(prepared))
-        draft.marks[mark] = batch_id
+        draft.notes[progress] = batch_id
         draft.publish()
