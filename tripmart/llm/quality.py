@@ -24,9 +24,13 @@ DIMENSIONS, INDEX_ENTRIES, REACH = 128, 4, 2
 # tokens share a vector only with their like: lower case, capitalised, capitals, numbers and symbols.
 ROWS_BY_SHAPE = np.array([24576, 4096, 2048, 1024, 1024])
 N_ROWS = int(ROWS_BY_SHAPE.sum())
-N_FEATURES = 2 * DIMENSIONS + 2
+N_SUMMARIES = 4
+N_FEATURES = 2 * DIMENSIONS + N_SUMMARIES
+TOKENS_AT_ONCE = 1024
 
-HIDDEN_UNITS, BATCH_SIZE, WEIGHT_DECAY = 32, 128, 0.05
+# How much each standardised feature counts. Single dimensions are many and easy to overfit, so they count less.
+EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [2 * DIMENSIONS, N_SUMMARIES])
+HIDDEN_UNITS, STEPS, BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY = 32, 3000, 128, 0.1, 0.05
 CALIBRATION_SHARE = 0.2
 TEMPERATURES = np.geomspace(0.25, 16, 121)
 
@@ -80,7 +84,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 2
     examples = map_chunks(labelled, describe, "draw bigint, label double, features binary")
     sample = examples.orderBy("draw", "features").limit(sample_size).toArrow()
     features = batches.unpack(sample["features"], np.float32)[0].reshape(-1, N_FEATURES)
-    return QualityModel(vectors, fit_network(features, sample["label"].to_numpy(), seed))
+    return QualityModel(vectors, fit_network(features, sample["label"].to_numpy(), EMPHASIS, seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -140,20 +144,29 @@ def table_rows(words: Words) -> np.ndarray:
 
 
 def pool(texts: Sequence[str], vectors: np.ndarray) -> np.ndarray:
-    """For each text the mean and the deviation of its tokens' vectors, and how many and how varied they are."""
+    """For each text the mean and the deviation of its tokens' vectors in every dimension, and four summaries.
+
+    These are the length of the mean, the mean cosine of neighbouring tokens, the share of distinct vectors, and the
+    logarithm of the number of tokens. They show repetition whichever word is repeated.
+    """
     words = Words(texts, symbols=True)
     rows, features = table_rows(words).astype(np.int32), np.zeros((len(texts), N_FEATURES), np.float32)
+    to_next = np.zeros(max(len(rows) - 1, 0), np.float32)
+    for start in range(0, len(to_next), TOKENS_AT_ONCE):
+        run = vectors.take(rows[start : start + TOKENS_AT_ONCE + 1], axis=0)
+        to_next[start : start + TOKENS_AT_ONCE] = np.einsum("nd,nd->n", run[:-1], run[1:])
     for pooled, start, end in zip(features, words.bounds[:-1], words.bounds[1:]):
-        if end > start:
+        if length := end - start:
             distinct, counts = np.unique(rows[start:end], return_counts=True)
-            shares, own = (counts / (end - start)).astype(np.float32), vectors.take(distinct, axis=0)
+            shares, own = (counts / length).astype(np.float32), vectors.take(distinct, axis=0)
             mean = pooled[:DIMENSIONS] = shares @ own
-            pooled[DIMENSIONS:-2] = np.sqrt(np.maximum(shares @ np.square(own, out=own) - mean**2, 0))
-            pooled[-2:] = np.log1p([end - start, len(distinct)])
+            pooled[DIMENSIONS:-N_SUMMARIES] = np.sqrt(np.maximum(shares @ np.square(own, out=own) - mean**2, 0))
+            cohesion = to_next[start : end - 1].sum() / length
+            pooled[-N_SUMMARIES:] = np.linalg.norm(mean), cohesion, len(distinct) / length, np.log1p(length)
     return features
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0, steps: int = 3000) -> Network:
+def fit_network(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0, seed: int = 0) -> Network:
     """Minimise cross-entropy on most rows, and choose the temperature with the least cross-entropy on the rest."""
     random, n_features = np.random.default_rng(seed), features.shape[1]
     calibration, training = np.split(random.permutation(len(labels)), [int(len(labels) * CALIBRATION_SHARE)])
@@ -162,8 +175,9 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0, steps:
     if not len(training):
         return Network(np.zeros(n_features), np.ones(n_features), weights)
 
-    network, optimizer = Network(features.mean(axis=0), features.std(axis=0) + 1e-4, weights), Adagrad(weights, 0.03)
-    for batch in random.choice(training, (steps, BATCH_SIZE)):
+    network = Network(features.mean(axis=0), (features.std(axis=0) + 1e-4) / emphasis, weights)
+    optimizer = Adagrad(weights, LEARNING_RATE)
+    for batch in random.choice(training, (STEPS, BATCH_SIZE)):
         inputs, hidden, logits = network.layers(features[batch])
         errors = _sigmoid(logits) - labels[batch]
         hidden_errors = np.outer(errors, weights[2]) * (hidden > 0)
