@@ -33,7 +33,8 @@ def test_equals_comparing_every_line_with_every_earlier_one(spark, threshold):
         return " ".join(kept + draw.choices(vocabulary, k=draw.randint(0, 3)))
 
     texts = ["\n".join(variant() for _ in range(draw.randint(1, 8))) for _ in range(130)]
-    assert rows(dedup_lines(documents(spark, enumerate(texts)), float(threshold))) == rows(brute_force(texts, threshold))
+    found = dedup_lines(documents(spark, enumerate(texts)), float(threshold))
+    assert rows(found) == rows(brute_force(texts, threshold))
 
 
 def test_the_threshold_itself_counts_and_removed_lines_still_remove_later_ones(spark):
@@ -48,9 +49,12 @@ def test_the_threshold_itself_counts_and_removed_lines_still_remove_later_ones(s
 
 def test_a_crowd_of_variants_is_not_paired_with_itself(spark, monkeypatch):
     verified, verify = [], line_dedup._SimilarityJoin._verified
-    monkeypatch.setattr(
-        line_dedup._SimilarityJoin, "_verified", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs)
-    )
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(line_dedup._SimilarityJoin, "_verified", counting)
     variants = [(number, edited(prose(40, 0), 1, number)) for number in range(1500)]
     assert remove_repeated_lines(documents(spark, variants)).select("doc_id").collect() == [(0,)]
     assert sum(verified) < 30 * len(variants)

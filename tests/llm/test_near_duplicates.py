@@ -59,7 +59,11 @@ def test_classes_equal_those_from_all_pairs(spark, settings):
 
 def test_a_large_group_of_near_copies_costs_few_comparisons_for_each(spark, monkeypatch):
     probes, verify = [], near_duplicates._verify
-    counting = lambda work, members, *rest: probes.append(members.where("probe").count()) or verify(work, members, *rest)
+
+    def counting(work, members, *rest):
+        probes.append(members.where("probe").count())
+        return verify(work, members, *rest)
+
     monkeypatch.setattr(near_duplicates, "_verify", counting)
     copies = [(number, edited(prose(400, 0), 1, number)) for number in range(1200)]
     assert drop_near_duplicates(documents(spark, copies)).select("doc_id").collect() == [(0,)]

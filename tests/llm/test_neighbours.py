@@ -22,7 +22,7 @@ def test_recall_against_brute_force_with_a_tight_cluster_and_a_common_vector(spa
     found = search(index, queries, block_rows=50)
     hits, unit = found.orderBy("query_id", "rank").collect(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     assert [hit.rank for hit in hits] == [1, 2, 3, 4, 5] * 80
-    assert [hit.score for hit in hits] == pytest.approx([unit[hit.query_id] @ unit[hit.vec_id] for hit in hits], abs=1e-14)
+    assert all(abs(hit.score - unit[hit.query_id] @ unit[hit.vec_id]) <= 1e-14 for hit in hits)
     true = set()
     for query in range(0, 4000, 50):
         order = np.argsort(-(unit * unit[query]).sum(axis=1), kind="stable")
@@ -33,8 +33,9 @@ def test_recall_against_brute_force_with_a_tight_cluster_and_a_common_vector(spa
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    given = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 0.0]), (3, [1e300, 0.0]), (2, [0.0, -1e-300]), (5, [1.0, 0.0, 0.0])]
-    vectors = with_clashing_columns(literal_rows(spark, [*given, (None, [1.0, 0.0]), *enumerate(unusable, 10)], VECTORS))
+    given = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 0.0]), (3, [1e300, 0.0]), (2, [0.0, -1e-300])]
+    given += [(5, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
+    vectors = with_clashing_columns(literal_rows(spark, given, VECTORS))
     found = search(build_index(vectors), vectors.where("vec_id IS NULL OR vec_id NOT IN (3, 4)"))
     assert sorted(map(tuple, found.collect())) == [
         (1, 1, 3, 1.0),

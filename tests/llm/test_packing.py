@@ -25,7 +25,7 @@ def ids_in(pieces):
 
 def assert_round_trip(pieces, given, window, tokenizer_dir):
     model = tokenizers.Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
-    expected = Counter((doc_id, *model.encode(text or "", add_special_tokens=False).ids, 1) for doc_id, text, *_ in given)
+    expected = Counter((row[0], *model.encode(row[1] or "", add_special_tokens=False).ids, 1) for row in given)
     by_row = grouped(pieces, "row_id", "start").values()
     assert Counter((own[0].doc_id, *ids_in(own)) for own in by_row) == expected
     assert all(own[0].doc_tokens == len(ids_in(own)) for own in by_row)
@@ -38,7 +38,8 @@ def assert_round_trip(pieces, given, window, tokenizer_dir):
 @pytest.fixture(scope="module")
 def topical():
     draw = random.Random(0)
-    return [(n, " ".join(f"topic{n % 6}word{draw.randrange(30)} the" for _ in range(draw.randint(4, 14)))) for n in range(300)]
+    texts = ([f"topic{n % 6}word{draw.randrange(30)} the" for _ in range(draw.randint(4, 14))] for n in range(300))
+    return list(enumerate(map(" ".join, texts)))
 
 
 @pytest.fixture(scope="module")

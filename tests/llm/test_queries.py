@@ -28,14 +28,16 @@ def test_the_mix_has_the_stated_targets_and_comes_near_them(spark, data_dir):
 
 
 def test_held_out_languages_are_recognised(spark, data_dir):
-    found = queries.document_languages(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id").collect()
+    docs = read_table(spark, data_dir, "documents")
+    found = queries.document_languages(spark, data_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     right = [row.lang_pred == row.lang for row in found if row.held_out]
     assert sum(right) >= 0.97 * len(right)
 
 
 def test_held_out_quality_is_predicted(spark, data_dir):
-    found = queries.quality_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    found = queries.quality_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     recalls = found.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect()
     assert len(recalls) == 2 and all(recall >= 0.8 for _, recall in recalls)
 

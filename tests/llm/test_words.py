@@ -34,7 +34,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 @pytest.mark.parametrize(("n_blocks", "fan_in_bits"), [(1, 10), (6, 10), (7, 1)])
 def test_every_block_learns_the_totals_of_its_keys(spark, n_blocks, fan_in_bits):
     texts = ["" if number % 7 == 3 else f"the w{number % 5} v{number % 11} u{number}" for number in range(60)]
-    rows = literal_rows(spark, [(n % n_blocks, text) for n, text in enumerate(texts)], {"block": "bigint", "text": "string"})
+    dealt = [(number % n_blocks, text) for number, text in enumerate(texts)]
+    rows = literal_rows(spark, dealt, {"block": "bigint", "text": "string"})
 
     def count(block):
         hashes, bounds = word_hashes(strings(block["text"]))

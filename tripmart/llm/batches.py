@@ -1,6 +1,7 @@
 """Running numpy code on Spark's Arrow batches, a bounded amount of text at a time."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -22,7 +23,7 @@ SLICE_LENGTH = 2048
 
 Columns = Mapping[str, Sequence] | pa.Table | pa.RecordBatch
 
-_shipped_to = weakref.WeakSet()
+_shipping, _shipped_to = threading.Lock(), weakref.WeakSet()
 
 
 def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str | StructType) -> DataFrame:
@@ -137,14 +138,15 @@ def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
 
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
-    _ship_package(spark)
+    with _shipping:
+        if spark.sparkContext not in _shipped_to:
+            _ship_package(spark)
+            _shipped_to.add(spark.sparkContext)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def _ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors once, so that it need not be installed on them."""
-    if spark.sparkContext in _shipped_to:
-        return
+    """Send the library's source to the executors, so that it need not be installed on them."""
     package, content = __name__.partition(".")[0], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [(package, resources.files(package))]
@@ -156,4 +158,3 @@ def _ship_package(spark: SparkSession) -> None:
     location = f"{scratch_folder(spark)}/{package}_source.zip"
     create_bytes(spark, location, content.getvalue())
     spark.sparkContext.addPyFile(location)
-    _shipped_to.add(spark.sparkContext)

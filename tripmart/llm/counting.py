@@ -7,6 +7,7 @@ more blocks than that, the groups pass their sums on in the same way. So a group
 block does, however large the corpus is and however often one key occurs.
 """
 
+import math
 from collections.abc import Callable
 from typing import Protocol, TypeVar
 
@@ -46,7 +47,8 @@ def map_blocks_with_totals(
     ``rows`` has a bigint ``block`` from 0 to ``n_blocks - 1``. ``count`` may be called more than once for a block,
     and its keys must not depend on the order of the rows.
     """
-    return _exchange(rows.withColumn("key_range", F.lit(0).cast("bigint")), n_blocks, 0, count, use, schema, fan_in_bits)
+    all_keys = rows.withColumn("key_range", F.lit(0).cast("bigint"))
+    return _exchange(all_keys, n_blocks, 0, count, use, schema, fan_in_bits)
 
 
 def _exchange(rows: DataFrame, n_blocks: int, range_bits: int, count, use, schema: str, fan_in_bits: int) -> DataFrame:
@@ -57,7 +59,7 @@ def _exchange(rows: DataFrame, n_blocks: int, range_bits: int, count, use, schem
 
     def send(group: pa.Table) -> Columns:
         counted, sender = count(group), group["block"][0].as_py()
-        key_ranges = (counted.keys >> 64 - range_bits - bits).astype(np.int64)
+        key_ranges = (counted.keys >> (64 - range_bits - bits)).astype(np.int64)
         bounds = np.flatnonzero(np.diff(key_ranges, prepend=-1, append=-2))
         return {
             "key_range": key_ranges[bounds[:-1]],
@@ -76,7 +78,8 @@ def _exchange(rows: DataFrame, n_blocks: int, range_bits: int, count, use, schem
         return use(group, count(group), _unpack_planes(answers.sort_by("part")["totals"])[0].astype(np.int64))
 
     packets = map_groups(rows, GROUP, send, PACKETS)
-    replies = _exchange(packets, (n_blocks - 1 >> bits) + 1, range_bits + bits, _Merged, reply, REPLIES, fan_in_bits)
+    n_groups = math.ceil(n_blocks / 2**bits)
+    replies = _exchange(packets, n_groups, range_bits + bits, _Merged, reply, REPLIES, fan_in_bits)
     return map_cogroups(rows, replies, GROUP, receive, schema)
 
 

@@ -20,7 +20,8 @@ from tripmart.llm.words import SpanHasher, code_points
 # A lone surrogate, which no text holds. Texts are padded with it so that anchors also cover their ends.
 PADDING = "\ud800"
 ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
-MATCH = "struct<fingerprint: string, likeness: double, spans: array<struct<start: bigint, other_start: bigint, length: bigint>>>"
+SPAN = "struct<start: bigint, other_start: bigint, length: bigint>"
+MATCH = f"struct<fingerprint: string, likeness: double, spans: array<{SPAN}>>"
 
 
 @dataclass(frozen=True)

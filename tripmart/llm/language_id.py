@@ -130,7 +130,7 @@ class _Features:
             templates.append((listed, np.zeros(len(listed), np.uint64)))
         salts = mix(np.arange(1, len(templates) + 1, dtype=np.uint64))
         hashes = np.concatenate([values ^ salt for (_, values), salt in zip(templates, salts)])
-        self.ids = (hashes >> 64 - FEATURE_BITS).view(np.int64)
+        self.ids = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
         self.owners = np.concatenate([owners for owners, _ in templates])
 
 

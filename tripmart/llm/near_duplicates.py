@@ -31,7 +31,10 @@ from tripmart.operators.relational import union_all
 ROUNDING = 1e-9
 BYTES_PER_DOCUMENT = 64
 
-SETS = "node bigint, tie binary, total double, shared double, size int, bands array<bigint>, shingles binary, weights binary"
+SETS = (
+    "node bigint, tie binary, total double, shared double, size int,"
+    " bands array<bigint>, shingles binary, weights binary"
+)
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,8 @@ def _weighted_sets(texts: DataFrame, settings: Settings) -> DataFrame:
     def sketch(block: pa.Table, matrix: TermMatrix, holders: np.ndarray) -> Columns:
         idf = (1 + np.log((1 + n_texts) / (1 + holders))) ** settings.idf_power
         weights, is_shared = (matrix.frequencies * idf[matrix.terms]).astype(np.float32), (holders > 1)[matrix.terms]
-        total, shared = (np.bincount(matrix.texts, part, len(block)).astype(float) for part in (weights, weights * is_shared))
+        total = np.bincount(matrix.texts, weights, len(block))
+        shared = np.bincount(matrix.texts, weights * is_shared, len(block))
         chosen = np.flatnonzero((total > 0) & (shared >= (settings.threshold - ROUNDING) * total))
         bands, shingles, shared_weights = np.empty((len(chosen), settings.n_bands), np.int64), [], []
         for keys, text in zip(bands, chosen):
@@ -165,15 +169,17 @@ def _weighted_sets(texts: DataFrame, settings: Settings) -> DataFrame:
     return map_blocks_with_totals(blocked, n_blocks, count, sketch, SETS)
 
 
-def _open_cases(work: Workspace, meetings: DataFrame, classes: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+def _open_cases(
+    work: Workspace, meetings: DataFrame, classes: DataFrame, sets: DataFrame, settings: Settings
+) -> DataFrame:
     """For each class as an arena, all texts that met one of its leaders, if some of them may link to it or each other.
 
     Text x overlaps any y by at most ``shared(x)``, and their union is at least ``total(y) + total(x) - shared(x)``.
     An outsider that fails by this bound even with the lightest text of the arena need not probe it.
     """
     arenas = _label(meetings.select(F.col("leader").alias("node"), F.col("node").alias("member")), classes)
-    members = _label(arenas.select(F.col("component").alias("arena"), F.col("member").alias("node")).distinct(), classes)
-    members = work.store(members.join(sets.select("node", "total", "shared"), "node"))
+    members = arenas.select(F.col("component").alias("arena"), F.col("member").alias("node")).distinct()
+    members = work.store(_label(members, classes).join(sets.select("node", "total", "shared"), "node"))
     outsider = F.col("component") != F.col("arena")
     reach = F.col("shared") / (settings.threshold - ROUNDING) - (F.col("total") - F.col("shared"))
     bounds = members.groupBy("arena").agg(
@@ -192,8 +198,10 @@ def _verify(work: Workspace, members: DataFrame, sets: DataFrame, settings: Sett
     tile holds one row and one column. Most arenas are a single tile.
     """
     members = work.store(members.join(sets.select("node", "size"), "node"))
-    parts = {"n_rows": F.when(F.col("probe"), F.col("size")), "n_columns": F.col("size")}
-    grids = members.groupBy("arena").agg(*(F.ceil(F.sum(size) / settings.tile_shingles).alias(name) for name, size in parts.items()))
+    grids = members.groupBy("arena").agg(
+        F.ceil(F.sum(F.when(F.col("probe"), F.col("size"))) / settings.tile_shingles).alias("n_rows"),
+        F.ceil(F.sum("size") / settings.tile_shingles).alias("n_columns"),
+    )
     n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
     row, column = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.xxhash64("node"), n_columns)
     as_member = F.sequence(column, n_rows * n_columns - 1, n_columns)

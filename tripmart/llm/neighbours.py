@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import Columns, bounds_of, lists, map_cogroups, map_groups, ranges
@@ -20,7 +20,9 @@ from tripmart.llm.small_world import NO_NODE, SEARCHES_AT_ONCE, SmallWorld
 from tripmart.llm.workspace import keep
 from tripmart.operators.joins import broadcast_if_small
 
-NODES = "dimensions int, shard int, node int, vec_ids array<bigint>, embedding array<double>, level int, links array<int>"
+NODES = (
+    "dimensions int, shard int, node int, vec_ids array<bigint>, embedding array<double>, level int, links array<int>"
+)
 HITS = "query_id bigint, vec_id bigint, score double"
 
 Finder = Callable[[SmallWorld, np.ndarray], np.ndarray]
@@ -55,9 +57,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, degree: int = 16, be
             "links": lists(links, bounds),
         }
 
-    rows = _usable(vectors)
-    dealt = rows.distinct().join(_parts(rows, shard_rows, "n_shards"), "dimensions")
-    return keep(map_groups(dealt.withColumn("shard", _deal("n_shards")), ["dimensions", "shard"], build, NODES))
+    return keep(map_groups(_deal(_usable(vectors), shard_rows, "shard"), ["dimensions", "shard"], build, NODES))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 128, block_rows: int = 16384) -> DataFrame:
@@ -89,8 +89,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find:
         for start in range(0, len(block), SEARCHES_AT_ONCE):
             asked = block.slice(start, SEARCHES_AT_ONCE)
             targets = _unit(_matrix(asked))
-            askers, _ = places = np.nonzero((found := find(graph, targets.astype(np.float32))) != NO_NODE)
-            found = found[places]
+            found = find(graph, targets.astype(np.float32))
+            askers, found = np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
             scores = (originals[found] * targets[askers]).sum(axis=1).clip(-1, 1)
             # A node's rows tie, so only its smallest ids can rank; one of them may be the query's own.
             counts = np.minimum(id_counts[found], k + 1)
@@ -98,9 +98,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find:
             hits.append(_top(query_ids, ids[ranges(bounds_of(id_counts)[found], counts)], np.repeat(scores, counts), k))
         return pa.concat_tables(hits)
 
-    queries = _usable(queries)
     shards = index.groupBy("dimensions").agg(F.collect_set("shard").alias("shards"))
-    queries = keep(queries.distinct().join(_parts(queries, block_rows, "n"), "dimensions").withColumn("block", _deal("n")))
+    queries = keep(_deal(_usable(queries), block_rows, "block"))
     blocks = queries.groupBy("dimensions").agg(F.collect_set("block").alias("blocks"))
     grid = broadcast_if_small(keep(shards.join(blocks, "dimensions")))
     nodes = index.join(grid, "dimensions").select(*index.columns, F.explode("blocks").alias("block"))
@@ -129,13 +128,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("dimensions", F.size("embedding"))
 
 
-def _parts(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
-    """Into how many parts the vectors of each length must be cut."""
-    return broadcast_if_small(keep(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / part_rows).alias(name))))
-
-
-def _deal(n_parts: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.col(n_parts)).cast("int")
+def _deal(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
+    """Number the distinct rows of each length by hash into parts of about ``part_rows``."""
+    n_parts = keep(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / part_rows).alias(name)))
+    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col(name)).cast("int")
+    return rows.distinct().join(broadcast_if_small(n_parts), "dimensions").withColumn(name, part)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -58,11 +58,13 @@ def pack_documents(
 
     def pack_shard(shard: pa.Table, terms: TermMatrix, frequencies: np.ndarray) -> Columns:
         index = InvertedIndex(terms, frequencies, n_docs, mean_words or 1.0)
-        ids, bounds = tokenizer.encode(texts := strings(_in_order(shard)["text"]))
+        texts = strings(_in_order(shard)["text"])
+        ids, bounds = tokenizer.encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         originals: dict[str, int] = {}
         copy_of = np.array([originals.setdefault(text, number) for number, text in enumerate(texts)])
-        doc, start, length, sequence, offset, score = map(np.array, zip(*_fill(index, np.diff(bounds), copy_of, window)))
+        pieces = _fill(index, np.diff(bounds), copy_of, window)
+        doc, start, length, sequence, offset, score = map(np.array, zip(*pieces))
         owners = _in_order(shard.select(["doc_id", "row_id"])).take(doc)
         return {
             "doc_id": owners["doc_id"],
@@ -89,8 +91,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("parts.token_ids", F.lit(b""), lambda before, part: F.concat(before, part))
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window) * ID_TYPE.itemsize
-    padded = F.rpad(ids, width.cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select("sequence_id", padded.alias("token_ids"), "n_tokens", F.col("parts.offset").alias("offsets"))
+    padded = F.rpad(ids, width.cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("token_ids")
+    return sequences.select("sequence_id", padded, "n_tokens", F.col("parts.offset").alias("offsets"))
 
 
 class InvertedIndex:

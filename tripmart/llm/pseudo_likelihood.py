@@ -10,6 +10,7 @@ import copy
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,9 @@ def score_documents(docs: DataFrame, epochs: int = 1, seed: int = 0, block_token
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     common, slot_counts = _vocabulary(texts)
-    model = _train(texts, MaskedModel(common, WindowNetwork.untrained(np.maximum(slot_counts, 1e-6), seed)), epochs, seed)
+    # A slot without tokens is given a trace of one, so that its logarithm is finite.
+    network = WindowNetwork.untrained(np.maximum(slot_counts, 1e-6), seed)
+    model = _train(texts, MaskedModel(common, network), epochs, seed)
 
     def score(block: pa.Table, tokens: _Tokens, totals: np.ndarray) -> Columns:
         type_slots = _slots(tokens.keys, model.common)
@@ -88,8 +91,8 @@ def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the most common tokens, and how many tokens of the corpus fall in each slot."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counted = (pa.table({"key": tokens.keys.view(np.int64), "n": tokens.counts}) for tokens in map(_tokens_of, chunks))
-        while several := [table for _, table in zip(range(CHUNKS_PER_COUNT), counted)]:
+        counted = (pa.table({"key": own.keys.view(np.int64), "n": own.counts}) for own in map(_tokens_of, chunks))
+        while several := list(islice(counted, CHUNKS_PER_COUNT)):
             sums = pa.concat_tables(several).group_by("key", use_threads=False).aggregate([("n", "sum")])
             yield {"key": sums["key"], "n": sums["n_sum"]}
 
@@ -146,12 +149,12 @@ def _token_keys(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each token's hash, with the lowest bits replaced by a hash of its ending."""
     words, low_bits = Words(texts, symbols=True), np.uint64(SHARED_SLOTS - 1)
     endings = words.hasher.spans(np.maximum(words.ends - ENDING_LENGTH, words.starts), words.ends)
-    return words.hashes & ~low_bits | endings & low_bits, words.bounds
+    return (words.hashes & ~low_bits) | (endings & low_bits), words.bounds
 
 
 def _slots(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The slot of each of the sorted keys."""
-    slots, places = OWN_SLOTS + (keys & SHARED_SLOTS - 1).view(np.int64), np.searchsorted(keys, common)
+    slots, places = OWN_SLOTS + (keys & (SHARED_SLOTS - 1)).view(np.int64), np.searchsorted(keys, common)
     present = np.flatnonzero(np.searchsorted(keys, common, side="right") > places)
     slots[places[present]] = present
     return slots

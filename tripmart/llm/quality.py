@@ -71,7 +71,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 2
     several labels of one id count as their mean. Without labels every document scores one half.
     """
     texts, vectors = docs.select("doc_id", "text"), word_vectors(docs)
-    marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label"))
+    label = F.avg(F.col("quality").cast("int")).alias("label")
+    marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(label)
     draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
     chosen = marked.join(texts.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(sample_size)
 
@@ -140,7 +141,8 @@ def table_rows(words: Words) -> np.ndarray:
     all_capitals = (words.chars[last] != words.lowered[last]) & (last > first)
     number = (words.chars[first] >= ord("0")) & (words.chars[first] <= ord("9"))
     shapes = np.select([words.kinds == SYMBOL, number, all_capitals, capital], [4, 3, 2, 1], 0)
-    return batches.bounds_of(ROWS_BY_SHAPE)[shapes] + ((words.hashes >> 32).view(np.int64) * ROWS_BY_SHAPE[shapes] >> 32)
+    within_shape = ((words.hashes >> 32).view(np.int64) * ROWS_BY_SHAPE[shapes]) >> 32
+    return batches.bounds_of(ROWS_BY_SHAPE)[shapes] + within_shape
 
 
 def pool(texts: Sequence[str], vectors: np.ndarray) -> np.ndarray:

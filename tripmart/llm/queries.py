@@ -83,7 +83,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, by a model that has not seen the held-out labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     scored = quality.score_quality(docs, quality.train_quality_model(docs, labels.where(~held_out())))
-    return scored.select("doc_id", held_out(), "score", (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int")
+    return scored.select("doc_id", held_out(), "score", predicted.alias("predicted"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ class SmallWorld:
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
-        layers = [np.full((size, degree if level else 2 * degree), NO_NODE, np.int32) for level, size in enumerate(sizes)]
+        widths = [2 * degree] + [degree] * (len(sizes) - 1)
+        layers = [np.full(shape, NO_NODE, np.int32) for shape in zip(sizes, widths)]
         graph, inserted = cls(vectors, layers), 1
         while inserted < len(vectors):
             count = min(SEARCHES_AT_ONCE, inserted // 4 + 1, len(vectors) - inserted)
@@ -53,8 +54,8 @@ class SmallWorld:
                 # Nodes of one batch cannot find each other in the graph yet, so they are offered directly.
                 mutual = queries[:count] @ queries[:count].T
                 np.fill_diagonal(mutual, -np.inf)
-                offered = np.hstack([nodes[:count], np.tile(members, (count, 1))]), np.hstack([nearness[:count], mutual])
-                chosen = self._diverse(*_best(*offered, beam), degree)
+                offered = np.hstack([nodes[:count], np.tile(members, (count, 1))])
+                chosen = self._diverse(*_best(offered, np.hstack([nearness[:count], mutual]), beam), degree)
                 layer[members, : chosen.shape[1]] = chosen
                 self._link_back(layer, members, chosen)
 
@@ -98,9 +99,10 @@ class SmallWorld:
         targets, sources, width = chosen.ravel(), np.repeat(members, chosen.shape[1]), layer.shape[1]
         order = np.argsort(targets, kind="stable")[np.count_nonzero(targets == NO_NODE) :]
         targets, sources = targets[order], sources[order]
-        rounds, places = np.divmod(np.arange(len(targets)) - np.searchsorted(targets, targets), max(width // 4, 1))
-        for number in range(rounds.max(initial=-1) + 1):
-            now = rounds == number
+        # A node that many new ones chose takes them in several turns, which bounds the arrays.
+        turns, places = np.divmod(np.arange(len(targets)) - np.searchsorted(targets, targets), max(width // 4, 1))
+        for number in range(turns.max(initial=-1) + 1):
+            now = turns == number
             owners, rows = np.unique(targets[now], return_inverse=True)
             nodes = np.hstack([layer[owners], np.full((len(owners), places[now].max() + 1), NO_NODE)])
             nodes[rows, width + places[now]] = sources[now]

@@ -25,8 +25,8 @@ def balanced_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
         return rows
     quota, draw = max(1, size // len(counts)), F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / float(2**53)
     # Thinning comes first, so that only about twice the sample is shuffled.
-    rates = F.create_map(*(F.lit(item) for value, count in counts.items() for item in (value, (2 * quota + 20) / count)))
-    thinned = rows.where(draw < rates[F.col(by)]).distinct()
+    sizes = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))
+    thinned = rows.where(draw < (2 * quota + 20) / sizes[F.col(by)]).distinct()
     ranked = thinned.select(F.struct("*").alias("row"), F.row_number().over(Window.partitionBy(by).orderBy(draw)))
     return ranked.toDF("row", "rank").where(F.col("rank") <= quota).select("row.*")
 

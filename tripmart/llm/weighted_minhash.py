@@ -31,7 +31,7 @@ def weighted_samples(elements: np.ndarray, weights: np.ndarray, n_samples: int)
     widths, log_scales, shifts = _random_tables(n_samples)
     columns, log_weights = np.arange(n_samples), np.log(weights, dtype=np.float32)[:, None]
     least, samples = np.full(n_samples, np.inf, np.float32), np.zeros(n_samples, np.uint64)
-    rows = [(elements >> TABLE_BITS * part & (1 << TABLE_BITS) - 1).view(np.int64) for part in range(3)]
+    rows = [((elements >> (TABLE_BITS * part)) & (2**TABLE_BITS - 1)).view(np.int64) for part in range(3)]
     for start in range(0, len(elements), ELEMENTS_AT_ONCE):
         some = slice(start, start + ELEMENTS_AT_ONCE)
         width, shift = widths.take(rows[0][some], axis=0), shifts.take(rows[1][some], axis=0)

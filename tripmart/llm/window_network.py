@@ -90,9 +90,9 @@ class WindowNetwork:
         activation = mixing @ inputs.T
         activation += bias
         for level, prior in enumerate(self._priors):
-            digits, hidden = slots // BASE**level & BASE - 1, np.maximum(activation, 0)
+            digits, hidden = (slots // BASE**level) & (BASE - 1), np.maximum(activation, 0)
             logits = outputs[level] @ hidden
-            logits += prior.take(slots & BASE**level - 1, axis=0).T if level else prior.T
+            logits += prior.take(slots & (BASE**level - 1), axis=0).T if level else prior.T
             logits -= logits.max(axis=0)
             yield digits, hidden, logits
             if level < DIGITS - 1:
