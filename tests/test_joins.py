@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows
-from tripmart.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, Skewed, broadcast_if_small, join_many_to_many, join_skewed
+from tripmart.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    HOT_KEY_SETTING,
+    Skewed,
+    broadcast_if_small,
+    join_many_to_many,
+    join_skewed,
+)
 from tripmart.sources.inputs import literal_rows
 
 

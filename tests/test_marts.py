@@ -146,7 +146,10 @@ def test_a_blocked_or_interrupted_build_is_never_served(spark, warehouse):
         offer(raw_trip(), raw_trip(), raw_trip())
 
     assert warehouse.read(FACT).count() == warehouse.read(DAILY).first().trip_count == 1
-    assert rows(warehouse.read(gate.ATTEMPTS)) == [(1, 1, 0, 1, True, 1, []), (2, 2, 1, 0, False, 1, ["passenger_limit"])]
+    assert rows(warehouse.read(gate.ATTEMPTS)) == [
+        (1, 1, 0, 1, True, 1, []),
+        (2, 2, 1, 0, False, 1, ["passenger_limit"]),
+    ]
     assert rows(warehouse.read(gate.BLOCKING_TRIPS).select("attempt", "passenger_count")) == [(2, 11)]
 
 

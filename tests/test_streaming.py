@@ -108,7 +108,7 @@ def test_a_payload_cannot_close_the_wrapper_that_it_is_parsed_in(warehouse):
     batch = [message(offset, payload(vendor_id="mistyped") + ending) for offset, ending in enumerate(endings)]
     batch += [message(offset, payload() + ending) for offset, ending in enumerate(endings, 10)]
     dead = apply_batches(warehouse, jobs.feed_job(jobs.DEAD_LETTERS), batch)
-    assert sorted(dead.select("msg_offset", "reason").collect()) == [(n, "unreadable") for n in (0, 1, 2, 3, 10, 11, 12, 13)]
+    assert rows(dead.select("msg_offset", "reason")) == rows((n, "unreadable") for n in (0, 1, 2, 3, 10, 11, 12, 13))
 
 
 def test_a_batch_is_read_once_and_opens_only_its_own_days_of_the_ledger(spark, warehouse):
@@ -162,7 +162,8 @@ def test_merging_lineage_events_again_changes_nothing(spark, warehouse):
         links.merge_events(warehouse, table(spark, RUN_EVENTS, batch))
         stored.append([rows(warehouse.read(kept)) for kept in warehouse.tables()])
     assert stored[1] == stored[2] == stored[3]
-    assert rows(warehouse.read(links.LINKS).select("src_dataset", "dst_dataset", "runs", "is_current")) == [("a", "b", 1, False)]
+    found = warehouse.read(links.LINKS).select("src_dataset", "dst_dataset", "runs", "is_current")
+    assert rows(found) == [("a", "b", 1, False)]
 
     links.merge_events(warehouse, table(spark, RUN_EVENTS, [event("2", "COMPLETE", "12:00:00", ["a"], ["b"])]))
     assert rows(warehouse.read(links.LINKS).select("runs", "first_seen", "is_current")) == [(2, at("10:00:00"), True)]

@@ -134,7 +134,8 @@ def test_only_runs_that_complete_at_or_after_their_start_are_timed(ask):
 
 def test_recent_events_break_ties_and_stop_at_five(ask):
     tied = [("a", None), ("a", "START"), ("a", "START"), ("a", "FAIL"), ("b", "ABORT"), ("c", "ABORT")]
-    found = ask("recent_events", run_events=[*(event(*each, "10:00:00") for each in tied), event("z", "START", "10:00:01")])
+    events = [*(event(*each, "10:00:00") for each in tied), event("z", "START", "10:00:01")]
+    found = ask("recent_events", run_events=events)
     assert rows(found.select("event_rank", "run_id", "event_type")) == [
         (1, "z", "START"),
         (2, "a", "FAIL"),
@@ -152,7 +153,8 @@ def test_a_shift_of_exactly_five_percent_is_not_reported_and_any_rise_from_zero_
 
 
 def test_links_are_reconciled_in_both_directions(ask):
-    events = [event("1", "COMPLETE", "10:00:00", ["both", "seen"], ["out"]), event("2", "FAIL", "11:00:00", ["said"], ["out"])]
+    events = [event("1", "COMPLETE", "10:00:00", ["both", "seen"], ["out"])]
+    events += [event("2", "FAIL", "11:00:00", ["said"], ["out"])]
     found = ask("reconcile_lineage", run_events=events, column_edges=[edge("both.x", "out.x"), edge("said.x", "out.x")])
     assert rows(found.select("src_dataset", "finding")) == [("said", "unobserved"), ("seen", "undeclared")]
 
@@ -160,15 +162,18 @@ def test_links_are_reconciled_in_both_directions(ask):
 def test_only_a_column_that_fails_now_is_traced_and_by_its_shortest_chain(ask):
     log = [result("06:00:00", "fail", 1), result("06:00:00", "fail", 1, test="not_null_tip")]
     edges = [edge("raw.amount", "staged.fare"), edge("staged.fare", "fact.fare"), edge("raw.amount", "fact.fare")]
-    found = ask("trace_failed_columns", test_log=[*log, result("07:00:00", "pass", test="not_null_tip")], column_edges=edges)
-    assert rows(found.select("column_name", "origin_dataset", "origin_column", "hops")) == [("fare", "raw", "amount", 1)]
+    log += [result("07:00:00", "pass", test="not_null_tip")]
+    found = ask("trace_failed_columns", test_log=log, column_edges=edges)
+    origins = found.select("column_name", "origin_dataset", "origin_column", "hops")
+    assert rows(origins) == [("fare", "raw", "amount", 1)]
 
 
 def test_the_feed_and_the_files_are_compared_by_greatest_total_to_half_a_cent(ask):
     totals = [(1, 24.0), (1, 25.004), (None, 25.006), (3, 25.0)]
     feed = [message(n, payload(vendor_id=vendor, total_amount=total)) for n, (vendor, total) in enumerate(totals)]
     trips = [raw_trip(vendorid=vendor) for vendor in (1, None, 2)]
-    assert rows(ask("reconcile_feed_with_files", trip_messages=feed, raw_trips=trips)) == [(date(2023, 1, 15), 2, 1, 1, 1)]
+    found = ask("reconcile_feed_with_files", trip_messages=feed, raw_trips=trips)
+    assert rows(found) == [(date(2023, 1, 15), 2, 1, 1, 1)]
 
 
 def test_a_snapshot_diff_counts_copies_against_the_latest_reissue(ask):
@@ -177,7 +182,8 @@ def test_a_snapshot_diff_counts_copies_against_the_latest_reissue(ask):
         return {name: raw_trip()[name] for name in kept} | {"load_date": date(2023, 4, day), "trip_distance": miles}
 
     old = [raw_trip(total_amount=NAN)] * 3 + [raw_trip(source_file="other")]
-    found = ask("snapshot_diff", raw_trips=old, reissued_trips=[reissued(17, 9.0), reissued(24, 5.0), reissued(24, 6.0)])
+    new = [reissued(17, 9.0), reissued(24, 5.0), reissued(24, 6.0)]
+    found = ask("snapshot_diff", raw_trips=old, reissued_trips=new)
     assert rows(found.select("change_type", "trip_distance", "copies")) == [("added", 6.0, 1), ("removed", 5.0, 2)]
 
 

@@ -81,7 +81,9 @@ def _hot_keys(parts: DataFrame) -> DataFrame | None:
     return None if hot.isEmpty() else broadcast_if_small(materialize(hot))
 
 
-def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], hot_keys: DataFrame | None, how: str) -> DataFrame:
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], hot_keys: DataFrame | None, how: str
+) -> DataFrame:
     """Cut each side of a hot key into its parts, and join every left part with every right part in its own task."""
     if hot_keys is None:
         return left.join(right, keys, how)

@@ -44,11 +44,9 @@ def last_runs(sightings: DataFrame) -> DataFrame:
 
 def link_table(partials: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row per job and link, adding up its ``runs``. It ``is_current`` if the job's last run had it."""
-    links = (
-        partials.dropna(subset=["src_dataset", "dst_dataset"])
-        .groupBy(*LINK_KEY)
-        .agg(F.sum("runs").alias("runs"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    )
+    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    complete = partials.dropna(subset=["src_dataset", "dst_dataset"])
+    links = complete.groupBy(*LINK_KEY).agg(F.sum("runs").alias("runs"), *seen)
     joined = Skewed(links, JOB_KEY).join(jobs.withColumnRenamed("last_seen", "last_run"))
     return joined.withColumn("is_current", F.col("last_seen") == F.col("last_run")).drop("last_run")
 

@@ -57,7 +57,8 @@ def store_deliveries(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Start the table over from first deliveries, keeping each row's file."""
     rows = conform(raw, DELIVERED_SCHEMA).withColumn("reissued", F.lit(False))
     draft = warehouse.draft()
-    draft.replace(DELIVERED_FILES, draft.replace(DELIVERED, with_file_bucket(rows)).select(*DELIVERY, "reissued").distinct())
+    stored = draft.replace(DELIVERED, with_file_bucket(rows))
+    draft.replace(DELIVERED_FILES, stored.select(*DELIVERY, "reissued").distinct())
     return draft.publish().read(DELIVERED)
 
 

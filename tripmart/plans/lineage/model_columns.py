@@ -37,7 +37,8 @@ COMPUTED = {
 def model_column_edges(spark: SparkSession, namespace: str = "core") -> DataFrame:
     """One row for each column of the lake or of a model and each column that it is made from."""
     defined = define_models(literal_rows(spark, [], LAKE_TRIPS), literal_rows(spark, [], TAXI_ZONES))
-    columns = {LAKE.name: LAKE_TRIPS, ZONE_LOOKUP.name: TAXI_ZONES} | {name: rows.columns for name, rows in defined.items()}
+    columns = {LAKE.name: LAKE_TRIPS, ZONE_LOOKUP.name: TAXI_ZONES}
+    columns |= {name: rows.columns for name, rows in defined.items()}
     computed = COMPUTED | {DIM_DATES.name: dict.fromkeys(columns[DIM_DATES.name], ("pickup_date",))}
     raw_names = {lake: raw for raw, lake in LAKE_NAMES.items()}
     edges = [(namespace, "ingest", "raw_trips", raw_names.get(name, name), LAKE.name, name) for name in LAKE_TRIPS]

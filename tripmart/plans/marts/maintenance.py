@@ -40,7 +40,7 @@ def load_new_trips(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> li
     """
     draft = warehouse.draft()
     if warehouse.has(FACT) and not warehouse.note(FACT_FILES_KNOWN):
-        raise LookupError(f"nothing says which files are in {FACT.name}; rebuild it from delivered files before loading")
+        raise LookupError(f"nothing says which files are in {FACT.name}; first rebuild it from delivered files")
     require_unique_ids(zones)
     fresh, days = take_new_files(draft, FACT_FILES, raw)
     if not days and warehouse.has(FACT):

@@ -87,7 +87,8 @@ def move_once(spark: SparkSession, source: str, target: str, source_is_reused: b
     try:
         if source_is_reused:
             context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
-            no_options = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+            option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            no_options = spark.sparkContext._gateway.new_array(option, 0)
             context.getFileContext(file_system.getUri(), file_system.getConf()).rename(origin, path, no_options)
         elif not file_system.rename(origin, path):
             raise OSError(f"cannot move {source} to {target}")

@@ -52,7 +52,7 @@ class OffsetLedger:
             self.positions.add(draft, _merge_masks(_with_block(stored)))
             if draft.warehouse.has(self.positions.table):
                 masks = draft.warehouse.read(self.positions.table, span.get.get("days", []))
-                taken = broadcast_if_small(masks.select(*(F.col(name).alias(f"taken_{name}") for name in masks.columns)))
+                taken = broadcast_if_small(masks.toDF(*(f"taken_{name}" for name in masks.columns)))
                 same_block = [F.col(name) == F.col(f"taken_{name}") for name in _BLOCK_KEY]
                 stored = _with_block(stored).join(taken, [*same_block, F.expr("mask & taken_mask != 0")], "left_anti")
             yield stored.select(*messages.columns)
