@@ -22,6 +22,8 @@ PLACE = ("doc_order", "doc_hash", "line_no")
 MAX_RARITY_SLOTS = 1 << 20
 # So many lines with the same anchor are taken for variants of one line.
 CROWD = 4
+# Leaders whose sizes differ by less than this factor can stand in for each other.
+SIZE_CLASS_RATIO = 1.06
 # The main join runs in this many passes over its keys, which divides the shuffle space it needs at once.
 JOIN_PASSES = 2
 
@@ -152,12 +154,7 @@ class _SimilarityJoin:
         of crowds. Those that this settles still count as earlier lines for the open ones, but not for each other.
         """
         store = self.work.store
-        crowds = sets.groupBy("anchor").agg(
-            F.sum("copies").alias("lines"), F.array(F.min_by("line", "doc_order"), F.max_by("line", "copies"))
-        )
-        leading = crowds.where(F.col("lines") >= CROWD).toDF("anchor", "lines", "leaders")
-        leaders = sets.join(broadcast_if_small(store(leading.select(F.explode("leaders").alias("line")))), "line", "semi")
-        to_leaders = self._candidates(self._probes(sets), broadcast_if_small(store(self._probes(leaders))))
+        to_leaders = self._candidates(self._probes(sets), broadcast_if_small(store(self._leader_probes(sets))))
         settled = broadcast_if_small(store(self._verified(store(to_leaders))))
 
         unsettled, no_larger = sets.join(settled, "line", "left_anti"), F.col("b.size") <= F.col("a.size")
@@ -169,9 +166,27 @@ class _SimilarityJoin:
             pairs.append(store(self._candidates(probes, index, no_larger)))
         return broadcast_if_small(store(union_all(settled, self._verified(union_all(*pairs)))))
 
-    def _probes(self, sets: DataFrame) -> DataFrame:
+    def _leader_probes(self, sets: DataFrame) -> DataFrame:
+        """The probes of the earliest and of the most copied line of each crowd, but only two for a word and a size.
+
+        So a probe meets a bounded number of leaders, however large its crowd is and however many anchors that has.
+        """
+
+        def leading(column: str) -> Column:
+            first, most_copied = F.min_by(column, "doc_order"), F.max_by(column, F.struct("copies", -F.col("line")))
+            return F.array_distinct(F.array(first, most_copied)).alias("leaders")
+
+        crowds = sets.groupBy("anchor").agg(F.sum("copies").alias("lines"), leading("line"))
+        lines = self.work.store(crowds.where(F.col("lines") >= CROWD).select(F.explode("leaders").alias("line")))
+        probes = self._probes(sets.join(broadcast_if_small(lines), "line", "left_semi"), "doc_order", "copies")
+        probes = probes.withColumn("probe", F.struct(*probes.drop("doc_order", "copies").columns))
+        size_class = F.floor(F.log(SIZE_CLASS_RATIO, F.col("size")))
+        return probes.groupBy("word", size_class).agg(leading("probe")).select(F.inline("leaders"))
+
+    def _probes(self, sets: DataFrame, *more: str) -> DataFrame:
         """A row for each prefix word, with the number of words ``remaining`` from it to the end of its set."""
-        postings = sets.select("line", "size", "all_bits", "half_bits", F.posexplode("prefix").alias("at", "word"))
+        words = F.posexplode("prefix").alias("at", "word")
+        postings = sets.select("line", "size", "all_bits", "half_bits", *more, words)
         return postings.withColumn("remaining", F.col("size") - F.col("at")).drop("at")
 
     def _index(self, sets: DataFrame) -> DataFrame:
