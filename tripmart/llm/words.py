@@ -24,6 +24,7 @@ BASE = 0x9E3779B97F4A7C15
 # The multipliers of the SplitMix64 generator's output function.
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 CHARS_AT_ONCE = 1 << 17
+USUAL_POWERS = 3 << 19
 
 Hashed = tuple[np.ndarray, np.ndarray]
 
@@ -133,13 +134,16 @@ def _character_table(symbols: bool) -> np.ndarray:
 
 
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the base and of its inverse. Tables of ordinary sizes are computed once."""
-    bits = max(count.bit_length(), 18)
-    tables = _power_tables(1 << bits) if bits <= 21 else _power_tables.__wrapped__(count)
+    """The first powers of the base and of its inverse. One table, computed once, serves all but the longest texts."""
+    tables = _usual_power_tables() if count <= USUAL_POWERS else _power_tables(count)
     return tables[0, :count], tables[1, :count]
 
 
 @cache
+def _usual_power_tables() -> np.ndarray:
+    return _power_tables(USUAL_POWERS)
+
+
 def _power_tables(count: int) -> np.ndarray:
     factors = np.repeat(np.array([[BASE], [pow(BASE, -1, 2**64)]], np.uint64), count, axis=1)
     factors[:, 0] = 1
