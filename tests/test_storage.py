@@ -15,7 +15,7 @@ from tripmart.operators.layouts import conform
 from tripmart.operators.rollups import merge_rollup
 from tripmart.plans.quality.checkpoints import store_validation
 from tripmart.schemas import LAKE_TRIPS
-from tripmart.sources import catalog, files, merging, sql_warehouse
+from tripmart.sources import catalog, files, merging, run_log, sql_warehouse
 from tripmart.sources.inputs import literal_rows, scan_trips
 from tripmart.sources.reports import export_report, read_report
 from tripmart.sources.scratch import iterate, materialize
@@ -123,6 +123,17 @@ def test_validation_results_are_kept_per_run_whatever_its_id_looks_like(spark, w
     assert rows(warehouse.read(results).drop("run_at")) == [(1, "007"), (3, "daily/2023-01-15T10:00 *%41")]
 
 
+def test_old_events_are_gathered_into_a_table_and_still_read_once(spark, warehouse):
+    log = run_log.RunLog(warehouse)
+    log._record(run_log.Run("old", ["input"], "output"), "START", at("10:00:00"))
+    with log.run("new", [], "output"):
+        pass
+    before = rows(log.events())
+    log.gather()
+    assert rows(log.events()) == before and len(before) == 3
+    assert warehouse.read(run_log.EARLIER_EVENTS).count() == 1 and "2023-01-15" not in files.names_in(spark, log.folder)
+
+
 def test_a_small_file_is_never_replaced(spark, tmp_path):
     files.create_text(spark, f"{tmp_path}/note.json", "première")
     with pytest.raises(FileExistsError):

@@ -59,6 +59,7 @@ class Refresh:
                 available[model.name] = model.serve(self.warehouse, available)
         if not self._recorded(RESULT_LOG.name):
             self._log_results([row for outcome in outcomes.values() for row in outcome.test_results])
+        self.log.gather()
         return outcomes
 
     def _ingest(self, source: Deliveries) -> Outcome:

@@ -5,16 +5,18 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from tripmart.functions.times import utc_now
-from tripmart.schemas import RUN_EVENTS
+from tripmart.schemas import RUN_EVENTS, ddl
 from tripmart.sources import files
-from tripmart.sources.inputs import literal_rows, scan
 from tripmart.sources.warehouse import Table, Warehouse
 
+FOLDER = "run_log"
+EARLIER_EVENTS = Table("earlier_run_events")
+
 
 @dataclass
 class Run:
@@ -36,7 +38,7 @@ class RunLog:
         self.warehouse = warehouse
         self.namespace = namespace
         self.parent_run_id = parent_run_id
-        self.folder = warehouse.path("run_log")
+        self.folder = warehouse.path(FOLDER)
 
     @contextmanager
     def run(self, job_name: str, inputs: Sequence[str], output: str) -> Iterator[Run]:
@@ -60,9 +62,22 @@ class RunLog:
 
     def events(self) -> DataFrame:
         """All events recorded in this warehouse."""
-        if not files.exists(self.warehouse.spark, self.folder):
-            return literal_rows(self.warehouse.spark, [], RUN_EVENTS)
-        return scan(self.warehouse.spark, self.folder, RUN_EVENTS, "json")
+        recent = self._read_days(files.names_in(self.warehouse.spark, self.folder))
+        return recent.unionByName(self.warehouse.read(EARLIER_EVENTS)) if self.warehouse.has(EARLIER_EVENTS) else recent
+
+    def gather(self) -> None:
+        """Move the events of the days before yesterday from their single files into a table."""
+        yesterday = (utc_now().date() - timedelta(days=1)).isoformat()
+        if days := [day for day in files.names_in(self.warehouse.spark, self.folder) if day < yesterday]:
+            draft = self.warehouse.draft()
+            draft.append(EARLIER_EVENTS, self._read_days(days).hint("rebalance"))
+            for day in days:
+                draft.retire(f"{FOLDER}/{day}")
+            draft.publish()
+
+    def _read_days(self, days: Sequence[str]) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(ddl(RUN_EVENTS)).option("mode", "FAILFAST")
+        return reader.json([f"{self.folder}/{day}" for day in days])
 
     def _record(self, run: Run, event_type: str, moment: datetime) -> None:
         event = {
@@ -78,5 +93,5 @@ class RunLog:
             "outputs": [{"dataset": run.output, "row_count": run.row_count}],
             "error_message": run.error,
         }
-        location = f"{self.folder}/{run.run_id}-{event_type}.json"
+        location = f"{self.folder}/{moment.date()}/{run.run_id}-{event_type}.json"
         files.create_text(self.warehouse.spark, location, json.dumps(event))

@@ -159,6 +159,7 @@ class Draft:
         self.notes: dict[str, Any] = {}
         self._name = uuid.uuid4().hex
         self._changes: dict[str, _Change] = {}
+        self._retired: list[str] = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table in full, schema included."""
@@ -180,6 +181,10 @@ class Draft:
                 raise ValueError(f"{table.name}.{name} is {schema[name]}, not {data_type}")
         return self._stage(table, rows, schema, whole=False, partitions=set(map(_partition_text, values)))
 
+    def retire(self, path: str) -> None:
+        """Have publishing move a folder of the warehouse out of readers' sight."""
+        self._retired.append(path)
+
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table, or some of its partitions, as it will be once the draft is published."""
         if table.name not in self._changes:
@@ -198,6 +203,7 @@ class Draft:
         switch = Switch(texts={_note_file(name): json.dumps(value) for name, value in self.notes.items()})
         for change in self._changes.values():
             self._plan(change, switch)
+        switch.departures = [(path, f"_retired/{self._name}/{path}") for path in self._retired]
         switch.throw(self.warehouse.spark, self.warehouse.root, self._folder)
         self.discard()
         for change in self._changes.values():
@@ -235,7 +241,7 @@ class Draft:
                     for folder in incoming
                     for entry in files.names_in(warehouse.spark, warehouse.path(f"{self._folder}/{folder}"))
                 ]
-        switch.departures += [(path, f"_retired/{self._name}/{path}") for path in outgoing]
+        self._retired += outgoing
         switch.arrivals += [(f"{self._folder}/{path}", path) for path in incoming]
         if change.whole or change.schema != warehouse.schema(table):
             switch.texts[f"{name}/{DEFINITION}"] = json.dumps({"schema": change.schema, "layout": asdict(table)})
