@@ -13,6 +13,7 @@ from tests.builders import at, raw_trip, raw_trips
 from tests.comparison import rows
 from tripmart.operators.layouts import conform
 from tripmart.operators.rollups import merge_rollup
+from tripmart.plans.lake.edits import append_rows
 from tripmart.plans.quality.checkpoints import store_validation
 from tripmart.schemas import LAKE_TRIPS
 from tripmart.sources import catalog, files, merging, run_log, sql_warehouse
@@ -114,6 +115,8 @@ def test_partial_rows_are_merged_before_and_after_compacting(spark, warehouse, k
     assert rows(sums.read(warehouse)) == rows(sums.compact(warehouse)) == [(0, 3 * 2**40), (1, 2 * 2**40)]
     add(1)
     assert rows(sums.read(warehouse)) == [(0, 3 * 2**40), (1, 3 * 2**40)]
+    append_rows(draft := warehouse.draft(), sums.table, ids(spark, 0, trips=2**40))
+    assert rows(sums.read(draft.publish())) == [(0, 4 * 2**40), (1, 3 * 2**40)]
 
 
 def test_validation_results_are_kept_per_run_whatever_its_id_looks_like(spark, warehouse):

@@ -60,7 +60,8 @@ class KeyedTable(MergingTable):
         super().add(draft, partials.withColumn(COMPACTED, F.lit(False)))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        settled, recent = (warehouse.read(self.table, [part]).drop(COMPACTED) for part in ("true", "false"))
+        parts = ["true"], set(warehouse.partitions(self.table)) - {"true"}
+        settled, recent = (warehouse.read(self.table, values).drop(COMPACTED) for values in parts)
         touched, key = broadcast_if_small(recent.select(*self.key)), list(self.key)
         merged = self.merge(recent.unionByName(settled.join(touched, key, "left_semi")))
         return merged.unionByName(settled.join(touched, key, "left_anti"))
