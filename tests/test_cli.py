@@ -73,7 +73,13 @@ def test_a_night_from_raw_files_to_reports(tripmart, deliver, zones_csv, warehou
     assert "build_dim_dates" in printed
 
 
-def test_a_column_of_a_mart_is_traced_to_its_raw_columns(spark, tripmart, tmp_path):
+def test_a_column_of_a_mart_is_traced_to_its_raw_columns(spark, tripmart, deliver, zones_csv, warehouse, tmp_path):
+    tripmart("seed", zones_csv)
+    tripmart("ingest", deliver("raw", raw_trip()))
+    tripmart("build")
+    links = rows(warehouse.read(Table("column_links")))
+    tripmart("build", "--select", "stg_taxi_trips")
+    assert rows(warehouse.read(Table("column_links"))) == links
     tripmart("upstream", "fct_trips", "--column", "tip_pct", "--output", tmp_path / "origins")
     origins = spark.read.parquet(str(tmp_path / "origins")).select("origin_dataset", "origin_column", "hops")
     assert rows(origins) == [("raw_trips", "fare_amount", 4), ("raw_trips", "tip_amount", 4)]

@@ -11,7 +11,9 @@ from tests.builders import at, fact, raw_trip, raw_trips
 from tests.comparison import rows
 from tests.failures import crash_on_publish, with_lost_tasks
 from tripmart.operators import models
+from tripmart.operators.layouts import conform
 from tripmart.operators.rollups import revenue_partials
+from tripmart.plans.lake.ingest import LAKE
 from tripmart.plans.marts import gate, maintenance
 from tripmart.plans.marts.build import (
     DAILY,
@@ -198,6 +200,7 @@ def test_no_job_labels_trips_with_a_lookup_that_repeats_an_id(spark, warehouse):
 def test_the_charts_read_the_stored_marts_and_so_notice_a_stale_one(spark, warehouse):
     build(warehouse, raw_trip(JANUARY))
     attach_rollup(warehouse)
+    warehouse.replace(LAKE, conform(raw_trips(spark, raw_trip(JANUARY))))
     warehouse.append(FACT, models.with_pickup_month(fact(spark, raw_trip(JANUARY), raw_trip(FEBRUARY))))
     ages = charts.freshness(warehouse, date(2023, 2, 15)).select("mart", "age_days")
     assert rows(ages) == [("agg_daily_revenue", 31), ("dim_dates", 31), ("dim_zones", None), ("fct_trips", 0)]
@@ -216,7 +219,8 @@ def test_the_latest_run_of_a_suite_is_found_by_its_time(spark, warehouse):
         write_fact(warehouse, fact(spark, raw_trip(trip_distance=miles)))
         checkpoints.range_checkpoint(warehouse, FACT, run_id)
     assert checkpoints.validation_history(warehouse).count() == 2
-    assert rows(checkpoints.latest_validations(warehouse).drop("run_at")) == [("ranges", "a", 1, 1, False)]
+    latest = checkpoints.latest_validations(warehouse)
+    assert rows(latest.select("suite_name", "run_id", "failed", "failed_runs")) == [("physics", "a", 1, 1)]
 
 
 def test_a_delete_rewrites_only_its_months_and_restates_their_days(warehouse):

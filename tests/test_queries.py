@@ -44,11 +44,12 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_samples_estimates_and_clock_readings_lack_sql():
+def test_only_samples_estimates_declarations_and_clock_readings_lack_sql():
     assert set(QUERIES) - set(STATED) == {
         "approx_distinct_profile",
         "approx_fare_quantiles",
         "audited_write",
+        "model_column_lineage",
         "preview_trips",
         "sample_failing_rows",
         "score_trip_anomalies",
@@ -121,3 +122,18 @@ def test_all_anomalies_are_ranked_by_score_within_each_borough(spark, data_dir,
     for _, borough in ranked.groupby("pickup_borough"):
         assert list(borough.anomaly_rank) == list(range(1, len(borough) + 1))
         assert borough.score.is_monotonic_decreasing
+
+
+def test_every_mart_column_is_traced_to_its_raw_columns(spark, data_dir):
+    found, engine = QUERIES["model_column_lineage"](spark, data_dir).collect(), sql_engine(data_dir)
+    marts = {name: name for name in ("fct_trips", "dim_zones", "dim_dates")} | {"agg_daily_revenue": "daily_revenue"}
+    columns = {mart: engine.sql(definition_of(QUERIES[name])).columns for mart, name in marts.items()}
+    origins = {(mart, column): [] for mart in marts for column in columns[mart]}
+    for mart, column, table, origin, *counts in sorted(found):
+        origins[mart, column].append(origin)
+        missing = f"count(*) FILTER ({origin} IS NULL OR {origin}::VARCHAR = 'nan')"
+        assert engine.sql(f"SELECT count(*), {missing} FROM {table}").fetchall() == [tuple(counts)]
+    assert all(origins.values())
+    assert origins["agg_daily_revenue", "avg_tip_pct"] == ["fare_amount", "tip_amount"]
+    assert origins["fct_trips", "dropoff_zone_name"] == ["dolocationid", "locationid", "zonename"]
+    assert origins["dim_dates", "is_weekend"] == origins["agg_daily_revenue", "trip_count"] == ["tpep_pickup_datetime"]

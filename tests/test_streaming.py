@@ -10,10 +10,11 @@ from tests.builders import at, event, message, payload, raw_trip, table
 from tests.comparison import rows
 from tests.failures import crash_on_publish
 from tripmart.operators import messages, runs
+from tripmart.plans.lineage import events as reported
 from tripmart.plans.lineage import links
 from tripmart.schemas import RUN_EVENTS, TRIP_MESSAGES
 from tripmart.sources.warehouse import Table
-from tripmart.streaming import jobs
+from tripmart.streaming import jobs, merged_fact
 from tripmart.streaming.feeds import as_messages, file_feed, playback
 
 
@@ -137,6 +138,41 @@ def test_an_older_message_never_overwrites_a_settled_tip(warehouse):
     assert rows(stored.select("event_id", "tip_amount", "total_amount")) == [("ev-1", None, 30.0)]
 
 
+def test_a_live_trip_gives_way_to_its_file_whichever_comes_first_and_across_a_crash(spark, warehouse):
+    zones = builders.zones(spark)
+    job = merged_fact.merged_fact_job(zones, arrived=None)
+
+    def say(offset, event_id, vendor, time="11:00:00"):
+        return message(offset, payload(event_id=event_id, vendor_id=vendor), time)
+
+    def served():
+        return rows(warehouse.read(merged_fact.MERGED_FACT).select("origin", "event_id", "vendor_id"))
+
+    apply_batches(warehouse, job, [say(1, "filed", None), say(2, "corrected", None)])
+    raw = builders.raw_trips(spark, raw_trip(vendorid=None))
+    with crash_on_publish():
+        merged_fact.add_files(warehouse, raw, zones)
+    assert served() == [("feed", "corrected", None), ("feed", "filed", None)]
+    merged_fact.add_files(warehouse, raw, zones)
+    assert served() == [("file", None, None)]
+
+    later = [say(3, "filed", 2, "10:59:00"), say(4, "corrected", 2), say(5, "after_its_file", None)]
+    job.apply_batch(warehouse, table(spark, job.reads, later), "test", 1)
+    assert served() == [("feed", "corrected", 2), ("file", None, None)]
+
+
+def test_unreadable_lineage_events_are_set_aside(warehouse, tmp_path):
+    # Made-up events, all but the first broken on purpose.
+    good = '{"eventTime": "2023-01-15T10:00:00.5", "run": {"runId": "1"}, "job": {"namespace": "a", "name": "b"}}'
+    broken = [good[:-1], good.replace("2023", "year"), '{"eventTime": "2023-01-15 10:00:00"}', "[]"]
+    (tmp_path / "events.json").write_text("\n".join([good, *broken]))
+    reported.ingest_events(warehouse, str(tmp_path))
+    assert rows(warehouse.read(reported.UNREADABLE_EVENTS)) == rows((line,) for line in broken)
+    stored = warehouse.read(reported.REPORTED_RUNS)
+    assert stored.schema == table(warehouse.spark, RUN_EVENTS, []).schema
+    assert rows(stored.select("job_name", "event_time")) == [("b", at("10:00:00.5"))]
+
+
 def test_feed_health_counts_each_kind_of_fault(warehouse):
     faulty = [message(0, ""), message(1, "{}"), message(2, payload(trip_distance=99))]
     timely, late = message(3, time="11:30:00"), message(4, time="11:30:01")

@@ -3,8 +3,9 @@
 from tripmart.cli.common import OUTPUT, argument, command, deliver, deliveries, show, stored_zones
 from tripmart.operators import lineage, runs
 from tripmart.plans.lake.deliveries import Deliveries
+from tripmart.plans.lineage import events as reported
+from tripmart.plans.lineage.column_links import COLUMN_LINKS
 from tripmart.plans.lineage.links import LINKS, merge_events
-from tripmart.plans.lineage.model_columns import model_column_edges
 from tripmart.plans.lineage.tracing import trace_to_files
 from tripmart.schemas import RUN_EVENTS
 from tripmart.sources.inputs import literal_rows, scan
@@ -23,7 +24,7 @@ def upstream(warehouse: Warehouse, dataset: str, column: str | None, output: str
     """Show the recorded path from each raw source to a dataset."""
     start = literal_rows(warehouse.spark, [(dataset, column)], {"model_name": "string", "column_name": "string"})
     if column:
-        deliver(lineage.trace_columns(start, lineage.column_graph(model_column_edges(warehouse.spark))), output)
+        deliver(lineage.trace_columns(start, lineage.column_graph(warehouse.read(COLUMN_LINKS))), output)
     else:
         edges = lineage.dataset_edges(RunLog(warehouse).events())
         deliver(lineage.trace_to_sources(start.select("model_name"), edges), output)
@@ -41,3 +42,12 @@ def trace(warehouse: Warehouse, source: Deliveries) -> None:
     """Store every rejected or failing row, and list the files that most of them came from."""
     files = trace_to_files(warehouse, source.read(warehouse.spark), stored_zones(warehouse))
     show(files.orderBy("bad_rows", ascending=False))
+
+
+@command(argument("folder", help="text files with one JSON event to a line"), OUTPUT)
+def ingest_events(warehouse: Warehouse, folder: str, output: str | None) -> None:
+    """Parse lineage events into tables of runs, column links and test results, and catalog their datasets."""
+    reported.ingest_events(warehouse, folder)
+    print(f"{reported.UNREADABLE_EVENTS.name}: {warehouse.read(reported.UNREADABLE_EVENTS).count()} lines")
+    tables = (reported.REPORTED_RUNS, reported.REPORTED_COLUMNS, reported.REPORTED_TESTS)
+    deliver(lineage.dataset_catalog(*map(warehouse.read, tables)), output)

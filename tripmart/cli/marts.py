@@ -11,7 +11,7 @@ from tripmart.operators.zones import parse_zone_lines
 from tripmart.plans.lake.deliveries import Deliveries, files_of
 from tripmart.plans.lake.ingest import LAKE, LAKE_FILES, ZONE_LOOKUP, seed_lookup
 from tripmart.plans.lake.reissues import Reissue
-from tripmart.plans.marts import gate, maintenance
+from tripmart.plans.marts import gate, maintenance, staleness
 from tripmart.plans.marts.build import FACT, MODEL_NAMES, attach_rollup, build_models, control_totals
 from tripmart.plans.marts.refresh import Refresh, outcome_report
 from tripmart.plans.quality.checkpoints import edition_checkpoint
@@ -74,6 +74,12 @@ def delete(warehouse: Warehouse, predicate: str) -> None:
     print(f"deleted {maintenance.delete_trips(warehouse, F.expr(predicate))} trips")
 
 
+@command()
+def repair(warehouse: Warehouse) -> None:
+    """Show how far each mart lags the lake table, and rebuild those that do."""
+    show(staleness.rebuild_stale(warehouse))
+
+
 @command()
 def rollup(warehouse: Warehouse) -> None:
     """Fill the daily revenue rollup from the fact, and have every later change of the fact keep it in step."""

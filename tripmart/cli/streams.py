@@ -3,11 +3,13 @@
 import argparse
 from collections.abc import Sequence
 
-from tripmart.cli.common import argument, command, pair, stored_zones
+from tripmart.cli.common import argument, command, deliveries, pair, stored_zones
+from tripmart.plans.lake.deliveries import Deliveries
 from tripmart.plans.lake.ingest import ZONE_LOOKUP
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feeds import broker_feed, file_feed
+from tripmart.streaming.merged_fact import add_files, merged_fact_job
 
 FEED_TABLE_NAMES = [live.table.name for live in jobs.FEED_TABLES]
 
@@ -58,6 +60,17 @@ def stream_runs(warehouse: Warehouse, folder: str, files_per_batch: int | None,
     job.start(warehouse, file_feed(warehouse.spark, folder, job.reads, files_per_batch), every).awaitTermination()
 
 
+@command(argument("folder", help=LANDING), deliveries, BATCH_SIZE, EVERY)
+def stream_merged(
+    warehouse: Warehouse, folder: str, source: Deliveries, files_per_batch: int | None, every: str | None
+) -> None:
+    """Keep one fact of trip messages and delivered files, in which a live trip gives way to its filed one."""
+    spark, zones = warehouse.spark, stored_zones(warehouse)
+    job = merged_fact_job(zones, lambda _: source.read(spark))
+    add_files(warehouse, source.read(spark), zones)
+    job.start(warehouse, file_feed(spark, folder, job.reads, files_per_batch), every).awaitTermination()
+
+
 @command(argument("table", choices=jobs.LIVE_TABLES))
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that a stream keeps into few files with one row per key. Run it while the stream rests."""

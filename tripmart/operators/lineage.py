@@ -201,3 +201,40 @@ def islands(edges: DataFrame, anchor: str) -> DataFrame:
         F.count("*").alias("component_size"), F.bool_or(F.col("dataset") == anchor).alias("joins_core")
     )
     return join_skewed(members, parts, "component").select("dataset", "component", "component_size", "joins_core")
+
+
+def _mentions(events: DataFrame) -> DataFrame:
+    """Each ``dataset`` that a completed run read or wrote, and when it was ``written_at`` if it wrote it."""
+    reads = completed(events).select("run_id", F.explode("inputs").alias("dataset"))
+    writes = completed(events).select("run_id", F.explode("outputs.dataset").alias("dataset"), "event_time")
+    mentions = reads.unionByName(writes, allowMissingColumns=True).withColumnRenamed("event_time", "written_at")
+    return mentions.where(F.col("dataset").isNotNull())
+
+
+def untested_datasets(events: DataFrame, log: DataFrame) -> DataFrame:
+    """The datasets that were 'never_tested' or have been 'written_since', with the number of their ``dependents``."""
+    written = _mentions(events).groupBy("dataset").agg(F.max("written_at").alias("written_at"))
+    tested = log.groupBy(F.col("model_name").alias("dataset")).agg(F.max("run_at").alias("tested_at"))
+    reason = F.when(F.isnull("tested_at"), "never_tested").when(F.expr("written_at > tested_at"), "written_since")
+    blind = materialize(written.join(tested, "dataset", "left").withColumn("reason", reason).dropna(subset="reason"))
+    reached = graphs.hops_from(blind.select(F.col("dataset").alias("node")), dataset_edges(events))
+    counted = blind.join(reached.groupBy(F.col("start").alias("dataset")).count(), "dataset", "left")
+    return counted.select("dataset", "reason", "written_at", "tested_at", F.zeroifnull("count").alias("dependents"))
+
+
+def dataset_catalog(events: DataFrame, declared: DataFrame, log: DataFrame) -> DataFrame:
+    """Every dataset with the runs that read and wrote it, its latest write, its column links and its test results."""
+    uses = _mentions(events).groupBy("dataset", "run_id").agg(
+        F.bool_or(F.isnull("written_at")).alias("read"), F.max("written_at").alias("written_at")
+    )
+    links = declared.select("dst_dataset", "src_dataset", "src_column", "dst_column").distinct()
+    facts = uses.unionByName(links.withColumnRenamed("dst_dataset", "dataset"), allowMissingColumns=True)
+    facts = facts.unionByName(log.distinct().withColumnRenamed("model_name", "dataset"), allowMissingColumns=True)
+    return facts.groupBy("dataset").agg(
+        F.count_if("read").alias("reading_runs"),
+        F.count("written_at").alias("writing_runs"),
+        F.max("written_at").alias("written_at"),
+        F.count("src_dataset").alias("column_links"),
+        F.count("status").alias("test_results"),
+        F.count_if(F.col("status") == "fail").alias("failed_results"),
+    )

@@ -24,6 +24,7 @@ DEMAND_KEY = ("window_start", "pickup_zone_id", "pickup_borough")
 _SLICE_BITS = 18
 
 _TIMES = ("pickup_datetime", "dropoff_datetime")
+_SETTLED_FIELDS = ("pickup_datetime", "tip_amount", "total_amount")
 
 # Read as a string, a field would accept any JSON value as its text, so the id is read as a variant.
 PAYLOAD_SCHEMA = {"event_id": "variant", **LAKE_TRIPS, **dict.fromkeys(_TIMES, "string")}
@@ -62,16 +63,16 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
     return parsed.where(~holds(trip.is_valid())).select(*POSITION, "msg_time", "payload", reason.alias("reason"))
 
 
-def trip_updates(parsed: DataFrame) -> DataFrame:
+def trip_updates(parsed: DataFrame, fields: Collection[str] = _SETTLED_FIELDS) -> DataFrame:
     """The latest valid message of each trip event, in a form that :func:`latest_per_event` can combine."""
     trips = parsed.where(trip.is_valid() & F.col("event_id").isNotNull())
-    return latest_per_event(trips.withColumnRenamed("msg_time", "updated_at"))
+    return latest_per_event(trips.withColumnRenamed("msg_time", "updated_at"), fields)
 
 
-def latest_per_event(updates: DataFrame) -> DataFrame:
+def latest_per_event(updates: DataFrame, fields: Collection[str] = _SETTLED_FIELDS) -> DataFrame:
     """One row per event, so that a settled tip replaces an earlier one whichever arrives first."""
     recency = ["updated_at", *POSITION]
-    winner = F.max_by(F.struct("pickup_datetime", "tip_amount", "total_amount", *recency), F.struct(*recency))
+    winner = F.max_by(F.struct(*fields, *recency), F.struct(*recency))
     return updates.groupBy("event_id").agg(winner.alias("winner")).select("event_id", "winner.*")
 
 

@@ -105,3 +105,16 @@ def approx_quantiles(
         for index, pct in enumerate(pcts)
     ]
     return summaries.select(*keys, rows_of(records))
+
+
+def null_counts(rows: DataFrame) -> DataFrame:
+    """For each ``column_name``, the table's ``row_count`` and the ``nulls`` among them, NaN included, in one scan."""
+    counters = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(_comparable(rows, name).isNull()).alias("nulls"),
+        )
+        for name in rows.columns
+    )
+    return rows.agg(F.array(*counters).alias("all")).select(F.inline("all"))

@@ -12,42 +12,43 @@ from tripmart.operators.relational import union_all
 from tripmart.operators.suites import grade
 
 RULE_KINDS = ("not_null", "between", "in_set")
+RESULT_COLUMNS = ("rule_id", "suite_name", "checked", "failures", "status", "suite_success")
 
 # Rules become counters in one aggregate. Beyond this many it would lose whole-stage code generation.
 RULES_PER_SCAN = 80
 
 
-def count_rule_failures(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add to each rule how many values it ``checked`` and how many ``failures`` it found.
+def count_rule_failures(rows: DataFrame, rules: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Add to each rule the ``row_count``, how many values it ``checked`` and how many ``failures`` it found.
 
-    Both are null for a rule of an unknown kind or on anything but a numeric column.
+    The last two are null for a rule of an unknown kind or on anything but a numeric column. With ``groups``, a table
+    of key columns, each rule has a row for each group, even for one without rows.
     The rules are configuration, and are turned into expressions here; the rows stay on the executors.
     """
-    runnable = rules.where(
-        F.col("rule_kind").isin(*RULE_KINDS) & F.col("target_column").isin(numeric_columns(rows))
-    )
-    pending = runnable.toLocalIterator()
-    scans = []
-    while group := list(islice(pending, RULES_PER_SCAN)):
-        scans.append(_scan(rows, group))
-    if not scans:
-        return rules.withColumns(dict.fromkeys(["checked", "failures"], F.lit(None).cast("bigint")))
-    return rules.join(union_all(*scans), "rule_id", "left")
-
-
-def grade_rules(counted: DataFrame) -> DataFrame:
+    runnable = F.col("rule_kind").isin(*RULE_KINDS) & F.col("target_column").isin(numeric_columns(rows))
+    rows, keys = rows.withColumn("_present", F.lit(True)), [] if groups is None else groups.columns
+    if keys:
+        rows = rows.unionByName(groups, allowMissingColumns=True)
+    pending = rules.withColumn("runnable", runnable).toLocalIterator()
+    scans = [_scan(rows, keys, list(islice(pending, RULES_PER_SCAN)))]
+    while more := list(islice(pending, RULES_PER_SCAN)):
+        scans.append(_scan(rows, keys, more))
+    return rules.join(union_all(*scans), "rule_id")
+
+
+def grade_rules(counted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add each counted rule's ``status``, and ``suite_success`` unless a rule of its suite failed or is invalid."""
     checked, failures = F.col("checked"), F.col("failures")
     passed = (failures == 0) | (F.try_divide(checked - failures, checked) >= F.coalesce("mostly", F.lit(1.0)))
     status = F.when(checked.isNull(), "invalid").otherwise(grade(passed, F.col("severity")))
-    suite_success = F.bool_and(F.col("status").isin("pass", "warn")).over(Window.partitionBy("suite_name"))
+    suite_success = F.bool_and(F.col("status").isin("pass", "warn")).over(Window.partitionBy("suite_name", *keys))
     return counted.withColumn("status", status).withColumn("suite_success", suite_success)
 
 
-def run_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def run_rules(rows: DataFrame, rules: DataFrame, *keep: str) -> DataFrame:
     """Evaluate and grade every rule and suite. An invalid rule is reported and does not stop the others."""
     graded = grade_rules(count_rule_failures(rows, rules))
-    return graded.select("rule_id", "suite_name", "checked", "failures", "status", "suite_success")
+    return graded.select(*RESULT_COLUMNS, *keep)
 
 
 def check_between(rows: DataFrame, ranges: Sequence[tuple[str, float, float]]) -> DataFrame:
@@ -73,11 +74,15 @@ def _outside(value: Column, low: float | None, high: float | None) -> Column:
     return (value < F.lit(low)) | (value > F.lit(high))
 
 
-def _scan(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    return rows.agg(F.array(*map(_counters, rules)).alias("counts")).select(F.inline("counts"))
+def _scan(rows: DataFrame, keys: Sequence[str], rules: Sequence[Row]) -> DataFrame:
+    counts = F.array(*map(_counters, rules)).cast("array<struct<rule_id: bigint, checked: bigint, failures: bigint>>")
+    totals = rows.groupBy(*keys).agg(F.count("_present").alias("row_count"), counts.alias("counts"))
+    return totals.select(*keys, "row_count", F.inline("counts"))
 
 
 def _counters(rule: Row) -> Column:
+    if not rule.runnable:
+        return _counted(rule, F.lit(None), F.lit(None))
     value = F.col(rule.target_column)
     checked = present = F.count(value)
     if rule.rule_kind == "not_null":
@@ -87,4 +92,8 @@ def _counters(rule: Row) -> Column:
         failures = F.count_if(_outside(value, rule.min_value, rule.max_value))
     else:
         failures = present - F.count_if(value.isin(rule.allowed or []))
+    return _counted(rule, checked, failures)
+
+
+def _counted(rule: Row, checked: Column, failures: Column) -> Column:
     return F.struct(F.lit(rule.rule_id).alias("rule_id"), checked.alias("checked"), failures.alias("failures"))

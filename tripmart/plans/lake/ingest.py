@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.layouts import conform
+from tripmart.operators.layouts import LAKE_NAMES, conform
 from tripmart.operators.models import stage_zones
 from tripmart.operators.zones import parse_zone_lines
 from tripmart.plans.lake.deliveries import Deliveries, as_deliveries, files_of
+from tripmart.plans.lineage.column_links import ColumnLink, record_links
 from tripmart.schemas import LAKE_TRIPS, TAXI_ZONES
 from tripmart.sources.catalog import publish_view
 from tripmart.sources.inputs import read_lookup_lines, scan
@@ -34,6 +35,8 @@ def reload_lake(warehouse: Warehouse, source: str | Deliveries, recreate: bool =
     raw = as_deliveries(source).read(warehouse.spark)
     draft.replace(LAKE, conform(raw))
     draft.replace(LAKE_FILES, files_of(raw))
+    sources = {name: name for name in LAKE_TRIPS} | {name: delivered for delivered, name in LAKE_NAMES.items()}
+    record_links(draft, [ColumnLink("ingest", "raw_trips", sources[name], LAKE.name, name) for name in LAKE_TRIPS])
     return warehouse.spark.table(draft.publish().catalog_name(LAKE.name))
 
 

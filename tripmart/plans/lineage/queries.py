@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import timestamp_literal
 from tripmart.operators import lineage, models, result_history, runs
 from tripmart.operators.layouts import conform
+from tripmart.operators.profiles import null_counts
+from tripmart.operators.relational import union_all
 from tripmart.plans.base import staged_zones
-from tripmart.plans.lake.ingest import LAKE
+from tripmart.plans.lake.ingest import LAKE, reload_lake
 from tripmart.plans.lineage import links, tracing
-from tripmart.plans.marts.build import DAILY, FACT
-from tripmart.sources.inputs import read_input
+from tripmart.plans.lineage.column_links import COLUMN_LINKS
+from tripmart.plans.marts.build import DAILY, FACT, MART_DATES, build_models
+from tripmart.sources.inputs import input_path, read_input
 from tripmart.sources.run_log import RunLog
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
@@ -145,3 +148,22 @@ def rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_components(spark: SparkSession, data_dir: str, anchor: str = "core.fct_trips") -> DataFrame:
     """The islands of the lineage graph, and which datasets are connected to the trip fact."""
     return lineage.islands(_dataset_edges(spark, data_dir), anchor)
+
+
+def untested_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datasets that were never tested or have been written since, and how many others depend on each."""
+    return lineage.untested_datasets(read_input(spark, data_dir, "run_events"), read_input(spark, data_dir, "test_log"))
+
+
+def model_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and trace each column of its marts to its raw columns and their missing values."""
+    warehouse = Warehouse.scratch(spark)
+    sources = {name: read_input(spark, data_dir, name) for name in ("raw_trips", "taxi_zones")}
+    build_models(warehouse, reload_lake(warehouse, input_path(data_dir, "raw_trips")), sources["taxi_zones"])
+    origins = lineage.column_origins(lineage.column_graph(warehouse.read(COLUMN_LINKS))).drop("hops")
+    origins = origins.toDF("mart", "column_name", "origin_table", "origin_column")
+    served = F.col("mart").isin([mart.name for mart in MART_DATES]) & (F.col("column_name") != FACT.partition_by)
+    counts = union_all(*(null_counts(rows).withColumn("origin_table", F.lit(name)) for name, rows in sources.items()))
+    counts = counts.toDF("origin_column", "origin_rows", "origin_nulls", "origin_table")
+    counted = origins.where(served).join(counts, ["origin_table", "origin_column"])
+    return counted.select(*origins.columns, "origin_rows", "origin_nulls")

@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import exact_sum
 from tripmart.operators import models, rollups
+from tripmart.operators.layouts import with_lake_names
+from tripmart.operators.models import ENDS
 from tripmart.operators.relational import union_all
 from tripmart.operators.zones import require_unique_ids
 from tripmart.plans.lake.deliveries import files_of
+from tripmart.plans.lineage.column_links import ColumnLink, record_links
 from tripmart.sources.catalog import publish_alias, publish_view
 from tripmart.sources.merging import MergingTable
 from tripmart.sources.run_log import RunLog
@@ -22,6 +25,7 @@ DIM_ZONES = Table("dim_zones", sort_by=("zone_id",), in_catalog=True)
 DIM_DATES = Table("dim_dates", sort_by=("date_day",), in_catalog=True)
 DAILY = Table("agg_daily_revenue", sort_by=("pickup_date",), in_catalog=True)
 REVENUE_ROLLUP = MergingTable(Table("mv_daily_revenue"), lambda rows: rollups.merge_rollup(rows, ["pickup_date"]))
+MART_DATES = {FACT: "pickup_date", DAILY: "pickup_date", DIM_DATES: "date_day", DIM_ZONES: None}
 
 # The delivered files whose trips are in the fact, and the note that says whether that list is known.
 FACT_FILES = Table("fact_files")
@@ -30,12 +34,16 @@ FACT_FILES_KNOWN = "fact_files_known"
 
 @dataclass(frozen=True)
 class Model:
-    """A named transformation of other models or sources. Without a table it is a view."""
+    """A named transformation of other models or sources. Without a table it is a view.
+
+    ``computed`` names the input columns behind each column that is not just copied; ``"*"`` stands for all columns.
+    """
 
     name: str
     inputs: tuple[str, ...]
     transform: Callable[..., DataFrame]
     table: Table | None = None
+    computed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def job_name(self) -> str:
@@ -55,6 +63,15 @@ class Model:
             return draft.replace(DIM_DATES, self.transform(available[DAILY.name]))
         return draft.replace(self.table, self.define(available)) if self.table else self.define(available)
 
+    def column_links(self, available: Mapping[str, DataFrame]) -> list[ColumnLink]:
+        """The links from the columns of the model's direct inputs to its own."""
+        owners = {column: name for name in self.inputs for column in with_lake_names(available[name]).columns}
+        return [
+            ColumnLink(self.job_name, owners[source], source, self.name, column)
+            for column in available[self.name].columns
+            for source in self.computed.get(column) or self.computed.get("*") or (column,)
+        ]
+
     def open(self, warehouse: Warehouse, available: Mapping[str, DataFrame]) -> DataFrame:
         """The model as readers see it."""
         return warehouse.read(self.table) if self.table else self.define(available)
@@ -66,14 +83,32 @@ class Model:
         return publish_alias(warehouse.spark, warehouse.catalog_name(self.name), self.name)
 
 
+_TIMES = ("pickup_datetime", "dropoff_datetime")
+_STAGED_TRIPS = {"pickup_zone_id": ("pu_location_id",), "dropoff_zone_id": ("do_location_id",)}
+_STAGED_ZONES = {"zone_id": ("locationid",), "zone_name": ("zonename",)}
+_ENRICHED = {
+    "trip_duration_min": _TIMES,
+    "avg_speed_mph": ("trip_distance", *_TIMES),
+    "tip_pct": ("tip_amount", "fare_amount"),
+    **{f"{end}_{text}": (f"{end}_zone_id", "zone_id", text) for end in ENDS for text in ("zone_name", "borough")},
+}
+_DATED = dict.fromkeys(["pickup_date", "pickup_month"], ("pickup_datetime",))
+_SUMMED = {
+    "trip_count": ("pickup_date",),
+    "total_fare": ("fare_amount",),
+    "total_tips": ("tip_amount",),
+    "total_revenue": ("total_amount",),
+    **{f"avg_{name}": (name,) for name in ("trip_distance", "trip_duration_min", "tip_pct")},
+}
+
 MODELS = (
-    Model("stg_taxi_trips", ("lake_trips",), models.stage_trips),
-    Model("stg_taxi_zones", ("taxi_zones",), models.stage_zones),
-    Model("int_trips_enriched", ("stg_taxi_trips", "stg_taxi_zones"), models.enrich_trips),
+    Model("stg_taxi_trips", ("lake_trips",), models.stage_trips, computed=_STAGED_TRIPS),
+    Model("stg_taxi_zones", ("taxi_zones",), models.stage_zones, computed=_STAGED_ZONES),
+    Model("int_trips_enriched", ("stg_taxi_trips", "stg_taxi_zones"), models.enrich_trips, computed=_ENRICHED),
     Model(DIM_ZONES.name, ("stg_taxi_zones",), models.zone_dimension, DIM_ZONES),
-    Model(FACT.name, ("int_trips_enriched",), models.trip_fact, FACT),
-    Model(DAILY.name, (FACT.name,), models.daily_revenue, DAILY),
-    Model(DIM_DATES.name, (FACT.name,), models.date_dimension, DIM_DATES),
+    Model(FACT.name, ("int_trips_enriched",), models.trip_fact, FACT, _DATED),
+    Model(DAILY.name, (FACT.name,), models.daily_revenue, DAILY, _SUMMED),
+    Model(DIM_DATES.name, (FACT.name,), models.date_dimension, DIM_DATES, {"*": ("pickup_date",)}),
 )
 MODEL_NAMES = tuple(model.name for model in MODELS)
 TRIP_MODELS = ("stg_taxi_trips", "int_trips_enriched", FACT.name)
@@ -104,7 +139,8 @@ def build_models(
     """
     if unknown := set(select) - set(MODEL_NAMES):
         raise ValueError(f"no such models: {sorted(unknown)}")
-    needed = {name for model in MODELS if model.name in select for name in model.inputs}
+    selected = [model for model in MODELS if model.name in select]
+    needed = {name for model in selected for name in model.inputs}
     if FACT.name in select:
         require_unique_ids(models.stage_zones(lookup))
     draft, files = warehouse.draft(), files_of(lake) if files is None else files
@@ -117,8 +153,9 @@ def build_models(
                 available[model.name] = model.build(draft, available, files)
             elif model.name in needed or not model.table:
                 available[model.name] = model.open(warehouse, available)
+        record_links(draft, [link for model in selected for link in model.column_links(available)])
         draft.publish()
-    return {model.name: model.serve(warehouse, available) for model in MODELS if model.name in select}
+    return {model.name: model.serve(warehouse, available) for model in selected}
 
 
 def write_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
@@ -160,16 +197,33 @@ def rollup_follows_fact(warehouse: Warehouse) -> bool:
     return REVENUE_ROLLUP.fed_by(warehouse) == FACT.name
 
 
+def revenue_in(rows: DataFrame) -> Column:
+    """The aggregate of a model's ``revenue``; null for a model without any."""
+    amounts = [name for name in ("total_amount", "total_revenue") if name in rows.columns]
+    return exact_sum(amounts[0] if amounts else F.lit(None).cast("double")).alias("revenue")
+
+
+def named_mart_totals(session: SparkSession, database: str) -> DataFrame:
+    """The size, first and last date and revenue of each mart, as a session reads it by its name alone."""
+
+    def totals(table: Table) -> DataFrame:
+        rows = session.table(f"{database}.{table.name}")
+        day = F.col(MART_DATES[table]) if MART_DATES[table] else F.lit(None).cast("date")
+        dates = F.min(day).alias("first_date"), F.max(day).alias("last_date")
+        return rows.agg(F.lit(table.name).alias("mart"), F.count("*").alias("row_count"), *dates, revenue_in(rows))
+
+    return union_all(*map(totals, MART_DATES))
+
+
 def control_totals(built: Mapping[str, DataFrame]) -> DataFrame:
     """The size of each built model and the revenue in it, which must be the same wherever there is any."""
 
     def totals(model: Model, rows: DataFrame) -> DataFrame:
-        amounts = [name for name in ("total_amount", "total_revenue") if name in rows.columns]
         return rows.agg(
             F.lit(model.name).alias("model_name"),
             F.lit("table" if model.table else "view").alias("materialized"),
             F.count("*").alias("row_count"),
-            (exact_sum(amounts[0]) if amounts else F.lit(None).cast("double")).alias("revenue"),
+            revenue_in(rows),
         )
 
     return union_all(*(totals(model, built[model.name]) for model in MODELS if model.name in built))

@@ -48,7 +48,10 @@ def load_new_trips(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> li
         return []
 
     enriched = models.enrich_trips(models.stage_trips(fresh, ["load_date"]), zones)
-    _restate_days(draft, draft.append(FACT, models.with_pickup_month(models.trip_fact(enriched, ["load_date"]))))
+    added = draft.append(FACT, models.with_pickup_month(models.trip_fact(enriched, ["load_date"])))
+    _restate_days(draft, added, in_rollup=False)
+    if rollup_follows_fact(warehouse):
+        REVENUE_ROLLUP.add(draft, rollups.revenue_partials(added))
     draft.notes[FACT_FILES_KNOWN] = True
     draft.publish()
     return days
@@ -59,7 +62,7 @@ def delete_trips(warehouse: Warehouse, predicate: Column) -> int:
     draft = warehouse.draft()
     deleted = delete_where(draft, FACT, predicate)
     if count := deleted.count():
-        _restate_days(draft, deleted)
+        _restate_days(draft, deleted, rollup_follows_fact(warehouse))
         draft.publish()
     return count
 
@@ -99,16 +102,16 @@ def compact_fact(warehouse: Warehouse, min_rows_per_file: int = 250_000) -> list
     return scattered
 
 
-def _restate_days(draft: Draft, touched: DataFrame) -> None:
-    has_daily, has_rollup = draft.warehouse.has(DAILY), rollup_follows_fact(draft.warehouse)
-    if not (has_daily or has_rollup):
+def _restate_days(draft: Draft, touched: DataFrame, in_rollup: bool) -> None:
+    has_daily = draft.warehouse.has(DAILY)
+    if not (has_daily or in_rollup):
         return
     days = distinct_values(touched, "pickup_date")
     restated = on_days("pickup_date", days)
     trips = draft.read(FACT, map(month_of, days)).where(restated)
     if has_daily:
         replace_daily(draft, draft.read(DAILY).where(~restated).unionByName(models.daily_revenue(trips)))
-    if has_rollup:
+    if in_rollup:
         other_days = draft.read(REVENUE_ROLLUP.table).where(~restated)
         draft.replace(REVENUE_ROLLUP.table, other_days.unionByName(rollups.revenue_partials(trips)))
 

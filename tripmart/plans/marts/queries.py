@@ -2,17 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import date_literal
 from tripmart.operators import models
+from tripmart.operators.relational import union_all
 from tripmart.operators.rollups import trip_totals
 from tripmart.operators.zones import parse_zone_lines, trips_per_zone
 from tripmart.plans.base import fact_trips, measured_trips, staged_zones, valid_trips
 from tripmart.plans.lake.reissues import Reissue
 from tripmart.plans.marts import gate, maintenance
-from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, build_models, control_totals, write_fact
+from tripmart.plans.marts.build import (
+    DAILY,
+    DIM_DATES,
+    DIM_ZONES,
+    FACT,
+    REVENUE_ROLLUP,
+    attach_rollup,
+    build_models,
+    control_totals,
+    named_mart_totals,
+    write_fact,
+)
 from tripmart.plans.marts.refresh import Refresh, outcome_report
 from tripmart.sources.catalog import publish_view
 from tripmart.sources.inputs import input_path, read_input
@@ -20,6 +32,15 @@ from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 
+def _refunded_or_before(first_day: date) -> Column:
+    return (F.col("fare_amount") < 0) | (F.col("pickup_date") < date_literal(first_day))
+
+
+def _as_stage(stage: str, rows: DataFrame) -> DataFrame:
+    """The rows as they are now, before a later stage changes the tables behind them."""
+    return materialize(rows.select(F.lit(stage).alias("stage"), "*"))
+
+
 def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid trips under their model names as the view ``stg_taxi_trips``."""
     return publish_view(models.stage_trips(read_input(spark, data_dir, "raw_trips")), "stg_taxi_trips")
@@ -89,7 +110,7 @@ def delete_bad_trips(spark: SparkSession, data_dir: str, first_day: date = date(
     warehouse = Warehouse.scratch(spark)
     stored = write_fact(warehouse, measured_trips(spark, data_dir))
     warehouse.replace(DAILY, models.daily_revenue(stored))
-    bad = (F.col("fare_amount") < 0) | (F.col("pickup_date") < date_literal(first_day))
+    bad = _refunded_or_before(first_day)
     counts = F.count("*").alias("rows_before"), F.count_if(bad).alias("rows_deleted")
     before = materialize(stored.groupBy("pickup_month").agg(*counts))
     maintenance.delete_trips(warehouse, bad)
@@ -105,3 +126,47 @@ def upsert_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     edition = models.stage_zones(parse_zone_lines(read_input(spark, data_dir, "zone_csv")), keep=["line_no"])
     merged = maintenance.merge_zone_edition(warehouse, edition)
     return merged.join(trips_per_zone(warehouse.read(FACT)), "zone_id", "left").fillna({"trips": 0})
+
+
+def serve_named_marts(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: tuple[date, date] = (date(2023, 1, 31), date(2023, 2, 28)),
+    first_day: date = date(2023, 1, 1),
+) -> DataFrame:
+    """What another session reads under the marts' names after each of two builds, a load and a delete."""
+    warehouse, seen = Warehouse.scratch(spark), []
+    raw, lookup = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "taxi_zones")
+
+    def look(stage: str) -> None:
+        totals = named_mart_totals(spark.newSession(), warehouse.database).select(F.lit(stage).alias("stage"), "*")
+        seen.append(spark.createDataFrame(totals.toArrow(), totals.schema))
+
+    for stage, cutoff in zip(("built", "rebuilt"), cutoffs):
+        build_models(warehouse, raw.where(F.col("load_date") <= date_literal(cutoff)), lookup)
+        look(stage)
+    maintenance.load_new_trips(warehouse, raw, models.stage_zones(lookup))
+    look("loaded")
+    maintenance.delete_trips(warehouse, _refunded_or_before(first_day))
+    look("deleted")
+    return union_all(*seen)
+
+
+def load_fact_and_rollup(spark: SparkSession, data_dir: str, first_load: date = date(2023, 3, 6)) -> DataFrame:
+    """The rollup beside the fact after a build, after one more file, after all files, and after a replay of those."""
+    warehouse = Warehouse.scratch(spark)
+    raw, lookup = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "taxi_zones")
+    next_load = raw.where(F.col("load_date") == date_literal(first_load))
+    first_file = next_load.where(F.col("source_file") == next_load.agg(F.min("source_file")).first()[0])
+
+    def both_tables() -> DataFrame:
+        counts = warehouse.read(FACT).groupBy("pickup_date").agg(F.count("*").alias("fact_trips"))
+        return REVENUE_ROLLUP.read(warehouse).join(counts, "pickup_date", "right")
+
+    build_models(warehouse, raw.where(F.col("load_date") < date_literal(first_load)), lookup, [FACT.name])
+    attach_rollup(warehouse)
+    stages = [_as_stage("built", both_tables())]
+    for stage, offered in {"first_file": first_file, "all_files": raw, "replayed": raw}.items():
+        maintenance.load_new_trips(warehouse, offered, models.stage_zones(lookup))
+        stages.append(_as_stage(stage, both_tables()))
+    return union_all(*stages)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.suites import Models, RowTest, run_suite
 from tripmart.plans.lake.deliveries import Deliveries, as_deliveries
 from tripmart.plans.lake.ingest import LAKE, LAKE_FILES, reload_lake
+from tripmart.plans.lineage.column_links import record_links
 from tripmart.plans.marts.build import MODELS, Model
 from tripmart.plans.quality.model_tests import MODEL_TESTS, RESULT_LOG, as_log_rows
 from tripmart.sources.inputs import literal_rows
@@ -71,7 +72,9 @@ class Refresh:
         with self.log.run(model.job_name, model.inputs, model.name) as run:
             draft = self.warehouse.draft()
             rows = model.build(draft, available, self.warehouse.read(LAKE_FILES))
-            run.row_count, results = _count_and_test(model.name, {**available, model.name: rows})
+            available = {**available, model.name: rows}
+            record_links(draft, model.column_links(available))
+            run.row_count, results = _count_and_test(model.name, available)
             if failed := [result.test_name for result in results if result.status == "fail"]:
                 run.error = f"failed tests: {', '.join(failed)}"
                 draft.discard()

@@ -3,15 +3,17 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import timestamp_literal, utc_now
 from tripmart.functions.trips import DISTANCE_RANGE_MILES, DURATION_RANGE_MINUTES
-from tripmart.operators.relational import top_per_group, union_all
-from tripmart.operators.rules import check_between, run_rules
+from tripmart.operators.relational import distinct_values, union_all
+from tripmart.operators.rules import RESULT_COLUMNS, check_between, count_rule_failures, grade_rules, run_rules
 from tripmart.operators.zones import check_zone_edition
+from tripmart.schemas import SUITE_RULES, subset
 from tripmart.sources.inputs import literal_rows
+from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Table, Warehouse
 
 RANGE_SUITES = Table("range_suites", partition_by="run_id")
@@ -19,6 +21,7 @@ RANGE_RESULTS = Table("range_results", partition_by="run_id")
 RULE_RESULTS = Table("rule_results", partition_by="run_id")
 ZONE_RESULTS = Table("zone_results", partition_by="run_id")
 
+PHYSICS = "physics"
 PHYSICS_SUITE = (("trip_distance", *DISTANCE_RANGE_MILES), ("trip_duration_min", *DURATION_RANGE_MINUTES))
 
 _SUITE_SCHEMA = {"table_name": "string", "column_name": "string", "min_value": "double", "max_value": "double"}
@@ -26,9 +29,10 @@ _CHECK_SCHEMA = {
     "run_id": "string",
     "run_at": "timestamp_ntz",
     "suite_name": "string",
-    "passed": "boolean",
-    "acceptable": "boolean",
+    "trips": "bigint",
+    "status": "string",
 }
+_STATUS_COUNTS = {"passed": "pass", "warned": "warn", "failed": "fail", "invalid": "invalid"}
 
 
 def store_validation(warehouse: Warehouse, table: Table, results: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -40,27 +44,45 @@ def store_validation(warehouse: Warehouse, table: Table, results: DataFrame, run
     return draft.publish().read(table, [run_id]).drop(*stamp)
 
 
+def validate_loads(warehouse: Warehouse, fact: DataFrame, loads: DataFrame, rules: DataFrame) -> None:
+    """Run the configured suites and the range suite on the fact rows of each ``load_date``, all in one scan.
+
+    Each load is stored as a run that is timed at the start of its day, in place of any earlier run on that load.
+    """
+    graded = grade_rules(count_rule_failures(fact, _with_physics(rules), loads), ["load_date"])
+    stamp = {"run_at": F.col("load_date").cast("timestamp_ntz"), "run_id": F.concat(F.lit("load-"), "load_date")}
+    results = materialize(graded.withColumns(stamp).select(*RESULT_COLUMNS, "row_count", *stamp))
+    draft = warehouse.draft()
+    draft.replace_partitions(RULE_RESULTS, results, distinct_values(results, "run_id"))
+    draft.publish()
+
+
 def validation_history(warehouse: Warehouse) -> DataFrame:
-    """Every stored run of every suite, with its time, how many checks ``passed`` and ``failed``, and its outcome."""
-    passed = F.col("success")
-    outcomes = {
-        RANGE_RESULTS: (F.lit("ranges"), passed, passed),
-        ZONE_RESULTS: (F.lit("zone_edition"), passed, passed),
-        RULE_RESULTS: (F.col("suite_name"), F.col("status") == "pass", F.col("suite_success")),
+    """Every stored run of every suite with its checks counted by status, and the suite's record up to that run."""
+    status, unknown = F.when(F.col("success"), "pass").otherwise("fail"), F.lit(None).cast("bigint")
+    layouts = {
+        RANGE_RESULTS: (F.lit(PHYSICS), F.col("element_count"), status),
+        ZONE_RESULTS: (F.lit("zone_edition"), unknown, status),
+        RULE_RESULTS: ("suite_name", "row_count", "status"),
     }
     checks = [literal_rows(warehouse.spark, [], _CHECK_SCHEMA)]
-    for table in filter(warehouse.has, outcomes):
-        checks.append(warehouse.read(table).select("run_id", "run_at", *outcomes[table]).toDF(*_CHECK_SCHEMA))
-    return union_all(*checks).groupBy("suite_name", "run_id", "run_at").agg(
-        F.count_if("passed").alias("passed"),
-        F.count_if(~F.col("passed")).alias("failed"),
-        F.bool_and("acceptable").alias("suite_success"),
-    )
+    for table in filter(warehouse.has, layouts):
+        checks.append(warehouse.read(table).select("run_id", "run_at", *layouts[table]).toDF(*_CHECK_SCHEMA))
+    counts = (F.count_if(F.col("status") == value).alias(name) for name, value in _STATUS_COUNTS.items())
+    runs = union_all(*checks).groupBy("suite_name", "run_id", "run_at", "trips").agg(*counts)
+
+    so_far, success = Window.partitionBy("suite_name").orderBy("run_at", "run_id"), F.col("success")
+    record = {
+        "failed_runs": F.count_if(~success).over(so_far),
+        "last_success_at": F.max(F.when(success, F.col("run_at"))).over(so_far),
+        "is_latest": F.lead("run_at").over(so_far).isNull(),
+    }
+    return runs.withColumn("success", F.col("failed") + F.col("invalid") == 0).withColumns(record)
 
 
 def latest_validations(warehouse: Warehouse) -> DataFrame:
     """The latest run of each suite in :func:`validation_history`."""
-    return top_per_group(validation_history(warehouse), ["suite_name"], [F.desc("run_at"), "run_id"], 1, "n").drop("n")
+    return validation_history(warehouse).where("is_latest").drop("is_latest")
 
 
 def range_checkpoint(
@@ -78,7 +100,7 @@ def range_checkpoint(
 
 def rule_checkpoint(warehouse: Warehouse, fact: DataFrame, rules: DataFrame, run_id: str | None = None) -> DataFrame:
     """Evaluate the configured suites on the fact."""
-    return store_validation(warehouse, RULE_RESULTS, run_rules(fact, rules), run_id)
+    return store_validation(warehouse, RULE_RESULTS, run_rules(fact, rules, "row_count"), run_id).drop("row_count")
 
 
 def edition_checkpoint(
@@ -86,3 +108,12 @@ def edition_checkpoint(
 ) -> DataFrame:
     """Validate a new edition of the zone lookup before it is used to label trips."""
     return store_validation(warehouse, ZONE_RESULTS, check_zone_edition(edition, trips), run_id)
+
+
+def _with_physics(rules: DataFrame) -> DataFrame:
+    """The rules together with the range suite, under ids that they do not use."""
+    spark = rules.sparkSession
+    ids = spark.range(rules.count() + len(PHYSICS_SUITE)).subtract(rules.select("rule_id")).orderBy("id")
+    ranges = [(row.id, PHYSICS, "between", *rule) for row, rule in zip(ids.take(len(PHYSICS_SUITE)), PHYSICS_SUITE)]
+    schema = subset(SUITE_RULES, "rule_id", "suite_name", "rule_kind", "target_column", "min_value", "max_value")
+    return rules.unionByName(literal_rows(spark, ranges, schema), allowMissingColumns=True)

@@ -240,3 +240,11 @@ def latest_test_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test log as incidents: unbroken series of failing runs, and when each ended."""
     return result_history.failure_streaks(read_input(spark, data_dir, "test_log"))
+
+
+def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every load with all suites, and show each suite's runs, failures and latest run from the results."""
+    warehouse, loads = Warehouse.scratch(spark), read_input(spark, data_dir, "raw_trips").select("load_date").distinct()
+    fact = measured_trips(spark, data_dir, ["load_date"])
+    checkpoints.validate_loads(warehouse, fact, loads, read_input(spark, data_dir, "suite_rules"))
+    return checkpoints.validation_history(warehouse).drop("run_id")

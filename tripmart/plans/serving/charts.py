@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.times import utc_now
 from tripmart.operators import dashboards, distributions, rollups
-from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT
+from tripmart.plans.marts.build import DAILY, DIM_DATES, DIM_ZONES, FACT, MART_DATES
+from tripmart.plans.marts.staleness import mart_lag
 from tripmart.plans.quality.checkpoints import latest_validations, validation_history
 from tripmart.sources.warehouse import Warehouse
 
-MART_DATES = {FACT: "pickup_date", DAILY: "pickup_date", DIM_DATES: "date_day", DIM_ZONES: None}
-
 
 def freshness(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """The size, latest date and age of each stored mart on a day, by default today."""
@@ -36,6 +35,7 @@ CHARTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "fare_boxplot": lambda marts: distributions.box_plot(marts.read(FACT), [*dashboards.BIN_WIDTHS], ["payment_type"]),
     "calendar_revenue": calendar_revenue,
     "mart_freshness": freshness,
+    "mart_lag": mart_lag,
     "validation_history": validation_history,
     "latest_validations": latest_validations,
 }

@@ -14,6 +14,7 @@ from tripmart.schemas import RUN_EVENTS, ddl
 from tripmart.sources import files
 from tripmart.sources.warehouse import Table, Warehouse
 
+NAMESPACE = "core"
 FOLDER = "run_log"
 EARLIER_EVENTS = Table("earlier_run_events")
 
@@ -34,7 +35,7 @@ class Run:
 class RunLog:
     """Records each event in a file of its own as it happens, so a crash loses none and no Spark job is run."""
 
-    def __init__(self, warehouse: Warehouse, namespace: str = "core", parent_run_id: str | None = None):
+    def __init__(self, warehouse: Warehouse, namespace: str = NAMESPACE, parent_run_id: str | None = None):
         self.warehouse = warehouse
         self.namespace = namespace
         self.parent_run_id = parent_run_id

@@ -15,7 +15,7 @@ from tripmart.sources.warehouse import Table
 from tripmart.streaming.sink import StreamJob
 
 # Spark does not prune the columns of a stream's batches, so each job declares just those it needs.
-_MESSAGES = subset(TRIP_MESSAGES, *messages.POSITION, "msg_time", "payload")
+MESSAGE_COLUMNS = subset(TRIP_MESSAGES, *messages.POSITION, "msg_time", "payload")
 _EVENTS = subset(RUN_EVENTS, *runs.RUN_KEY, "event_type", "event_time")
 _TAKINGS = subset(
     RAW_TRIPS,
@@ -71,7 +71,7 @@ def feed_job(*tables: MergingTable, zones: DataFrame | None = None) -> StreamJob
     }
     outputs = {table: transforms[table] for table in tables}
     counts_messages = any(table != CURRENT_TRIPS for table in tables)
-    return StreamJob(_MESSAGES, outputs, parse, drop_redeliveries=counts_messages)
+    return StreamJob(MESSAGE_COLUMNS, outputs, parse, drop_redeliveries=counts_messages)
 
 
 def run_progress_job() -> StreamJob:

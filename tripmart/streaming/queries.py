@@ -1,15 +1,19 @@
 """The streaming jobs, run to their end on input tables that are played back in several batches."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.times import date_literal
 from tripmart.operators.messages import POSITION, with_feed_alert
 from tripmart.operators.relational import union_all
 from tripmart.operators.runs import run_states
 from tripmart.plans.base import staged_zones
-from tripmart.sources.inputs import input_path
+from tripmart.sources.inputs import input_path, read_input
 from tripmart.sources.warehouse import Warehouse
-from tripmart.streaming import jobs
+from tripmart.streaming import jobs, merged_fact
 from tripmart.streaming.feeds import playback
 from tripmart.streaming.sink import StreamJob
 
@@ -75,3 +79,20 @@ def stream_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state and duration of every job run after all its events have arrived."""
     return run_states(_play_and_compact(spark, data_dir, "run_events", jobs.run_progress_job()))
+
+
+def merge_feed_into_fact(
+    spark: SparkSession, data_dir: str, arrivals: Sequence[date] = (date(2023, 1, 23), date(2023, 3, 13))
+) -> DataFrame:
+    """One fact of the filed trips and of the live trips that no file has superseded, with loads between batches."""
+    raw, zones = read_input(spark, data_dir, "raw_trips"), staged_zones(spark, data_dir)
+
+    def arrived(batch_id: int) -> DataFrame:
+        return raw.where(F.col("load_date") <= date_literal(arrivals[min(batch_id, len(arrivals) - 1)]))
+
+    warehouse = _play(spark, data_dir, "trip_messages", merged_fact.merged_fact_job(zones, arrived))
+    merged_fact.add_files(warehouse, raw, zones)
+    identity = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_zone_id", "dropoff_zone_id"]
+    measures = ["trip_distance", "trip_duration_min", "fare_amount", "tip_amount", "total_amount"]
+    served = warehouse.read(merged_fact.MERGED_FACT)
+    return served.select("origin", "event_id", *identity, "pickup_borough", "dropoff_borough", *measures)

@@ -24,13 +24,14 @@ class StreamJob:
 
     ``prepare`` is the work that all outputs share, such as parsing. With ``drop_redeliveries``, they see each
     broker message once in the life of the job. A job that only takes extremes does not need that, since
-    repeats cannot change its result.
+    repeats cannot change its result. ``after_batch`` is other work on the same tables, which must bear repeating.
     """
 
     reads: Schema
     outputs: Mapping[MergingTable, Transform]
     prepare: Transform = lambda batch: batch
     drop_redeliveries: bool = False
+    after_batch: Callable[[Warehouse, int], None] = lambda warehouse, batch_id: None
 
     @property
     def name(self) -> str:
@@ -43,6 +44,7 @@ class StreamJob:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply_batch(warehouse, batch, stream_id, batch_id)
+            self.after_batch(warehouse, batch_id)
 
         checkpoint = warehouse.path(f"_checkpoints/{self.name}")
         writer = source.select(*self.reads).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
