@@ -86,7 +86,7 @@ def _counters(rule: Row) -> Column:
     value = F.col(rule.target_column)
     checked = present = F.count(value)
     if rule.rule_kind == "not_null":
-        checked = F.count("*")
+        checked = F.count("_present")
         failures = checked - present
     elif rule.rule_kind == "between":
         failures = F.count_if(_outside(value, rule.min_value, rule.max_value))
