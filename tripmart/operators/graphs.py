@@ -15,6 +15,7 @@ from tripmart.operators.relational import rows_of, union_all
 from tripmart.sources.scratch import iterate, materialize, materialize_and_probe, materialize_if_any, materialized
 
 Step = Callable[[DataFrame], DataFrame]
+Labeller = Callable[[DataFrame, DataFrame], DataFrame]
 
 HOPS_PER_PASS = 4
 
@@ -139,8 +140,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     it lies on a cycle with that node. An edge whose ends learned different pairs lies on no cycle;
     the edges that remain are trimmed and split again. Ranks are hashes, which makes few splits enough.
     """
-    found = [nodes(edges).withColumn("component", F.col("node"))]
-    while (edges := _trim(edges)) is not None:
+    found, label_ends = [nodes(edges).withColumn("component", F.col("node"))], end_labeller(edges)
+    while (edges := _trim(edges, label_ends)) is not None:
         labels = materialize(_lowest_both_ways(edges))
         settled = labels.where(F.col("upstream") == F.col("downstream"))
         names = settled.groupBy("upstream").agg(F.min("node").alias("component"))
@@ -159,11 +160,19 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     return depths.select("node", (-F.col("negated")).alias("hops"))
 
 
-def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from rows of a node and its label. Edges that lack either are dropped."""
-    for end in ("src", "dst"):
-        edges = join_skewed(edges, labels.toDF(end, f"{end}_label"), end)
-    return edges
+def end_labeller(graph: DataFrame) -> Labeller:
+    """The function that adds ``src_label`` and ``dst_label`` to some of these edges; hubs are counted only once.
+
+    It takes the edges and rows of a node and its label, and drops the edges that lack either label.
+    """
+    by_end = {end: Skewed(graph, [end]) for end in ("src", "dst")}
+
+    def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+        for end, skewed in by_end.items():
+            edges = skewed.with_rows(edges).join(labels.toDF(end, f"{end}_label"))
+        return edges
+
+    return label_ends
 
 
 def _roles(edges: DataFrame) -> DataFrame:
@@ -173,12 +182,12 @@ def _roles(edges: DataFrame) -> DataFrame:
     return edges.select(rows_of(ends)).groupBy("node").agg(*roles)
 
 
-def _trim(edges: DataFrame | None, layers: int = 2) -> DataFrame | None:
+def _trim(edges: DataFrame | None, label_ends: Labeller, layers: int = 2) -> DataFrame | None:
     """Peel off the edges at roots and dead ends, which lie on no cycle. None stands for no edges."""
     if edges is None or layers == 0:
         return edges
     passable = _roles(edges).where(F.col("entered") & F.col("left")).select("node", "entered")
-    return _trim(materialize_if_any(label_ends(edges, passable).select("src", "dst")), layers - 1)
+    return _trim(materialize_if_any(label_ends(edges, passable).select("src", "dst")), label_ends, layers - 1)
 
 
 def _lowest_both_ways(edges: DataFrame) -> DataFrame:

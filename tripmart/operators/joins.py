@@ -48,7 +48,7 @@ class Skewed:
         return _join_in_tiles(self.rows, other, self.keys, self._hot_keys, how)
 
     def with_rows(self, rows: DataFrame) -> "Skewed":
-        """The same salting for rows that were derived from these one to one, without computing them for a count."""
+        """The same salting, without another count, for rows that hold no key more often than these do."""
         derived = Skewed(rows, self.keys)
         derived._hot_keys = self._hot_keys
         return derived

@@ -184,7 +184,7 @@ def downstream_impact(events: DataFrame, dataset: str, since: datetime) -> DataF
 def rebuild_order(edges: DataFrame) -> DataFrame:
     """The ``wave`` in which each dataset can be rebuilt. Datasets on a cycle form a group and share a wave."""
     members = materialize(graphs.strong_components(edges))
-    grouped = graphs.label_ends(edges, members).select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
+    grouped = graphs.end_labeller(edges)(edges, members).select("src_label", "dst_label").toDF("src", "dst")
     between_groups = grouped.where(F.col("src") != F.col("dst"))
     waves = graphs.longest_chains(materialize(between_groups.distinct())).toDF("component", "wave")
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
