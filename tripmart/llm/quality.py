@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import batches
 from tripmart.llm.batches import Columns, map_chunks, strings
-from tripmart.llm.training import Adagrad
+from tripmart.llm.training import Adagrad, balanced_sample
 from tripmart.llm.words import SYMBOL, Words
 
 DIMENSIONS, INDEX_ENTRIES, REACH = 128, 4, 2
@@ -74,13 +74,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 2
     label = F.avg(F.col("quality").cast("int")).alias("label")
     marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(label)
     draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
-    chosen = marked.join(texts.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(sample_size)
+    known = marked.join(texts.select("doc_id").distinct(), "doc_id")
+    # One class, so that the sample keeps the labels' proportions, which calibration needs.
+    chosen = balanced_sample(known.withColumn("everything", F.lit(seed)), "everything", sample_size)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         features = [row.tobytes() for row in pool(strings(chunk["text"]), vectors)]
         return {"draw": chunk["draw"], "label": chunk["label"], "features": features}
 
-    # The broadcast side has at most sample_size rows. The second limit holds the bound where documents share an id.
+    # The broadcast side has at most sample_size rows. The limit holds the bound where documents share an id.
     labelled = texts.join(F.broadcast(chosen), "doc_id").select(draw, "label", "text")
     examples = map_chunks(labelled, describe, "draw bigint, label double, features binary")
     sample = examples.orderBy("draw", "features").limit(sample_size).toArrow()
