@@ -223,6 +223,35 @@ def test_sql_sees_all_tables_of_a_stream_that_feeds_several(spark, tripmart, tmp
     assert rows(spark.read.parquet(answer)) == [(2, 1)]
 
 
+def test_only_the_marts_that_lag_the_lake_are_repaired(tripmart, deliver, zones_csv, warehouse):
+    tripmart("seed", zones_csv)
+    tripmart("ingest", deliver("first", raw_trip()))
+    tripmart("build")
+    calendar = warehouse.read(Table("dim_dates")).inputFiles()
+    tripmart("ingest", deliver("second", raw_trip(), raw_trip()))
+    assert tripmart("repair") == 0
+    assert warehouse.read(FACT).count() == warehouse.read(Table("agg_daily_revenue")).first().trip_count == 2
+    assert warehouse.read(Table("dim_dates")).inputFiles() == calendar
+
+
+def test_the_feed_and_the_files_are_served_as_one_fact(spark, tripmart, deliver, zones_csv, warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+    table(spark, TRIP_MESSAGES, [message(1)]).write.parquet(landing)
+    tripmart("seed", zones_csv)
+    assert tripmart("stream-merged", landing, deliver("raw", raw_trip(vendorid=2))) == 0
+    served = spark.table(f"{warehouse.database}.merged_trips")
+    assert rows(served.select("origin", "vendor_id")) == [("feed", 1), ("file", 2)]
+
+
+def test_the_datasets_of_json_events_are_cataloged(tripmart, tmp_path, capsys):
+    # A made-up event, and a line that is broken on purpose.
+    event = {"eventTime": "2023-01-15 10:00:00", "dataset": {"name": "sales", "facets": {"tests": [{"name": "a"}]}}}
+    (tmp_path / "events.json").write_text(f"{json.dumps(event)}\n{{")
+    assert tripmart("ingest-events", tmp_path) == 0
+    printed = capsys.readouterr().out
+    assert "unreadable_events: 1 lines" in printed and "sales" in printed
+
+
 def test_a_ready_made_query_needs_no_warehouse(spark, data_root, capsys):
     assert cli.run(spark, cli.build_parser().parse_args(["query", "borough_summary", f"{data_root}/sf0.001"])) == 0
     assert "avg_fare" in capsys.readouterr().out
