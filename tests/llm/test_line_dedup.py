@@ -38,12 +38,13 @@ def test_equals_comparing_every_line_with_every_earlier_one(spark, threshold):
 
 
 def test_the_threshold_itself_counts_and_removed_lines_still_remove_later_ones(spark):
-    texts = ["a b c d", "A, b. C d e!", "keep this\nb c d e\n---\n---", "a b c"]
+    texts = ["a b c d", "A, b. C d e!", "keep this\nb c d e\n---\n---", "a b c", "B_c d—Ē2é e"]
     assert rows(dedup_lines(documents(spark, enumerate(texts))).select("doc_id", "text")) == [
         (0, "a b c d"),
         (1, ""),
         (2, "keep this\n---\n---"),
         (3, "a b c"),
+        (4, ""),
     ]
 
 

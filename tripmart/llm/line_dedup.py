@@ -15,8 +15,13 @@ from tripmart.llm.workspace import Workspace, keep
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.relational import union_all
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-PLACE = ("doc_order", "doc_hash", "line_no")
+# A run of letters, marks and digits. Java tests one category faster than a union, so letters are tried first, and
+# lines of ASCII take a simpler pattern that finds the same words in them.
+WORD = r"[\p{L}\p{M}\p{N}]\p{L}*[\p{L}\p{M}\p{N}]*"
+ASCII_WORD = r"\p{Alnum}+"
+DOCUMENT = ("doc_order", "doc_hash")
+PLACE = (*DOCUMENT, "line_no")
+BITMAP = ("low_bits", "high_bits")
 
 # Word counts are kept in a hashed table of at most this many one-byte slots, which every task receives.
 MAX_RARITY_SLOTS = 1 << 20
@@ -51,6 +56,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _with_removed_lines(docs: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
+    exact_threshold = Fraction(threshold).limit_denominator(10_000)
     keyed = docs.select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_order"),
@@ -59,24 +65,25 @@ def _with_removed_lines(docs: DataFrame, threshold: float) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         lines, n_words = work.store_with_total(_word_sets(keyed), F.sum(F.size("words")))
         lines = lines.where("has_words")
-        sets = work.store(_distinct_sets(lines, n_words, limit := Fraction(threshold).limit_denominator(10_000)))
-        repeats = _SimilarityJoin(work, lines, limit).later_matches(sets)
-        originals = sets.join(repeats, "line", "left_anti").select(*PLACE, F.lit(True).alias("original"))
-        gone = F.col("original").isNull()
-        verdicts = lines.select(*PLACE).join(originals, list(PLACE), "left").groupBy("doc_order", "doc_hash")
-        removals = keep(
-            verdicts.agg(
-                F.sort_array(F.collect_set(F.when(gone, F.col("line_no")))).alias("removed_lines"),
-                F.bool_and(gone).alias("emptied"),
-            ).where(F.size("removed_lines") > 0)
-        )
-    return keyed.join(broadcast_if_small(removals), ["doc_order", "doc_hash"], "left").select(
+        sets = work.store(_distinct_sets(lines, n_words, exact_threshold))
+        repeats = _SimilarityJoin(work, lines, exact_threshold).later_matches(sets)
+        removals = keep(_removals(lines, sets.join(repeats, "line", "left_anti")))
+    return keyed.join(broadcast_if_small(removals), list(DOCUMENT), "left").select(
         "row",
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
         F.coalesce("emptied", F.lit(False)).alias("emptied"),
     )
 
 
+def _removals(lines: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each document that loses lines, their numbers, and whether it is ``emptied`` of all that have words."""
+    gone = lines.select(*PLACE).join(originals, list(PLACE), "left_anti")
+    removals = gone.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+    survivors = originals.select(*DOCUMENT).distinct().withColumn("survives", F.lit(True))
+    marked = removals.join(survivors, list(DOCUMENT), "left")
+    return marked.select(*removals.columns, F.col("survives").isNull().alias("emptied"))
+
+
 def _remaining_text() -> Column:
     def without_removed(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
@@ -88,11 +95,21 @@ def _remaining_text() -> Column:
 
 
 def _word_sets(keyed: DataFrame) -> DataFrame:
-    """Every line's place, a serial number ``line``, and the sorted hashes of its distinct ``words``."""
-    lines = keyed.select(*PLACE[:2], F.posexplode(F.split("row.text", "\n")).alias("line_no", "content"))
-    hashes = F.transform(F.regexp_extract_all(F.lower("content"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
-    sets = lines.select(*PLACE, F.sort_array(F.array_distinct(hashes)).alias("words"))
-    return sets.withColumns({"line": F.monotonically_increasing_id(), "has_words": F.size("words") > 0})
+    """Every line's place, a serial number ``line``, its distinct ``words`` as sorted hashes, and ``n_negative``."""
+    lines = keyed.select(*DOCUMENT, F.posexplode(F.split("row.text", "\n")).alias("line_no", "content"))
+    in_ascii, in_any = (F.regexp_extract_all(F.lower("content"), F.lit(word), 0) for word in (ASCII_WORD, WORD))
+    words = F.when(F.octet_length("content") == F.length("content"), in_ascii).otherwise(in_any)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    # Sorting a zero in with the hashes counts the negative ones, far faster than a lambda could.
+    zero = F.lit(0).cast("bigint")
+    ordered = lines.select(*PLACE, F.sort_array(F.array_union(hashes, F.array(zero))).alias("with_zero"))
+    return ordered.select(
+        *PLACE,
+        F.monotonically_increasing_id().alias("line"),
+        F.array_remove("with_zero", zero).alias("words"),
+        (F.array_position("with_zero", zero) - 1).cast("int").alias("n_negative"),
+        (F.size("with_zero") > 1).alias("has_words"),
+    )
 
 
 def _rarity_table(lines: DataFrame, slots: int) -> Column:
@@ -112,27 +129,30 @@ def _distinct_sets(lines: DataFrame, n_words: int, threshold: Fraction) -> DataF
 
     def by_rarity(word: Column) -> Column:
         level = F.get("rarity", word.bitwiseAND(slots - 1).cast("int"))
-        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+        code = F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+        # Spark sorts an array without boxing its numbers only if it can tell that none is null.
+        return F.coalesce(code, F.lit(0))
 
-    def bitmap(bit_of) -> Column:
+    def bitmap(words: Column) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(word), word.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), word.bitwiseAND(63).cast("int")))
 
-        return F.aggregate("words", F.lit(0).cast("bigint"), flip)
+        return F.aggregate(words, F.expr("0L"), flip)
 
     size = F.size("words")
     prefix = F.slice(F.sort_array(F.transform("words", by_rarity)), 1, _prefix_length(size, threshold))
     described = lines.withColumn("rarity", _rarity_table(lines, slots)).select(
         F.xxhash64("words").alias("digest"),
         size.alias("size"),
-        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
-        bitmap(lambda word: F.lit(1).cast("bigint")).alias("all_bits"),
-        bitmap(lambda word: F.shiftrightunsigned(word, 63)).alias("half_bits"),
+        prefix.alias("prefix"),
+        bitmap(F.slice("words", 1, F.col("n_negative"))).alias("low_bits"),
+        bitmap(F.slice("words", F.col("n_negative") + 1, size)).alias("high_bits"),
         F.xxhash64(F.slice("words", 1, 4), size).alias("anchor"),
         F.struct(*PLACE, "line").alias("first"),
     )
     sets = described.groupBy(*described.columns[:-1]).agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-    return sets.select("first.*", "copies", "anchor", "size", "prefix", "all_bits", "half_bits")
+    short_keys = F.transform("prefix", lambda word: F.hash(word)).alias("prefix")
+    return sets.select("first.*", "copies", "anchor", "size", short_keys, *BITMAP)
 
 
 def _prefix_length(size: Column, shared: Fraction) -> Column:
@@ -186,7 +206,7 @@ class _SimilarityJoin:
     def _probes(self, sets: DataFrame, *more: str) -> DataFrame:
         """A row for each prefix word, with the number of words ``remaining`` from it to the end of its set."""
         words = F.posexplode("prefix").alias("at", "word")
-        postings = sets.select("line", "size", "all_bits", "half_bits", *more, words)
+        postings = sets.select("line", "size", *BITMAP, *more, words)
         return postings.withColumn("remaining", F.col("size") - F.col("at")).drop("at")
 
     def _index(self, sets: DataFrame) -> DataFrame:
@@ -203,14 +223,14 @@ class _SimilarityJoin:
         sizes = F.col("a.size").cast("bigint"), F.col("b.size").cast("bigint")
         total = sizes[0] + sizes[1]
         # Each word flips one of 128 bits, so two sets differ in at least as many words as bits.
-        half = F.col("a.half_bits").bitwiseXOR(F.col("b.half_bits"))
-        other_half = F.col("a.all_bits").bitwiseXOR(F.col("b.all_bits")).bitwiseXOR(half)
+        low, high = (F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in BITMAP)
         length_filter = F.least(*sizes) * bottom >= F.greatest(*sizes) * top
         positional_filter = self._suffices(F.least("a.remaining", "b.remaining"), total)
-        bitmap_filter = (F.bit_count(half) + F.bit_count(other_half)) * (bottom + top) <= total * (bottom - top)
+        bitmap_filter = (low + high) * (bottom + top) <= total * (bottom - top)
 
+        # The bitmap filter comes first, as it discards nearly every pair.
         pairs = left.alias("a").join(right.alias("b"), "word")
-        for condition in (*conditions, length_filter, positional_filter, bitmap_filter, F.expr("a.line != b.line")):
+        for condition in (bitmap_filter, *conditions, length_filter, positional_filter, F.expr("a.line != b.line")):
             pairs = pairs.where(condition)
         return pairs.select(F.least("a.line", "b.line"), F.greatest("a.line", "b.line")).toDF("one", "other").distinct()
 
