@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 from tripmart.llm.token_counts import count_tokens
 from tripmart.llm.tokenizer import Tokenizer
 
-FRAGMENTS = [*" \n\t\r \u0085 　\x1c\0'.é×日😀1a", "  ", "'s", "'ll", "word", "<|endoftext|>", "\n\n"]
+FRAGMENTS = [*" \n\t\r \u0085 　\x1c\0'.,`{Zé×日😀1a", "  ", "'s", "'ll", "word", "<|endoftext|>", "\n\n"]
 
 
 @pytest.fixture(scope="module")

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -85,7 +86,7 @@ def _token_widths(config: dict) -> np.ndarray | None:
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         or not model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(token["content"].split() != [token["content"]] for token in added)
+        or any(re.search(r"[\s.,]", token["content"]) for token in added)
     ):
         return None
     widths = {number: len(token) for token, number in model["vocab"].items()}
@@ -140,8 +141,11 @@ class _WordwiseEncoder:
 
 
 def _word_ends(content: bytes) -> np.ndarray:
-    """For each position, whether a space or line feed there follows a character that is surely no white space."""
+    """For each position, whether a word surely ends there: before white space, or as a letter before '.' or ','."""
     data = np.frombuffer(b"  " + content + b"\0", np.uint8)
-    visible_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-    two_byte_letter = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return ((data[2:] == 0x20) | (data[2:] == 0x0A)) & (visible_ascii | two_byte_letter)
+    before_last, last, following = data[:-2], data[1:-1], data[2:]
+    # Subtraction wraps around, so each comparison tests a range: visible ASCII, or the lead of a two-byte letter.
+    visible = (last - 0x21 < 0x5E) | (before_last - 0xC3 < 0x1D)
+    letter = (last | 0x20) - ord("a") < 26
+    space, stop = ((following == ord(one)) | (following == ord(other)) for one, other in (" \n", ".,"))
+    return (visible & space) | (letter & stop)
