@@ -48,6 +48,13 @@ def test_the_threshold_itself_counts_and_removed_lines_still_remove_later_ones(s
     ]
 
 
+def test_words_are_the_same_whatever_separates_them_and_however_long_the_line(spark):
+    long_line = " ".join(f"ž{number}é" for number in range(30_000))
+    texts = ["naïve кот ٣x 𐐨b", "  NAÏVE,\tКот   ٣x\u00a0𐐀b\r", "   ", " , ", long_line, long_line.replace(" ", "; ")]
+    found = dedup_lines(documents(spark, enumerate(texts)), threshold=1.0)
+    assert rows(found.where("size(removed_lines) > 0").select("doc_id")) == [(1,), (5,)]
+
+
 def test_a_crowd_of_variants_is_not_paired_with_itself(spark, monkeypatch):
     verified, verify = [], line_dedup._SimilarityJoin._verified
 
