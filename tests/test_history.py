@@ -1,7 +1,8 @@
 """Questions about order in time, over logs whose rows are repeated, late or lost."""
 
 import random
-from datetime import timedelta
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,24 @@ def test_the_running_total_of_a_single_key_is_shared_among_the_tasks(spark, sett
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_burst_of_a_few_minutes_is_shared_among_the_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    burst = [("hot", at("10:00:00") + timedelta(milliseconds=300 * number), 1) for number in range(1000)]
+    given = literal_rows(spark, burst, TIMELINE)
+    found = ordered.running(given, ["key"], ["time"], ordered.time_slice("time"), F.sum, {"total": F.col("value")})
+    _, totals, tasks = zip(*sorted(found.select("time", "total", F.spark_partition_id()).collect()))
+    assert totals == tuple(range(1, 1001))
+    assert max(Counter(tasks).values()) < len(burst) / 3
+
+
+def test_time_slices_never_fall_around_the_epoch_or_a_clock_change(spark):
+    starts = datetime(1900, 1, 1), datetime(1969, 12, 31, 23, 58), datetime(2023, 3, 12, 1, 58)
+    data = [("key", start + timedelta(seconds=step / 2), 0) for start in starts for step in range(480)]
+    found = literal_rows(spark, data, TIMELINE).select("time", ordered.time_slice("time"))
+    slices = [number for _, number in sorted(found.collect())]
+    assert slices == sorted(slices) and set(Counter(slices).values()) == {2 * ordered.SLICE_SECONDS}
+
+
 def test_as_of_join(spark):
     left, right = [*timeline(2, 100), ("unmatched", at("12:00:00"), 0)], timeline(3, 60)
     asked = literal_rows(spark, left, TIMELINE).drop("value")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import minute_number
 
-SLICE_MINUTES = 10
+# Short enough to spread a burst over many tasks, and long enough that a key's year has three million slices at most.
+SLICE_SECONDS = 10
 
 
 def time_slice(moment: str) -> Column:
     """A slice number that never falls as the time rises."""
-    return F.floor(minute_number(moment) / SLICE_MINUTES)
+    return F.floor((minute_number(moment) * 60 + F.second(moment)) / SLICE_SECONDS)
 
 
 def value_slice(value: str) -> Column:
