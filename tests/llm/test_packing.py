@@ -72,6 +72,45 @@ def test_neighbours_fill_the_window_in_the_order_of_corpus_wide_bm25(pieces, top
     assert np.mean(same_topic) > 0.8
 
 
+@pytest.mark.parametrize("hits_per_search", [2, 128])
+def test_each_neighbour_is_the_best_one_left_in_the_whole_corpus(spark, monkeypatch, tokenizer_dir, hits_per_search):
+    monkeypatch.setattr("tripmart.llm.packing.HITS_PER_SEARCH", hits_per_search, raising=False)
+    texts = [prose(20 + n, n) for n in range(30)] + ["", "?!", "unrelated"]
+    found = pack_documents(documents(spark, enumerate(texts)), window=400, shard_bytes=5_000).collect()
+    assert_round_trip(found, list(enumerate(texts)), 400, tokenizer_dir)
+    bags = [Counter(split_words(text)) for text in texts]
+    holders, mean = Counter(word for bag in bags for word in bag), np.mean([bag.total() for bag in bags])
+    idf = {word: math.log(1 + (len(bags) - count + 0.5) / (count + 0.5)) for word, count in holders.items()}
+
+    def bm25(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * bags[doc].total() / mean)
+        return sum(idf[word] * bags[doc][word] * 2.2 / (bags[doc][word] + damping) for word in bags[seed])
+
+    # Windows fill side by side, so there must be an order of their choices in which brute force makes each of them.
+    sequences = grouped(found, "sequence_id", "offset").values()
+    pending = [(seed.doc_id, others) for seed, *others in sequences if others]
+    unused = {piece.doc_id for _, others in pending for piece in others}
+    while unused:
+        before = len(unused)
+        for seed, others in pending:
+            if others and seed not in unused and others[0].doc_id == max(sorted(unused), key=lambda n: bm25(seed, n)):
+                assert others[0].seed_score == pytest.approx(bm25(seed, others[0].doc_id))
+                unused.remove(others.pop(0).doc_id)
+        assert len(unused) < before
+
+
+def test_merging_hits_on_the_executors_changes_nothing(spark, monkeypatch, tokenizer_dir):
+    docs = documents(spark, [(n, prose(20, n)) for n in range(12)])
+    expected = pack_documents(docs, window=256, shard_bytes=2_000).drop("row_id").collect()
+    monkeypatch.setattr("tripmart.llm.retrieval.MERGE_FAN_IN", 2)
+    assert sorted(pack_documents(docs, window=256, shard_bytes=2_000).drop("row_id").collect()) == sorted(expected)
+
+
+def test_seeds_without_words_are_given_neighbours(spark, tokenizer_dir):
+    found = pack_documents(documents(spark, enumerate(["", "?!", "word"]))).orderBy("offset").collect()
+    assert [(piece.doc_id, piece.seed_score) for piece in found] == [(0, None), (1, 0.0), (2, 0.0)]
+
+
 def test_copies_of_one_text_are_spread_over_shards(spark, tokenizer_dir):
     copies = [(1, prose(20, 0))] * 400
     found = pack_documents(documents(spark, copies), window=10**6, shard_bytes=20_000).collect()

@@ -1,30 +1,34 @@
 """Packing documents into training sequences so that the documents of a sequence are lexically related.
 
-Documents are routed to shards of bounded size by a min-hash of their longer words, which sends those with much
-vocabulary in common to the same shard. Each shard builds a BM25 inverted index, weighted with the document
-frequencies and mean length of the whole corpus. The document that opens a window is its seed: all its words are the
-query, and the best unused documents of the shard fill the window. The one that overflows seeds the next window.
+The document that opens a window is its seed: all its words are the query, and the unused documents of the whole
+corpus with the best BM25 scores fill the window. The one that overflows seeds the next window of its lane. Many lanes
+advance side by side, so that one search of the corpus serves a block of seeds. A lane whose hits were all taken by
+others searches again, so each document is the best one left at the moment when it is placed.
+
+Executors hold the texts and do the searching. The choices are made in one process, from a few numbers per document.
 """
 
 import math
+from collections import deque
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Columns, bounds_of, map_chunks, ranges, strings
-from tripmart.llm.counting import map_blocks_with_totals
+from tripmart.llm.batches import Columns, bounds_of, map_chunks, owners_of, strings
+from tripmart.llm.retrieval import CorpusIndex, index_shards
 from tripmart.llm.tokenizer import ID_TYPE, Tokenizer
-from tripmart.llm.words import TermMatrix, Words, factorize, word_hashes
-from tripmart.llm.workspace import keep
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.llm.words import word_hashes
+from tripmart.llm.workspace import Workspace, keep
 
-# The usual BM25 constants: how soon repeats of a word stop counting, and how much a document's length matters.
-K1, B = 1.2, 0.75
-ROUTING_WORD_LENGTH = 5
 # Each document takes this much of a shard beside its text, which bounds the number of documents in one.
 BYTES_PER_DOCUMENT = 256
+# Shorter lanes need fewer searches in a row, but each lane ends in a sequence that is not full.
+WINDOWS_PER_LANE = 64
+SEEDS_PER_SEARCH, HITS_PER_SEARCH = 2048, 128
+COPY_SCORE = -1.0
 
 PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint,"
@@ -40,46 +44,63 @@ def pack_documents(
     A document is its text's ids followed by ``end_id``, ``doc_tokens`` in all, and each id lies in exactly one
     piece. A piece has ``length`` ids from ``start`` in its document, lies at ``offset`` in ``sequence_id``, and holds
     them in ``token_ids`` as little-endian 32-bit numbers. ``seed_score`` is its document's BM25 score for the
-    sequence's seed, null for the seed. Only the last sequence of each shard of about ``shard_bytes`` is not full.
+    sequence's seed, null for the seed. Every seed searches all shards of the index, of about ``shard_bytes`` each.
+    Only the last sequence of each lane is not full. One shard makes one lane; more make one each, or one for every
+    :data:`WINDOWS_PER_LANE` sequences if that is more.
 
     A null or empty text is the end id alone. A long text runs over as many sequences as it needs. Rows that repeat
-    or lack an id are all packed, and told apart by ``row_id``; copies of a text share a sequence only when their
-    shard has nothing else left. Equal scores go to the smaller ``doc_id``. No rows give no rows.
+    or lack an id are all packed, and told apart by ``row_id``; copies of a text share a sequence only when the
+    corpus has nothing else left, and then score -1. Equal scores go to the text with the smallest ``doc_id``, and
+    its copies are used in the order of their ids. No rows give no rows.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
-    tokenizer = tokenizer or Tokenizer.from_file()
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    routed = map_chunks(texts, _route, "doc_id bigint, text string, route bigint, n_words bigint")
+    spark, tokenizer = docs.sparkSession, tokenizer or Tokenizer.from_file()
+
+    def measure(chunk: pa.RecordBatch) -> Columns:
+        texts = strings(chunk["text"])
+        sizes = {"n_words": np.diff(word_hashes(texts)[1]), "doc_tokens": np.diff(tokenizer.encode(texts)[1]) + 1}
+        return {"doc_id": chunk["doc_id"], "text": chunk["text"], **sizes}
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+    rows = map_chunks(rows, measure, "doc_id bigint, text string, n_words bigint, doc_tokens bigint")
     volume = F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_PER_DOCUMENT
-    routed = keep(routed.withColumns({"volume": volume, "row_id": F.monotonically_increasing_id()}))
-    n_docs, mean_words, total_volume = routed.agg(F.count("*"), F.avg("n_words"), F.sum("volume")).first()
-    n_shards = math.ceil((total_volume or 1) / shard_bytes)
-
-    def pack_shard(shard: pa.Table, terms: TermMatrix, frequencies: np.ndarray) -> Columns:
-        index = InvertedIndex(terms, frequencies, n_docs, mean_words or 1.0)
-        texts = strings(_in_order(shard)["text"])
-        ids, bounds = tokenizer.encode(texts)
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    rows = keep(rows.withColumns({"volume": volume, "digest": digest, "row_id": F.monotonically_increasing_id()}))
+    totals = rows.agg(F.count("*"), F.avg("n_words"), F.sum("volume"), F.sum("doc_tokens"))
+    n_docs, mean_words, total_volume, n_tokens = totals.first()
+    if not n_docs:
+        return spark.createDataFrame([], PIECES)
+    n_shards = math.ceil(total_volume / shard_bytes)
+    n_lanes = 1 if n_shards == 1 else max(n_shards, n_tokens // (window * WINDOWS_PER_LANE))
+
+    plan = _Plan(rows, window, n_lanes)
+    with Workspace(spark) as work:
+        plan.fill(CorpusIndex(work.store(index_shards(rows, n_shards)), plan.originals, n_docs, mean_words or 1.0))
+
+    def cut(chunk: pa.RecordBatch) -> Columns:
+        ids, bounds = tokenizer.encode(strings(chunk["text"]))
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        originals: dict[str, int] = {}
-        copy_of = np.array([originals.setdefault(text, number) for number, text in enumerate(texts)])
-        pieces = _fill(index, np.diff(bounds), copy_of, window)
-        doc, start, length, sequence, offset, score = map(np.array, zip(*pieces))
-        owners = _in_order(shard.select(["doc_id", "row_id"])).take(doc)
+        lengths, offsets = np.diff(bounds), chunk["offset"].to_numpy()
+        piece_bounds = bounds_of((offsets + lengths + window - 1) // window)
+        doc = owners_of(piece_bounds)
+        piece = np.arange(len(doc)) - piece_bounds[doc]
+        start, offset = np.maximum(piece * window - offsets[doc], 0), np.where(piece == 0, offsets[doc], 0)
+        length = np.minimum(lengths[doc] - start, window - offset)
         return {
-            "doc_id": owners["doc_id"],
-            "row_id": owners["row_id"],
+            "doc_id": chunk["doc_id"].take(doc),
+            "row_id": chunk["row_id"].take(doc),
             "start": start,
             "length": length,
             "token_ids": [ids[first : first + count].tobytes() for first, count in zip(bounds[doc] + start, length)],
-            "doc_tokens": np.diff(bounds)[doc],
-            "sequence_id": sequence * n_shards + shard["block"][0].as_py(),
+            "doc_tokens": lengths[doc],
+            "sequence_id": chunk["sequence_id"].to_numpy()[doc] + piece * n_lanes,
             "offset": offset,
-            "seed_score": pa.array(score, pa.float64(), mask=offset == 0),
+            "seed_score": pa.array(chunk["seed_score"].to_numpy()[doc], mask=offset == 0),
         }
 
-    sharded = _shard(routed, n_shards, shard_bytes)
-    return map_blocks_with_totals(sharded, n_shards, _terms, pack_shard, PIECES)
+    places = keep(spark.createDataFrame(plan.places()))
+    return map_chunks(rows.select("doc_id", "row_id", "text").join(places, "row_id"), cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -95,67 +116,70 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return sequences.select("sequence_id", padded, "n_tokens", F.col("parts.offset").alias("offsets"))
 
 
-class InvertedIndex:
-    """The BM25 postings of one shard, given how many documents of the corpus hold each of its terms."""
-
-    def __init__(self, terms: TermMatrix, frequencies: np.ndarray, n_docs: int, mean_words: float):
-        idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
-        damping = K1 * (1 - B + B * terms.lengths / mean_words)
-        weights = idf[terms.terms] * terms.frequencies * (K1 + 1) / (terms.frequencies + damping[terms.texts])
-        by_term = np.sort(terms.terms << 32 | np.arange(len(weights))) & 0xFFFFFFFF
-        self._terms, self._starts = terms, bounds_of(terms.counts)
-        self._docs, self._weights = terms.texts[by_term], weights[by_term]
-
-    def search(self, seed: int) -> np.ndarray:
-        """The score of every document of the shard for the query made of all distinct words of one of them."""
-        query = self._terms.terms[self._terms.bounds[seed] : self._terms.bounds[seed + 1]]
-        postings = ranges(self._starts[query], self._terms.counts[query])
-        scores = np.bincount(self._docs.take(postings), self._weights.take(postings), len(self._terms.lengths))
-        return scores.astype(np.float64, copy=False)
-
-
-def _fill(index: InvertedIndex, lengths: np.ndarray, copy_of: np.ndarray, window: int):
-    """Yield document, start, length, sequence, offset and score of each piece of a shard."""
-    unused, scores = np.ones(len(lengths), bool), np.zeros(len(lengths))
-    has_copies = np.bincount(copy_of)[copy_of] > 1
-    sequence = offset = 0
-    for _ in lengths:
-        doc = int(scores.argmax())
-        start, total, seeds_window = 0, int(lengths[doc]), False
-        while start < total:
-            length = min(total - start, window - offset)
-            yield doc, start, length, sequence, offset, scores[doc]
-            seeds_window = offset == 0
-            start, sequence, offset = start + length, sequence + (offset + length) // window, (offset + length) % window
-        unused[doc], scores[doc] = False, -np.inf
-        if seeds_window:
-            scores = np.where(unused, index.search(doc), -np.inf)
-        if has_copies[doc]:
-            scores[unused & (copy_of == copy_of[doc])] = -1.0
-
-
-def _route(chunk: pa.RecordBatch) -> Columns:
-    words = Words(strings(chunk["text"]))
-    # Short words rank after all long ones; the appended rank stands for texts without any word.
-    short = (words.ends - words.starts < ROUTING_WORD_LENGTH).astype(np.int64)
-    ranks = np.append((words.hashes >> 2).astype(np.int64) | short << 62, 2**63 - 1)
-    n_words = np.diff(words.bounds)
-    routes = np.where(n_words > 0, np.minimum.reduceat(ranks, words.bounds[:-1]), ranks[-1])
-    return {"doc_id": chunk["doc_id"], "text": chunk["text"], "route": routes, "n_words": n_words}
-
-
-def _shard(routed: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
-    """Hash routes to shards. A route that would take over an eighth of a shard is salted into parts of that size."""
-    salts = routed.groupBy("route").agg(F.ceil(F.sum("volume") * 8 / shard_bytes).alias("salts"))
-    salted = routed.join(broadcast_if_small(keep(salts.where("salts > 1"))), "route", "left")
-    salt = F.pmod(F.xxhash64("row_id"), F.coalesce("salts", F.lit(1)))
-    return salted.select("doc_id", "row_id", "text", F.pmod(F.xxhash64("route", salt), F.lit(n_shards)).alias("block"))
-
-
-def _terms(shard: pa.Table) -> TermMatrix:
-    hashes, bounds = word_hashes(strings(_in_order(shard)["text"]))
-    return TermMatrix(*factorize(hashes), bounds)
-
-
-def _in_order(shard: pa.Table) -> pa.Table:
-    return shard.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
+@dataclass
+class _Lane:
+    """The open window of a run of sequences: how far it is filled, its ``seed``, and the texts ``held`` in it."""
+
+    sequence_id: int
+    offset: int = 0
+    seed: int = 0
+    held: set[int] = field(default_factory=set)
+
+
+class _Plan:
+    """Where each row begins. Distinct texts are numbered by their smallest id, and ``originals`` has a row of each."""
+
+    def __init__(self, rows: DataFrame, window: int, n_lanes: int):
+        sizes = rows.select("doc_id", "row_id", "digest", "doc_tokens").toArrow()
+        sizes = sizes.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
+        texts = sizes["digest"].cast(pa.large_binary()).combine_chunks().dictionary_encode().indices.to_numpy()
+        by_text, bounds = np.argsort(texts, kind="stable"), bounds_of(np.bincount(texts))
+        self._row_ids, self._lengths = sizes["row_id"].to_numpy()[by_text], sizes["doc_tokens"].to_numpy()[by_text]
+        self.originals, self._ends, self._copies_left = self._row_ids[bounds[:-1]], bounds[1:], np.diff(bounds)
+        self._window, self._n_lanes, self._texts_left, self._first = window, n_lanes, len(self.originals), 0
+        self._sequence_ids, self._offsets = np.zeros((2, len(texts)), np.int64)
+        self._scores = np.zeros(len(texts))
+
+    def fill(self, index: CorpusIndex) -> None:
+        """Let blocks of lanes take turns at searching and filling a window, until every row has its place."""
+        lanes = deque(map(_Lane, range(self._n_lanes)))
+        while self._texts_left:
+            block = [lanes.popleft() for _ in range(min(len(lanes), SEEDS_PER_SEARCH))]
+            lanes.extend(block)
+            for lane in block:
+                while self._texts_left and not lane.offset:
+                    self._place(lane, self._first_unused(), 0.0)
+                if self._texts_left and not self._has_choice(lane):
+                    self._place(lane, self._first_unused(), COPY_SCORE)
+            if asking := [lane for lane in block if lane.offset and self._has_choice(lane)]:
+                seeds, held = [lane.seed for lane in asking], [lane.held for lane in asking]
+                for lane, hits in zip(asking, index.search(seeds, self._copies_left > 0, held, HITS_PER_SEARCH)):
+                    for text, score in hits:
+                        if self._copies_left[text] and self._place(lane, text, score):
+                            break
+
+    def places(self) -> pa.Table:
+        """Each ``row_id`` with the ``sequence_id``, ``offset`` and ``seed_score`` of its first piece."""
+        columns = [self._row_ids, self._sequence_ids, self._offsets, self._scores]
+        return pa.table(columns, names=["row_id", "sequence_id", "offset", "seed_score"])
+
+    def _place(self, lane: _Lane, text: int, score: float) -> bool:
+        """Add the next copy of a text to a lane, and tell whether that completed its window."""
+        row = self._ends[text] - self._copies_left[text]
+        self._copies_left[text] -= 1
+        self._texts_left -= not self._copies_left[text]
+        self._sequence_ids[row], self._offsets[row], self._scores[row] = lane.sequence_id, lane.offset, score
+        completed, offset = divmod(lane.offset + int(self._lengths[row]), self._window)
+        if completed or not lane.offset:
+            lane.seed, lane.held = text, set()
+        lane.held.add(text)
+        lane.sequence_id, lane.offset = lane.sequence_id + completed * self._n_lanes, offset
+        return completed > 0
+
+    def _has_choice(self, lane: _Lane) -> bool:
+        return self._texts_left > np.count_nonzero(self._copies_left[list(lane.held)])
+
+    def _first_unused(self) -> int:
+        while not self._copies_left[self._first]:
+            self._first += 1
+        return self._first
