@@ -55,6 +55,33 @@ def test_shuffled_and_foreign_texts_score_worst(spark):
     assert found[-3].perplexity < 20 and found[-2].perplexity > 180
 
 
+def test_context_tells_apart_rarer_words_with_the_same_ending(spark):
+    # Made-up texts: more frequent words than the smallest network has slots, and two rarer ones that end alike.
+    frequent = " ".join(f"w{number}" for number in range(N_SLOTS))
+    texts = [frequent] * 61 + ["w1 w2 walking w3 w4", "w5 w6 talking w7 w8"] * 55
+    texts += ["w1 w2 walking w3 w4", "w5 w6 talking w7 w8", "w1 w2 talking w3 w4", "w5 w6 walking w7 w8"]
+    found = score_documents(documents(spark, enumerate(texts), 1), epochs=2).orderBy("doc_id").collect()
+    scores = [row.log_likelihood for row in found[-4:]]
+    assert scores[0] > scores[2] + 1 and scores[1] > scores[3] + 1
+
+
+@pytest.mark.parametrize("n_slots", [N_SLOTS + 1, 70_000])
+def test_a_larger_network_is_a_distribution_and_descends_along_its_gradient(n_slots):
+    draw = np.random.default_rng(2)
+    network = WindowNetwork.untrained(draw.integers(1, 50, n_slots), 0)
+    network.weights = draw.normal(0, 0.3, len(network.weights))
+    contexts = np.tile([5, n_slots - 1, OUTSIDE, 77], (n_slots, 1))
+    assert np.exp(network.log_probabilities(contexts, np.arange(n_slots))).sum() == pytest.approx(1)
+
+    contexts, slots = contexts[:30], draw.integers(n_slots, size=30)
+    gradient, before = network.gradient(contexts, slots), -network.log_probabilities(contexts, slots).sum()
+    network.weights += (nudge := draw.normal(0, 1e-8, len(gradient)))
+    assert -network.log_probabilities(contexts, slots).sum() - before == pytest.approx(gradient @ nudge, rel=1e-3)
+    expected = network.weights - 0.1 * gradient / np.sqrt(1 + gradient**2)
+    network.descend(contexts, slots, np.ones_like(gradient), 0.1)
+    np.testing.assert_allclose(network.weights, expected, atol=1e-5)
+
+
 def test_odd_rows(odd_docs):
     found = score_documents(odd_docs).collect()
     assert len(found) == len(ODD_ROWS)

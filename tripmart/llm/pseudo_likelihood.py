@@ -1,9 +1,10 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
 Every token is masked in turn and predicted from its neighbours on both sides; a document's score is the sum of
-these conditional log-probabilities. The network predicts a token's *slot*: each of the most common tokens has its
-own, and the rest share slots by their endings. Within a slot, a token's probability is its exact share of the
-slot's occurrences in the corpus, so no token is ever unknown and the vocabulary has no limit.
+these conditional log-probabilities. The network predicts a token's *slot*: every token that occurs at least
+:data:`MIN_COUNT` times has its own, so the network grows with the vocabulary, and those too rare to learn share slots
+by their endings. Within a slot, a token's probability is its exact share of the slot's occurrences in the corpus, so
+no token is ever unknown and the vocabulary has no limit.
 """
 
 import copy
@@ -21,26 +22,29 @@ from tripmart.llm import batches
 from tripmart.llm.batches import Columns, strings
 from tripmart.llm.counting import map_blocks_with_totals
 from tripmart.llm.training import Adagrad
-from tripmart.llm.window_network import N_SLOTS, N_WEIGHTS, WindowNetwork, windows
+from tripmart.llm.window_network import N_SLOTS, WindowNetwork, windows
 from tripmart.llm.words import Words, factorize, in_pieces
-from tripmart.llm.workspace import Workspace
+from tripmart.llm.workspace import Workspace, shuffles_released
 
 SHARED_SLOTS, ENDING_LENGTH = 1024, 3
-OWN_SLOTS = N_SLOTS - SHARED_SLOTS
+MIN_COUNT = 5
+# In a small corpus, rarer tokens too get their own slots, until the smallest network is full.
+MIN_OWN_SLOTS = N_SLOTS - SHARED_SLOTS
 
 # The shares of the corpus after which the tasks average their networks: often at first, while they still diverge.
 AVERAGING_POINTS = (1 / 32, 1 / 4, 1)
 BATCH_SIZE, LEARNING_RATE = 2048, 0.1
-CHUNKS_PER_COUNT = 16
+CHUNKS_PER_COUNT, SLICES_PER_BATCH = 16, 512
 
 SCORES = "doc_id bigint, copies bigint, n_tokens bigint, log_likelihood double, perplexity double"
 
 
 @dataclass
 class MaskedModel:
-    """The keys of the ``common`` tokens in slot order, and the ``network``. Its size is fixed."""
+    """The sorted keys of the ``common`` tokens, their ``own_slots`` after the shared ones, and the ``network``."""
 
     common: np.ndarray
+    own_slots: np.ndarray
     network: WindowNetwork
 
 
@@ -65,10 +69,10 @@ def score_documents(docs: DataFrame, epochs: int = 1, seed: int = 0, block_token
     common, slot_counts = _vocabulary(texts)
     # A slot without tokens is given a trace of one, so that its logarithm is finite.
     network = WindowNetwork.untrained(np.maximum(slot_counts, 1e-6), seed)
-    model = _train(texts, MaskedModel(common, network), epochs, seed)
+    model = _train(texts, MaskedModel(np.sort(common), SHARED_SLOTS + np.argsort(common), network), epochs, seed)
 
     def score(block: pa.Table, tokens: _Tokens, totals: np.ndarray) -> Columns:
-        type_slots = _slots(tokens.keys, model.common)
+        type_slots = _slots(tokens.keys, model)
         slots, log_probabilities = type_slots[tokens.types], np.log(totals / slot_counts[type_slots])[tokens.types]
         contexts = windows(slots, tokens.owners)
         for start in range(0, len(slots), BATCH_SIZE):
@@ -88,7 +92,7 @@ def score_documents(docs: DataFrame, epochs: int = 1, seed: int = 0, block_token
 
 
 def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the most common tokens, and how many tokens of the corpus fall in each slot."""
+    """The keys of the tokens with their own slots, in slot order, and how many tokens fall in each slot."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counted = (pa.table({"key": own.keys.view(np.int64), "n": own.counts}) for own in map(_tokens_of, chunks))
@@ -99,12 +103,14 @@ def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     with Workspace(texts.sparkSession) as work:
         partial = batches.fold_chunks(texts.select("text"), count, "key bigint, n bigint")
         counts = work.store(partial.groupBy("key").agg(F.sum("n").alias("n")))
-        common = counts.orderBy(F.desc("n"), "key").limit(OWN_SLOTS).toArrow()
+        common = counts.where(F.col("n") >= MIN_COUNT).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
+        if len(common) < MIN_OWN_SLOTS:
+            common = counts.orderBy(F.desc("n"), "key").limit(MIN_OWN_SLOTS).toArrow()
         endings = counts.groupBy(F.col("key").bitwiseAND(SHARED_SLOTS - 1)).sum("n").toDF("ending", "n").toArrow()
-    keys, slot_counts = common["key"].to_numpy(), np.zeros(N_SLOTS)
-    slot_counts[: len(keys)] = common["n"].to_numpy()
-    slot_counts[OWN_SLOTS + endings["ending"].to_numpy()] = endings["n"].to_numpy()
-    np.subtract.at(slot_counts, OWN_SLOTS + keys % SHARED_SLOTS, common["n"].to_numpy())
+    keys, slot_counts = common["key"].to_numpy(), np.zeros(SHARED_SLOTS + max(len(common), MIN_OWN_SLOTS))
+    slot_counts[SHARED_SLOTS : SHARED_SLOTS + len(keys)] = common["n"].to_numpy()
+    slot_counts[endings["ending"].to_numpy()] = endings["n"].to_numpy()
+    np.subtract.at(slot_counts, keys % SHARED_SLOTS, common["n"].to_numpy())
     return keys.view(np.uint64), slot_counts
 
 
@@ -113,23 +119,30 @@ def _train(texts: DataFrame, model: MaskedModel, epochs: int, seed: int) -> Mask
     squares = Adagrad([model.network.weights], LEARNING_RATE).squares[0]
 
     def descend(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        network, random, seen = copy.deepcopy(model.network), np.random.default_rng(seed), 0
-        optimizer = Adagrad([network.weights], LEARNING_RATE, [squares.copy()])
+        network, random, seen = copy.copy(model.network), np.random.default_rng(seed), 0
+        report = np.concatenate([network.weights, squares, [1]], dtype=np.float32)
+        network.weights, own_squares = np.split(report[:-1], 2)
         for tokens in map(_tokens_of, chunks):
-            slots = _slots(tokens.keys, model.common)[tokens.types]
+            slots = _slots(tokens.keys, model)[tokens.types]
             contexts, order = windows(slots, tokens.owners), random.permutation(len(slots))
             for start in range(0, len(slots), BATCH_SIZE):
                 batch = order[start : start + BATCH_SIZE]
-                optimizer.step([network.gradient(contexts.take(batch, axis=0), slots[batch])])
+                network.descend(contexts.take(batch, axis=0), slots[batch], own_squares, LEARNING_RATE)
             seen += len(slots)
         if seen:
-            yield batches.array_slices(seen * np.concatenate([network.weights, optimizer.squares[0], [1]]))
+            slices = batches.array_slices(np.multiply(report, seen, out=report))
+            for start in range(0, len(slices["slice"]), SLICES_PER_BATCH):
+                yield {name: column[start : start + SLICES_PER_BATCH] for name, column in slices.items()}
 
+    # Each task reports a whole network, so there are no more of them than cores.
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
     for epoch in range(epochs):
         draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), F.lit(epoch)), 11) / float(2**53)
         for low, high in zip((0, *AVERAGING_POINTS), AVERAGING_POINTS):
-            share = texts.where((draw >= low) & (draw < high)).select("text")
-            sums = batches.sum_arrays(batches.fold_chunks(share, descend, batches.ARRAY_SLICES), 2 * N_WEIGHTS + 1)
+            share = texts.where((draw >= low) & (draw < high)).select("text").coalesce(n_tasks)
+            reports = batches.fold_chunks(share, descend, batches.ARRAY_SLICES)
+            with shuffles_released(texts.sparkSession):
+                sums = batches.sum_arrays(reports, 2 * len(squares) + 1)
             if sums[-1]:
                 model.network.weights, squares = np.split(sums[:-1] / sums[-1], 2)
     return model
@@ -152,9 +165,9 @@ def _token_keys(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return (words.hashes & ~low_bits) | (endings & low_bits), words.bounds
 
 
-def _slots(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The slot of each of the sorted keys."""
-    slots, places = OWN_SLOTS + (keys & (SHARED_SLOTS - 1)).view(np.int64), np.searchsorted(keys, common)
-    present = np.flatnonzero(np.searchsorted(keys, common, side="right") > places)
-    slots[places[present]] = present
+def _slots(keys: np.ndarray, model: MaskedModel) -> np.ndarray:
+    """The slot of each key."""
+    slots, places = (keys & (SHARED_SLOTS - 1)).view(np.int64), np.searchsorted(model.common, keys)
+    present = np.searchsorted(model.common, keys, side="right") > places
+    slots[present] = model.own_slots[places[present]]
     return slots

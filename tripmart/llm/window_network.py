@@ -1,29 +1,39 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
-Tokens are numbers below :data:`N_SLOTS`. The embeddings of the window's tokens feed a hidden layer of rectifiers.
+Tokens are given as slot numbers. The embeddings of the window's tokens feed a hidden layer of rectifiers.
 A softmax over all slots would dominate the cost, so the slot is predicted digit by digit, each digit given the
-context and the digits before it. The product is a proper distribution over the slots.
+context and the digits before it. The product is a proper distribution over the slots. Each slot has its own
+embedding, and there are as many digits as the number of slots needs.
 """
 
+import copy
 import math
 from collections.abc import Iterator
 
 import numpy as np
 
+from tripmart.llm.training import Adagrad
+
 REACH, EMBEDDING, HIDDEN = 2, 16, 32
-BASE, DIGITS = 16, 3
-N_SLOTS = BASE**DIGITS
-# Stands for the places beyond either end of a text.
-OUTSIDE = N_SLOTS
+BASE = 16
+# Stands for the places beyond either end of a text, and has the last embedding.
+OUTSIDE = -1
+
+
+def _shapes(n_slots: int) -> list[tuple[int, ...]]:
+    digits = math.ceil((n_slots - 1).bit_length() / math.log2(BASE))
+    return [
+        (n_slots + 1, EMBEDDING),
+        (HIDDEN, 2 * REACH * EMBEDDING),
+        (HIDDEN, 1),
+        (digits - 1, HIDDEN, BASE),
+        (digits, BASE, HIDDEN),
+    ]
 
-SHAPES = [
-    (N_SLOTS + 1, EMBEDDING),
-    (HIDDEN, 2 * REACH * EMBEDDING),
-    (HIDDEN, 1),
-    (DIGITS - 1, HIDDEN, BASE),
-    (DIGITS, BASE, HIDDEN),
-]
-N_WEIGHTS = sum(map(math.prod, SHAPES))
+
+# The size of the smallest network.
+N_SLOTS = BASE**3
+N_WEIGHTS = sum(map(math.prod, _shapes(N_SLOTS)))
 
 
 def windows(slots: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -39,16 +49,33 @@ class WindowNetwork:
 
     def __init__(self, slot_counts: np.ndarray, weights: np.ndarray):
         self.weights, self._priors = weights, []
-        for digit in range(DIGITS):
-            counts = slot_counts.reshape(-1, BASE, BASE**digit).sum(axis=0)
-            self._priors.append(np.log(counts / counts.sum(axis=0)).T.astype(np.float32, order="C"))
+        self._shared_shapes = _shapes(len(slot_counts))[1:]
+        while (stride := BASE ** len(self._priors)) < len(slot_counts):
+            values = min(BASE, math.ceil(len(slot_counts) / stride))
+            padded = np.pad(slot_counts, (0, -len(slot_counts) % (values * stride)))
+            counts = padded.reshape(-1, values, stride).sum(axis=0)
+            with np.errstate(divide="ignore"):
+                self._priors.append(np.log(counts / counts.sum(axis=0)).T.astype(np.float32, order="C"))
 
     @classmethod
     def untrained(cls, slot_counts: np.ndarray, seed: int) -> "WindowNetwork":
         """Small random weights, but an output layer of zeros."""
-        weights = np.random.default_rng(seed).normal(0, 0.2, N_WEIGHTS).astype(np.float32)
-        _layers(weights)[-1][:] = 0
-        return cls(slot_counts, weights)
+        size = sum(map(math.prod, _shapes(len(slot_counts))))
+        network = cls(slot_counts, np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32))
+        network._layers(network.weights)[-1][:] = 0
+        return network
+
+    def descend(self, contexts: np.ndarray, slots: np.ndarray, squares: np.ndarray, rate: float) -> None:
+        """One Adagrad step in place. It visits only the embeddings in use, so its cost ignores the number of slots."""
+        used, places = np.unique(contexts, return_inverse=True)
+        # Every layer's size is a multiple of an embedding's, so all weights can be moved as rows of that length.
+        tables = [self.weights.reshape(-1, EMBEDDING), squares.reshape(-1, EMBEDDING)]
+        rows = np.append(used % (n_embeddings := len(self._layers(squares)[0])), range(n_embeddings, len(tables[0])))
+        part = copy.copy(self)
+        part.weights, own_squares = (table.take(rows, axis=0).ravel() for table in tables)
+        Adagrad([part.weights], rate, [own_squares]).step([part.gradient(places.reshape(contexts.shape), slots)])
+        for table, changed in zip(tables, [part.weights, own_squares]):
+            table[rows] = changed.reshape(-1, EMBEDDING)
 
     def log_probabilities(self, contexts: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The natural logarithm of each slot's probability in its context."""
@@ -60,51 +87,51 @@ class WindowNetwork:
 
     def gradient(self, contexts: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like the weights."""
-        _, mixing, _, _, outputs = _layers(self.weights)
-        gradient, inputs = np.empty_like(self.weights), self._inputs(contexts)
-        for_embeddings, for_mixing, for_bias, for_digits, for_outputs = _layers(gradient)
+        _, mixing, _, _, outputs = self._layers(self.weights)
+        gradient, inputs = np.zeros_like(self.weights), self._inputs(contexts)
+        for_embeddings, for_mixing, for_bias, for_digits, for_outputs = self._layers(gradient)
         hidden_errors = 0
         for level, (digits, hidden, logits) in reversed(list(enumerate(self._forward(inputs, slots)))):
-            truth, errors = _one_hot(digits), np.exp(logits, out=logits)
+            truth, errors = _one_hot(digits)[: len(logits)], np.exp(logits, out=logits)
             errors /= errors.sum(axis=0)
             errors -= truth
-            if level < DIGITS - 1:
+            if level < len(self._priors) - 1:
                 for_digits[level] = hidden_errors @ truth.T
-            for_outputs[level] = errors @ hidden.T
-            passed_back = outputs[level].T @ errors
+            for_outputs[level, : len(errors)] = errors @ hidden.T
+            passed_back = outputs[level, : len(errors)].T @ errors
             passed_back *= hidden > 0
             hidden_errors = np.add(passed_back, hidden_errors, out=passed_back)
         for_mixing[:], for_bias[:, 0] = hidden_errors @ inputs, hidden_errors.sum(axis=1)
         by_dimension = mixing.reshape(HIDDEN, 2 * REACH, EMBEDDING).T.reshape(-1, HIDDEN) @ hidden_errors
-        tokens = contexts.T.ravel()
+        tokens = contexts.T.ravel() % len(for_embeddings)
         for dimension, errors in enumerate(by_dimension.reshape(EMBEDDING, -1)):
-            for_embeddings[:, dimension] = np.bincount(tokens, errors, N_SLOTS + 1)
+            for_embeddings[:, dimension] = np.bincount(tokens, errors, len(for_embeddings))
         return gradient
 
     def _inputs(self, contexts: np.ndarray) -> np.ndarray:
-        return _layers(self.weights)[0].take(contexts, axis=0).reshape(len(contexts), 2 * REACH * EMBEDDING)
+        return self._layers(self.weights)[0].take(contexts, axis=0).reshape(len(contexts), 2 * REACH * EMBEDDING)
 
     def _forward(self, inputs: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each digit its true values, the hidden units and the logits, with a column for each token."""
-        _, mixing, bias, digit_effects, outputs = _layers(self.weights)
+        _, mixing, bias, digit_effects, outputs = self._layers(self.weights)
         activation = mixing @ inputs.T
         activation += bias
         for level, prior in enumerate(self._priors):
             digits, hidden = (slots // BASE**level) & (BASE - 1), np.maximum(activation, 0)
-            logits = outputs[level] @ hidden
+            logits = outputs[level, : prior.shape[1]] @ hidden
             logits += prior.take(slots & (BASE**level - 1), axis=0).T if level else prior.T
             logits -= logits.max(axis=0)
             yield digits, hidden, logits
-            if level < DIGITS - 1:
+            if level < len(self._priors) - 1:
                 activation += digit_effects[level] @ _one_hot(digits)
 
-
-def _layers(flat: np.ndarray) -> list[np.ndarray]:
-    """Views of the embeddings, the hidden layer's weights and bias, the effects of known digits, and the outputs."""
-    views, start = [], 0
-    for shape in SHAPES:
-        views.append(flat[start : (start := start + math.prod(shape))].reshape(shape))
-    return views
+    def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of the embeddings, the hidden weights and bias, the effects of known digits, and the outputs."""
+        start = len(flat) - sum(map(math.prod, self._shared_shapes))
+        views = [flat[:start].reshape(-1, EMBEDDING)]
+        for shape in self._shared_shapes:
+            views.append(flat[start : (start := start + math.prod(shape))].reshape(shape))
+        return views
 
 
 def _one_hot(digits: np.ndarray) -> np.ndarray:

@@ -49,13 +49,14 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 def _write(rows: DataFrame, location: str) -> DataFrame:
-    with _shuffles_released(rows.sparkSession):
+    with shuffles_released(rows.sparkSession):
         parquet_writer(rows).options(**PARQUET_OPTIONS).save(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each query gives its shuffle files back as soon as it ends."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
