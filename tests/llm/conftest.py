@@ -21,3 +21,17 @@ def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.fail("set TOKENIZER_DIR to the folder that holds the tokenizer files", pytrace=False)
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """Every Arrow table that the test brings from the executors into its own process."""
+    frame, tables = type(spark.range(0)), []
+    fetch = frame.toArrow
+
+    def recorded(rows):
+        tables.append(fetch(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(frame, "toArrow", recorded)
+    return tables

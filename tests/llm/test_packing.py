@@ -106,6 +106,25 @@ def test_merging_hits_on_the_executors_changes_nothing(spark, monkeypatch, token
     assert sorted(pack_documents(docs, window=256, shard_bytes=2_000).drop("row_id").collect()) == sorted(expected)
 
 
+def test_planning_takes_a_few_bytes_a_document(spark, monkeypatch, setting, fetched, tokenizer_dir):
+    monkeypatch.setattr("tripmart.llm.packing.PLACES_PER_WRITE", 100, raising=False)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    given = [(n, prose(5, n % 150)) for n in range(300)]
+    found = pack_documents(documents(spark, given), window=512).collect()
+    assert sum(table.nbytes for table in fetched) < 10 * len(given)
+    assert_round_trip(found, given, 512, tokenizer_dir)
+    starts = {piece.doc_id: (piece.sequence_id, piece.offset) for piece in found if piece.start == 0}
+    assert starts[0] == (0, 0) and all(starts[n] < starts[n + 150] for n in range(150))
+
+
+def test_many_hits_are_fetched_as_one_answer(spark, monkeypatch, setting, fetched, tokenizer_dir):
+    monkeypatch.setattr("tripmart.llm.retrieval.HITS_AT_ONCE", 1, raising=False)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    given = [(n, prose(20, n)) for n in range(12)]
+    assert_round_trip(pack_documents(documents(spark, given), shard_bytes=1_000).collect(), given, 2048, tokenizer_dir)
+    assert fetched[-1].shape == (1, 1)
+
+
 def test_seeds_without_words_are_given_neighbours(spark, tokenizer_dir):
     found = pack_documents(documents(spark, enumerate(["", "?!", "word"]))).orderBy("offset").collect()
     assert [(piece.doc_id, piece.seed_score) for piece in found] == [(0, None), (1, 0.0), (2, 0.0)]
