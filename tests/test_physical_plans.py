@@ -6,12 +6,14 @@ import re
 
 import pytest
 
+from tests.builders import raw_trip, raw_trips
 from tests.comparison import assert_same_rows
 from tripmart.operators import models, rules
 from tripmart.operators.joins import BROADCAST_LIMIT_SETTING
 from tripmart.plans.base import fact_trips, measured_trips
 from tripmart.registry import QUERIES
 from tripmart.sources.inputs import read_input
+from tripmart.streaming.merged_fact import _not_filed
 
 
 @pytest.fixture
@@ -45,6 +47,19 @@ def test_zones_are_broadcast_only_while_they_are_small(spark, data_dir, setting)
     assert_same_rows(shuffled, broadcast)
 
 
+def test_live_and_filed_trips_are_sorted_by_a_number_when_neither_side_is_small(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting(BROADCAST_LIMIT_SETTING, "0")
+
+    def trips_of(*vendors):
+        return models.stage_trips(raw_trips(spark, *(raw_trip(vendorid=vendor) for vendor in vendors)))
+
+    kept = _not_filed(trips_of(None, 1, 2, 2), trips_of(None, 1, 1, 3))
+    first_keys = re.findall(r"Sort \[(\w+)", plan_of(kept))
+    assert first_keys and set(first_keys) <= {"_hash", "xxhash64"}
+    assert [row.vendor_id for row in kept.collect()] == [2, 2]
+
+
 def test_all_configured_rules_share_one_scan_of_the_trips(spark, data_dir):
     results = rules.run_rules(measured_trips(spark, data_dir), read_input(spark, data_dir, "suite_rules"))
     assert plan_of(results, "formatted").count("raw_trips.parquet") == 1

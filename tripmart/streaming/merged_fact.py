@@ -49,10 +49,10 @@ def add_files(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> None:
     if not loads:
         draft.discard()
         return
-    rows = filed = _served_rows(fresh.withColumn("event_id", F.lit(None).cast("string")), zones, "file")
+    rows = _served_rows(fresh.withColumn("event_id", F.lit(None).cast("string")), zones, "file")
     live_parts = _partitions("feed", _pickup_days(fresh))
     if warehouse.has(MERGED_FACT):
-        rows = filed.unionByName(_not_filed(warehouse.read(MERGED_FACT, live_parts), filed))
+        rows = rows.unionByName(_not_filed(warehouse.read(MERGED_FACT, live_parts), models.stage_trips(fresh)))
     draft.replace_partitions(MERGED_FACT, rows, live_parts)
     draft.publish()
 
@@ -86,11 +86,15 @@ def _served_rows(trips: DataFrame, zones: DataFrame, origin: str) -> DataFrame:
 
 
 def _not_filed(live: DataFrame, filed: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The live trips that no filed trip supersedes. Filed trips are narrowed to stored live ones as they are read."""
-    identity = F.struct(*TRIP_IDENTITY)
-    wanted = broadcast_if_small((live if among is None else among).select(identity.alias("_trip")))
-    superseded = filed.select(identity.alias("_trip")).join(wanted, "_trip", "left_semi").distinct()
-    return live.join(superseded, identity == F.col("_trip"), "left_anti")
+    """The live trips that no filed trip supersedes. Filed trips are narrowed to stored live ones as they are read.
+
+    Sorting structs is slow, so the narrowing goes by a hash alone, and the exact comparison is led by that hash.
+    """
+    identity, hashed = F.struct(*TRIP_IDENTITY), F.xxhash64(*TRIP_IDENTITY)
+    wanted = broadcast_if_small((live if among is None else among).select(*TRIP_IDENTITY))
+    narrowed = filed.withColumn("_hash", hashed).join(wanted.select(hashed.alias("_hash")), "_hash", "left_semi")
+    candidates = narrowed.select("_hash", identity.alias("_trip")).distinct()
+    return live.join(candidates, [hashed == F.col("_hash"), identity == F.col("_trip")], "left_anti")
 
 
 def _pickup_days(trips: DataFrame) -> list:
