@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -32,6 +33,21 @@ def ids(spark, *values, **constants):
     return listed.withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
+def test_a_task_writes_its_partitions_without_first_gathering_all_its_rows(spark, tmp_path):
+    folder = tmp_path / "table"
+
+    def produce(_):
+        # Far more than the connection to Spark can buffer, so the first rows are taken before the last are made.
+        for _ in range(40):
+            begun = len(list(folder.rglob("part-*.parquet")))
+            yield pa.record_batch({"part": [0, 1] * 50, "begun": [begun] * 100, "filler": ["x" * 10_000] * 100})
+
+    given = spark.range(1, numPartitions=1).mapInArrow(produce, "part bigint, begun bigint, filler string")
+    BY_PART.write(given, str(folder))
+    stored = spark.read.parquet(str(folder)).groupBy("part").agg(F.count("*"), F.max("begun"))
+    assert rows(stored) == [(0, 2000, 2), (1, 2000, 2)]
+
+
 def test_tables_appear_together_and_only_once_published(spark, warehouse):
     warehouse.replace(FIRST, ids(spark, 1))
     draft = warehouse.draft()

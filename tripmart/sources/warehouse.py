@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import Schema, ddl
+from tripmart.session import overridden
 from tripmart.sources import catalog, files
 from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.switch import Switch, finish_pending
@@ -32,6 +33,10 @@ from tripmart.sources.switch import Switch, finish_pending
 # Parquet files say nothing of an empty table's columns, nor of the type of a partition column. Readers skip this file.
 DEFINITION = "_table.json"
 
+# By default a task sorts all its rows by partition before it writes any. With this it keeps a file open for each
+# partition, and sorts only what is left once it has met so many.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,12 +52,14 @@ class Table:
 
         A sorted table is cut into ranges, so a small partition gets one file and a large one is shared among tasks,
         each file with its own span of keys. Rows of one key are told apart by their task, so a hot key is cut too.
+        The rows of an unsorted table go to their files as they come.
         """
         partition = [self.partition_by] if self.partition_by else []
         if self.sort_by:
             order = [*partition, *self.sort_by]
             rows = rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
-        files.parquet_writer(rows).partitionBy(*partition).save(folder)
+        with overridden(rows.sparkSession, OPEN_FILES if partition and not self.sort_by else {}):
+            files.parquet_writer(rows).partitionBy(*partition).save(folder)
 
 
 class Warehouse:
