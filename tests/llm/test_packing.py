@@ -1,5 +1,7 @@
 import math
+import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +9,10 @@ import pytest
 import tokenizers
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, split_words
+from tripmart.llm import tokenizer
 from tripmart.llm.packing import assemble_sequences, pack_documents
+from tripmart.llm.retrieval import CorpusIndex, index_shards
+from tripmart.llm.workspace import keep
 
 N_SHARDS = 4
 
@@ -125,6 +130,40 @@ def test_many_hits_are_fetched_as_one_answer(spark, monkeypatch, setting, fetche
     assert fetched[-1].shape == (1, 1)
 
 
+def search_index(spark, texts, n_shards):
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id AS row_id", "doc_id AS number", "text")
+    return CorpusIndex(keep(index_shards(rows, rows, n_shards)), len(texts), 100.0)
+
+
+def test_searching_for_long_seeds_takes_a_few_bytes_a_word(spark):
+    n_texts, n_words, repeats = 32, 4000, 32
+    texts = [" ".join(f"w{n * 3000 + place}" for place in range(n_words)) for n in range(n_texts)]
+    index, seeds = search_index(spark, texts, 1), list(range(n_texts)) * repeats
+    tracemalloc.start()
+    try:
+        found = list(index.search(seeds, np.ones(n_texts, bool), [{seed} for seed in seeds], 2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for seed, hits in zip(seeds, found):
+        assert [text for text, score in hits if score] == [n for n in (seed - 1, seed + 1) if n in range(n_texts)]
+    assert peak < 12 * n_words * len(seeds)
+
+
+def test_workers_do_not_keep_a_tokenizer_while_they_search(spark, tokenizer_dir):
+    index, model = search_index(spark, [prose(20, n) for n in range(12)], 2), tokenizer.Tokenizer.from_file()
+
+    def load(*_):
+        held = tokenizer._encoder.cache_info().currsize
+        model.encode(["word"])
+        return [(os.getpid(), held)]
+
+    seen = []
+    while len(seen) == len(dict(seen)) < 100:
+        seen += index._ask(index._shards, load, None, list.__add__)
+    assert len(seen) > len(dict(seen)) and not any(held for _, held in seen)
+
+
 def test_seeds_without_words_are_given_neighbours(spark, tokenizer_dir):
     found = pack_documents(documents(spark, enumerate(["", "?!", "word"]))).orderBy("offset").collect()
     assert [(piece.doc_id, piece.seed_score) for piece in found] == [(0, None), (1, 0.0), (2, 0.0)]
