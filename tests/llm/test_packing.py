@@ -1,5 +1,4 @@
 import math
-import os
 import random
 import tracemalloc
 from collections import Counter, defaultdict
@@ -153,15 +152,16 @@ def test_searching_for_long_seeds_takes_a_few_bytes_a_word(spark):
 def test_workers_do_not_keep_a_tokenizer_while_they_search(spark, tokenizer_dir):
     index, model = search_index(spark, [prose(20, n) for n in range(12)], 2), tokenizer.Tokenizer.from_file()
 
-    def load(*_):
-        held = tokenizer._encoder.cache_info().currsize
-        model.encode(["word"])
-        return [(os.getpid(), held)]
+    class EncodedOnArrival:
+        """Loads the tokenizer in the worker that unpickles it, as an earlier task would have."""
 
-    seen = []
-    while len(seen) == len(dict(seen)) < 100:
-        seen += index._ask(index._shards, load, None, list.__add__)
-    assert len(seen) > len(dict(seen)) and not any(held for _, held in seen)
+        def __reduce__(self):
+            return model.encode, (["word"],)
+
+    def held(*_, encoded=EncodedOnArrival()):
+        return {(len(encoded[0]) > 0, tokenizer._encoder.cache_info().currsize)}
+
+    assert index._ask(index._shards, held, None, set.union) == {(True, 0)}
 
 
 def test_seeds_without_words_are_given_neighbours(spark, tokenizer_dir):
