@@ -8,7 +8,7 @@ import pytest
 import tokenizers
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, split_words
-from tripmart.llm import tokenizer
+from tripmart.llm import retrieval, tokenizer
 from tripmart.llm.packing import assemble_sequences, pack_documents
 from tripmart.llm.retrieval import CorpusIndex, index_shards
 from tripmart.llm.workspace import keep
@@ -149,6 +149,44 @@ def test_searching_for_long_seeds_takes_a_few_bytes_a_word(spark):
     assert peak < 12 * n_words * len(seeds)
 
 
+def assert_best_by_brute_force(found, texts, seeds, depth):
+    bags = [Counter(split_words(text)) for text in texts]
+    holders = Counter(word for bag in bags for word in bag)
+    idf = {word: math.log(1 + (len(bags) - count + 0.5) / (count + 0.5)) for word, count in holders.items()}
+
+    def bm25(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * bags[doc].total() / 100)
+        return math.fsum(idf[word] * bags[doc][word] * 2.2 / (bags[doc][word] + damping) for word in bags[seed])
+
+    for seed, hits in zip(seeds, found, strict=True):
+        expected = sorted((-bm25(seed, doc), doc) for doc in range(len(texts)) if doc != seed)[:depth]
+        assert hits == [(doc, pytest.approx(-score)) for score, doc in expected]
+
+
+def test_few_pairs_are_scored_in_full_and_no_hit_is_lost(spark, monkeypatch):
+    scored, score = [], retrieval._Search._dense_scores
+
+    def counting(search, rows, weights, queries):
+        scored.append(len(queries))
+        return score(search, rows, weights, queries)
+
+    monkeypatch.setattr(retrieval._Search, "_dense_scores", counting)
+    draw, seeds = random.Random(0), list(range(21))
+    texts = [" ".join(f"w{int(3000 ** draw.random())}" for _ in range(n * 37 % 200)) for n in range(1500)]
+    found = search_index(spark, texts, 1).search(seeds, np.ones(len(texts), bool), [{seed} for seed in seeds], 10)
+    assert_best_by_brute_force(found, texts, seeds, 10)
+    assert 0 < sum(scored) < len(seeds) * len(texts) / 5
+
+
+def test_no_hit_is_lost_when_one_shard_holds_all_the_best(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowd = {row.id for row in spark.range(1600).where("pmod(xxhash64(id), 16) = 0").collect()}
+    texts = [f"{'topic' if n in crowd else 'other'} own{n}" for n in range(1600)]
+    seeds = [min(crowd), min(set(range(1600)) - crowd)]
+    found = search_index(spark, texts, 16).search(seeds, np.ones(len(texts), bool), [{seed} for seed in seeds], 80)
+    assert_best_by_brute_force(found, texts, seeds, 80)
+
+
 def test_workers_do_not_keep_a_tokenizer_while_they_search(spark, tokenizer_dir):
     index, model = search_index(spark, [prose(20, n) for n in range(12)], 2), tokenizer.Tokenizer.from_file()
 
