@@ -4,11 +4,12 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, split_words
-from tripmart.llm import retrieval, tokenizer
+from tripmart.llm import packing, retrieval, tokenizer
 from tripmart.llm.packing import assemble_sequences, pack_documents
 from tripmart.llm.retrieval import CorpusIndex, index_shards
 from tripmart.llm.workspace import keep
@@ -187,6 +188,43 @@ def test_no_hit_is_lost_when_one_shard_holds_all_the_best(spark, setting):
     assert_best_by_brute_force(found, texts, seeds, 80)
 
 
+@pytest.fixture
+def searched_bytes(monkeypatch):
+    """The size of the index at each search."""
+    sizes, search = [], CorpusIndex.search
+
+    def measuring(index, *question):
+        sizes.append(index._shards.selectExpr("sum(length(words) + length(counts))").first()[0])
+        return search(index, *question)
+
+    monkeypatch.setattr(CorpusIndex, "search", measuring)
+    return sizes
+
+
+def test_used_texts_leave_the_index_and_the_pieces_stay_the_same(spark, monkeypatch, searched_bytes, tokenizer_dir):
+    docs = documents(spark, [(n, prose(100, n % 16)) for n in range(20)])
+    expected = pack_documents(docs, window=1024, shard_bytes=12_000).drop("row_id").collect()
+    monkeypatch.setattr("tripmart.llm.packing.USED_TOKENS", 1, raising=False)
+    assert sorted(pack_documents(docs, window=1024, shard_bytes=12_000).drop("row_id").collect()) == sorted(expected)
+    assert searched_bytes[-1] < 0.6 * searched_bytes[0]
+
+
+def test_copies_are_indexed_once_but_all_count_for_the_scores(spark, searched_bytes, tokenizer_dir):
+    copied = " ".join(f"w{n}" for n in range(100))
+    found = pack_documents(documents(spark, enumerate(["w0 own", *[copied] * 99])), window=10**6).collect()
+    score = math.log(1 + 0.5 / 100.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 100 / 99.02))
+    assert [piece.seed_score for piece in found if piece.doc_id == 1] == [pytest.approx(score)]
+    assert searched_bytes[0] < 5_000
+
+
+def test_copies_in_a_chunk_are_tokenized_once(tokenizer_dir):
+    model, texts = tokenizer.Tokenizer.from_file(), ["one text", None, "one text", ""]
+    ids, starts, lengths = packing._encoded(pa.array(texts), model, 1)
+    own = [*model.encode(["one text"])[0], 1]
+    assert [ids[start : start + length].tolist() for start, length in zip(starts, lengths)] == [own, [1], own, [1]]
+    assert len(ids) == len(own) + 1
+
+
 def test_workers_do_not_keep_a_tokenizer_while_they_search(spark, tokenizer_dir):
     index, model = search_index(spark, [prose(20, n) for n in range(12)], 2), tokenizer.Tokenizer.from_file()
 
